@@ -21,9 +21,14 @@ class SchemaMismatch(ValueError):
     """A table doesn't have the columns or types that the job needs."""
 
 
+def verbatim(names: Names) -> list[str]:
+    """Column names escaped so that Spark doesn't take a dot in one for a field access."""
+    return ["`" + name.replace("`", "``") + "`" for name in names]
+
+
 def quoted(*names: str) -> str:
     """Column names as a comma-separated list that is safe inside a SQL expression."""
-    return ", ".join("`" + name.replace("`", "``") + "`" for name in names)
+    return ", ".join(verbatim(names))
 
 
 def payload_of(table: DataFrame, keys: Names) -> list[str]:

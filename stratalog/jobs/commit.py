@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratalog.functions.rows import Names, effect, merge_status, payload_of, shared_payload
+from stratalog.functions.rows import Names, effect, merge_status, payload_of, shared_payload, verbatim
 from stratalog.operators.branches import Branch, branch_states, edits_of
 from stratalog.operators.skew import latest
 from stratalog.operators.snapshots import snapshot_diff
@@ -38,7 +38,7 @@ class StoredLog:
         if "received_at" in self.provenance:
             changes = changes.withColumn("received_at", F.expr("convert_timezone('UTC', localtimestamp())"))
         padded = log.limit(0).unionByName(changes, allowMissingColumns=True)
-        return transaction.append("log", padded.select(*log.columns)).drop(*self.provenance)
+        return transaction.append("log", padded.select(*verbatim(log.columns))).drop(*self.provenance)
 
 
 def commit_snapshot(log: StoredLog, snapshot: DataFrame) -> DataFrame:
@@ -68,11 +68,11 @@ def commit_stage(log: StoredLog, edits: DataFrame, stage_id: str) -> DataFrame:
         with log.store.transaction() as transaction:
             report = transaction.append("stage_reports", judged.withColumns(stamp))
             log.append(transaction, report.where("_version IS NOT NULL").withColumn("_op", F.col("outcome")))
-            transaction.replace("stage", report.where("outcome = 'stale'").select(*edits.columns))
+            transaction.replace("stage", report.where("outcome = 'stale'").select(*verbatim(edits.columns)))
             transaction.append("quarantine", latest(invalid, ["_seq"], ["_seq"]))
             transaction.notes[f"stage:{stage_id}"] = version
     report = log.store.read("stage_reports").where(F.col("stage_id") == stage_id)
-    return report.select(*log.keys, "outcome", "_version", "_seq", *payload_of(log.changes(), log.keys))
+    return report.select(*log.keys, "outcome", "_version", "_seq", *verbatim(payload_of(log.changes(), log.keys)))
 
 
 def merge_branch(log: StoredLog, branch_log: DataFrame, branch: Branch) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratalog.functions.rows import POSITION, Names, packed, payload_of, state_after
+from stratalog.functions.rows import POSITION, Names, packed, payload_of, state_after, verbatim
 from stratalog.operators.skew import latest, narrow_to
 from stratalog.operators.time_travel import snapshots_at
 from stratalog.sources.store import Store
@@ -25,7 +25,7 @@ def export_releases(store: Store, log: DataFrame, versions: DataFrame, keys: Nam
 
     def contents(chosen: tuple[int, ...]) -> DataFrame:
         rows = snapshots_at(log, keys, chosen).withColumnRenamed("_as_of", "release_version").join(tagged, "release_version")
-        return rows.select("release_version", *keys, "release_tag", "_version", *payload_of(log, keys))
+        return rows.select("release_version", *keys, "release_tag", "_version", *verbatim(payload_of(log, keys)))
 
     for chosen in batched(missing, per_pass):
         with store.transaction() as transaction:

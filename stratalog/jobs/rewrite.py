@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratalog.functions.rows import POSITION, Names, quoted
+from stratalog.functions.rows import POSITION, Names, quoted, verbatim
 from stratalog.functions.versions import bigint_array
 from stratalog.operators.branches import list_branches, rebase
 from stratalog.operators.skew import Lookup
@@ -44,7 +44,7 @@ def purge_records(store: Store, main_log: DataFrame, branch_log: DataFrame, key:
 
     def purged(log: DataFrame, *line: str) -> DataFrame:
         kept = flagged(distinct_changes(log, [key, *line])).where("_erased IS NULL")
-        return kept.withColumn(link, F.expr(f"IF(_unlinked, NULL, {quoted(link)})")).select(*log.columns)
+        return kept.withColumn(link, F.expr(f"IF(_unlinked, NULL, {quoted(link)})")).select(*verbatim(log.columns))
 
     with store.transaction() as transaction:
         written = transaction.replace("main_log", purged(main_log)).unionByName(
@@ -71,7 +71,7 @@ def rebase_branches(store: Store, main_log: DataFrame, branch_log: DataFrame, br
     with store.transaction() as transaction:
         judged = transaction.replace("rebase_report", rebase(main_log, branch_log, keys, list_branches(branch_table), onto))
         replayed = judged.where("outcome = 'replayed'").withColumn("_version", F.col("new_version"))
-        transaction.replace("branch_log", replayed.select(*branch_log.columns))
+        transaction.replace("branch_log", replayed.select(*verbatim(branch_log.columns)))
         transaction.replace("branches", branch_table.withColumn("fork_version", F.expr(f"{onto}L")))
-        transaction.replace("conflicts", judged.where("outcome = 'conflict'").select(*branch_log.columns))
+        transaction.replace("conflicts", judged.where("outcome = 'conflict'").select(*verbatim(branch_log.columns)))
     return judged.select("branch_id", *keys, *POSITION, "_op", "outcome", "new_version")

@@ -11,7 +11,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratalog.functions.rows import POSITION, Names, effect, merge_status, payload_of, shared_payload, state_after
+from stratalog.functions.rows import POSITION, Names, effect, merge_status, payload_of, shared_payload, state_after, verbatim
 from stratalog.functions.versions import bigint_array
 from stratalog.operators.skew import Lookup, latest, narrow_to
 from stratalog.operators.time_travel import changes_visible_at, distinct_changes, effects_of, live_rows, look_up_as_of
@@ -84,7 +84,7 @@ def nested_branch_snapshot(main_log: DataFrame, branch_log: DataFrame, keys: Nam
     )
     on_main = main_log.where(f"_version <= {min(forks)}" if path else "false").withColumn("_nearness", F.lit(-len(path)))
     deciding = latest(on_branches.unionByName(on_main), keys, ["_nearness", *POSITION])
-    return live_rows(deciding).select(*keys, F.expr("CAST(-_nearness AS int) AS depth"), *POSITION, *payload)
+    return live_rows(deciding).select(*keys, F.expr("CAST(-_nearness AS int) AS depth"), *POSITION, *verbatim(payload))
 
 
 def branch_tips(branch_log: DataFrame, keys: Names, branches: Sequence[Branch]) -> DataFrame:
@@ -103,7 +103,7 @@ def _with_main_states(requests: DataFrame, main_log: DataFrame, keys: Names, bra
 def branch_states(main_log: DataFrame, branch_log: DataFrame, keys: Names, branches: Sequence[Branch]) -> DataFrame:
     """The three sides of a merge into main, `_base`, `_head` and `_tip`, per branch and record that it edits."""
     columns = [*keys, *POSITION, "_op", *shared_payload(keys, main_log, branch_log.drop("branch_id"))]
-    tips = branch_tips(branch_log.select("branch_id", *columns), keys, branches)
+    tips = branch_tips(branch_log.select("branch_id", *verbatim(columns)), keys, branches)
     return _with_main_states(tips, narrow_to(main_log, edits_of(branch_log, branches), keys), keys, branches)
 
 
@@ -193,7 +193,7 @@ def cherry_pick(
     main_log = main_log.where(F.col("_version") <= version)
     picked = materialize(effects_of(main_log, keys, version).drop("_head"))
     requests = picked.withColumn("branch_id", F.expr(f"explode({bigint_array(b.branch_id for b in targets)})"))
-    tips = branch_tips(narrow_to(branch_log, picked, keys).select("branch_id", *columns), keys, targets)
+    tips = branch_tips(narrow_to(branch_log, picked, keys).select("branch_id", *verbatim(columns)), keys, targets)
     return (
         _with_main_states(requests, narrow_to(main_log, picked, keys), keys, targets)
         .join(tips.withColumn("_edited", F.lit(True)), ["branch_id", *keys], "left")
@@ -216,7 +216,7 @@ def rebase(main_log: DataFrame, branch_log: DataFrame, keys: Names, branches: Se
     same result, and in `conflict` otherwise. Replayed rows get a `new_version`, counted on from `onto`
     without gaps. Columns that only `branch_log` has are carried along.
     """
-    states = branch_states(main_log, branch_log.select("branch_id", *main_log.columns), keys, branches)
+    states = branch_states(main_log, branch_log.select("branch_id", *verbatim(main_log.columns)), keys, branches)
     outcome = F.expr("CASE WHEN _head <=> _base THEN 'replayed' WHEN _tip <=> _head THEN 'dropped' ELSE 'conflict' END")
     outcomes = Lookup(states.select("branch_id", *keys, outcome.alias("outcome")))
     own = edits_of(branch_log, branches)

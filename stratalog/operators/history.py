@@ -6,7 +6,7 @@ Every operator squashes the log first, so its windows see one row per record and
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stratalog.functions.rows import BOOKKEEPING, Names, effect, payload_of, quoted, state_after
+from stratalog.functions.rows import BOOKKEEPING, Names, effect, payload_of, quoted, state_after, verbatim
 from stratalog.functions.versions import bigint_array
 from stratalog.operators.time_travel import live_rows, squash_changes
 from stratalog.sources.tables import collect_metadata
@@ -23,7 +23,7 @@ def validity_spans(log: DataFrame, keys: Names) -> DataFrame:
         F.col("_version").alias("_valid_from"),
         F.lead("_version").over(timeline(keys)).alias("_valid_to"),
         "_op",
-        *payload_of(log, keys),
+        *verbatim(payload_of(log, keys)),
     )
 
 
@@ -86,7 +86,7 @@ def cell_blame(log: DataFrame, versions: DataFrame, keys: Names) -> DataFrame:
         .groupBy(*keys)
         .agg(F.expr("max_by(_after IS NOT NULL, _version) AS _live"), *[F.expr(last_set(name)).alias(name) for name in payload])
         .where("_live")
-        .unpivot(list(keys), payload, "column_name", "_set")
+        .unpivot(list(keys), verbatim(payload), "column_name", "_set")
         .select(*keys, "column_name", "_set.*")
         .join(versions.select("_version", "committed_at"), "_version", "left")
         .select(*keys, "column_name", "_version", "editor", "committed_at")

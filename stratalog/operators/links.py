@@ -6,7 +6,7 @@ One record may draw a large share of all links, so every join on the link is sal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratalog.functions.rows import BOOKKEEPING, POSITION, Names, quoted
+from stratalog.functions.rows import BOOKKEEPING, POSITION, Names, quoted, verbatim
 from stratalog.operators.history import row_history, validity_spans
 from stratalog.operators.skew import salt, salted_join
 from stratalog.operators.time_travel import live_rows, look_up_as_of, squash_changes
@@ -35,7 +35,7 @@ def as_of_link_join(log: DataFrame, key: str, link: str, columns: Names) -> Data
     answers = look_up_as_of(requests, targets, [key]).select(key, "_as_of", "_salt", "_then")
     on = [link, "_version", "_salt"]
     return changes.join(answers.toDF(*on, "_then"), on).selectExpr(
-        *map(quoted, (key, *POSITION, link)),
+        *verbatim([key, *POSITION, link]),
         "CASE WHEN _then IS NULL THEN 'unknown' WHEN _then.state IS NULL THEN 'deleted' ELSE 'live' END AS link_status",
         "_then._version AS linked_version",
         *_linked(columns, "_then.state."),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratalog.functions.rows import Names, merge_status, payload_of, quoted
+from stratalog.functions.rows import Names, merge_status, payload_of, quoted, verbatim
 from stratalog.operators.skew import salted_join
 from stratalog.operators.snapshots import aligned_states, as_change_set
 from stratalog.sources.workspace import materialize
@@ -37,7 +37,7 @@ def flatten_merge(merged: DataFrame, keys: Names) -> DataFrame:
     payload = merged.schema["_base"].dataType.names
     flags = [f"_{side} IS NOT NULL AS in_{side}" for side in SIDES]
     cells = [f"_{side}.{quoted(name)} AS {quoted(f'{side}_{name}')}" for side in SIDES for name in payload]
-    return merged.selectExpr(*map(quoted, keys), "_status", *flags, *cells)
+    return merged.selectExpr(*verbatim(keys), "_status", *flags, *cells)
 
 
 def cell_merge(base: DataFrame, ours: DataFrame, theirs: DataFrame, keys: Names) -> DataFrame:

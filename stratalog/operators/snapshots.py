@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratalog.functions.digests import row_digest, set_digest
-from stratalog.functions.rows import Names, effect, packed, quoted, shared_payload
+from stratalog.functions.rows import Names, effect, packed, quoted, shared_payload, verbatim
 from stratalog.operators.skew import rank_within
 from stratalog.sources.workspace import materialize
 
@@ -50,7 +50,7 @@ def apply_changes(base: DataFrame, changes: DataFrame, keys: Names) -> DataFrame
     Only the changed keys meet the base, so the base isn't shuffled when Spark finds them few enough
     to broadcast.
     """
-    columns = [*keys, *shared_payload(keys, base, changes)]
+    columns = [*keys, *verbatim(shared_payload(keys, base, changes))]
     untouched = base.join(changes.select(*keys), list(keys), "left_anti")
     return untouched.select(*columns).unionByName(changes.where("_op <> 'delete'").select(*columns))
 

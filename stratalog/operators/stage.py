@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratalog.functions.rows import OPS, Names, effect, packed, payload_of, quoted, shared_payload, state_after
+from stratalog.functions.rows import OPS, Names, effect, packed, payload_of, quoted, shared_payload, state_after, verbatim
 from stratalog.operators.skew import latest, narrow_to
 from stratalog.operators.snapshots import side_by_side
 
@@ -24,7 +24,7 @@ def staged_changes(edits: DataFrame, keys: Names) -> DataFrame:
 
 def count_variants(table: DataFrame, keys: Names) -> DataFrame:
     """Per key value, null included, its `n_rows` and the number of different rows among them."""
-    copies = table.groupBy(*table.columns).agg(F.count("*").alias("_copies"))
+    copies = table.groupBy(*verbatim(table.columns)).agg(F.count("*").alias("_copies"))
     return copies.groupBy(*keys).agg(F.sum("_copies").alias("n_rows"), F.count("*").alias("n_variants"))
 
 
@@ -69,5 +69,5 @@ def judge_stage(log: DataFrame, edits: DataFrame, keys: Names, carried: Names =
         .withColumn("_edited", state_after(payload))
         .join(heads, list(keys), "left")
         .withColumn("_effect", effect("_head", "_edited"))
-        .select(*edits.columns, outcome)
+        .select(*verbatim(edits.columns), outcome)
     )

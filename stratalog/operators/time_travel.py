@@ -162,5 +162,5 @@ def compact(log: DataFrame, keys: Names, pinned: Iterable[int], keep_from: int)
         latest(slotted, [*keys, "_slot", "_recent"])
         .withColumn("_previous_op", previous_op)
         .where("_op <> 'delete' OR _previous_op <> 'delete'")
-        .select(*log.columns)
+        .drop("_slot", "_recent", "_previous_op")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from stratalog.functions.rows import POSITION, Names, packed, payload_of
+from stratalog.functions.rows import POSITION, Names, packed, payload_of, verbatim
 from stratalog.jobs.publish import newer_heads
 from stratalog.operators.history import timeline
 from stratalog.operators.skew import latest
@@ -42,7 +42,7 @@ def maintain_history(changes: DataFrame, store: Store, keys: Names) -> DataStrea
             .where("NOT (_stored AND _valid_to <=> _next)")
             .withColumn("_valid_to", F.col("_next"))
         )
-        transaction.upsert("spans", changed.select(*arrived.columns), [*keys, "_version"])
+        transaction.upsert("spans", changed.select(*verbatim(arrived.columns)), [*keys, "_version"])
 
     return into_store(changes, store, update)
 
@@ -53,7 +53,7 @@ def open_spans(changes: DataFrame) -> DataFrame:
 
 def history_rows(spans: DataFrame, keys: Names) -> DataFrame:
     payload = payload_of(spans.drop("_valid_to"), keys)
-    return live_rows(spans).select(*keys, F.col("_version").alias("_valid_from"), "_valid_to", "_seq", *payload)
+    return live_rows(spans).select(*keys, F.col("_version").alias("_valid_from"), "_valid_to", "_seq", *verbatim(payload))
 
 
 def maintain_feed_log(lines: DataFrame, store: Store, schema: StructType, keys: Names) -> DataStreamWriter:
@@ -85,4 +85,4 @@ def maintain_feed_log(lines: DataFrame, store: Store, schema: StructType, keys:
 def feed_log_rows(parsed: DataFrame, schema: StructType, keys: Names) -> DataFrame:
     identity = [*keys, *POSITION]
     content = [name for name in schema.names if name not in identity]
-    return parsed.where("reason IS NULL").select(*identity, "line_id", F.expr("1L AS n_lines"), *content)
+    return parsed.where("reason IS NULL").select(*identity, "line_id", F.expr("1L AS n_lines"), *verbatim(content))
