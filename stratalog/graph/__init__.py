@@ -1,8 +1,9 @@
 """Algorithms on histories: graphs without cycles in which a node has at most two parents.
 
-A graph is a DataFrame of `node`, its `first` and `second` parent, and a `scope` that no edge leaves,
-such as the repository. Rows may repeat, and a parent that is not a node of the graph is ignored.
+A graph is a DataFrame of `node`, its `first` and `second` parent, a `scope` that no edge leaves, such
+as the repository, and a value `near` that tends to be similar for linked nodes, such as a time. Only
+speed depends on `near`. Rows may repeat, and a parent that is not a node of the graph is ignored.
 
 No algorithm here takes a Spark stage per step of a chain. Scopes that are measured to be small are
-walked inside tasks, many at a time. Larger ones are solved by joins that double their stride.
+walked inside tasks, many at a time. Larger ones are spread over the cluster and solved by joins.
 """

@@ -17,7 +17,7 @@ from stratalog.graph import doubling, scopes, walks
 from stratalog.operators.skew import Lookup, latest
 from stratalog.sources.workspace import materialize, write_out
 
-_SPAN = ("tree", "start", "position", "node", "generation")
+_SPAN = ("tree", "start", "position", "node", "depth")
 _SPAN_DDL = ", ".join(f"{name} bigint" for name in _SPAN)
 _SCHEMA = f"scope bigint, {_SPAN_DDL}, tree_size bigint, spans array<struct<{_SPAN_DDL}>>"
 
@@ -25,9 +25,9 @@ _SCHEMA = f"scope bigint, {_SPAN_DDL}, tree_size bigint, spans array<struct<{_SP
 class Ancestry:
     """The index of a graph, built once for any number of questions.
 
-    `nodes` has a row per node with its `tree`, its `position` among the `tree_size` nodes of that tree,
-    and the `spans` that it reaches. A span runs from `start` to `position` and is all reached by the
-    `node` at its end.
+    `nodes` has a row per node with its first-parent `depth`, its `tree`, its `position` among the
+    `tree_size` nodes of that tree, and the `spans` that it reaches. A span runs from `start` to
+    `position` and is all reached by the `node` at its end.
     """
 
     def __init__(self, graph: DataFrame):
@@ -59,14 +59,14 @@ class Ancestry:
         """Add `bases` to distinct rows that name two nodes: the common ancestors that no other one reaches.
 
         Only the end of a common span can be one, and it is unless it ends a span of another such end.
-        `bases` is an array of (`generation`, `node`).
+        `bases` is an array of (`depth`, `node`).
         """
         sides = self.with_spans(self.with_spans(pairs, ours, "_ours"), theirs, "_theirs")
         ends = sides.select(*pairs.columns, F.expr(f"explode_outer({common_spans('_ours', '_theirs')}.node) AS _end"))
 
         def listed(condition: str) -> str:
             spans = f"filter(_spans, span -> span.node {condition} _end)"
-            return f"flatten(collect_list(transform({spans}, span -> struct(span.generation, span.node))))"
+            return f"flatten(collect_list(transform({spans}, span -> struct(span.depth, span.node))))"
 
         bases = F.expr(f"array_except({listed('=')}, {listed('<>')}) AS bases")
         return self.with_spans(ends, "_end", "_spans").groupBy(*pairs.columns).agg(bases)
@@ -74,12 +74,12 @@ class Ancestry:
 
 def _index_by_joins(graph: DataFrame) -> DataFrame:
     nodes, edges = doubling.nodes_and_edges(graph)
-    generations = doubling.generations(nodes, edges)
+    nodes = doubling.first_parent_depths(nodes, edges).select("node", "near", "near.scope", "depth")
     to_children = edges.selectExpr("up AS node", "node AS up", "is_first")
-    depth = "struct(generation, root)"
-    deepest_tips = doubling.best_paths(generations, to_children, depth).selectExpr("node AS up", f"{depth} AS _tip")
-    owners = write_out(latest(to_children.join(deepest_tips, "up"), ["node"], ["_tip", "is_first", "up"]).select("node", "up"))
-    places = write_out(_number_trees(nodes, owners).join(generations, "node").join(nodes.select("node", "scope"), "node"))
+    deepest_tips = doubling.best_paths(nodes, to_children, "struct(depth, root)").withColumnRenamed("node", "up")
+    bids = to_children.join(deepest_tips, "up")
+    owners = write_out(latest(bids, ["node"], ["score", "is_first", "up"]).select("node", "up"))
+    places = write_out(_number_trees(nodes, owners).join(nodes.drop("near"), "node"))
     sizes = Lookup(places.where("node = tree").selectExpr("tree", "position + 1 AS tree_size"))
     indexed = places.join(_reached_spans(places, to_children, owners), "node")
     return sizes.join_from(indexed, ["tree"], spread_by=["node"])
@@ -97,7 +97,7 @@ def _number_trees(nodes: DataFrame, owners: DataFrame) -> DataFrame:
     def stop(node: str, leaving: bool) -> str:
         return f"IF({node} IS NULL, NULL, struct({node} AS id, {leaving} AS leaving))"
 
-    stops = nodes.join(siblings, "node", "left").join(youngest, "node", "left").selectExpr(f"""stack(2,
+    stops = nodes.join(siblings, "node", "left").join(youngest, "node", "left").selectExpr("near", f"""stack(2,
         {stop("node", False)}, coalesce({stop("_elder", True)}, {stop("up", False)}),
         {stop("node", True)}, coalesce({stop("_youngest", True)}, {stop("node", False)})) AS (node, up)""")
     return (
@@ -109,25 +109,31 @@ def _number_trees(nodes: DataFrame, owners: DataFrame) -> DataFrame:
 
 
 def _reached_spans(places: DataFrame, to_children: DataFrame, owners: DataFrame) -> DataFrame:
-    """Hand spans from parents to children until nothing is new, in doubling strides along the owners."""
-    known = places.select("node", F.struct(*_SPAN).alias("span"))
-    strides, level = [to_children], 0
-    while True:
-        if level == len(strides):
-            half = strides[-1] if level > 1 else owners
-            strides.append(write_out(half.join(half.toDF("up", "_far"), "up").selectExpr("node", "_far AS up")))
-        handed = known.join(strides[level], "node").selectExpr("up AS node", "span", "true AS _new")
-        grown = write_out(_outermost(known.selectExpr("*", "false AS _new").union(handed)))
-        known = grown.drop("_new")
-        if not grown.where("_new").isEmpty():
-            level += 1
-        elif level > 0:
-            level = 0
-        else:
-            return known.groupBy("node").agg(F.sort_array(F.collect_list("span")).alias("spans"))
-
-
-def _outermost(spans: DataFrame) -> DataFrame:
+    """Each node's `spans`, in a number of passes that is logarithmic whatever the graph's shape.
+
+    A node starts with its own span and its parents'. These are handed up the owners in doubling
+    strides, until every node has the spans that its subtree borders on. Then every node takes over
+    the spans of its spans' ends, which doubles the number of such borders crossed.
+    """
+    own = places.select("node", F.struct(*_SPAN).alias("span"))
+    foreign = "span.node <> node"
+    known, grew = _hand_over(own, own, to_children)
+    stride = owners
+    while grew:
+        known, grew = _hand_over(known, known.where(foreign), stride)
+        stride = write_out(stride.join(stride.toDF("up", "_far"), "up").selectExpr("node", "_far AS up"))
+    grew = True
+    while grew:
+        from_ends = known.where(foreign).selectExpr("span.node", "node AS up")
+        known, grew = _hand_over(known, known.where(foreign), from_ends)
+    return known.groupBy("node").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+
+
+def _hand_over(known: DataFrame, offered: DataFrame, links: DataFrame) -> tuple[DataFrame, bool]:
+    """Pass the `offered` spans from `node` to `up`, keep the outermost, and tell whether any of them was new."""
+    handed = offered.join(links, "node").selectExpr("up AS node", "span", "true AS _new")
     order = Window.partitionBy("node", "span.tree").orderBy("span.start", F.desc("span.position"), "_new")
     covered = F.max("span.position").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    return spans.withColumn("_covered", covered).where("span.position > coalesce(_covered, -1)").drop("_covered")
+    spans = known.selectExpr("*", "false AS _new").union(handed).withColumn("_covered", covered)
+    outermost = write_out(spans.where("span.position > coalesce(_covered, -1)").drop("_covered"))
+    return outermost.drop("_new"), not outermost.where("_new").isEmpty()

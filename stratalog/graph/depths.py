@@ -18,5 +18,6 @@ def depths(graph: DataFrame) -> DataFrame:
 
 def _depths_by_joins(graph: DataFrame) -> DataFrame:
     nodes, edges = doubling.nodes_and_edges(graph)
-    pointers = nodes.join(edges.where("is_first"), "node", "left").selectExpr("node", "up", "1 AS depth", "weight AS distance")
-    return nodes.join(doubling.climb(pointers), "node").join(doubling.generations(nodes, edges), "node")
+    chains = doubling.first_parent_depths(nodes, edges, "weight AS distance")
+    generations = doubling.best_paths(nodes, edges, "length + 1").withColumnRenamed("score", "generation")
+    return chains.join(generations, "node").selectExpr("*", "near.scope")

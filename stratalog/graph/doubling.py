@@ -1,64 +1,84 @@
-"""Following chains of any length by joins alone, for graphs that no single task may hold.
+"""Following chains of any length in graphs that no single task may hold.
 
-Both sides of every join in a loop are written tables, which lets adaptive execution split the
-partition of a node that very many others point to.
+Joins in the loops read written tables, which lets adaptive execution split the partition of a node
+that very many others point to.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratalog.graph import walks
 from stratalog.operators.skew import latest
 from stratalog.sources.workspace import write_out
 
 
 def nodes_and_edges(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct rows of a graph, and its edges to parents that exist as `node`, `up` and `is_first`."""
-    nodes = write_out(graph.distinct())
+    nodes = write_out(graph.distinct().withColumn("near", F.struct("scope", "near")))
     links = nodes.selectExpr("node", "stack(2, first, true, second, false) AS (up, is_first)")
     return nodes, write_out(links.join(nodes.selectExpr("node AS up"), "up", "left_semi"))
 
 
 def climb(pointers: DataFrame) -> DataFrame:
-    """Follow `up` from every `node` to its `root`, adding up all other columns over the links taken.
+    """Follow `up` from every `node` to its `root`, adding up all columns but `near` over the links taken.
 
-    `up` is null at a root and names a node otherwise. Every pass doubles the stride, so a chain of
-    a billion nodes takes thirty passes.
+    `up` is null at a root and names a node otherwise.
     """
-    sums = [name for name in pointers.columns if name not in ("node", "up")]
+    sums = [name for name in pointers.columns if name not in ("node", "up", "near")]
     start = [f"IF(up IS NULL, 0L, {name}) AS {name}" for name in sums]
-    state = write_out(pointers.selectExpr("node", "coalesce(up, node) AS root", "up IS NULL AS done", *start))
-    previous = None
-    while unfinished := state.where("NOT done").count():
-        if unfinished == previous:
-            raise ValueError("the parent links form a cycle")
-        ahead = state.toDF("root", "_root", "_done", *[f"_{name}" for name in sums])
-        advanced = state.where("NOT done").join(ahead, "root")
-        advanced = advanced.selectExpr("node", "_root", "_done", *[f"{name} + _{name}" for name in sums])
-        state, previous = write_out(state.where("done").union(advanced)), unfinished
-    return state.drop("done")
+    state = pointers.selectExpr("node", "near", "coalesce(up, node) AS root", "up IS NULL AS done", *start)
+    return _finish(state, sums).drop("done")
 
 
-def best_paths(ends: DataFrame, edges: DataFrame, score: str) -> DataFrame:
-    """For every node, the path along `edges` to a dead end that has the greatest `score`.
+def _finish(state: DataFrame, sums: list[str], previously_open: int | None = None) -> DataFrame:
+    """Move every `root` pointer on until it is `done`.
+
+    Tasks first follow the links that stay within their bounded chunk of nearby rows. The nodes still
+    pointed to after that form a smaller forest, which is solved in turn at twice the stride. That
+    takes two or three levels if `near` is any good, and the logarithm of the depth if it is useless.
+    """
+    chunks = state.repartitionByRange("near", "node").sortWithinPartitions("near")
+    keyed = chunks.selectExpr("*", "string(node) AS _node", "string(root) AS _root")
+    state = write_out(keyed.mapInArrow(lambda batches: walks.shortcuts(batches, sums), state.schema))
+    unfinished = state.where("NOT done")
+    still_open = unfinished.count()
+    if not still_open:
+        return state
+    if still_open == previously_open:
+        raise ValueError("the parent links form a cycle")
+    targets = state.join(unfinished.selectExpr("root AS node").distinct(), "node", "left_semi")
+    return _advance(state, _finish(_advance(targets, state, sums), sums, still_open), sums)
+
+
+def _advance(state: DataFrame, ahead: DataFrame, sums: list[str]) -> DataFrame:
+    """Let each unfinished node take over the pointer of the node that it points to."""
+    ahead = ahead.selectExpr("node AS root", *[f"{name} AS _{name}" for name in ("root", "done", *sums)])
+    moved = state.where("NOT done").join(ahead, "root")
+    moved = moved.selectExpr("node", "near", "_root", "_done", *[f"{name} + _{name}" for name in sums])
+    return write_out(state.where("done").union(moved))
+
+
+def first_parent_depths(nodes: DataFrame, edges: DataFrame, *sums: str) -> DataFrame:
+    """Each node's `root` and `depth` along first parents, and the totals of further expressions `sums`."""
+    return climb(nodes.join(edges.where("is_first"), "node", "left").selectExpr("node", "up", "near", "1 AS depth", *sums))
+
+
+def best_paths(nodes: DataFrame, edges: DataFrame, score: str) -> DataFrame:
+    """For every node, the greatest `score` of a path from it along `edges` to a dead end.
 
     `score` is an expression over the path's `length`, its last node `root` and that node's columns in
-    `ends`, which lists all nodes. This is policy iteration: every node picks one edge, `climb` follows
-    the picks, and all nodes that see a better neighbour switch at once. The number of passes depends
-    on how deeply merges nest rather than on how long the history is.
+    `nodes`. This is policy iteration: every node picks one edge, `climb` follows the picks, and all
+    nodes that see a better neighbour switch at once. The number of passes depends on how deeply
+    merges nest rather than on how long the history is.
     """
+    ends = nodes.drop("near").withColumnRenamed("node", "root")
     picks = latest(edges, ["node"], ["is_first", "up"]).select("node", "up")
     while True:
-        pointers = ends.select("node").join(picks, "node", "left").withColumn("length", F.lit(1))
-        paths = write_out(climb(pointers).join(ends.withColumnRenamed("node", "root"), "root"))
-        options = edges.join(paths.selectExpr("node AS up", f"{score} AS _score"), "up").join(
-            picks.withColumn("_picked", F.lit(True)), ["node", "up"], "left"
-        )
-        best = write_out(latest(options, ["node"], ["_score", "_picked", "up"]))
+        pointers = nodes.select("node", "near").join(picks, "node", "left").withColumn("length", F.lit(1))
+        scores = climb(pointers).join(ends, "root").selectExpr("node", f"{score} AS score")
+        options = edges.join(scores.withColumnRenamed("node", "up"), "up")
+        options = options.join(picks.withColumn("_picked", F.lit(True)), ["node", "up"], "left")
+        best = write_out(latest(options, ["node"], ["score", "_picked", "up"]))
         if best.where("_picked IS NULL").isEmpty():
-            return paths
+            return scores
         picks = best.select("node", "up")
-
-
-def generations(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each node's `generation`: the number of nodes on the longest path from it to a root."""
-    return best_paths(nodes.select("node"), edges, "length").selectExpr("node", "length + 1 AS generation")

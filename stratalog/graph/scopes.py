@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -13,9 +12,6 @@ from stratalog import settings
 from stratalog.graph import walks
 from stratalog.operators.skew import Lookup
 
-# The walks travel with their tasks, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(walks)
-
 
 def solve(
     graph: DataFrame,

@@ -1,11 +1,32 @@
-"""Walks over Arrow tables of small, whole scopes. They run inside tasks; see `scopes.solve`."""
+"""The parts of the graph algorithms that run inside tasks, on Arrow tables of bounded size."""
 
+import sys
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# This code travels with its tasks, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_BATCHES_PER_CHUNK = 100
+
+
+def shortcuts(batches: Iterable[pa.RecordBatch], sums: list[str]) -> Iterator[pa.RecordBatch]:
+    """Move the pointers of `doubling.climb` as far as the rows of their own chunk lead."""
+    for chunk in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_CHUNK)):
+        ahead = pc.index_in(chunk["_root"], chunk["_node"]).fill_null(-1).to_numpy()
+        moves = (ahead >= 0) & ~chunk["done"].to_numpy()
+        last = np.where(moves, ahead, np.arange(len(chunk)))
+        passed = {name: chunk[name].to_numpy() * moves for name in sums}
+        for _ in range(len(chunk).bit_length()):
+            passed, last = {name: total + total[last] for name, total in passed.items()}, last[last]
+        moved = {name: chunk[name].take(last) for name in ("root", "done")}
+        moved |= {name: total + chunk[name].to_numpy()[last] for name, total in passed.items()}
+        yield from pa.table({"node": chunk["node"], "near": chunk["near"]} | moved).to_batches()
 
 
 def whole_scopes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -40,28 +61,30 @@ def _numbered(graph: pa.Table) -> tuple[pa.Table, list[int], list[list[int]], li
     return graph, first, parents, order[::-1]
 
 
-def _generations(parents: list[list[int]], order: list[int]) -> list[int]:
-    generation = [1] * len(order)
+def _first_parent_depths(first: list[int], order: list[int]) -> list[int]:
+    depth = [0] * len(order)
     for node in order:
-        for parent in parents[node]:
-            generation[node] = max(generation[node], generation[parent] + 1)
-    return generation
+        if first[node] >= 0:
+            depth[node] = depth[first[node]] + 1
+    return depth
 
 
 def depths(graph: pa.Table) -> dict:
     """The columns of `depths.depths`."""
     graph, first, parents, order = _numbered(graph)
     weight = graph["weight"].to_numpy().tolist()
-    root, depth, distance = list(range(len(graph))), [0] * len(graph), [0] * len(graph)
+    root, generation, distance = list(range(len(graph))), [1] * len(graph), [0] * len(graph)
     for node in order:
-        if (parent := first[node]) >= 0:
-            root[node], depth[node], distance[node] = root[parent], depth[parent] + 1, distance[parent] + weight[node]
+        for parent in parents[node]:
+            generation[node] = max(generation[node], generation[parent] + 1)
+        if first[node] >= 0:
+            root[node], distance[node] = root[first[node]], distance[first[node]] + weight[node]
     return {
         "node": graph["node"],
         "scope": graph["scope"],
-        "generation": _generations(parents, order),
+        "generation": generation,
         "root": graph["node"].take(root),
-        "depth": depth,
+        "depth": _first_parent_depths(first, order),
         "distance": distance,
     }
 
@@ -69,37 +92,49 @@ def depths(graph: pa.Table) -> dict:
 def ancestry(graph: pa.Table) -> dict:
     """The columns of `ancestry.Ancestry.nodes`."""
     graph, first, parents, order = _numbered(graph)
-    count, generation = len(graph), _generations(parents, order)
+    depth = _first_parent_depths(first, order)
+    tree, owner = _choose_owners(first, parents, order, depth)
+    start, size = _number_trees(owner, order)
 
-    claim = [(generation[node], node, False, -1) for node in range(count)]
-    for node in reversed(order):
-        for parent in parents[node]:
-            claim[parent] = max(claim[parent], (*claim[node][:2], parent == first[node], node))
-    _, tree, _, owner = zip(*claim)
-
-    size, start = [1] * count, [0] * count
-    for node in order:
-        if owner[node] >= 0:
-            start[node] = size[owner[node]] - 1
-            size[owner[node]] += size[node]
-    for node in reversed(order):
-        if owner[node] >= 0:
-            start[node] += start[owner[node]]
-
-    heads: list[list[int]] = [[] for _ in order]
+    span_ends: list[list[int]] = [[] for _ in order]
     for node in order:
-        reached = chain([node], *(heads[parent] for parent in parents[node]))
+        reached = chain([node], *(span_ends[parent] for parent in parents[node]))
         covered = (-1, 0)
-        for head in sorted(reached, key=lambda head: (tree[head], start[head], -size[head])):
-            if (tree[head], start[head]) >= covered:
-                heads[node].append(head)
-                covered = (tree[head], start[head] + size[head])
-
-    ids, sizes, trees = graph["node"].to_numpy(), np.array(size), np.array(tree)
-    own = {"tree": ids[trees], "start": np.array(start), "position": sizes + start - 1, "node": ids, "generation": np.array(generation)}
-    spans = pa.StructArray.from_arrays(list(own.values()), list(own)).take(np.fromiter(chain.from_iterable(heads), int))
-    offsets = np.cumsum([0, *map(len, heads)])
-    return own | {"scope": graph["scope"], "tree_size": sizes[trees], "spans": pa.ListArray.from_arrays(offsets, spans)}
+        for end in sorted(reached, key=lambda end: (tree[end], start[end], -size[end])):
+            if (tree[end], start[end]) >= covered:
+                span_ends[node].append(end)
+                covered = (tree[end], start[end] + size[end])
+
+    ids, starts, sizes = graph["node"].to_numpy(), np.array(start), np.array(size)
+    own = {"tree": ids[tree], "start": starts, "position": starts + sizes - 1, "node": ids, "depth": np.array(depth)}
+    spans = pa.StructArray.from_arrays(list(own.values()), list(own)).take(np.fromiter(chain(*span_ends), int))
+    offsets = np.cumsum([0, *map(len, span_ends)])
+    return own | {"scope": graph["scope"], "tree_size": sizes[tree], "spans": pa.ListArray.from_arrays(offsets, spans)}
+
+
+def _choose_owners(
+    first: list[int], parents: list[list[int]], order: list[int], depth: list[int]
+) -> tuple[list[int], list[int]]:
+    """Each node's tree, which is the deepest tip that reaches it, and the child that owns it or -1."""
+    tree, owner, best_bid = list(range(len(order))), [-1] * len(order), [()] * len(order)
+    for node in reversed(order):
+        for parent in parents[node]:
+            bid = (depth[tree[node]], tree[node], parent == first[node], node)
+            if bid > best_bid[parent]:
+                tree[parent], owner[parent], best_bid[parent] = tree[node], node, bid
+    return tree, owner
+
+
+def _number_trees(owner: list[int], order: list[int]) -> tuple[list[int], list[int]]:
+    """The first position and the size of each node's subtree."""
+    start, size = [0] * len(order), [1] * len(order)
+    owned = [node for node in order if owner[node] >= 0]
+    for node in owned:
+        start[node] = size[owner[node]] - 1
+        size[owner[node]] += size[node]
+    for node in reversed(owned):
+        start[node] += start[owner[node]]
+    return start, size
 
 
 def line_origins(graph: pa.Table) -> dict:

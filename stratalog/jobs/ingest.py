@@ -1,10 +1,10 @@
 """Bringing outside data into a change log, with a quarantine for whatever doesn't fit."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stratalog.functions.rows import POSITION, Names, payload_of
+from stratalog.functions.rows import POSITION, Names, payload_of, verbatim
 from stratalog.operators.skew import Lookup, first_per, narrow_to
 from stratalog.operators.stage import count_variants, has_null_key
 from stratalog.sources.feed import parse_feed
@@ -16,42 +16,41 @@ def import_snapshot(store: Store, table: DataFrame, keys: Names) -> DataFrame:
     """Load a table as version 1 of the store's `log`, and report what became of each key value.
 
     Exact copies are logged once. Every row of a key that is null or has clashing variants goes to
-    `quarantine`. A store is loaded once, so a rerun only repeats the report.
+    `quarantine`. The report counts the rows as written. A store is loaded once, so a rerun only
+    repeats the report.
     """
-    if "key_report" not in store:
+    if "repeated_keys" not in store:
         _load_first_version(store, table, keys)
     logged = store.read("log").where("_version = 1").select(*keys, F.lit(1).alias("n_logged"))
     quarantined = store.read("quarantine").select(*keys, F.lit(1).alias("n_quarantined"))
-    counts = ("n_rows", "n_variants", "n_logged", "n_quarantined")
+    defaults = {"n_rows": 1, "n_variants": 1, "n_logged": 0, "n_quarantined": 0}
     return (
-        store.read("key_report")
+        store.read("repeated_keys")
         .unionByName(logged, allowMissingColumns=True)
         .unionByName(quarantined, allowMissingColumns=True)
         .groupBy(*keys)
-        .agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts])
-        .select(*keys, F.expr(f"{_key_outcome(keys)} AS outcome"), *counts)
+        .agg(*[F.expr(f"coalesce(sum({name}), {default}) AS {name}") for name, default in defaults.items()])
+        .select(*keys, _key_outcome(keys).alias("outcome"), *defaults)
     )
 
 
-def _key_outcome(keys: Names) -> str:
-    return f"CASE WHEN {has_null_key(keys)} THEN 'null_key' WHEN n_variants > 1 THEN 'clash' ELSE 'loaded' END"
+def _key_outcome(keys: Names) -> Column:
+    return F.expr(f"CASE WHEN {has_null_key(keys)} THEN 'null_key' WHEN n_variants > 1 THEN 'clash' ELSE 'loaded' END")
 
 
 def _load_first_version(store: Store, table: DataFrame, keys: Names) -> None:
     """Only repeated keys are joined back, so a mostly sound table is written without a second shuffle."""
     if "log" in store:
         raise ValueError(f"{store.root} already holds a log")
-    payload = payload_of(table, keys)
+    columns = [*keys, "1L AS _version", "1L AS _seq", "'insert' AS _op", *verbatim(payload_of(table, keys))]
     with store.transaction() as transaction:
-        variants = transaction.append("key_report", count_variants(table, keys))
-        repeated = Lookup(variants.where("n_rows > 1").drop("n_rows"))
-        judged = repeated.join_from(table, keys, spread_by=table.columns, how="left")
-        judged = judged.withColumn("reason", F.expr(_key_outcome(keys)))
+        repeated = transaction.append("repeated_keys", count_variants(table, keys).where("n_rows > 1"))
+        judged = Lookup(repeated.drop("n_rows")).join_from(table, keys, spread_by=table.columns, how="left")
+        judged = judged.withColumn("reason", _key_outcome(keys))
         loaded = judged.where("reason = 'loaded'")
-        once = loaded.where("n_variants IS NULL").unionByName(first_per(loaded.where("n_variants = 1"), keys, *keys))
-        position = map(F.expr, ("1L AS _version", "1L AS _seq", "'insert' AS _op"))
-        transaction.append("log", once.select(*keys, *position, *payload))
-        transaction.append("quarantine", judged.where("reason <> 'loaded'").select(*table.columns, "reason"))
+        once = loaded.where("n_variants IS NULL").unionByName(loaded.where("n_variants = 1").dropDuplicates(list(keys)))
+        transaction.append("log", once.selectExpr(*columns))
+        transaction.append("quarantine", judged.where("reason <> 'loaded'").select(*verbatim(table.columns), "reason"))
 
 
 def ingest_feed(store: Store, lines: DataFrame, schema: StructType, keys: Names) -> DataFrame:

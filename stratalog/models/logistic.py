@@ -10,6 +10,9 @@ from stratalog.functions.rows import Names
 
 TOKEN_BUCKETS = 1 << 15
 
+# Every pass reads all examples, and held-out accuracy stops improving after about ten.
+MAX_PASSES = 12
+
 # Sums over partitions differ in their last bits from run to run. Fewer digits make results repeatable.
 DIGITS = 4
 
@@ -33,7 +36,7 @@ def learn_probability(
     examples, positives = training.agg(F.count("*"), F.count_if(label)).first()
     if positives in (0, examples):
         return scored.withColumn("probability", F.lit((positives + 1) / (examples + 2)))
-    learner = LogisticRegression(regParam=prior_weight / examples, standardization=False, maxIter=50, tol=1e-4)
+    learner = LogisticRegression(regParam=prior_weight / examples, standardization=False, maxIter=MAX_PASSES)
     model = learner.fit(vectorized(training).withColumn("label", F.col(label).cast("double")))
     probability = F.round(vector_to_array("probability")[1], DIGITS)
     return model.transform(vectorized(scored)).select(*scored.columns, probability.alias("probability"))

@@ -4,28 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratalog.functions.rows import Names, payload_of, quoted
-from stratalog.operators.history import transitions
+from stratalog.operators.history import timeline, transitions
 from stratalog.operators.skew import first_per
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
 
-# However steady the past, a version must be about this much larger, on a log scale, per point of score.
+# The least spreads assumed, so that a very steady past doesn't make trifles look alarming.
 _MIN_VOLUME_SPREAD = 0.25
+_MIN_SHARE_SPREAD = 0.02
 
 
 def _signals(payload: Names, amounts: Names) -> dict[str, str]:
-    """The things that an edit can do to an existing record, by name."""
+    """The things that an edit can do to an existing record, by name.
+
+    Going back towards the value before the last change is left out, or the versions that repair an
+    accident would be flagged along with it.
+    """
     signals = {"deleted": "_after IS NULL"}
     for name in payload:
-        old, new = f"_before.{quoted(name)}", f"_after.{quoted(name)}"
+        earlier, old, new = (f"{state}.{quoted(name)}" for state in ("_earlier", "_before", "_after"))
         signals[f"{name}_blanked"] = f"_after IS NOT NULL AND {old} IS NOT NULL AND {new} IS NULL"
-        signals[f"{name}_replaced"] = f"{old} <> {new}"
+        signals[f"{name}_replaced"] = f"{old} <> {new} AND NOT {new} <=> {earlier}"
         if name in amounts:
-            old, new = f"double({old})", f"double({new})"
-            signals[f"{name}_raised"] = f"{new} > {old}"
-            signals[f"{name}_lowered"] = f"{new} < {old}"
-            signals[f"{name}_jumped"] = f"abs({new} - {old}) > least(abs({new}), abs({old}))"
+            earlier, old, new = f"double(coalesce({earlier}, {old}))", f"double({old})", f"double({new})"
+            strays = f"abs({new} - {earlier}) > abs({old} - {earlier}) / 2"
+            signals[f"{name}_raised"] = f"{strays} AND {new} > {old}"
+            signals[f"{name}_lowered"] = f"{strays} AND {new} < {old}"
+            signals[f"{name}_jumped"] = f"{strays} AND abs({new} - {old}) > least(abs({new}), abs({old}))"
     return signals
 
 
@@ -47,6 +53,7 @@ def unusual_versions(log: DataFrame, keys: Names, amounts: Names = (), threshold
     over_versions = "OVER (PARTITION BY signal)"
     scores = (
         transitions(log, keys)
+        .withColumn("_earlier", F.lag("_after", 2).over(timeline(keys)))
         .groupBy("_version")
         .agg(n_edited.alias("n_edited"), n_edited.alias("volume"), *counts)
         .unpivot(["_version", "n_edited"], None, "signal", "_count")
@@ -55,7 +62,7 @@ def unusual_versions(log: DataFrame, keys: Names, amounts: Names = (), threshold
         .selectExpr("*", f"median(observed) {over_versions} AS typical", f"_level - median(_level) {over_versions} AS _excess")
         .selectExpr(
             "*",
-            f"{_MAD_TO_SIGMA} * median(abs(_excess)) {over_versions} AS _spread",
+            f"greatest({_MAD_TO_SIGMA} * median(abs(_excess)) {over_versions}, {_MIN_SHARE_SPREAD}) AS _spread",
             f"IF(signal = 'volume', {_MIN_VOLUME_SPREAD}, 0.5 / sqrt(greatest(n_edited, 1))) AS _chance",
         )
         .withColumn("score", F.expr("greatest(_excess / greatest(_spread, _chance), 0)"))

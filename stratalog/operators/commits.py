@@ -20,7 +20,9 @@ IS_MAIN_LINE = f"{AT_ORIGIN} AND {IS_BRANCH} AND ref_name = 'main'"
 
 def commit_graph(commits: DataFrame, follow_merges: bool = True) -> DataFrame:
     second = "merged_id" if follow_merges else "CAST(NULL AS bigint)"
-    return commits.selectExpr("commit_id AS node", "repo_id AS scope", "parent_id AS first", f"{second} AS second")
+    return commits.selectExpr(
+        "commit_id AS node", "repo_id AS scope", "committed_at AS near", "parent_id AS first", f"{second} AS second"
+    )
 
 
 def commit_generations(commits: DataFrame) -> DataFrame:

@@ -107,13 +107,14 @@ def _line_origins_by_joins(graph: DataFrame) -> DataFrame:
     """Point every line at the same occurrence in the prior revision, and climb those pointers."""
     occurrence = F.row_number().over(Window.partitionBy("node", "line").orderBy("_index"))
     lines = write_out(
-        graph.select("node", "first", "commit_id", F.posexplode(texts.lines("text")).alias("_index", "line"))
+        graph.select("node", "scope", "first", "commit_id", F.posexplode(texts.lines("text")).alias("_index", "line"))
         .withColumn("_nth", occurrence)
-        .selectExpr("node", "first", "line", "_nth", "struct(node, _index + 1 AS line_no, commit_id) AS _line")
+        .selectExpr("node", "scope", "first", "line", "_nth", "struct(node, _index + 1 AS line_no, commit_id) AS _line")
     )
     earlier = lines.selectExpr("node AS first", "line", "_nth", "_line AS up")
     pointers = lines.where("first IS NOT NULL").join(earlier, ["first", "line", "_nth"], "left")
-    pointers = pointers.unionByName(lines.where("first IS NULL"), allowMissingColumns=True).selectExpr("_line AS node", "up")
+    pointers = pointers.unionByName(lines.where("first IS NULL"), allowMissingColumns=True)
+    pointers = pointers.selectExpr("_line AS node", "up", "xxhash64(scope, line, _nth) AS near")
     tips = graph.select("node", "is_live").join(graph.selectExpr("first AS node").distinct(), "node", "left_anti")
     origins = doubling.climb(pointers).selectExpr("node.node", "node.line_no", "root.node AS origin", "root.commit_id")
     return origins.join(tips, "node")

@@ -26,13 +26,14 @@ def file_lineage(revisions: DataFrame) -> DataFrame:
         .agg(F.min_by("prior_id", "revision_id").alias("_moved_from"))
     )
     is_new = "_op = 'insert' AND prior_id IS NULL"
-    new_files = revisions.where(is_new).selectExpr("revision_id", "repo_id", "commit_id", "sha2(file_text, 256) AS _text")
+    new_files = revisions.where(is_new).selectExpr("*", "sha2(file_text, 256) AS _text")
     graph = (
         moved.join_from(new_files, ["commit_id", "_text"], spread_by=["revision_id"], how="left")
         .unionByName(revisions.where(f"NOT ({is_new})"), allowMissingColumns=True)
         .selectExpr(
             "revision_id AS node",
             "repo_id AS scope",
+            "xxhash64(file_path) AS near",
             "coalesce(prior_id, _moved_from) AS first",
             "CAST(NULL AS bigint) AS second",
             "int(_moved_from IS NOT NULL) AS weight",

@@ -59,12 +59,12 @@ class Lookup:
         return salted_join(left, right, on, spread_by, how)
 
 
-def narrow_to(table: DataFrame, wanted: DataFrame, keys: Names) -> DataFrame:
+def narrow_to(table: DataFrame, wanted: DataFrame, keys: Names, exactly: bool = False) -> DataFrame:
     """Shed rows of `table` whose keys are not in `wanted`, as far as that is possible without a shuffle.
 
     Integer keys are bounded by their wanted range, which lets Parquet skip row groups. If the wanted
-    keys measure small enough they are broadcast too. Other rows may remain, so this only saves work
-    ahead of an exact join.
+    keys measure small enough they are broadcast too. Otherwise unwanted rows remain, unless `exactly`
+    asks for a shuffle to remove them; that suits only a table without hot keys.
     """
     wanted = wanted.select(*keys)
     integers = [quoted(field.name) for field in wanted.schema if isinstance(field.dataType, IntegralType)]
@@ -72,7 +72,9 @@ def narrow_to(table: DataFrame, wanted: DataFrame, keys: Names) -> DataFrame:
     is_small, *bounds = wanted.agg(_fits_broadcast(wanted), *ranges).first()
     for name, (low, high) in zip(integers, bounds):
         table = table.where("false" if low is None else f"{name} >= {low} AND {name} <= {high}")
-    return table.join(F.broadcast(wanted), list(keys), "left_semi") if is_small else table
+    if is_small:
+        return table.join(F.broadcast(wanted), list(keys), "left_semi")
+    return table.join(wanted.distinct(), list(keys), "left_semi") if exactly else table
 
 
 def _fits_broadcast(rows: DataFrame) -> Column:

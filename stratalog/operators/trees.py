@@ -16,12 +16,12 @@ class Trees:
 
     In an index of first parents alone, every tree is a straight line of commits, and a commit's chain
     is the start of a few such lines. A revision holds from its position to the end of its line, and
-    the one of the greatest generation decides. Chains are never listed commit by commit.
+    the deepest one decides. Chains are never listed commit by commit.
     """
 
     def __init__(self, commits: DataFrame, revisions: DataFrame):
         self._index = Ancestry(commit_graph(commits, follow_merges=False))
-        places = self._index.nodes.selectExpr("node AS commit_id", "tree", "position", "tree_size", "generation")
+        places = self._index.nodes.selectExpr("node AS commit_id", "tree", "position", "tree_size", "depth")
         self._revisions = revisions.join(places, "commit_id")
 
     def _chains(self, rows: DataFrame, commit: str) -> DataFrame:
@@ -38,7 +38,7 @@ class Trees:
         covered = revisions.select(
             "tree",
             F.explode(cells_covering("position", "tree_size - 1")).alias("cell"),
-            *("file_path", "generation", "revision_id"),
+            *("file_path", "depth", "revision_id"),
             F.expr("_op <> 'delete' AS is_live"),
             F.expr("bigint(octet_length(file_text)) AS n_bytes"),
         )
@@ -47,7 +47,7 @@ class Trees:
     def checkout(self, rows: DataFrame) -> DataFrame:
         """Repeat distinct rows for every file at their `commit_id`, with `file_path`, `revision_id` and `n_bytes`."""
         seen = Lookup(self._probes(rows)).join_from(self._cells(self._revisions), ["tree", "cell"], spread_by=["file_path"])
-        return _nearest(seen, *rows.columns, "file_path").where("is_live").drop("generation", "is_live")
+        return _nearest(seen, *rows.columns, "file_path").where("is_live").drop("depth", "is_live")
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         """Add the `revision_id` to those of the distinct rows whose `file_path` exists at their `commit_id`."""
@@ -79,8 +79,8 @@ class Trees:
 
 
 def _nearest(revisions: DataFrame, *group: str) -> DataFrame:
-    picked = [F.expr(f"max_by({name}, generation) AS {name}") for name in ("revision_id", "is_live", "n_bytes")]
-    return revisions.groupBy(*group).agg(F.max("generation").alias("generation"), *picked)
+    picked = [F.expr(f"max_by({name}, depth) AS {name}") for name in ("revision_id", "is_live", "n_bytes")]
+    return revisions.groupBy(*group).agg(F.max("depth").alias("depth"), *picked)
 
 
 def checkout_refs(commits: DataFrame, revisions: DataFrame, refs: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def text_merge(commits: DataFrame, revisions: DataFrame, refs: DataFrame) -> Dat
     - `delete_conflict`: one side deleted what the other edited. The edited text is kept;
     - `binary_conflict`: both changed a file of which one side has no text.
 
-    Of several merge bases the one of the greatest generation is `base_id`. Unrelated histories have
+    Of several merge bases the one with the longest first-parent chain is `base_id`. Unrelated histories have
     none and merge against an empty tree. Renames are not followed.
     """
     index, trees = Ancestry(commit_graph(commits)), Trees(commits, revisions)

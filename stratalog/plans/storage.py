@@ -18,7 +18,7 @@ from stratalog.plans.catalogue import (
 )
 from stratalog.sources import feed
 from stratalog.sources.store import Store
-from stratalog.sources.tables import PAYLOAD_DDL, PROVENANCE, collect_metadata, read_table, table_path
+from stratalog.sources.tables import PAYLOAD_DDL, PROVENANCE, collect_metadata, on_all_cores, read_table, table_path
 
 
 def _stored_main_log(store: Store, data_dir: str) -> commit.StoredLog:
@@ -38,12 +38,12 @@ def import_snapshot(spark: SparkSession, data_dir: str, *, store_dir: str | None
 def ingest_change_feed(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Append the valid changes of the raw JSON feed to a log, and quarantine the other lines."""
     store = open_store(spark, store_dir, "ingest_change_feed")
-    return ingest.ingest_feed(store, read_table(spark, data_dir, "feed_lines"), change_schema(), KEYS)
+    return ingest.ingest_feed(store, on_all_cores(read_table(spark, data_dir, "feed_lines")), change_schema(), KEYS)
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that each sender of the feed uses, to see who departs from the schema since when."""
-    return feed.feed_schema_drift(read_table(spark, data_dir, "feed_lines"), change_schema(), KEYS)
+    return feed.feed_schema_drift(on_all_cores(read_table(spark, data_dir, "feed_lines")), change_schema(), KEYS)
 
 
 def commit_stage(spark: SparkSession, data_dir: str, *, stage_id: str = "staged_edits", store_dir: str | None = None) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratalog.functions.rows import BOOKKEEPING, POSITION
 from stratalog.operators.time_travel import live_rows
 from stratalog.plans.catalogue import KEY, KEYS, OPEN_FORK_OF_MAIN, branch_list, change_schema, open_store
 from stratalog.sources.store import Store
-from stratalog.sources.tables import CHANGE_DDL, PAYLOAD_DDL, PROVENANCE
+from stratalog.sources.tables import CHANGE_DDL, PAYLOAD_DDL
 from stratalog.streaming import monitors, tables
 from stratalog.streaming.replay import replay_table
 from stratalog.streaming.sink import drain
@@ -18,47 +19,66 @@ def _result(store: Store, table: str, schema_if_empty: str) -> DataFrame:
     return store.read(table) if table in store else store.spark.createDataFrame([], schema_if_empty)
 
 
-def stream_feed_ingest(spark: SparkSession, data_dir: str, *, batches: int = BATCHES, store_dir: str | None = None) -> DataFrame:
+def stream_feed_ingest(
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, store_dir: str | None = None
+) -> DataFrame:
     """Ingest the raw feed as it comes, keeping each valid change once and quarantining bad lines."""
     store = open_store(spark, store_dir, "stream_feed_ingest")
-    drain(tables.maintain_feed_log(replay_table(store, data_dir, "feed_lines", batches), store, change_schema(), KEYS))
+    lines = replay_table(store, data_dir, "feed_lines", batches)
+    drain(tables.maintain_feed_log(lines, store, change_schema(), KEYS))
     schema = f"{KEY} bigint, _version bigint, _seq bigint, line_id bigint, n_lines bigint, _op string, {PAYLOAD_DDL}"
     return _result(store, "log", schema)
 
 
-def stream_head_table(spark: SparkSession, data_dir: str, *, batches: int = BATCHES, store_dir: str | None = None) -> DataFrame:
+def stream_head_table(
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, store_dir: str | None = None
+) -> DataFrame:
     """Keep the current catalogue live, whatever order the changes come in."""
     store = open_store(spark, store_dir, "stream_head_table")
-    drain(tables.maintain_heads(replay_table(store, data_dir, "main_log", batches).drop(*PROVENANCE), store, KEYS))
+    changes = replay_table(store, data_dir, "main_log", batches, change_schema().names)
+    drain(tables.maintain_heads(changes, store, KEYS))
     return live_rows(_result(store, "heads", CHANGE_DDL))
 
 
-def stream_row_history(spark: SparkSession, data_dir: str, *, batches: int = BATCHES, store_dir: str | None = None) -> DataFrame:
+def stream_row_history(
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, store_dir: str | None = None
+) -> DataFrame:
     """Keep the row history live, correcting validity ranges when late changes come."""
     store = open_store(spark, store_dir, "stream_row_history")
-    drain(tables.maintain_history(replay_table(store, data_dir, "main_log", batches).drop(*PROVENANCE), store, KEYS))
+    changes = replay_table(store, data_dir, "main_log", batches, change_schema().names)
+    drain(tables.maintain_history(changes, store, KEYS))
     return tables.history_rows(_result(store, "spans", f"{CHANGE_DDL}, _valid_to bigint"), KEYS)
 
 
-def stream_category_totals(spark: SparkSession, data_dir: str, *, batches: int = BATCHES, store_dir: str | None = None) -> DataFrame:
+def stream_category_totals(
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, store_dir: str | None = None
+) -> DataFrame:
     """Keep the count, total price and top price of each category live."""
     store = open_store(spark, store_dir, "stream_category_totals")
-    drain(monitors.maintain_totals(replay_table(store, data_dir, "main_log", batches), store, KEYS, "category", "price_cents"))
+    changes = replay_table(store, data_dir, "main_log", batches, [KEY, *BOOKKEEPING, "category", "price_cents"])
+    drain(monitors.maintain_totals(changes, store, KEYS, "category", "price_cents"))
     schema = "category string, n_records bigint, n_amounts bigint, price_cents_sum bigint, price_cents_max bigint"
     return _result(store, "totals", schema).withColumnRenamed("n_amounts", "n_priced")
 
 
-def stream_change_rates(spark: SparkSession, data_dir: str, *, batches: int = BATCHES, store_dir: str | None = None) -> DataFrame:
+def stream_change_rates(
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, store_dir: str | None = None
+) -> DataFrame:
     """Count edits, deletes and touched records in sliding windows of a day, to notice mass changes."""
     store = open_store(spark, store_dir, "stream_change_rates")
-    drain(monitors.maintain_change_rates(replay_table(store, data_dir, "main_log", batches), store, KEYS))
+    changes = replay_table(store, data_dir, "main_log", batches, [KEY, *BOOKKEEPING, "edited_at", "received_at"])
+    drain(monitors.maintain_change_rates(changes, store, KEYS))
     return _result(store, "rates", "window_start timestamp_ntz, n_changes bigint, n_deletes bigint, n_records bigint")
 
 
-def stream_conflict_alerts(spark: SparkSession, data_dir: str, *, batches: int = BATCHES, store_dir: str | None = None) -> DataFrame:
+def stream_conflict_alerts(
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, store_dir: str | None = None
+) -> DataFrame:
     """Warn as soon as main and one of its open branches have both edited a record since the fork."""
     store = open_store(spark, store_dir, "stream_conflict_alerts")
-    streams = [replay_table(store, data_dir, name, batches) for name in ("main_log", "branch_log")]
-    drain(monitors.maintain_conflict_alerts(*streams, store, KEYS, branch_list(spark, data_dir, OPEN_FORK_OF_MAIN)))
+    on_main = replay_table(store, data_dir, "main_log", batches, [KEY, *POSITION, "received_at"])
+    on_branches = replay_table(store, data_dir, "branch_log", batches, ["branch_id", *on_main.columns])
+    watched = branch_list(spark, data_dir, OPEN_FORK_OF_MAIN)
+    drain(monitors.maintain_conflict_alerts(on_main, on_branches, store, KEYS, watched))
     schema = f"branch_id bigint, {KEY} bigint, n_branch_edits bigint, n_main_edits bigint, contested_at timestamp_ntz"
     return _result(store, "alerts", schema)

@@ -15,13 +15,13 @@ class Setting:
 
 
 # A measured table up to this size is broadcast; a larger one is joined by a shuffle.
-BROADCAST_BYTES = Setting("spark.stratalog.broadcastBytes", 32 << 20)
+BROADCAST_BYTES = Setting("spark.stratalog.broadcastBytes", 64 << 20)
 
 # The number of tasks over which a salted join can spread one key.
 SALTS = Setting("spark.stratalog.salts", 256)
 
 # A graph with more nodes than this is solved by joins instead of inside one task.
-TASK_NODES = Setting("spark.stratalog.taskNodes", 200_000)
+TASK_NODES = Setting("spark.stratalog.taskNodes", 500_000)
 
 # The same threshold for the history of one file, in bytes of text.
 TASK_TEXT_BYTES = Setting("spark.stratalog.taskTextBytes", 32 << 20)

@@ -92,13 +92,18 @@ class Transaction:
     tables: dict[str, _Table]
     notes: dict[str, Any]
 
-    def append(self, name: str, rows: DataFrame, folder_per: str | None = None) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, folder_per: str | None = None, rows_per_file: int = 0) -> DataFrame:
         """Add rows, with a subfolder for each value of the column `folder_per` if that is given."""
-        return self._add(name, rows, [], folder_per)
+        table = self._table_for(name, rows, keys=[])
+        if not folder_per:
+            self._fold_newest(name, table)
+        return self._write(name, table, rows, folder_per, rows_per_file)
 
     def upsert(self, name: str, rows: DataFrame, keys: Names) -> DataFrame:
         """Set one row per key. Only these rows are written, whatever the table's size."""
-        return self._add(name, rows, list(keys))
+        table = self._table_for(name, rows, list(keys))
+        self._fold_newest(name, table)
+        return self._write(name, table, rows)
 
     def replace(self, name: str, rows: DataFrame, folder_per: str | None = None) -> DataFrame:
         self.tables.pop(name, None)
@@ -109,30 +114,32 @@ class Transaction:
         files = Files(self.store.spark, path)
         self.tables[name] = _Table(dict(like.dtypes), parts={files.root: files.size(files.root)})
 
-    def _add(self, name: str, rows: DataFrame, keys: list[str], folder_per: str | None = None) -> DataFrame:
+    def _table_for(self, name: str, rows: DataFrame, keys: list[str]) -> _Table:
         table = self.tables.setdefault(name, _Table(dict(rows.dtypes), keys))
         if (table.columns, table.keys) != (dict(rows.dtypes), keys):
             raise SchemaMismatch(f"{name} holds {table.columns} by {table.keys}, not {dict(rows.dtypes)} by {keys}")
-        if len(table.parts) >= MAX_PARTS and not folder_per:
-            self._fold_newest(name, table)
-        return table.scan(self.store.spark, [self._write(name, table, rows, folder_per)])
+        return table
 
     def _fold_newest(self, name: str, table: _Table) -> None:
-        """Rewrite the newest parts as one, stopping at a part that outweighs them, so that large parts rest."""
+        """Once there are many parts, rewrite the newest as one. A part that outweighs them is left alone."""
         folders, sizes = list(table.parts), list(table.parts.values())
         start = len(folders) - 1
         while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
             start -= 1
-        if start < len(folders) - 1:
+        if len(folders) >= MAX_PARTS and start < len(folders) - 1:
             table.parts = dict(zip(folders[:start], sizes))
             self._write(name, table, table.scan(self.store.spark, folders[start:]))
 
-    def _write(self, name: str, table: _Table, rows: DataFrame, folder_per: str | None = None) -> str:
+    def _write(
+        self, name: str, table: _Table, rows: DataFrame, folder_per: str | None = None, rows_per_file: int = 0
+    ) -> DataFrame:
         folder = f"{self.store.root}/{name}/{uuid.uuid4().hex}"
+        writer = rows.write
         if folder_per:
             # The column also stays in the files, because a folder name loses its type and the empty string.
-            rows.withColumn(f"for_{folder_per}", F.col(folder_per)).write.partitionBy(f"for_{folder_per}").parquet(folder)
-        else:
-            rows.write.parquet(folder)
+            writer = rows.withColumn(f"for_{folder_per}", F.col(folder_per)).write.partitionBy(f"for_{folder_per}")
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(folder)
         table.parts[folder] = self.store.files.size(folder)
-        return folder
+        return table.scan(self.store.spark, [folder])

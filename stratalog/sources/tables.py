@@ -64,6 +64,12 @@ def read_changes(spark: SparkSession, data_dir: str, name: str, *provenance: str
     return read_table(spark, data_dir, name).drop(*unwanted)
 
 
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """Deal out the rows of a table with fewer files than there are cores, ahead of costly work per row."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if len(table.inputFiles()) < cores else table
+
+
 def collect_metadata(rows: DataFrame) -> list[Row]:
     """Fetch a list of versions, branches or batches, whose length doesn't depend on the table's size."""
     fetched = rows.limit(MAX_METADATA_ROWS + 1).collect()

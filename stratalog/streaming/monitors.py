@@ -1,6 +1,7 @@
 """Live summaries of a change stream: totals per group, rates of change and warnings of conflicts."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from stratalog.sources.store import Store, Transaction
 from stratalog.sources.workspace import materialize
 from stratalog.streaming.sink import into_store, stored_for, unseen
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+
 
 def maintain_totals(changes: DataFrame, store: Store, keys: Names, group: str, amount: str) -> DataStreamWriter:
     """Keep the table `totals`: per `group`, the live records and the count, sum and maximum of `amount`.
@@ -41,27 +44,40 @@ def maintain_totals(changes: DataFrame, store: Store, keys: Names, group: str, a
 
 
 def maintain_change_rates(
-    changes: DataFrame, store: Store, keys: Names, length: str = "24 hours", slide: str = "6 hours"
+    changes: DataFrame, store: Store, keys: Names, slide: timedelta = timedelta(hours=6), slides_per_window: int = 4
 ) -> DataStreamWriter:
     """Keep the table `rates`: per sliding window, the exact number of changes, deletes and distinct records.
 
-    A change counts at its `edited_at`, or at `received_at` without one. The changes and the (window,
-    record) pairs met so far are stored, so that each is counted by the first batch that brings it.
+    A change counts at its `edited_at`, or at `received_at` without one, and only in the first batch
+    that brings it. The windows that have already counted a record are stored as bits, 64 to a row.
     """
+    seconds = int(slide.total_seconds())
+    cell = [*keys, "_block"]
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
         fresh = transaction.append("changes", unseen(store, "changes", batch, [*keys, *POSITION]))
-        windowed = fresh.withColumn("window_start", F.window("_time", length, slide)["start"])
-        visit = ["window_start", *keys]
-        visits = transaction.append("visits", unseen(store, "visits", windowed.select(*visit), visit))
-        added = windowed.selectExpr("window_start", "1L AS n_changes", "bigint(_is_delete) AS n_deletes", "0L AS n_records")
-        added = added.union(visits.selectExpr("window_start", "0L", "0L", "1L"))
+        windowed = fresh.selectExpr("*", f"explode(sequence(_slide - {slides_per_window - 1}, _slide)) AS _window")
+        visited = windowed.groupBy(*keys, F.expr("shiftright(_window, 6) AS _block")).agg(
+            F.expr("bit_or(shiftleft(1L, int(_window & 63))) AS _bits")
+        )
+        earlier = stored_for(store, "visits", fresh, keys, like=visited).select(*cell, F.expr("_bits AS _counted"))
+        visits = visited.join(earlier, cell, "left").fillna(0, "_counted")
+        visits = visits.select(*cell, F.expr("_bits | _counted AS _bits"), F.expr("_bits & ~_counted AS _new"))
+        first_visits = (
+            transaction.upsert("visits", visits.where("_new <> 0"), cell)
+            .selectExpr("_block", "_new", "explode(sequence(0, 63)) AS _bit")
+            .where("getbit(_new, _bit) = 1")
+            .selectExpr("_block * 64 + _bit AS _window", "0L AS n_changes", "0L AS n_deletes", "1L AS n_records")
+        )
+        counts = first_visits.columns[1:]
+        added = first_visits.union(windowed.selectExpr("_window", "1L", "bigint(_is_delete)", "0L")).selectExpr(
+            f"{_EPOCH} + _window * INTERVAL {seconds} SECONDS AS window_start", *counts
+        )
         rates = store.read("rates", like=added).unionByName(added).groupBy("window_start")
-        transaction.replace("rates", rates.agg(*[F.sum(name).alias(name) for name in added.columns[1:]]))
+        transaction.replace("rates", rates.agg(*[F.sum(name).alias(name) for name in counts]))
 
-    timed = changes.select(
-        *keys, *POSITION, F.expr("_op = 'delete' AS _is_delete"), F.expr("coalesce(edited_at, received_at) AS _time")
-    )
+    elapsed = f"floor(CAST(coalesce(edited_at, received_at) - {_EPOCH} AS decimal(20, 6)))"
+    timed = changes.selectExpr(*keys, *POSITION, "_op = 'delete' AS _is_delete", f"bigint(floor({elapsed} / {seconds})) AS _slide")
     return into_store(timed, store, update)
 
 
@@ -75,21 +91,20 @@ def maintain_conflict_alerts(
     """
     identity = [*keys, "_on_main", "branch_id", *POSITION]
 
-    def add_up(tallies: DataFrame, *by: str) -> DataFrame:
-        return tallies.groupBy(*keys, *by).agg(F.sum("n_edits").alias("n_edits"), F.min("received_at").alias("received_at"))
+    def add_up(tallies: DataFrame, by: Names, count: str = "n_edits", since: str = "received_at") -> DataFrame:
+        return tallies.groupBy(*keys, *by).agg(F.sum("n_edits").alias(count), F.min("received_at").alias(since))
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
         fresh = transaction.append("edits", unseen(store, "edits", batch, identity)).selectExpr("*", "1L AS n_edits")
-        added = transaction.append("tallies", add_up(fresh, "_on_main", "branch_id", "_version"))
+        added = transaction.append("tallies", add_up(fresh, ["_on_main", "branch_id", "_version"]))
         tallies = stored_for(store, "tallies", added, keys).unionByName(added)
-        on_branch = add_up(tallies.where("NOT _on_main"), "branch_id").toDF(*keys, "branch_id", "n_branch_edits", "_since")
-        contested = on_branch.join(tallies.where("_on_main").drop("branch_id"), list(keys))
-        alerts = add_up(contested.where(F.col("_version") > fork_version(branches)), *on_branch.columns[len(keys) :]).select(
-            "branch_id",
-            *keys,
-            "n_branch_edits",
-            F.col("n_edits").alias("n_main_edits"),
-            F.greatest("_since", "received_at").alias("contested_at"),
+        contested = (
+            add_up(tallies.where("NOT _on_main"), ["branch_id"], count="n_branch_edits", since="_since")
+            .join(tallies.where("_on_main").drop("branch_id"), list(keys))
+            .where(F.col("_version") > fork_version(branches))
+        )
+        alerts = add_up(contested, ["branch_id", "n_branch_edits", "_since"], count="n_main_edits").selectExpr(
+            "branch_id", *keys, "n_branch_edits", "n_main_edits", "greatest(_since, received_at) AS contested_at"
         )
         transaction.upsert("alerts", alerts, ["branch_id", *keys])
 

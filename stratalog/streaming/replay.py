@@ -4,22 +4,23 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
+from stratalog.functions.rows import Names
 from stratalog.sources.store import Store
 from stratalog.sources.tables import read_table, table_path
 
 
-def replay_table(store: Store, data_dir: str, name: str, batches: int) -> DataFrame:
-    """Stream a table's files in about `batches` micro-batches, under the table's checked schema.
+def replay_table(store: Store, data_dir: str, name: str, batches: int, columns: Names = ("*",)) -> DataFrame:
+    """Stream `columns` of a table in about `batches` micro-batches, under the table's checked schema.
 
     A file source can't split a file. So a table of several files is streamed in place, and only a
-    single file is first spread over several in the store, where a restart finds them again.
+    single file is first cut into pieces in the store, where a restart finds them again.
     """
-    table = read_table(store.spark, data_dir, name)
-    folder, files = table_path(data_dir, name), len(table.inputFiles())
-    if files == 1:
-        landing = f"landing_{name}"
-        if landing not in store:
+    table, folder = read_table(store.spark, data_dir, name).select(*columns), table_path(data_dir, name)
+    if len(table.inputFiles()) == 1:
+        pieces = f"pieces_of_{name}"
+        if pieces not in store:
             with store.transaction() as transaction:
-                transaction.append(landing, table.repartition(batches))
-        (folder,), files = store.folders(landing), batches
-    return store.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", ceil(files / batches)).parquet(folder)
+                transaction.append(pieces, table, rows_per_file=ceil(table.count() / batches))
+        table, (folder,) = store.read(pieces), store.folders(pieces)
+    per_batch = max(1, ceil(len(table.inputFiles()) / batches))
+    return store.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(folder)

@@ -34,11 +34,11 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def stored_for(store: Store, table: str, batch: DataFrame, keys: Names) -> DataFrame:
-    """The stored rows with keys that occur in `batch`, which has the table's columns."""
+def stored_for(store: Store, table: str, batch: DataFrame, keys: Names, like: DataFrame | None = None) -> DataFrame:
+    """The stored rows with keys that occur in `batch`. The table has the columns of `like`, or else of `batch`."""
     if table not in store:
-        return batch.limit(0)
-    return narrow_to(store.read(table), batch, keys).join(batch.select(*keys), list(keys), "left_semi")
+        return (batch if like is None else like).limit(0)
+    return narrow_to(store.read(table), batch, keys, exactly=True)
 
 
 def unseen(store: Store, table: str, batch: DataFrame, keys: Names) -> DataFrame:

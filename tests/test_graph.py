@@ -25,7 +25,7 @@ class History:
     def __init__(self, data_dir: str):
         self.commits = {row["commit_id"]: row for row in table_rows(data_dir, "file_commits")}
         self.revisions = table_rows(data_dir, "file_revisions")
-        self.reach, self.generation, self.tree = cache(self.reach), cache(self.generation), cache(self.tree)
+        self.reach, self.depth, self.tree = cache(self.reach), cache(self.depth), cache(self.tree)
 
     def parents(self, commit: int) -> list[int]:
         return [parent for parent in map(self.commits[commit].get, ("parent_id", "merged_id")) if parent in self.commits]
@@ -33,8 +33,8 @@ class History:
     def reach(self, commit: int) -> set[int]:
         return {commit}.union(*map(self.reach, self.parents(commit))) if commit in self.commits else set()
 
-    def generation(self, commit: int) -> int:
-        return 1 + max(map(self.generation, self.parents(commit)), default=0)
+    def depth(self, commit: int | None) -> int:
+        return 1 + self.depth(self.commits[commit]["parent_id"]) if commit in self.commits else -1
 
     def tree(self, commit: int | None) -> dict[str, str | int | None]:
         """Per path its text, its revision if it has no text, or None if it is deleted."""
@@ -59,7 +59,7 @@ def test_spans_hold_exactly_the_ancestors_however_they_are_built(spark, odd_dir,
         reached = [at[span.tree, position] for span in row.spans for position in range(span.start, span.position + 1)]
         assert sorted(reached) == sorted(history.reach(row.node))
         assert all(at[span.tree, span.position] == span.node for span in row.spans)
-        assert row.generation == history.generation(row.node)
+        assert row.depth == history.depth(row.node)
         assert row.tree_size == sum(other.tree == row.tree for other in nodes)
 
 
@@ -97,9 +97,17 @@ def test_a_deep_ladder_of_merges_needs_two_spans_per_commit(spark):
     assert measured.where("generation = (node + 3) div 2 AND depth = node div 2 AND root = node % 2").count() == size
 
 
+@pytest.mark.parametrize("near", ["id", "hash(id)"])
+def test_a_chain_across_many_tasks_is_climbed_with_a_good_or_a_useless_hint(spark, configure, near):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    chain = spark.range(300).selectExpr("id AS node", "nullif(id - 1, -1) AS up", f"{near} AS near", "id AS total")
+    climbed = doubling.climb(chain).select("node", "root", "total")
+    assert_rows(climbed, [(node, 0, node * (node + 1) // 2) for node in range(300)])
+
+
 def test_a_cycle_is_an_error_rather_than_an_endless_loop(spark):
     with pytest.raises(ValueError, match="cycle"):
-        doubling.climb(spark.range(3).selectExpr("id AS node", "(id + 1) % 3 AS up"))
+        doubling.climb(spark.range(3).selectExpr("id AS node", "(id + 1) % 3 AS up", "id AS near"))
     with pytest.raises(ValueError, match="cycle"):
         walks.ancestry(pa.table({"node": [1, 2], "scope": [0, 0], "first": [2, 1], "second": [9, 9]}))
 
@@ -142,7 +150,7 @@ def test_text_merge_equals_merging_whole_checkouts(spark, request, folder):
     for ref in (ref for ref in branches if ref["repo_id"] in mains):
         main = mains[ref["repo_id"]]
         common = history.reach(main) & history.reach(ref["commit_id"])
-        base = max(common, key=lambda commit: (history.generation(commit), commit), default=None)
+        base = max(common, key=lambda commit: (history.depth(commit), commit), default=None)
         trees = [history.tree(commit) for commit in (base, main, ref["commit_id"])]
         for path in trees[0].keys() | trees[2].keys():
             sides = [tree.get(path) for tree in trees]
