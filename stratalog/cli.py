@@ -30,11 +30,15 @@ def _parser() -> argparse.ArgumentParser:
     for name, query in available_queries().items():
         command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
         command.add_argument("data_dir", help="the folder that holds the tables")
-        command.add_argument("--output", help="a new folder for the whole result as Parquet; without it, a few rows are shown")
+        command.add_argument(
+            "--output", help="a new folder for the whole result as Parquet; without it, a few rows are shown"
+        )
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
         for option, default in (query.__kwdefaults__ or {}).items():
             parse = _PARSERS.get(type(default), str)
-            command.add_argument(f"--{option.replace('_', '-')}", type=parse, default=default, help=f"default: {default}")
+            command.add_argument(
+                f"--{option.replace('_', '-')}", type=parse, default=default, help=f"default: {default}"
+            )
     return parser
 
 

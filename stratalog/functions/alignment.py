@@ -102,7 +102,9 @@ def shortest_patch(old_text: str | None, new_text: str | None) -> tuple[list[int
     return [i + 1 for i in range(len(old)) if i not in kept], [j + 1 for j in range(len(new)) if j not in arrived]
 
 
-def merge_texts(base_text: str | None, our_text: str | None, their_text: str | None) -> tuple[str, list[int], list[int]]:
+def merge_texts(
+    base_text: str | None, our_text: str | None, their_text: str | None
+) -> tuple[str, list[int], list[int]]:
     """Merge two edits of a text. Returns the result and the first and last line numbers of its conflict regions.
 
     Base lines that both sides kept cut the texts into regions. A region goes to the side that changed

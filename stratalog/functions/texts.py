@@ -25,11 +25,18 @@ def patch(old: Column | str, new: Column | str) -> Column:
     return shortest_patch(old, new)
 
 
+def patch_size(patch_column: str) -> list[str]:
+    """SQL for the `n_removed` and `n_added` of a patch."""
+    return [f"bigint(size({patch_column}.{side}_at)) AS n_{side}" for side in ("removed", "added")]
+
+
 def merged(base: Column | str, ours: Column | str, theirs: Column | str) -> Column:
     """A three-way merge as its `text` and the line numbers at which its conflict regions start and end."""
 
     @F.pandas_udf("text string, starts array<int>, ends array<int>")
     def merge_texts(bases: pd.Series, our_texts: pd.Series, their_texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(alignment.merge_texts, bases, our_texts, their_texts), columns=["text", "starts", "ends"])
+        return pd.DataFrame(
+            map(alignment.merge_texts, bases, our_texts, their_texts), columns=["text", "starts", "ends"]
+        )
 
     return merge_texts(base, ours, theirs)

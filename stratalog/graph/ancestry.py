@@ -34,14 +34,19 @@ class Ancestry:
         self.nodes = materialize(scopes.solve(graph, _SCHEMA, walks.ancestry, _index_by_joins))
 
     def with_spans(self, rows: DataFrame, node: str, name: str) -> DataFrame:
-        """Add the spans reached from the column `node` as `name`. An absent node reaches nothing."""
+        """Add the spans reached from the column `node` as `name`. An absent node reaches nothing.
+
+        The index is a stored table, so adaptive execution can split a node that very many rows name.
+        """
         spans = self.nodes.select("node", "spans").toDF(node, name)
         return rows.join(spans, node, "left").withColumn(name, F.expr(f"coalesce({name}, array())"))
 
     def cells_reached(self, tips: DataFrame, node: str) -> DataFrame:
         """Repeat each tip for every (`tree`, `cell`) that it reaches. The cells of one tip don't overlap."""
         spans = self.with_spans(tips, node, "_spans").select(*tips.columns, F.explode("_spans").alias("_span"))
-        return spans.select(*tips.columns, "_span.tree", F.explode(cells_covering("_span.start", "_span.position")).alias("cell"))
+        return spans.select(
+            *tips.columns, "_span.tree", F.explode(cells_covering("_span.start", "_span.position")).alias("cell")
+        )
 
     def in_cells(self, cells: DataFrame, how: str = "inner", among: DataFrame | None = None) -> DataFrame:
         """Join the nodes, or those `among` them, to the rows of `cells` that contain them. Aggregate these first."""

@@ -60,7 +60,9 @@ def _advance(state: DataFrame, ahead: DataFrame, sums: list[str]) -> DataFrame:
 
 def first_parent_depths(nodes: DataFrame, edges: DataFrame, *sums: str) -> DataFrame:
     """Each node's `root` and `depth` along first parents, and the totals of further expressions `sums`."""
-    return climb(nodes.join(edges.where("is_first"), "node", "left").selectExpr("node", "up", "near", "1 AS depth", *sums))
+    return climb(
+        nodes.join(edges.where("is_first"), "node", "left").selectExpr("node", "up", "near", "1 AS depth", *sums)
+    )
 
 
 def best_paths(nodes: DataFrame, edges: DataFrame, score: str) -> DataFrame:

@@ -26,7 +26,8 @@ def solve(
     The two must compute the same thing. A task holds one Arrow batch and one scope at a time, so the
     limit bounds its memory whatever the data.
     """
-    oversized = graph.groupBy("scope").agg(F.expr(f"sum({size}) > {limit.get(graph.sparkSession)} AS _large")).where("_large")
+    is_large = F.expr(f"sum({size}) > {limit.get(graph.sparkSession)} AS _large")
+    oversized = graph.groupBy("scope").agg(is_large).where("_large")
     if oversized.isEmpty():
         return _in_tasks(graph, schema, walk)
     sized = Lookup(oversized).join_from(graph, ["scope"], spread_by=["node"], how="left")

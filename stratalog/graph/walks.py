@@ -45,9 +45,11 @@ def whole_scopes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _numbered(graph: pa.Table) -> tuple[pa.Table, list[int], list[list[int]], list[int]]:
-    """The distinct rows by id and, as row numbers, each one's first parent or -1, its parents, and a parents-first order."""
+    """The distinct rows by id and, as row numbers: first parents or -1, all parents, and a parents-first order."""
     graph = graph.take(np.unique(graph["node"].to_numpy(), return_index=True)[1])
-    first, second = (pc.index_in(graph[link], graph["node"]).fill_null(-1).to_numpy().tolist() for link in ("first", "second"))
+    first, second = (
+        pc.index_in(graph[link], graph["node"]).fill_null(-1).to_numpy().tolist() for link in ("first", "second")
+    )
     parents = [[parent for parent in pair if parent >= 0] for pair in zip(first, second)]
     waiting = np.bincount(np.fromiter(chain.from_iterable(parents), int), minlength=len(graph)).tolist()
     order = [node for node, children in enumerate(waiting) if not children]
@@ -138,9 +140,9 @@ def _number_trees(owner: list[int], order: list[int]) -> tuple[list[int], list[i
 
 
 def line_origins(graph: pa.Table) -> dict:
-    """For each line of each `text` without a successor, the node and `commit_id` that brought it in."""
+    """For each line of each live `text` without a successor, the `origin` of the node that brought it in."""
     graph, first, _, order = _numbered(graph)
-    texts = graph["text"].to_numpy()
+    texts, is_live = graph["text"].to_numpy(), graph["is_live"].to_numpy()
     last_child = {first[node]: node for node in order}
     held: dict[int, dict[str, list[int]]] = {}
     tips, numbers, origins = [], [], []
@@ -153,15 +155,12 @@ def line_origins(graph: pa.Table) -> dict:
             blamed.append(own[-1])
         if node in last_child:
             held[node] = occurrences
-        else:
+        elif is_live[node]:
             tips += [node] * len(blamed)
             numbers += range(1, len(blamed) + 1)
             origins += blamed
-    tips, origins = np.array(tips, int), np.array(origins, int)
     return {
-        "node": graph["node"].take(tips),
-        "is_live": graph["is_live"].take(tips),
+        "node": graph["node"].take(np.array(tips, int)),
         "line_no": numbers,
-        "origin": graph["node"].take(origins),
-        "commit_id": graph["commit_id"].take(origins),
+        "origin": graph["origin"].take(np.array(origins, int)),
     }

@@ -9,7 +9,7 @@ from stratalog.functions.rows import Names, effect, merge_status, payload_of, sh
 from stratalog.operators.branches import Branch, branch_states, edits_of
 from stratalog.operators.skew import latest
 from stratalog.operators.snapshots import snapshot_diff
-from stratalog.operators.stage import judge_stage, rejection, validate_keys
+from stratalog.operators.stage import rejection, stage_outcomes, validate_keys
 from stratalog.operators.time_travel import head_version, snapshot_as_of
 from stratalog.sources.store import Store, Transaction
 
@@ -61,9 +61,11 @@ def commit_stage(log: StoredLog, edits: DataFrame, stage_id: str) -> DataFrame:
     A `stage_id` is committed once: calling again with it only returns the first report.
     """
     if f"stage:{stage_id}" not in log.store.notes:
-        judged = judge_stage(log.changes(), edits, log.keys, log.provenance)
+        judged = stage_outcomes(log.changes(), edits, log.keys, log.provenance)
         version = log.next_version()
-        stamp = {"_version": F.expr(f"IF(outcome IN ('unchanged', 'stale'), NULL, {version}L)"), "stage_id": F.lit(stage_id)}
+        stamp = {
+            "_version": F.expr(f"IF(outcome IN ('unchanged', 'stale'), NULL, {version}L)"), "stage_id": F.lit(stage_id)
+        }
         invalid = edits.withColumn("reason", rejection(log.keys)).where("reason IS NOT NULL")
         with log.store.transaction() as transaction:
             report = transaction.append("stage_reports", judged.withColumns(stamp))
@@ -102,5 +104,7 @@ def merge_branch(log: StoredLog, branch_log: DataFrame, branch: Branch) -> DataF
 def merge_changes(judged: DataFrame, keys: Names) -> DataFrame:
     """Spell out the change to main for the records of a merge that have a `_version`."""
     committed = F.isnotnull("_version")
-    change = {"_op": F.when(committed, effect("_ours", "_theirs")), "_row": F.when(committed, F.coalesce("_theirs", "_ours"))}
+    change = {
+        "_op": F.when(committed, effect("_ours", "_theirs")), "_row": F.when(committed, F.coalesce("_theirs", "_ours"))
+    }
     return judged.withColumns(change).select(*keys, "_status", "_version", "_op", "_row.*")

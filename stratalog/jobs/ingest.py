@@ -67,11 +67,13 @@ def ingest_feed(store: Store, lines: DataFrame, schema: StructType, keys: Names)
     parsed = materialize(parse_feed(unseen, schema, keys))
     changes = first_per(parsed.where("reason IS NULL").select("line_id", *schema.names), identity, "line_id")
     if "log" in store:
-        changes = changes.join(narrow_to(store.read("log"), parsed, identity), identity, "left_anti")
+        changes = changes.join(store.read_around("log", parsed, identity), identity, "left_anti")
     with store.transaction() as transaction:
         accepted = transaction.append("log", changes)
         rejected = parsed.join(accepted.select("line_id"), "line_id", "left_anti")
-        transaction.append("quarantine", rejected.select(*lines.columns, F.expr("coalesce(reason, 'repeat') AS reason")))
+        transaction.append(
+            "quarantine", rejected.select(*lines.columns, F.expr("coalesce(reason, 'repeat') AS reason"))
+        )
     return _line_outcomes(store).join(lines, "line_id", "left_semi").select("line_id", "outcome", *schema.names)
 
 

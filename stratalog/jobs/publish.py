@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratalog.functions.rows import POSITION, Names, packed, payload_of, state_after, verbatim
-from stratalog.operators.skew import latest, narrow_to
+from stratalog.operators.skew import latest
 from stratalog.operators.time_travel import snapshots_at
 from stratalog.sources.store import Store
 from stratalog.sources.tables import collect_metadata
@@ -24,8 +24,11 @@ def export_releases(store: Store, log: DataFrame, versions: DataFrame, keys: Nam
     missing = sorted({row.release_version for row in collect_metadata(tagged)}.difference(exported))
 
     def contents(chosen: tuple[int, ...]) -> DataFrame:
-        rows = snapshots_at(log, keys, chosen).withColumnRenamed("_as_of", "release_version").join(tagged, "release_version")
-        return rows.select("release_version", *keys, "release_tag", "_version", *verbatim(payload_of(log, keys)))
+        rows = snapshots_at(log, keys, chosen).withColumnRenamed("_as_of", "release_version")
+        payload = verbatim(payload_of(log, keys))
+        return rows.join(tagged, "release_version").select(
+            "release_version", *keys, "release_tag", "_version", *payload
+        )
 
     for chosen in batched(missing, per_pass):
         with store.transaction() as transaction:
@@ -38,7 +41,7 @@ def export_releases(store: Store, log: DataFrame, versions: DataFrame, keys: Nam
 
 
 def monthly_batches(log: DataFrame) -> dict[str, DataFrame]:
-    """The log cut by the calendar month of `received_at`, oldest first. Each cut is a range that Parquet can prune by."""
+    """The log cut by the calendar month of `received_at`, oldest first, in ranges that Parquet can prune by."""
     months = sorted(row[0] for row in collect_metadata(log.selectExpr("trunc(date(received_at), 'month')").distinct()))
 
     def received_in(year: int, month: int) -> DataFrame:
@@ -54,7 +57,7 @@ def newer_heads(store: Store, table: str, batch: DataFrame, keys: Names) -> Data
     That row comes along as the struct `_held`, null for a new record. The table must keep deleted
     records, or a late change would revive them.
     """
-    held = narrow_to(store.read(table), batch, keys) if table in store else batch.limit(0)
+    held = store.read_around(table, batch, keys) if table in store else batch.limit(0)
     return (
         latest(batch, keys)
         .join(held.select(*keys, packed(held.columns).alias("_held")), list(keys), "left")

@@ -12,13 +12,17 @@ from stratalog.sources.store import Store
 def push_commits(store: Store, commits: DataFrame, revisions: DataFrame, refs: DataFrame) -> DataFrame:
     """Bundle what each clone must send to the origin, and report each commit's size.
 
-    The tables `commits` and `revisions` get one folder per site.
+    The tables `commits` and `revisions` get one folder per site. Rebalancing by site keeps the files
+    few, and still spreads a large bundle over many tasks.
     """
     missing = Lookup(unpushed_commits(Ancestry(commit_graph(commits)), refs))
-    on = ["commit_id", "repo_id"]
+
+    def bundles(rows: DataFrame, row_id: str) -> DataFrame:
+        return missing.join_from(rows, ["commit_id", "repo_id"], spread_by=[row_id]).hint("rebalance", F.col("site"))
+
     with store.transaction() as transaction:
-        transaction.replace("commits", missing.join_from(commits.distinct(), on, spread_by=on), folder_per="site")
-        bundled = transaction.replace("revisions", missing.join_from(revisions, on, ["revision_id"]), folder_per="site")
+        transaction.replace("commits", bundles(commits.distinct(), "commit_id"), folder_per="site")
+        bundled = transaction.replace("revisions", bundles(revisions, "revision_id"), folder_per="site")
     return _with_sizes(missing.rows, bundled)
 
 

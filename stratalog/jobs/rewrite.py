@@ -28,7 +28,9 @@ def compact_log(store: Store, log: DataFrame, keys: Names, pinned: Iterable[int]
         return transaction.replace("log", compact(log, keys, pinned, keep_from))
 
 
-def purge_records(store: Store, main_log: DataFrame, branch_log: DataFrame, key: str, link: str, marked: Column) -> DataFrame:
+def purge_records(
+    store: Store, main_log: DataFrame, branch_log: DataFrame, key: str, link: str, marked: Column
+) -> DataFrame:
     """Store both logs without the records that have a `marked` row anywhere, and without links to them.
 
     The written files are read back and checked before they are published. Returns, per branch (null
@@ -61,7 +63,9 @@ def purge_records(store: Store, main_log: DataFrame, branch_log: DataFrame, key:
     )
 
 
-def rebase_branches(store: Store, main_log: DataFrame, branch_log: DataFrame, branch_table: DataFrame, keys: Names) -> DataFrame:
+def rebase_branches(
+    store: Store, main_log: DataFrame, branch_log: DataFrame, branch_table: DataFrame, keys: Names
+) -> DataFrame:
     """Move the branches of `branch_table` onto main's newest version, and report the outcome of each edit.
 
     Stores the replayed rows as `branch_log`, the branches with their new fork as `branches`, and the
@@ -69,7 +73,9 @@ def rebase_branches(store: Store, main_log: DataFrame, branch_log: DataFrame, br
     """
     onto = head_version(main_log)
     with store.transaction() as transaction:
-        judged = transaction.replace("rebase_report", rebase(main_log, branch_log, keys, list_branches(branch_table), onto))
+        judged = transaction.replace(
+            "rebase_report", rebase(main_log, branch_log, keys, list_branches(branch_table), onto)
+        )
         replayed = judged.where("outcome = 'replayed'").withColumn("_version", F.col("new_version"))
         transaction.replace("branch_log", replayed.select(*verbatim(branch_log.columns)))
         transaction.replace("branches", branch_table.withColumn("fork_version", F.expr(f"{onto}L")))

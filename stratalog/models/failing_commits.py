@@ -24,7 +24,9 @@ _TOKENS = r"""array(
 
 def predict_failing_commits(commits: DataFrame, revisions: DataFrame, since: datetime) -> DataFrame:
     """The `probability` of a failed check for every commit from `since` on, learned from the labelled ones before."""
-    sizes = revisions.groupBy("commit_id").agg(F.count("*").alias("_n_files"), F.expr("sum(octet_length(file_text)) AS _n_bytes"))
+    sizes = revisions.groupBy("commit_id").agg(
+        F.count("*").alias("_n_files"), F.expr("sum(octet_length(file_text)) AS _n_bytes")
+    )
     described = materialize(
         commits.distinct()
         .join(sizes, "commit_id", "left")

@@ -10,6 +10,9 @@ from stratalog.functions.rows import Names
 
 TOKEN_BUCKETS = 1 << 15
 
+# The L2 penalty is fixed rather than per example, so it holds back rare tokens and fades as the data grows.
+PRIOR_WEIGHT = 4.0
+
 # Every pass reads all examples, and held-out accuracy stops improving after about ten.
 MAX_PASSES = 12
 
@@ -18,25 +21,25 @@ DIGITS = 4
 
 
 def learn_probability(
-    training: DataFrame, scored: DataFrame, label: str, numbers: Names, tokens: str | None = None, prior_weight: float = 4.0
+    training: DataFrame, scored: DataFrame, label: str, numbers: Names, tokens: str | None = None
 ) -> DataFrame:
     """Add to `scored` the `probability` that the boolean `label` is true, as learned from `training` alone.
 
-    The L2 penalty counts as much as `prior_weight` examples, so it holds back rare tokens and fades
-    as the data grows. Without examples of both kinds, every row gets the smoothed base rate.
+    Without examples of both kinds, every row gets the smoothed base rate.
     """
 
     def vectorized(rows: DataFrame) -> DataFrame:
         inputs = list(numbers)
         if tokens:
-            rows = HashingTF(inputCol=tokens, outputCol="_hashed", numFeatures=TOKEN_BUCKETS, binary=True).transform(rows)
+            hasher = HashingTF(inputCol=tokens, outputCol="_hashed", numFeatures=TOKEN_BUCKETS, binary=True)
+            rows = hasher.transform(rows)
             inputs.append("_hashed")
         return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
 
     examples, positives = training.agg(F.count("*"), F.count_if(label)).first()
     if positives in (0, examples):
         return scored.withColumn("probability", F.lit((positives + 1) / (examples + 2)))
-    learner = LogisticRegression(regParam=prior_weight / examples, standardization=False, maxIter=MAX_PASSES)
+    learner = LogisticRegression(regParam=PRIOR_WEIGHT / examples, standardization=False, maxIter=MAX_PASSES)
     model = learner.fit(vectorized(training).withColumn("label", F.col(label).cast("double")))
     probability = F.round(vector_to_array("probability")[1], DIGITS)
     return model.transform(vectorized(scored)).select(*scored.columns, probability.alias("probability"))

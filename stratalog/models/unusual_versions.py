@@ -58,8 +58,12 @@ def unusual_versions(log: DataFrame, keys: Names, amounts: Names = (), threshold
         .agg(n_edited.alias("n_edited"), n_edited.alias("volume"), *counts)
         .unpivot(["_version", "n_edited"], None, "signal", "_count")
         .withColumn("observed", F.expr("IF(signal = 'volume', _count, _count / greatest(n_edited, 1))"))
-        .withColumn("_level", F.expr("IF(n_edited = 0, NULL, IF(signal = 'volume', log(observed), asin(sqrt(observed))))"))
-        .selectExpr("*", f"median(observed) {over_versions} AS typical", f"_level - median(_level) {over_versions} AS _excess")
+        .withColumn(
+            "_level", F.expr("IF(n_edited = 0, NULL, IF(signal = 'volume', log(observed), asin(sqrt(observed))))")
+        )
+        .selectExpr(
+            "*", f"median(observed) {over_versions} AS typical", f"_level - median(_level) {over_versions} AS _excess"
+        )
         .selectExpr(
             "*",
             f"greatest({_MAD_TO_SIGMA} * median(abs(_excess)) {over_versions}, {_MIN_SHARE_SPREAD}) AS _spread",

@@ -1,9 +1,10 @@
-"""Checking a log's integrity, and a replica against its log."""
+"""Checking the integrity of a log, of its replicas and of file repositories."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratalog.functions.rows import POSITION, Names, packed, shared_payload, state_after
+from stratalog.operators.skew import salted_join
 
 _FAULTS = {
     "repeated": "_copies > 1",
@@ -72,3 +73,33 @@ def replica_drift(replica: DataFrame, log: DataFrame, keys: Names) -> DataFrame:
                            WHEN matched_version IS NOT NULL THEN 'stale'
                            ELSE 'diverged' END AS drift""")
     return records.where("_in_replica OR _head.is_live").select(*keys, drift, "matched_version")
+
+
+def repository_audit(commits: DataFrame, revisions: DataFrame, refs: DataFrame) -> DataFrame:
+    """One row per broken pointer of a commit, revision or ref: what holds it, what it names, and the `fault`.
+
+    Faults are `missing_parent`, `dated_before_parent`, `missing_commit` (of a revision), `missing_prior`
+    and `dangling_ref`. The other operators tolerate all of these, so this is where they come to light.
+    """
+
+    def pointers(table: DataFrame, holder: str, target: str, fault: str, *extra: str) -> DataFrame:
+        named = table.selectExpr(
+            "repo_id", f"{holder} AS item_id", f"{target} AS target_id", f"'{fault}' AS fault", *extra
+        )
+        return named.where("target_id IS NOT NULL")
+
+    to_commits = (
+        pointers(commits, "commit_id", "explode(array(parent_id, merged_id))", "missing_parent", "committed_at")
+        .distinct()
+        .unionByName(pointers(revisions, "revision_id", "commit_id", "missing_commit"), allowMissingColumns=True)
+        .unionByName(pointers(refs, "ref_id", "commit_id", "dangling_ref"), allowMissingColumns=True)
+    )
+    times = commits.selectExpr("commit_id AS target_id", "committed_at AS _target_at").distinct()
+    commit_faults = (
+        salted_join(to_commits, times, ["target_id"], spread_by=["item_id"], how="left")
+        .where("_target_at IS NULL OR committed_at < _target_at")
+        .selectExpr("repo_id", "item_id", "target_id", "IF(_target_at IS NULL, fault, 'dated_before_parent') AS fault")
+    )
+    to_priors = pointers(revisions, "revision_id", "prior_id", "missing_prior")
+    present = revisions.selectExpr("revision_id AS target_id")
+    return commit_faults.unionByName(salted_join(to_priors, present, ["target_id"], ["item_id"], "left_anti"))

@@ -11,7 +11,16 @@ from dataclasses import dataclass, fields
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratalog.functions.rows import POSITION, Names, effect, merge_status, payload_of, shared_payload, state_after, verbatim
+from stratalog.functions.rows import (
+    POSITION,
+    Names,
+    effect,
+    merge_status,
+    payload_of,
+    shared_payload,
+    state_after,
+    verbatim,
+)
 from stratalog.functions.versions import bigint_array
 from stratalog.operators.skew import Lookup, latest, narrow_to
 from stratalog.operators.time_travel import changes_visible_at, distinct_changes, effects_of, live_rows, look_up_as_of
@@ -67,7 +76,9 @@ def lineage(branches: Sequence[Branch], name: str) -> list[Branch]:
     return path
 
 
-def nested_branch_snapshot(main_log: DataFrame, branch_log: DataFrame, keys: Names, path: Sequence[Branch]) -> DataFrame:
+def nested_branch_snapshot(
+    main_log: DataFrame, branch_log: DataFrame, keys: Names, path: Sequence[Branch]
+) -> DataFrame:
     """The table on the first branch of a `lineage`, with the `depth` of the ancestor that each row comes from.
 
     An ancestor is seen only up to the earliest fork below it. Any depth takes one shuffle.
@@ -82,8 +93,9 @@ def nested_branch_snapshot(main_log: DataFrame, branch_log: DataFrame, keys: Nam
         .withColumn("_nearness", -_per_branch(depths))
         .drop("branch_id")
     )
-    on_main = main_log.where(f"_version <= {min(forks)}" if path else "false").withColumn("_nearness", F.lit(-len(path)))
-    deciding = latest(on_branches.unionByName(on_main), keys, ["_nearness", *POSITION])
+    on_main = main_log.where(f"_version <= {min(forks)}" if path else "false")
+    visible = on_branches.unionByName(on_main.withColumn("_nearness", F.lit(-len(path))))
+    deciding = latest(visible, keys, ["_nearness", *POSITION])
     return live_rows(deciding).select(*keys, F.expr("CAST(-_nearness AS int) AS depth"), *POSITION, *verbatim(payload))
 
 

@@ -45,19 +45,38 @@ def merge_bases(index: Ancestry, refs: DataFrame) -> DataFrame:
     return found.selectExpr("ref_id", "sort_array(bases.node) AS base_ids")
 
 
+def _ahead_and_behind(pairs: DataFrame) -> DataFrame:
+    """Count the commits that only the spans `_own`, or only the spans `_upstream`, contain."""
+    return pairs.withColumn("_shared", F.expr(span_count(common_spans("_own", "_upstream")))).selectExpr(
+        "ref_id", f"{span_count('_own')} - _shared AS n_ahead", f"{span_count('_upstream')} - _shared AS n_behind"
+    )
+
+
 def clone_sync_status(index: Ancestry, refs: DataFrame) -> DataFrame:
     """How many commits each branch of a clone is ahead of and behind the origin's branch of that name."""
     branches = index.with_spans(refs.where(IS_BRANCH), "commit_id", "_own")
     upstreams = branches.where(AT_ORIGIN).selectExpr("repo_id", "ref_name", "_own AS _upstream")
+    pairs = salted_join(branches.where(f"NOT {AT_ORIGIN}"), upstreams, ["repo_id", "ref_name"], ["ref_id"], "left")
     status = F.expr("""CASE WHEN n_ahead IS NULL THEN 'untracked'
                             WHEN n_ahead > 0 THEN IF(n_behind > 0, 'diverged', 'ahead')
                             ELSE IF(n_behind > 0, 'behind', 'same') END""")
-    return (
-        salted_join(branches.where(f"NOT {AT_ORIGIN}"), upstreams, ["repo_id", "ref_name"], ["ref_id"], "left")
-        .withColumn("_shared", F.expr(span_count(common_spans("_own", "_upstream"))))
-        .selectExpr("ref_id", f"{span_count('_own')} - _shared AS n_ahead", f"{span_count('_upstream')} - _shared AS n_behind")
-        .withColumn("sync_status", status)
-    )
+    return _ahead_and_behind(pairs).withColumn("sync_status", status)
+
+
+def merged_branches(index: Ancestry, refs: DataFrame) -> DataFrame:
+    """How far each branch is ahead of and behind its main line. One that `is_merged` can go without loss."""
+    branches = index.with_spans(refs.where(IS_BRANCH), "commit_id", "_own")
+    mains = branches.where(IS_MAIN_LINE).selectExpr("repo_id", "_own AS _upstream")
+    # A branch whose commit is absent may hold any work, so nothing is claimed about it.
+    others = branches.where(f"NOT ({IS_MAIN_LINE}) AND size(_own) > 0")
+    counted = _ahead_and_behind(salted_join(others, mains, ["repo_id"], spread_by=["ref_id"]))
+    return counted.withColumn("is_merged", F.expr("n_ahead = 0"))
+
+
+def releases(commits: DataFrame, refs: DataFrame) -> DataFrame:
+    """The origin's tags on commits that are present, each with its commit's `committed_at`."""
+    times = commits.select("commit_id", "committed_at").distinct()
+    return salted_join(refs.where(IS_RELEASE), times, ["commit_id"], spread_by=["ref_id"])
 
 
 def first_containing_tag(index: Ancestry, commits: DataFrame, refs: DataFrame) -> DataFrame:
@@ -65,9 +84,9 @@ def first_containing_tag(index: Ancestry, commits: DataFrame, refs: DataFrame) -
 
     Tags are counted per cell of the index, so tags and commits are never paired up.
     """
-    tags = refs.where(IS_RELEASE).join(commits.select("commit_id", "committed_at").distinct(), "commit_id")
+    tags = releases(commits, refs).selectExpr("commit_id", "struct(committed_at, ref_name) AS _tag")
     cells = (
-        index.cells_reached(tags.selectExpr("commit_id", "struct(committed_at, ref_name) AS _tag"), "commit_id")
+        index.cells_reached(tags, "commit_id")
         .groupBy("tree", "cell")
         .agg(F.count("*").alias("_tags"), F.min("_tag").alias("_tag"))
     )

@@ -29,7 +29,9 @@ def files_changed_together(
         .where(f"n_commits >= {int(min_together)}")
     )
     touches = files.join_from(changed, ["repo_id", "file_path"], spread_by=["commit_id"])
-    touches = materialize(_with_proposers(materialize(touches.selectExpr("commit_id", "file", "n_commits", f"{needed} AS needed"))))
+    touches = materialize(
+        _with_proposers(materialize(touches.selectExpr("commit_id", "file", "n_commits", f"{needed} AS needed")))
+    )
     partners = touches.selectExpr("commit_id", "file AS other", "n_commits AS other_commits")
 
     proposed = (
@@ -56,7 +58,7 @@ def files_changed_together(
 
 
 def _with_proposers(touches: DataFrame) -> DataFrame:
-    """Mark which of a file's commits propose partners: all but the `n_large` largest, which are too few to qualify one."""
+    """Mark the commits that propose a file's partners: all but the `n_large` largest, too few to qualify one."""
     sizes = touches.groupBy("commit_id").agg(F.count("*").alias("size"))
     sized = salted_join(touches, sizes, ["commit_id"], spread_by=["file"])
     largest_first = Window.partitionBy("file").orderBy(F.desc("size"))

@@ -84,7 +84,10 @@ def cell_blame(log: DataFrame, versions: DataFrame, keys: Names) -> DataFrame:
     return (
         transitions(log, keys, "editor")
         .groupBy(*keys)
-        .agg(F.expr("max_by(_after IS NOT NULL, _version) AS _live"), *[F.expr(last_set(name)).alias(name) for name in payload])
+        .agg(
+            F.expr("max_by(_after IS NOT NULL, _version) AS _live"),
+            *[F.expr(last_set(name)).alias(name) for name in payload],
+        )
         .where("_live")
         .unpivot(list(keys), verbatim(payload), "column_name", "_set")
         .select(*keys, "column_name", "_set.*")

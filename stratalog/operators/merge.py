@@ -28,7 +28,9 @@ def three_way_merge(base: DataFrame, ours: DataFrame, theirs: DataFrame, keys: N
     return (
         aligned_states(keys, _base=base, _ours=ours, _theirs=theirs)
         .select(*keys, merge_status("_base", "_ours", "_theirs").alias("_status"), "_base", "_ours", "_theirs")
-        .withColumn("_merged", F.expr("CASE _status WHEN 'conflict' THEN NULL WHEN 'theirs' THEN _theirs ELSE _ours END"))
+        .withColumn(
+            "_merged", F.expr("CASE _status WHEN 'conflict' THEN NULL WHEN 'theirs' THEN _theirs ELSE _ours END")
+        )
     )
 
 
@@ -49,10 +51,15 @@ def cell_merge(base: DataFrame, ours: DataFrame, theirs: DataFrame, keys: Names)
     payload = payload_of(base, keys)
     cells = {name: [f"_{side}.{quoted(name)}" for side in ("base", "ours", "theirs")] for name in payload}
     clashing = F.array(*[F.when(merge_status(*cells[name]) == "conflict", name) for name in sorted(payload)])
-    picks = ", ".join(f"IF({our} <=> {old}, {their}, {our}) AS {quoted(name)}" for name, (old, our, their) in cells.items())
+    picks = ", ".join(
+        f"IF({our} <=> {old}, {their}, {our}) AS {quoted(name)}" for name, (old, our, their) in cells.items()
+    )
     return (
         three_way_merge(base, ours, theirs, keys)
-        .withColumn("_by_cell", F.expr("_status = 'conflict' AND _base IS NOT NULL AND _ours IS NOT NULL AND _theirs IS NOT NULL"))
+        .withColumn(
+            "_by_cell",
+            F.expr("_status = 'conflict' AND _base IS NOT NULL AND _ours IS NOT NULL AND _theirs IS NOT NULL"),
+        )
         .withColumn("conflict_columns", F.when(F.col("_by_cell"), F.array_compact(clashing)).otherwise(F.array()))
         .withColumn(
             "outcome",

@@ -7,14 +7,15 @@ from stratalog import settings
 from stratalog.functions import texts
 from stratalog.functions.digests import set_digest
 from stratalog.graph import doubling, scopes, walks
-from stratalog.operators.skew import salted_join
+from stratalog.operators.skew import Lookup, first_per, salted_join
 from stratalog.sources.workspace import materialize, write_out
 
 
 def with_old_text(revisions: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Add `old_text`, the text of the prior revision in `history`, which defaults to `revisions`.
 
-    New files bypass the join, where their null keys would all land in one task.
+    New files bypass the join, where their null keys would all land in one task. A prior revision
+    with very many successors is split by adaptive execution; salting would shuffle every text twice.
     """
     priors = (revisions if history is None else history).selectExpr("revision_id AS prior_id", "file_text AS old_text")
     edits = revisions.where("prior_id IS NOT NULL").join(priors, "prior_id", "left")
@@ -23,7 +24,8 @@ def with_old_text(revisions: DataFrame, history: DataFrame | None = None) -> Dat
 
 def without_merges(revisions: DataFrame, commits: DataFrame) -> DataFrame:
     """The revisions of ordinary commits. Those of a merge only repeat the work of the merged branch."""
-    return revisions.join(commits.where("merged_id IS NULL"), "commit_id", "left_semi")
+    ordinary = Lookup(commits.where("merged_id IS NULL").select("commit_id").distinct())
+    return ordinary.join_from(revisions, ["commit_id"], spread_by=["revision_id"], how="left_semi")
 
 
 def line_deltas(revisions: DataFrame) -> DataFrame:
@@ -33,7 +35,9 @@ def line_deltas(revisions: DataFrame) -> DataFrame:
     """
     return (
         revisions.repartition("commit_id", "file_path")
-        .selectExpr("repo_id", "commit_id", "file_path", "revision_id", "stack(2, 1, file_text, -1, old_text) AS (_sign, _text)")
+        .selectExpr(
+            "repo_id", "commit_id", "file_path", "revision_id", "stack(2, 1, file_text, -1, old_text) AS (_sign, _text)"
+        )
         .withColumn("line", F.explode(texts.lines("_text")))
         .groupBy("repo_id", "commit_id", "file_path", "revision_id", "line")
         .agg(F.sum("_sign").alias("delta"))
@@ -48,13 +52,8 @@ def line_diff(revisions: DataFrame) -> DataFrame:
 
 def file_patches(revisions: DataFrame) -> DataFrame:
     """A shortest ordered patch for every revision, as the numbers of the removed and the added lines."""
-    return (
-        with_old_text(revisions)
-        .withColumn("_patch", texts.patch("old_text", "file_text"))
-        .selectExpr(
-            "revision_id", "bigint(size(_patch.removed_at)) AS n_removed", "bigint(size(_patch.added_at)) AS n_added", "_patch.*"
-        )
-    )
+    patched = with_old_text(revisions).withColumn("_patch", texts.patch("old_text", "file_text"))
+    return patched.selectExpr("revision_id", *texts.patch_size("_patch"), "_patch.*")
 
 
 def equivalent_commits(revisions: DataFrame, commits: DataFrame) -> DataFrame:
@@ -70,7 +69,9 @@ def equivalent_commits(revisions: DataFrame, commits: DataFrame) -> DataFrame:
         .groupBy("repo_id", "commit_id")
         .agg(set_digest("_entry").alias("_patch"))
     )
-    groups = patches.groupBy("repo_id", "_patch").agg(F.min("commit_id").alias("group_id"), F.count("*").alias("n_commits"))
+    groups = patches.groupBy("repo_id", "_patch").agg(
+        F.min("commit_id").alias("group_id"), F.count("*").alias("n_commits")
+    )
     members = salted_join(patches, groups.where("n_commits > 1"), ["repo_id", "_patch"], spread_by=["commit_id"])
     return members.select("commit_id", "repo_id", "group_id", "n_commits")
 
@@ -81,40 +82,62 @@ def line_blame(revisions: DataFrame, commits: DataFrame) -> DataFrame:
     The k-th occurrence of a line is inherited for as long as the prior revision has k of them, so a
     line keeps its origin when it moves.
     """
-    graph = revisions.selectExpr(
+    authors = Lookup(commits.select("commit_id", "author").distinct())
+    graph = authors.join_from(revisions, ["commit_id"], spread_by=["revision_id"], how="left").selectExpr(
         "revision_id AS node",
         "xxhash64(repo_id, file_path) AS scope",
         "prior_id AS first",
         "CAST(NULL AS bigint) AS second",
         "_op <> 'delete' AS is_live",
-        "commit_id",
+        "struct(revision_id AS origin_id, commit_id, author) AS origin",
         "file_text AS text",
     )
-    origins = scopes.solve(
+    blamed = scopes.solve(
         graph,
-        "node bigint, is_live boolean, line_no int, origin bigint, commit_id bigint",
+        "node bigint, line_no int, origin struct<origin_id bigint, commit_id bigint, author string>",
         walks.line_origins,
         _line_origins_by_joins,
         size="coalesce(octet_length(text), 0) + 128L",
         limit=settings.TASK_TEXT_BYTES,
     )
-    authors = materialize(commits.select("commit_id", "author").distinct())
-    blamed = origins.where("is_live").join(authors, "commit_id", "left")
-    return blamed.selectExpr("node AS revision_id", "line_no", "origin AS origin_id", "commit_id", "author")
+    return blamed.selectExpr("node AS revision_id", "line_no", "origin.*")
+
+
+def file_owners(blame: DataFrame) -> DataFrame:
+    """Per blamed revision, the author of most of its lines and their `share`, to know whom to ask about a file.
+
+    Authors are compared without regard to case and surrounding spaces. Lines of unknown authors
+    count towards `n_lines`, but `owner` is null only if there are no others.
+    """
+    in_file = "OVER (PARTITION BY revision_id)"
+    shares = (
+        blame.groupBy("revision_id", F.expr("lower(trim(author)) AS owner"))
+        .count()
+        .selectExpr("*", f"sum(count) {in_file} AS n_lines", f"count(owner) {in_file} AS n_authors")
+    )
+    owners = first_per(shares, ["revision_id"], F.isnull("owner"), F.desc("count"), "owner")
+    return owners.selectExpr("revision_id", "owner", "count / n_lines AS share", "n_lines", "n_authors")
 
 
 def _line_origins_by_joins(graph: DataFrame) -> DataFrame:
     """Point every line at the same occurrence in the prior revision, and climb those pointers."""
-    occurrence = F.row_number().over(Window.partitionBy("node", "line").orderBy("_index"))
+    graph = write_out(graph)
     lines = write_out(
-        graph.select("node", "scope", "first", "commit_id", F.posexplode(texts.lines("text")).alias("_index", "line"))
-        .withColumn("_nth", occurrence)
-        .selectExpr("node", "scope", "first", "line", "_nth", "struct(node, _index + 1 AS line_no, commit_id) AS _line")
+        graph.select("node", "scope", "first", F.posexplode(texts.lines("text")).alias("_index", "line"))
+        .withColumn("_nth", F.row_number().over(Window.partitionBy("node", "line").orderBy("_index")))
+        .withColumn("_line", F.expr("struct(node, _index + 1 AS line_no)"))
     )
     earlier = lines.selectExpr("node AS first", "line", "_nth", "_line AS up")
-    pointers = lines.where("first IS NOT NULL").join(earlier, ["first", "line", "_nth"], "left")
-    pointers = pointers.unionByName(lines.where("first IS NULL"), allowMissingColumns=True)
-    pointers = pointers.selectExpr("_line AS node", "up", "xxhash64(scope, line, _nth) AS near")
-    tips = graph.select("node", "is_live").join(graph.selectExpr("first AS node").distinct(), "node", "left_anti")
-    origins = doubling.climb(pointers).selectExpr("node.node", "node.line_no", "root.node AS origin", "root.commit_id")
-    return origins.join(tips, "node")
+    pointers = (
+        lines.where("first IS NOT NULL")
+        .join(earlier, ["first", "line", "_nth"], "left")
+        .unionByName(lines.where("first IS NULL"), allowMissingColumns=True)
+        .selectExpr("_line AS node", "up", "xxhash64(scope, line, _nth) AS near")
+    )
+    tips = graph.where("is_live").join(graph.selectExpr("first AS node").distinct(), "node", "left_anti")
+    return (
+        doubling.climb(pointers)
+        .selectExpr("node.*", "root.node AS _source")
+        .join(tips, "node", "left_semi")
+        .join(graph.selectExpr("node AS _source", "origin"), "_source")
+    )

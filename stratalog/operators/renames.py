@@ -40,10 +40,8 @@ def file_lineage(revisions: DataFrame) -> DataFrame:
         )
     )
     origins = revisions.selectExpr("revision_id AS root", "file_path AS origin_path")
-    return (
-        depths(materialize(graph))
-        .join(origins, "root")
-        .selectExpr("node AS revision_id", "root AS origin_id", "origin_path", "depth AS n_steps", "distance AS n_renames")
+    return salted_join(materialize(depths(graph)), origins, ["root"], spread_by=["node"]).selectExpr(
+        "node AS revision_id", "root AS origin_id", "origin_path", "depth AS n_steps", "distance AS n_renames"
     )
 
 
@@ -60,15 +58,25 @@ def file_renames(revisions: DataFrame, threshold: float = 0.5) -> DataFrame:
         raise ValueError("threshold must be above 0 and at most 1")
     files = materialize(_line_profiles(revisions, Fraction(str(threshold))))
     deletes = files.where("NOT _added").selectExpr(
-        "commit_id", "_profile", "_needed", "revision_id AS _old_id", "file_path AS old_path", "_size AS _old_size", "_shared AS _old_shared"
+        "commit_id",
+        "_profile",
+        "_needed",
+        "revision_id AS _old_id",
+        "file_path AS old_path",
+        "_size AS _old_size",
+        "_shared AS _old_shared",
     )
     sources = deletes.drop("commit_id", "_profile", "_needed")
-    inserts = first_per(files.where("_added"), ["_profile"], "revision_id").select("commit_id", "_profile", "_size", "_shared", "_needed")
+    inserts = first_per(files.where("_added"), ["_profile"], "revision_id").select(
+        "commit_id", "_profile", "_size", "_shared", "_needed"
+    )
 
     guessed = inserts.withColumn("_old_id", F.expr("_shared[0]._holder")).join(sources, "_old_id", "left")
     as_good = "(size(array_intersect(_shared, _old_shared)) * _size - 1) div greatest(_size, _old_size) + 1"
     probes = guessed.selectExpr("commit_id", "_profile", _rarest("_shared", f"greatest(_needed, {as_good})"))
-    offers = first_per(deletes, ["_profile"], "_old_id").selectExpr("commit_id", "_old_id", _rarest("_old_shared", "_needed"))
+    offers = first_per(deletes, ["_profile"], "_old_id").selectExpr(
+        "commit_id", "_old_id", _rarest("_old_shared", "_needed")
+    )
     candidates = probes.join(offers, ["commit_id", "_line"]).select("_profile", "_old_id").distinct()
 
     scored = candidates.join(inserts, "_profile").join(sources, "_old_id").selectExpr(
@@ -115,7 +123,8 @@ def _line_profiles(revisions: DataFrame, threshold: Fraction) -> DataFrame:
         .where("_wanted AND _holders > 0")
     )
     return (
-        salted_join(lines, on_both_sides, line, spread_by=["revision_id"])
+        Lookup(on_both_sides.drop("_wanted"))
+        .join_from(lines, line, spread_by=["revision_id"])
         .groupBy(*file)
         .agg(F.expr("sort_array(collect_list(struct(_holders, _holder, _text, _nth))) AS _shared"))
         .withColumn("_needed", F.expr(f"(_size * {threshold.numerator} - 1) div {threshold.denominator} + 1"))

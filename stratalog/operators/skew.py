@@ -104,4 +104,5 @@ def rank_within(rows: DataFrame, group: Names, order: Names) -> DataFrame:
         )
     )
     in_slice = F.row_number().over(Window.partitionBy(*group, "_slice").orderBy(*order))
-    return sliced.join(shifts, [*group, "_slice"]).withColumn("_rank", in_slice + F.col("_shift")).drop("_slice", "_shift")
+    ranked = sliced.join(shifts, [*group, "_slice"]).withColumn("_rank", in_slice + F.col("_shift"))
+    return ranked.drop("_slice", "_shift")

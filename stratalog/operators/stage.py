@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratalog.functions.rows import OPS, Names, effect, packed, payload_of, quoted, shared_payload, state_after, verbatim
+from stratalog.functions.rows import (
+    OPS,
+    Names,
+    effect,
+    packed,
+    payload_of,
+    quoted,
+    shared_payload,
+    state_after,
+    verbatim,
+)
 from stratalog.operators.skew import latest, narrow_to
 from stratalog.operators.snapshots import side_by_side
 
@@ -50,7 +60,7 @@ def stage_status(committed: DataFrame, edits: DataFrame, working: DataFrame, key
     return changed.fillna("none", list(steps))
 
 
-def judge_stage(log: DataFrame, edits: DataFrame, keys: Names, carried: Names = ()) -> DataFrame:
+def stage_outcomes(log: DataFrame, edits: DataFrame, keys: Names, carried: Names = ()) -> DataFrame:
     """The last valid edit of each record, with the `outcome` that committing it would have.
 
     That is `unchanged` if the edit changes nothing, `stale` if the record was written after the

@@ -4,78 +4,81 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratalog.functions import texts
+from stratalog.functions.rows import effect
 from stratalog.functions.spans import cells_containing, cells_covering
 from stratalog.graph.ancestry import Ancestry
-from stratalog.operators.commits import branches_with_main, commit_graph
-from stratalog.operators.skew import Lookup, salted_join
+from stratalog.operators.commits import branches_with_main, commit_graph, releases
+from stratalog.operators.skew import Lookup, rank_within, salted_join
 from stratalog.sources.workspace import materialize
 
 
 class Trees:
     """Finds the revision of a file that a commit sees: the nearest one along its first parents.
 
-    In an index of first parents alone, every tree is a straight line of commits, and a commit's chain
-    is the start of a few such lines. A revision holds from its position to the end of its line, and
-    the deepest one decides. Chains are never listed commit by commit.
+    In an index of first parents alone, a commit's chain is a few spans and so a few dozen cells. The
+    last revision of every path is worked out once per cell, and the deepest among a commit's cells
+    decides. Chains are never listed commit by commit, so the work follows the size of the result.
     """
 
     def __init__(self, commits: DataFrame, revisions: DataFrame):
         self._index = Ancestry(commit_graph(commits, follow_merges=False))
         places = self._index.nodes.selectExpr("node AS commit_id", "tree", "position", "tree_size", "depth")
-        self._revisions = revisions.join(places, "commit_id")
-
-    def _chains(self, rows: DataFrame, commit: str) -> DataFrame:
-        return self._index.with_spans(rows, commit, "_spans").select(*rows.columns, F.explode("_spans").alias("_span"))
-
-    def _probes(self, rows: DataFrame) -> DataFrame:
-        """The cells around the last position that each row's commit sees on each line."""
-        lines = self._index.nodes.where("node = tree").select("tree", "tree_size")
-        ends = self._chains(rows, "commit_id").select(*rows.columns, "_span.tree", "_span.position").join(lines, "tree")
-        return ends.select(*rows.columns, "tree", F.explode(cells_containing("position", "tree_size")).alias("cell"))
-
-    def _cells(self, revisions: DataFrame) -> DataFrame:
-        """Per cell and path, the nearest revision that holds throughout the cell."""
-        covered = revisions.select(
-            "tree",
-            F.explode(cells_covering("position", "tree_size - 1")).alias("cell"),
-            *("file_path", "depth", "revision_id"),
-            F.expr("_op <> 'delete' AS is_live"),
-            F.expr("bigint(octet_length(file_text)) AS n_bytes"),
+        described = revisions.selectExpr(
+            "commit_id",
+            "file_path",
+            "revision_id",
+            "_op <> 'delete' AS is_live",
+            "bigint(octet_length(file_text)) AS n_bytes",
         )
-        return _nearest(covered, "tree", "cell", "file_path")
+        placed = salted_join(described, places, ["commit_id"], spread_by=["revision_id"])
+        in_cells = placed.withColumn("cell", F.explode(cells_containing("position", "tree_size")))
+        self._cells = materialize(_nearest(in_cells, "tree", "cell", "file_path"))
+
+    def _revisions_in(self, cells: DataFrame) -> DataFrame:
+        """This join multiplies rows, so it is spread by path, over which the hottest cell is spread evenly too."""
+        return Lookup(cells).join_from(self._cells, ["tree", "cell"], spread_by=["file_path"])
 
     def checkout(self, rows: DataFrame) -> DataFrame:
         """Repeat distinct rows for every file at their `commit_id`, with `file_path`, `revision_id` and `n_bytes`."""
-        seen = Lookup(self._probes(rows)).join_from(self._cells(self._revisions), ["tree", "cell"], spread_by=["file_path"])
+        seen = self._revisions_in(self._index.cells_reached(rows, "commit_id"))
         return _nearest(seen, *rows.columns, "file_path").where("is_live").drop("depth", "is_live")
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         """Add the `revision_id` to those of the distinct rows whose `file_path` exists at their `commit_id`."""
-        on = ["tree", "cell", "file_path"]
-        seen = salted_join(self._probes(rows), self._cells(self._revisions), on, spread_by=rows.columns)
+        seen = self._index.cells_reached(rows, "commit_id").join(self._cells, ["tree", "cell", "file_path"])
         return _nearest(seen, *rows.columns).where("is_live").select(*rows.columns, "revision_id")
 
     def paths_between(self, rows: DataFrame, one: str, other: str) -> DataFrame:
         """Repeat distinct rows for every `file_path` that may differ between the two commits they name.
 
-        Those are the paths revised on one first-parent chain but not on the other.
+        Those are the paths revised on one first-parent chain but not on the other. Here every tree of
+        the index is a straight line, of which each chain holds the start.
         """
-        ends = [
-            self._chains(rows, commit).select(*rows.columns, "_span.tree", F.col("_span.position").alias(f"_{commit}"))
-            for commit in (one, other)
-        ]
-        first, last = f"least(_{one}, _{other}) + 1", f"greatest(_{one}, _{other})"
+        chains = self._index.with_spans(self._index.with_spans(rows, one, "_one"), other, "_other")
+        shared = "coalesce(get(filter(_rival, span -> span.tree = _span.tree), 0).position + 1, 0) AS _shared"
         apart = (
-            ends[0]
-            .unionByName(ends[1], allowMissingColumns=True)
-            .groupBy(*rows.columns, "tree")
-            .agg(*[F.expr(f"coalesce(max(_{commit}), -1) AS _{commit}") for commit in (one, other)])
-            .where(f"{first} <= {last}")
-            .select(*rows.columns, "tree", F.explode(cells_covering(f"({first})", last)).alias("cell"))
+            chains.selectExpr(*rows.columns, "stack(2, _one, _other, _other, _one) AS (_own, _rival)")
+            .withColumn("_span", F.explode("_own"))
+            .selectExpr(*rows.columns, "_span.tree", "_span.position", shared)
+            .where("_shared <= position")
+            .select(*rows.columns, "tree", F.explode(cells_covering("_shared", "position")).alias("cell"))
+        )
+        return self._revisions_in(apart).select(*rows.columns, "file_path").distinct()
+
+    def side_by_side(self, rows: DataFrame, contents: DataFrame, **commits: str) -> DataFrame:
+        """For distinct rows with a `file_path`, add the file's `content` at each of the named commit columns.
+
+        `contents` has a `content` per `revision_id`. It is null where a commit lacks the file, and rows
+        whose file no commit has are left out.
+        """
+        sides = ", ".join(f"'{side}', {commit}" for side, commit in commits.items())
+        wanted = rows.selectExpr("*", f"stack({len(commits)}, {sides}) AS (_side, commit_id)")
+        return (
+            self.look_up(wanted.where("commit_id IS NOT NULL"))
+            .join(contents, "revision_id")
+            .groupBy(*rows.columns)
+            .agg(*[F.expr(f"first(content) FILTER (WHERE _side = '{side}')").alias(side) for side in commits])
         )
-        revised = self._revisions.select("tree", F.explode(cells_containing("position", "tree_size")).alias("cell"), "file_path")
-        found = Lookup(apart).join_from(revised, ["tree", "cell"], spread_by=["file_path"])
-        return found.select(*rows.columns, "file_path").distinct()
 
 
 def _nearest(revisions: DataFrame, *group: str) -> DataFrame:
@@ -83,11 +86,37 @@ def _nearest(revisions: DataFrame, *group: str) -> DataFrame:
     return revisions.groupBy(*group).agg(F.max("depth").alias("depth"), *picked)
 
 
+def _contents(revisions: DataFrame) -> DataFrame:
+    """Files without text can only be told apart by their revision."""
+    content = "struct(file_text AS text, IF(file_text IS NULL, revision_id, NULL) AS binary_id) AS content"
+    return revisions.selectExpr("revision_id", content)
+
+
 def checkout_refs(commits: DataFrame, revisions: DataFrame, refs: DataFrame) -> DataFrame:
     """The files at every ref, each with its deciding revision and its size in bytes."""
     return Trees(commits, revisions).checkout(refs.select("ref_id", "commit_id")).drop("commit_id")
 
 
+def release_diffs(commits: DataFrame, revisions: DataFrame, refs: DataFrame) -> DataFrame:
+    """The files that each release changed since the one before, with the lines removed and added.
+
+    A repository's releases are ordered by the time of their commits, then by name. The first has no
+    `previous_ref_id` and is compared with an empty tree.
+    """
+    ranked = rank_within(releases(commits, refs), ["repo_id"], ["committed_at", "ref_name", "ref_id"])
+    previous = ranked.selectExpr("repo_id", "_rank + 1 AS _rank", "ref_id AS previous_ref_id", "commit_id AS old_id")
+    pairs = ranked.join(previous, ["repo_id", "_rank"], "left")
+    pairs = pairs.selectExpr("ref_id", "previous_ref_id", "old_id", "commit_id AS new_id")
+    trees = Trees(commits, revisions)
+    paths = trees.paths_between(pairs, "old_id", "new_id")
+    return (
+        trees.side_by_side(paths, _contents(revisions), _old="old_id", _new="new_id")
+        .where("NOT _old <=> _new")
+        .withColumns({"_op": effect("_old", "_new"), "_patch": texts.patch("_old.text", "_new.text")})
+        .selectExpr("ref_id", "previous_ref_id", "file_path", "_op", *texts.patch_size("_patch"))
+    )
+
+
 def text_merge(commits: DataFrame, revisions: DataFrame, refs: DataFrame) -> DataFrame:
     """Merge every branch into its main line: one row per branch and file that it changed since the merge base.
 
@@ -101,26 +130,19 @@ def text_merge(commits: DataFrame, revisions: DataFrame, refs: DataFrame) -> Dat
     - `delete_conflict`: one side deleted what the other edited. The edited text is kept;
     - `binary_conflict`: both changed a file of which one side has no text.
 
-    Of several merge bases the one with the longest first-parent chain is `base_id`. Unrelated histories have
-    none and merge against an empty tree. Renames are not followed.
+    Of several merge bases, the one with the longest first-parent chain is `base_id`. Unrelated
+    histories have none and merge against an empty tree. Renames are not followed. Branches that point
+    to the same commit, as those of many clones do, are merged only once.
     """
     index, trees = Ancestry(commit_graph(commits)), Trees(commits, revisions)
-    branches = branches_with_main(refs).withColumnRenamed("commit_id", "branch_id")
-    merges = index.best_common_ancestors(branches, "main_id", "branch_id")
-    merges = materialize(merges.withColumn("base_id", F.expr("array_max(bases).node")).drop("bases"))
-    wanted = trees.paths_between(merges, "base_id", "branch_id").selectExpr(
-        *("ref_id", "repo_id", "base_id", "file_path"),
-        "stack(3, '_base', base_id, '_ours', main_id, '_theirs', branch_id) AS (_side, commit_id)",
-    )
-    # Files without text can only be told apart by their revision.
-    contents = revisions.selectExpr("revision_id", "struct(file_text AS text, IF(file_text IS NULL, revision_id, 0)) AS _file")
-    sides = (
-        trees.look_up(materialize(wanted.where("commit_id IS NOT NULL")))
-        .join(contents, "revision_id")
-        .groupBy("ref_id", "repo_id", "file_path", "base_id")
-        .agg(*[F.expr(f"first(_file) FILTER (WHERE _side = '{side}') AS {side}") for side in ("_base", "_ours", "_theirs")])
-    )
-    return _merge_files(sides.where("NOT _theirs <=> _base"))
+    branches = Lookup(branches_with_main(refs).withColumnRenamed("commit_id", "tip_id"))
+    merges = index.best_common_ancestors(branches.rows.select("main_id", "tip_id").distinct(), "main_id", "tip_id")
+    merges = merges.selectExpr("main_id", "tip_id", "array_max(bases).node AS base_id")
+    paths = trees.paths_between(merges, "base_id", "tip_id")
+    sides = trees.side_by_side(paths, _contents(revisions), _base="base_id", _ours="main_id", _theirs="tip_id")
+    merged = _merge_files(sides.where("NOT _theirs <=> _base"))
+    per_branch = branches.join_from(merged, ["main_id", "tip_id"], spread_by=["file_path"])
+    return per_branch.select("ref_id", "repo_id", *merged.columns).drop("main_id", "tip_id")
 
 
 def _merge_files(sides: DataFrame) -> DataFrame:
@@ -128,12 +150,17 @@ def _merge_files(sides: DataFrame) -> DataFrame:
                                 WHEN _ours <=> _base THEN IF(_theirs IS NULL, 'deleted', 'taken')
                                 WHEN _ours IS NULL OR _theirs IS NULL THEN 'delete_conflict'
                                 WHEN _ours.text IS NULL OR _theirs.text IS NULL THEN 'binary_conflict' END""")
-    by_line = texts.merged(*[F.expr(f"IF(_settled IS NULL, {side}.text, NULL)") for side in ("_base", "_ours", "_theirs")])
+    by_line = texts.merged(
+        *[F.expr(f"IF(_settled IS NULL, {side}.text, NULL)") for side in ("_base", "_ours", "_theirs")]
+    )
     return (
         sides.withColumn("_settled", whole_file)
         .withColumn("_merge", by_line)
         .selectExpr(
-            *("ref_id", "repo_id", "file_path", "base_id"),
+            "main_id",
+            "tip_id",
+            "file_path",
+            "base_id",
             "coalesce(_settled, IF(size(_merge.starts) > 0, 'conflict', 'merged')) AS outcome",
             """CASE WHEN _settled IS NULL THEN _merge.text
                     WHEN _settled = 'delete_conflict' THEN coalesce(_theirs.text, _ours.text)

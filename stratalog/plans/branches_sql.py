@@ -15,7 +15,8 @@ from stratalog.plans.catalogue_sql import (
 
 _TIPS = last_rows("branch_log", per="branch_id, record_id")
 _CHANGE = f"record_id, _version, _seq, _op, {PAYLOAD}"
-_NEAREST = "QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY depth, _version DESC, _seq DESC) = 1 AND _op <> 'delete'"
+_NEAREST = """
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY depth, _version DESC, _seq DESC) = 1 AND _op <> 'delete'"""
 
 BRANCH_SNAPSHOT = f"""
 WITH branch AS (SELECT * FROM table_branches WHERE branch_name = 'repricing'),

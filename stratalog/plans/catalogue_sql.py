@@ -27,17 +27,20 @@ def same(one: str, other: str) -> str:
 
 
 def effect(old: str, new: str) -> str:
-    return f"CASE WHEN {same(old, new)} THEN NULL WHEN {old} IS NULL THEN 'insert' WHEN {new} IS NULL THEN 'delete' ELSE 'update' END"
+    return f"""CASE WHEN {same(old, new)} THEN NULL WHEN {old} IS NULL THEN 'insert'
+        WHEN {new} IS NULL THEN 'delete' ELSE 'update' END"""
 
 
 def merge_status(base: str, ours: str, theirs: str) -> str:
-    return f"""CASE WHEN {same(base, ours)} AND {same(base, theirs)} THEN 'unchanged' WHEN {same(ours, theirs)} THEN 'both'
+    return f"""CASE WHEN {same(base, ours)} AND {same(base, theirs)} THEN 'unchanged'
+        WHEN {same(ours, theirs)} THEN 'both'
         WHEN {same(theirs, base)} THEN 'ours' WHEN {same(ours, base)} THEN 'theirs' ELSE 'conflict' END"""
 
 
 HEADS = last_rows()
 SQUASHED = last_rows(per="record_id, _version")
-SPANS = f"""(SELECT *, _version AS _valid_from, lead(_version) OVER timeline AS _valid_to, lag(state) OVER timeline AS previous
+SPANS = f"""(SELECT *, _version AS _valid_from, lead(_version) OVER timeline AS _valid_to,
+    lag(state) OVER timeline AS previous
     FROM {SQUASHED} WINDOW timeline AS (PARTITION BY record_id ORDER BY _version))"""
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratalog.graph.ancestry import Ancestry
 from stratalog.jobs import repositories
-from stratalog.operators import commits
+from stratalog.operators import audit, commits
 from stratalog.plans.catalogue import open_store, read_tables
 from stratalog.sources.tables import read_table
 
@@ -28,6 +28,17 @@ def clone_sync_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return commits.clone_sync_status(Ancestry(commits.commit_graph(history)), refs)
 
 
+def merged_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every branch is from its main line, and which are fully merged and so safe to delete."""
+    history, refs = read_tables(spark, data_dir, "file_commits", "file_refs")
+    return commits.merged_branches(Ancestry(commits.commit_graph(history)), refs)
+
+
+def repository_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pointers to lost commits and revisions, and commits dated before their parents."""
+    return audit.repository_audit(*read_tables(spark, data_dir, *_TABLES))
+
+
 def first_containing_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The release that first shipped each commit."""
     history, refs = read_tables(spark, data_dir, "file_commits", "file_refs")
@@ -36,10 +47,14 @@ def first_containing_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def push_commits(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Bundle, per clone, the commits and revisions that the origin lacks."""
-    return repositories.push_commits(open_store(spark, store_dir, "push_commits"), *read_tables(spark, data_dir, *_TABLES))
+    return repositories.push_commits(
+        open_store(spark, store_dir, "push_commits"), *read_tables(spark, data_dir, *_TABLES)
+    )
 
 
-def prune_unreachable_commits(spark: SparkSession, data_dir: str, *, grace_days: int = 14, store_dir: str | None = None) -> DataFrame:
+def prune_unreachable_commits(
+    spark: SparkSession, data_dir: str, *, grace_days: int = 14, store_dir: str | None = None
+) -> DataFrame:
     """Write the repositories without the old commits that no ref reaches, and list those."""
     store = open_store(spark, store_dir, "prune_unreachable_commits")
     return repositories.prune_unreachable_commits(store, *read_tables(spark, data_dir, *_TABLES), grace_days)

@@ -19,7 +19,8 @@ chains AS (
     SELECT commit_id, repo_id, commit_id AS root_id, 0::BIGINT AS first_parent_depth
     FROM commits ANTI JOIN commits parent ON parent.commit_id = commits.parent_id
     UNION ALL
-    SELECT commits.commit_id, commits.repo_id, root_id, first_parent_depth + 1 FROM chains JOIN commits ON parent_id = chains.commit_id)
+    SELECT commits.commit_id, commits.repo_id, root_id, first_parent_depth + 1
+    FROM chains JOIN commits ON parent_id = chains.commit_id)
 SELECT commit_id, repo_id, max(generation) AS generation, root_id, first_parent_depth
 FROM chains JOIN paths USING (commit_id) GROUP BY ALL"""
 
@@ -50,6 +51,28 @@ SELECT ref_id, either::BIGINT - upstream_size AS n_ahead, either::BIGINT - own_s
          WHEN n_behind = 0 THEN 'ahead' WHEN n_ahead = 0 THEN 'behind' ELSE 'diverged' END AS sync_status
 FROM counts"""
 
+MERGED_BRANCHES = f"""
+WITH RECURSIVE {_REACHED},
+branches AS (
+    SELECT ref_id, repo_id, site = 'origin' AND ref_name = 'main' AS is_main,
+        list_distinct(list(reached.commit_id)) AS history
+    FROM file_refs LEFT JOIN reached USING (ref_id) WHERE kind = 'branch' GROUP BY ALL)
+SELECT own.ref_id, list_unique(own.history || line.history)::BIGINT - len(line.history) AS n_ahead,
+    list_unique(own.history || line.history)::BIGINT - len(own.history) AS n_behind, n_ahead = 0 AS is_merged
+FROM branches own JOIN branches line USING (repo_id) WHERE line.is_main AND NOT own.is_main AND len(own.history) > 0"""
+
+REPOSITORY_AUDIT = """
+WITH ids AS (SELECT commit_id FROM file_commits),
+parents AS (
+    SELECT repo_id, commit_id AS item_id, unnest([parent_id, merged_id]) AS target_id, committed_at FROM file_commits)
+SELECT repo_id, item_id, target_id, 'missing_parent' AS fault FROM parents WHERE target_id NOT IN (FROM ids)
+UNION SELECT parents.repo_id, item_id, target_id, 'dated_before_parent'
+    FROM parents JOIN file_commits ON commit_id = target_id WHERE parents.committed_at < file_commits.committed_at
+UNION SELECT repo_id, revision_id, commit_id, 'missing_commit' FROM file_revisions WHERE commit_id NOT IN (FROM ids)
+UNION SELECT repo_id, ref_id, commit_id, 'dangling_ref' FROM file_refs WHERE commit_id NOT IN (FROM ids)
+UNION SELECT repo_id, revision_id, prior_id, 'missing_prior'
+    FROM file_revisions WHERE prior_id NOT IN (SELECT revision_id FROM file_revisions)"""
+
 FIRST_CONTAINING_TAG = f"""
 WITH RECURSIVE {_REACHED},
 containing AS (

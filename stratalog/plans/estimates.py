@@ -11,7 +11,9 @@ from stratalog.plans.catalogue import KEYS, main_log, open_store, read_tables
 from stratalog.sources.tables import collect_metadata, read_table
 
 
-def approx_changed_records(spark: SparkSession, data_dir: str, *, trailing: int = 7, store_dir: str | None = None) -> DataFrame:
+def approx_changed_records(
+    spark: SparkSession, data_dir: str, *, trailing: int = 7, store_dir: str | None = None
+) -> DataFrame:
     """Store a sketch per version, and estimate from them how many records ranges of versions touch."""
     with open_store(spark, store_dir, "approx_changed_records").transaction() as transaction:
         stored = transaction.replace("version_sketches", sketches.version_sketches(main_log(spark, data_dir), KEYS))
@@ -39,9 +41,13 @@ def predict_record_change(spark: SparkSession, data_dir: str, *, cutoff: int = 1
     return record_change.predict_record_change(main_log(spark, data_dir), KEYS, cutoff, horizon)
 
 
-def predict_failing_commits(spark: SparkSession, data_dir: str, *, since: datetime = datetime(2025, 4, 10)) -> DataFrame:
+def predict_failing_commits(
+    spark: SparkSession, data_dir: str, *, since: datetime = datetime(2025, 4, 10)
+) -> DataFrame:
     """The chance that each new commit fails its check, to decide which to look at before merging."""
-    return failing_commits.predict_failing_commits(*read_tables(spark, data_dir, "file_commits", "file_revisions"), since)
+    return failing_commits.predict_failing_commits(
+        *read_tables(spark, data_dir, "file_commits", "file_revisions"), since
+    )
 
 
 def unusual_versions(spark: SparkSession, data_dir: str, *, threshold: float = 5.0) -> DataFrame:

@@ -23,6 +23,11 @@ def line_blame(spark: SparkSession, data_dir: str) -> DataFrame:
     return patches.line_blame(*read_tables(spark, data_dir, "file_revisions", "file_commits"))
 
 
+def file_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who wrote most of each file's newest revisions, and how many people have a hand in them."""
+    return patches.file_owners(line_blame(spark, data_dir))
+
+
 def equivalent_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits that make the same change, such as a fix copied to another branch."""
     return patches.equivalent_commits(*read_tables(spark, data_dir, "file_revisions", "file_commits"))
@@ -50,6 +55,11 @@ def checkout_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     return trees.checkout_refs(commits, revisions, refs.where(AT_ORIGIN))
 
 
+def release_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that each release added, changed or removed since the one before, with line counts."""
+    return trees.release_diffs(*read_tables(spark, data_dir, "file_commits", "file_revisions", "file_refs"))
+
+
 def text_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every branch's files merged into its main line, line by line, with conflict regions marked."""
     return trees.text_merge(*read_tables(spark, data_dir, "file_commits", "file_revisions", "file_refs"))

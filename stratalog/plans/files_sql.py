@@ -6,23 +6,34 @@ _ORDINARY = "(FROM file_revisions WHERE commit_id IN (SELECT commit_id FROM file
 LINE_DIFF = f"""
 SELECT revision_id, line, sum(sign)::BIGINT AS delta
 FROM (SELECT *, 1 AS sign FROM {_LINES}
-      UNION ALL SELECT edit.revision_id, line, -1 FROM file_revisions edit JOIN {_LINES} earlier ON earlier.revision_id = prior_id)
+      UNION ALL SELECT edit.revision_id, line, -1
+      FROM file_revisions edit JOIN {_LINES} earlier ON earlier.revision_id = prior_id)
 GROUP BY ALL HAVING delta <> 0"""
 
 LINE_BLAME = """
 WITH RECURSIVE lines AS (
     SELECT *, row_number() OVER (PARTITION BY revision_id, line ORDER BY line_no) AS nth
-    FROM (SELECT revision_id, prior_id, commit_id, _op, unnest(pieces) AS line, generate_subscripts(pieces, 1)::INT AS line_no
+    FROM (SELECT revision_id, prior_id, commit_id, _op, unnest(pieces) AS line,
+        generate_subscripts(pieces, 1)::INT AS line_no
           FROM (SELECT *, string_split(file_text, chr(10)) AS pieces FROM file_revisions))),
 traced AS (
     SELECT revision_id, line_no, line, nth, revision_id AS origin_id, commit_id, prior_id, 0 AS steps
     FROM lines ANTI JOIN file_revisions later ON later.prior_id = lines.revision_id WHERE _op <> 'delete'
     UNION ALL
-    SELECT traced.revision_id, traced.line_no, traced.line, traced.nth, lines.revision_id, lines.commit_id, lines.prior_id, steps + 1
-    FROM traced JOIN lines ON lines.revision_id = traced.prior_id AND lines.line = traced.line AND lines.nth = traced.nth)
+    SELECT traced.revision_id, traced.line_no, traced.line, traced.nth, lines.revision_id, lines.commit_id,
+        lines.prior_id, steps + 1
+    FROM traced JOIN lines ON lines.revision_id = traced.prior_id AND lines.line = traced.line
+        AND lines.nth = traced.nth)
 SELECT revision_id, line_no, origin_id, commit_id, author FROM traced LEFT JOIN file_commits USING (commit_id)
 QUALIFY row_number() OVER (PARTITION BY revision_id, line_no ORDER BY steps DESC) = 1"""
 
+FILE_OWNERS = f"""
+SELECT revision_id, owner, owned / sum(owned) OVER in_file AS share, (sum(owned) OVER in_file)::BIGINT AS n_lines,
+    count(owner) OVER in_file AS n_authors
+FROM (SELECT revision_id, lower(trim(author)) AS owner, count(*) AS owned FROM ({LINE_BLAME}) GROUP BY ALL)
+WINDOW in_file AS (PARTITION BY revision_id)
+QUALIFY row_number() OVER (PARTITION BY revision_id ORDER BY owner IS NULL, owned DESC, owner) = 1"""
+
 EQUIVALENT_COMMITS = f"""
 WITH patches AS (
     SELECT commit_id, repo_id, list_sort(list(struct_pack(file_path, line, delta))) AS patch
@@ -35,7 +46,8 @@ WITH counted AS (
     SELECT revision_id, line, count(*) AS times, sum(count(*)) OVER (PARTITION BY revision_id) AS size
     FROM {_LINES} WHERE line <> '' GROUP BY revision_id, line),
 scored AS (
-    SELECT added.revision_id, added.commit_id, gone.file_path AS old_path, added.file_path AS new_path, gone.revision_id AS gone_id,
+    SELECT added.revision_id, added.commit_id, gone.file_path AS old_path, added.file_path AS new_path,
+        gone.revision_id AS gone_id,
         sum(least(theirs.times, ours.times)) / max(greatest(theirs.size, ours.size)) AS similarity
     FROM file_revisions added JOIN file_revisions gone USING (commit_id)
     JOIN counted ours ON ours.revision_id = added.revision_id
@@ -46,7 +58,8 @@ QUALIFY row_number() OVER (PARTITION BY revision_id ORDER BY similarity DESC, go
 
 FILE_LINEAGE = """
 WITH RECURSIVE links AS (
-    SELECT revision_id, prior_id AS up, 0 AS moved FROM file_revisions WHERE prior_id IN (SELECT revision_id FROM file_revisions)
+    SELECT revision_id, prior_id AS up, 0 AS moved FROM file_revisions
+    WHERE prior_id IN (SELECT revision_id FROM file_revisions)
     UNION ALL
     SELECT added.revision_id, arg_min(gone.prior_id, gone.revision_id), 1
     FROM file_revisions added JOIN file_revisions gone USING (commit_id)
@@ -57,7 +70,8 @@ traced AS (
     SELECT revision_id, revision_id AS origin_id, file_path AS origin_path, 0::BIGINT AS n_steps, 0::BIGINT AS n_renames
     FROM file_revisions ANTI JOIN links USING (revision_id)
     UNION ALL
-    SELECT links.revision_id, origin_id, origin_path, n_steps + 1, n_renames + moved FROM traced JOIN links ON up = traced.revision_id)
+    SELECT links.revision_id, origin_id, origin_path, n_steps + 1, n_renames + moved
+    FROM traced JOIN links ON up = traced.revision_id)
 SELECT * FROM traced"""
 
 FILES_CHANGED_TOGETHER = f"""
@@ -72,6 +86,7 @@ WITH RECURSIVE commits AS (SELECT DISTINCT commit_id, parent_id FROM file_commit
 chains AS (
     SELECT ref_id, commit_id, parent_id, 0 AS steps FROM file_refs JOIN commits USING (commit_id) WHERE site = 'origin'
     UNION ALL
-    SELECT ref_id, commits.commit_id, commits.parent_id, steps + 1 FROM chains JOIN commits ON commits.commit_id = chains.parent_id)
+    SELECT ref_id, commits.commit_id, commits.parent_id, steps + 1
+    FROM chains JOIN commits ON commits.commit_id = chains.parent_id)
 SELECT ref_id, file_path, revision_id, strlen(file_text) AS n_bytes FROM chains JOIN file_revisions USING (commit_id)
 QUALIFY row_number() OVER (PARTITION BY ref_id, file_path ORDER BY steps) = 1 AND _op <> 'delete'"""

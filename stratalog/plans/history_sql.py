@@ -23,7 +23,8 @@ _EVERY_SNAPSHOT = f"""(SELECT versions._version, record_id, category, price_cent
 
 SQUASH_CHANGES = f"SELECT record_id, _version, _seq, _op, {PAYLOAD} FROM {SQUASHED}"
 
-SNAPSHOT_AS_OF = f"""SELECT record_id, _version, _seq, {PAYLOAD} FROM {last_rows(where="_version <= 60")} WHERE _op <> 'delete'"""
+SNAPSHOT_AS_OF = f"""SELECT record_id, _version, _seq, {PAYLOAD} FROM {last_rows(where="_version <= 60")}
+WHERE _op <> 'delete'"""
 
 SNAPSHOT_AT_TIME = f"""
 SELECT record_id, seen._version, seen._seq, {fields("seen.state")}, newest.received_at > {_MOMENT} AS restated
@@ -32,7 +33,8 @@ JOIN {last_rows(where=_COMMITTED)} newest USING (record_id)
 WHERE seen._op <> 'delete'"""
 
 VERSION_DIFF = f"""
-SELECT record_id, {effect("earlier.state", "later.state")} AS _op, {fields("coalesce(later.state, earlier.state)")}, n_edits
+SELECT record_id, {effect("earlier.state", "later.state")} AS _op, {fields("coalesce(later.state, earlier.state)")},
+    n_edits
 FROM {last_rows(where="_version <= 90")} later
 LEFT JOIN {last_rows(where="_version <= 60")} earlier USING (record_id)
 LEFT JOIN (SELECT record_id, count(DISTINCT (_version, _seq)) AS n_edits FROM main_log
@@ -52,7 +54,8 @@ ROW_HISTORY = f"SELECT record_id, _valid_from, _valid_to, {PAYLOAD} FROM {SPANS}
 
 TRACKED_COLUMN_HISTORY = f"""
 WITH runs AS (
-    SELECT *, count_if(previous IS NULL OR previous.title IS DISTINCT FROM title OR previous.category IS DISTINCT FROM category)
+    SELECT *, count_if(previous IS NULL OR previous.title IS DISTINCT FROM title
+        OR previous.category IS DISTINCT FROM category)
         OVER (PARTITION BY record_id ORDER BY _version) AS run
     FROM {SPANS} WHERE _op <> 'delete')
 SELECT record_id, min(_valid_from) AS _valid_from, last(_valid_to ORDER BY _version) AS _valid_to, title, category,
@@ -64,7 +67,8 @@ WITH changed AS (SELECT * FROM {SPANS} WHERE previous IS DISTINCT FROM state)
 SELECT record_id, _version, if(state IS NULL, 'delete', 'update_before') AS image, {fields("previous")}
 FROM changed WHERE previous IS NOT NULL
 UNION ALL
-SELECT record_id, _version, if(previous IS NULL, 'insert', 'update_after'), {PAYLOAD} FROM changed WHERE state IS NOT NULL"""
+SELECT record_id, _version, if(previous IS NULL, 'insert', 'update_after'), {PAYLOAD} FROM changed
+WHERE state IS NOT NULL"""
 
 _CELLS_SET = " UNION ALL ".join(
     f"""SELECT record_id, '{name}' AS column_name, _version, editor FROM spans
@@ -87,7 +91,8 @@ SELECT v._version, author, committed_at,
     (SELECT count(*) FROM effects WHERE _version = v._version AND effect = 'update') AS n_updated,
     (SELECT count(*) FROM effects WHERE _version = v._version AND effect = 'delete') AS n_deleted,
     (SELECT count(*) FROM {SPANS} span WHERE _op <> 'delete' AND {valid_at("v._version", "span")}) AS n_live
-FROM (SELECT _version FROM main_log UNION SELECT _version FROM main_versions) v LEFT JOIN main_versions USING (_version)"""
+FROM (SELECT _version FROM main_log UNION SELECT _version FROM main_versions) v
+LEFT JOIN main_versions USING (_version)"""
 
 CATEGORY_TOTALS_BY_VERSION = f"""
 SELECT _version, category, count(*) AS n_records, coalesce(sum(price_cents), 0)::BIGINT AS price_cents_sum
@@ -95,15 +100,19 @@ FROM {_EVERY_SNAPSHOT} GROUP BY ALL"""
 
 AS_OF_LINK_JOIN = f"""
 SELECT DISTINCT change.record_id, change._version, change._seq, change.linked_id,
-    CASE WHEN target._op IS NULL THEN 'unknown' WHEN target._op = 'delete' THEN 'deleted' ELSE 'live' END AS link_status,
-    target._version AS linked_version, target.state.title AS linked_title, target.state.price_cents AS linked_price_cents
-FROM main_log change LEFT JOIN {SPANS} target ON target.record_id = change.linked_id AND {valid_at("change._version", "target")}
+    CASE WHEN target._op IS NULL THEN 'unknown'
+        WHEN target._op = 'delete' THEN 'deleted' ELSE 'live' END AS link_status,
+    target._version AS linked_version, target.state.title AS linked_title,
+        target.state.price_cents AS linked_price_cents
+FROM main_log change LEFT JOIN {SPANS} target ON target.record_id = change.linked_id
+    AND {valid_at("change._version", "target")}
 WHERE change._op <> 'delete' AND change.linked_id IS NOT NULL"""
 
 HISTORY_OVERLAP_JOIN = f"""
 WITH spans AS ({ROW_HISTORY})
 SELECT own.record_id, greatest(own._valid_from, target._valid_from) AS _valid_from,
-    least(own._valid_to, target._valid_to) AS _valid_to, own.linked_id, own.price_cents, target.price_cents AS linked_price_cents
+    least(own._valid_to, target._valid_to) AS _valid_to, own.linked_id, own.price_cents,
+        target.price_cents AS linked_price_cents
 FROM spans own JOIN spans target ON target.record_id = own.linked_id
 WHERE {valid_at("own._valid_from", "target")} OR {valid_at("target._valid_from", "own")}"""
 
@@ -115,7 +124,8 @@ breaches AS (
     SELECT record_id, 'dangling_link', _version
     FROM live ANTI JOIN live target ON target.record_id = live.linked_id AND target._version = live._version
     WHERE linked_id IS NOT NULL),
-versions AS (SELECT _version, row_number() OVER (ORDER BY _version DESC) AS age FROM (SELECT DISTINCT _version FROM main_log)),
+versions AS (SELECT _version, row_number() OVER (ORDER BY _version DESC) AS age
+FROM (SELECT DISTINCT _version FROM main_log)),
 unbroken AS (
     SELECT * FROM breaches JOIN versions USING (_version)
     QUALIFY age = row_number() OVER (PARTITION BY record_id, rule_name ORDER BY _version DESC))

@@ -10,7 +10,8 @@ _MERGED = f"""(SELECT *, {merge_status("base", "ours", "theirs")} AS _status,
 _KINDS = dict(zip(PAYLOAD_COLUMNS, ("text", "text", "integer", "float", "integer", "list")))
 
 SNAPSHOT_DIFF = f"""
-SELECT record_id, {effect("base", "ours")} AS _op, {fields("coalesce(ours, base)")} FROM {_SIDES} WHERE _op IS NOT NULL"""
+SELECT record_id, {effect("base", "ours")} AS _op, {fields("coalesce(ours, base)")}
+FROM {_SIDES} WHERE _op IS NOT NULL"""
 
 CELL_DIFF = " UNION ALL BY NAME ".join(
     f"""SELECT record_id, '{name}' AS column_name, base.{name} AS old_{kind}, ours.{name} AS new_{kind}
@@ -32,7 +33,8 @@ WITH unmatched AS (
     FROM {_SIDES} WHERE (base IS NULL) <> (ours IS NULL))
 SELECT gone.record_id AS old_id, came.record_id AS new_id, gone.alike > 1 OR came.alike > 1 AS ambiguous
 FROM unmatched gone JOIN unmatched came ON {same("gone.content", "came.content")} AND gone.place = came.place
-WHERE came.added AND NOT gone.added AND ({" OR ".join(f"gone.content.{name} IS NOT NULL" for name in PAYLOAD_COLUMNS)})"""
+WHERE came.added AND NOT gone.added
+    AND ({" OR ".join(f"gone.content.{name} IS NOT NULL" for name in PAYLOAD_COLUMNS)})"""
 
 # The digests themselves are not stated, only what they must tell.
 DIFFERING_RANGES = f"""
@@ -45,7 +47,8 @@ SELECT record_id, {PAYLOAD} FROM snap_base ANTI JOIN {STAGED} USING (record_id)
 UNION ALL SELECT record_id, {PAYLOAD} FROM {STAGED} WHERE _op <> 'delete'"""
 
 VALIDATE_KEYS = f"""
-SELECT record_id, CASE WHEN record_id IS NULL THEN 'null_key' WHEN n_variants = 1 THEN 'copies' ELSE 'clash' END AS problem,
+SELECT record_id,
+    CASE WHEN record_id IS NULL THEN 'null_key' WHEN n_variants = 1 THEN 'copies' ELSE 'clash' END AS problem,
     n_rows, n_variants
 FROM (SELECT record_id, count(*) AS n_rows, count(DISTINCT struct_pack(_op, {PAYLOAD})) AS n_variants
       FROM staged_edits GROUP BY ALL)
@@ -59,12 +62,15 @@ WHERE staged_change <> 'none' OR unstaged_change <> 'none'"""
 
 THREE_WAY_MERGE = f"""
 SELECT record_id, _status, base IS NOT NULL AS in_base, ours IS NOT NULL AS in_ours, theirs IS NOT NULL AS in_theirs,
-    merged IS NOT NULL AS in_merged, {", ".join(fields(side, f"{side}_") for side in ("base", "ours", "theirs", "merged"))}
+    merged IS NOT NULL AS in_merged,
+    {", ".join(fields(side, f"{side}_") for side in ("base", "ours", "theirs", "merged"))}
 FROM {_MERGED}"""
 
 _CELL_STATUS = {name: merge_status(f"base.{name}", f"ours.{name}", f"theirs.{name}") for name in PAYLOAD_COLUMNS}
 _CLASHES = ", ".join(f"CASE WHEN {status} = 'conflict' THEN '{name}' END" for name, status in _CELL_STATUS.items())
-_PICKS = ", ".join(f"{name} := if({status} = 'theirs', theirs.{name}, ours.{name})" for name, status in _CELL_STATUS.items())
+_PICKS = ", ".join(
+    f"{name} := if({status} = 'theirs', theirs.{name}, ours.{name})" for name, status in _CELL_STATUS.items()
+)
 
 CELL_MERGE = f"""
 WITH cells AS (
@@ -73,13 +79,15 @@ WITH cells AS (
         if(in_all, struct_pack({_PICKS}), merged) AS result
     FROM {_MERGED})
 SELECT record_id,
-    CASE WHEN NOT in_all AND _status = 'conflict' THEN 'row_conflict' WHEN len(conflict_columns) > 0 THEN 'cell_conflict'
+    CASE WHEN NOT in_all AND _status = 'conflict' THEN 'row_conflict'
+         WHEN len(conflict_columns) > 0 THEN 'cell_conflict'
          WHEN result IS NULL THEN 'deleted' ELSE 'merged' END AS outcome,
     conflict_columns, {fields("CASE WHEN outcome = 'merged' THEN result END")}
 FROM cells"""
 
 RESOLVE_CONFLICTS = f"""
-SELECT record_id, {effect("ours", "result")} AS _op, _status = 'conflict' AS was_conflict, {fields("coalesce(result, ours)")}
+SELECT record_id, {effect("ours", "result")} AS _op, _status = 'conflict' AS was_conflict,
+    {fields("coalesce(result, ours)")}
 FROM (SELECT *, if(_status = 'conflict', coalesce(theirs, ours), merged) AS result FROM {_MERGED})
 WHERE _op IS NOT NULL"""
 

@@ -21,7 +21,8 @@ SELECT l_orderkey, l_linenumber,
     CASE WHEN l_orderkey IS NULL OR l_linenumber IS NULL THEN 'null_key'
          WHEN n_variants > 1 THEN 'clash' ELSE 'loaded' END AS outcome,
     n_rows, n_variants, (outcome = 'loaded')::BIGINT AS n_logged, if(outcome = 'loaded', 0, n_rows) AS n_quarantined
-FROM (SELECT l_orderkey, l_linenumber, count(*) AS n_rows, count(DISTINCT lineitem) AS n_variants FROM lineitem GROUP BY ALL)"""
+FROM (SELECT l_orderkey, l_linenumber, count(*) AS n_rows, count(DISTINCT lineitem) AS n_variants
+FROM lineitem GROUP BY ALL)"""
 
 COMMIT_STAGE = f"""
 SELECT record_id,
@@ -46,7 +47,8 @@ FROM {BRANCH_SIDES} JOIN table_branches USING (branch_id) WHERE branch_name = 'r
 REBASE_BRANCHES = f"""
 WITH judged AS (
     SELECT DISTINCT branch_id, record_id, _version, _seq, _op,
-        CASE WHEN {same("head", "base")} THEN 'replayed' WHEN {same("tip", "head")} THEN 'dropped' ELSE 'conflict' END AS outcome
+        CASE WHEN {same("head", "base")} THEN 'replayed'
+            WHEN {same("tip", "head")} THEN 'dropped' ELSE 'conflict' END AS outcome
     FROM branch_log JOIN {OPEN_FORKS} USING (branch_id) JOIN {BRANCH_SIDES} USING (branch_id, record_id))
 SELECT *, CASE WHEN outcome = 'replayed'
     THEN {NEXT_VERSION} - 1 + dense_rank() OVER (PARTITION BY branch_id, outcome ORDER BY _version) END AS new_version
@@ -59,10 +61,12 @@ WHERE release_tag IS NOT NULL AND _op <> 'delete'"""
 
 REFRESH_REPLICA = f"""
 WITH held AS (
-    SELECT record_id, max((_version, _seq)) OVER (PARTITION BY record_id ORDER BY date_trunc('month', received_at)) AS position
+    SELECT record_id, max((_version, _seq)) OVER (PARTITION BY record_id ORDER BY date_trunc('month',
+        received_at)) AS position
     FROM main_log)
 SELECT record_id, _version, _seq, _op = 'delete' AS is_deleted, {fields("state")}, n_writes
-FROM {HEADS} JOIN (SELECT record_id, count(DISTINCT held.position) AS n_writes FROM held GROUP BY ALL) USING (record_id)"""
+FROM {HEADS} JOIN (SELECT record_id, count(DISTINCT held.position) AS n_writes
+FROM held GROUP BY ALL) USING (record_id)"""
 
 COMPACT_LOG = f"""
 WITH pins AS (

@@ -14,9 +14,11 @@ FROM ({HEAD_TABLE}) GROUP BY ALL"""
 CHANGE_RATES = """
 WITH windowed AS (
     SELECT record_id, _op,
-        time_bucket(INTERVAL 6 HOURS, coalesce(edited_at, received_at)) - to_hours(unnest([0, 6, 12, 18])) AS window_start
+        time_bucket(INTERVAL 6 HOURS, coalesce(edited_at, received_at))
+            - to_hours(unnest([0, 6, 12, 18])) AS window_start
     FROM (SELECT DISTINCT * FROM main_log))
-SELECT window_start, count(*) AS n_changes, count(*) FILTER (_op = 'delete') AS n_deletes, count(DISTINCT record_id) AS n_records
+SELECT window_start, count(*) AS n_changes, count(*) FILTER (_op = 'delete') AS n_deletes,
+    count(DISTINCT record_id) AS n_records
 FROM windowed GROUP BY ALL"""
 
 CONFLICT_ALERTS = f"""

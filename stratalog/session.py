@@ -12,6 +12,9 @@ _OPTIONS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than many small jobs take to run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and micro-batches repeat the same plans, so their generated classes are shared and kept.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -72,7 +72,9 @@ def parse_feed(lines: DataFrame, schema: T.StructType, keys: Names) -> DataFrame
                       WHEN coalesce(CAST({value["_op"]} AS string), '') NOT IN {OPS} THEN 'bad_op'
                       WHEN NOT ({" AND ".join(good_payload)}) THEN 'bad_payload' END"""
     parsed = {
-        field.name: F.expr(f"IF(reason IS NULL, try_cast({value[field.name]} AS {field.dataType.simpleString()}), NULL)")
+        field.name: F.expr(
+            f"IF(reason IS NULL, try_cast({value[field.name]} AS {field.dataType.simpleString()}), NULL)"
+        )
         for field in schema
     }
     return _with_fields(lines).withColumn("reason", F.expr(reason)).withColumns(parsed).drop("_fields")
@@ -88,6 +90,8 @@ def feed_schema_drift(lines: DataFrame, schema: T.StructType, keys: Names) -> Da
         _with_fields(lines)
         .selectExpr("sender", "received_at", "explode(_fields) AS (field_name, _value)")
         .groupBy("sender", "field_name", F.expr(f"CASE {json_type} END AS json_type"))
-        .agg(F.count("*").alias("n_lines"), F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
+        .agg(
+            F.count("*").alias("n_lines"), F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")
+        )
         .withColumn("expected", F.expr(expected))
     )

@@ -9,17 +9,17 @@ Nothing is overwritten or deleted, so a DataFrame that was read earlier stays va
 import copy
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalog.functions.rows import Names, SchemaMismatch, quoted
-from stratalog.operators.skew import latest
+from stratalog.operators.skew import latest, narrow_to
 from stratalog.sources.files import Files
 
 MAX_PARTS = 8
@@ -33,13 +33,15 @@ class _Table:
     keys: list[str] = field(default_factory=list)
     parts: dict[str, int] = field(default_factory=dict)
 
-    def scan(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+    def scan(
+        self, spark: SparkSession, folders: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in self.columns.items())
         reader = spark.read.schema(schema).option("recursiveFileLookup", True)
         if not self.keys or len(folders) == 1:
-            return reader.parquet(*folders)
+            return narrow(reader.parquet(*folders))
         aged = [reader.parquet(folder).withColumn("_part", F.lit(index)) for index, folder in enumerate(folders)]
-        return latest(reduce(DataFrame.union, aged), self.keys, ["_part"]).drop("_part")
+        return latest(narrow(reduce(lambda older, newer: older.union(newer), aged)), self.keys, ["_part"]).drop("_part")
 
 
 class Store:
@@ -71,6 +73,14 @@ class Store:
             return like.limit(0)
         return self._tables[name].scan(self.spark, self.folders(name))
 
+    def read_around(self, name: str, wanted: DataFrame, keys: Names, exactly: bool = False) -> DataFrame:
+        """A table's rows with the keys in `wanted`, and perhaps others: see `narrow_to`.
+
+        The rest are shed as they are scanned, so a small batch never makes a large table shuffle.
+        """
+        narrow = partial(narrow_to, wanted=wanted, keys=keys, exactly=exactly)
+        return self._tables[name].scan(self.spark, self.folders(name), narrow)
+
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
         """Publish everything that the block writes when it ends without an error.

@@ -31,7 +31,9 @@ def maintain_totals(changes: DataFrame, store: Store, keys: Names, group: str, a
         entering = advanced.where("_op <> 'delete'").select(group, amount, F.expr("1L AS n"))
         leaving = advanced.select("_held.*").where("_op <> 'delete'").select(group, amount, F.expr("-1L AS n"))
         moves = store.read("histogram", like=entering).unionByName(entering).unionByName(leaving)
-        histogram = transaction.replace("histogram", moves.groupBy(group, amount).agg(F.sum("n").alias("n")).where("n > 0"))
+        histogram = transaction.replace(
+            "histogram", moves.groupBy(group, amount).agg(F.sum("n").alias("n")).where("n > 0")
+        )
         totals = histogram.groupBy(group).agg(
             F.sum("n").alias("n_records"),
             F.expr(f"sum(IF({value} IS NULL, 0, n)) AS n_amounts"),
@@ -77,7 +79,9 @@ def maintain_change_rates(
         transaction.replace("rates", rates.agg(*[F.sum(name).alias(name) for name in counts]))
 
     elapsed = f"floor(CAST(coalesce(edited_at, received_at) - {_EPOCH} AS decimal(20, 6)))"
-    timed = changes.selectExpr(*keys, *POSITION, "_op = 'delete' AS _is_delete", f"bigint(floor({elapsed} / {seconds})) AS _slide")
+    timed = changes.selectExpr(
+        *keys, *POSITION, "_op = 'delete' AS _is_delete", f"bigint(floor({elapsed} / {seconds})) AS _slide"
+    )
     return into_store(timed, store, update)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from stratalog.functions.rows import Names
-from stratalog.operators.skew import narrow_to
 from stratalog.sources.store import Store, Transaction
 
 
@@ -38,11 +37,11 @@ def stored_for(store: Store, table: str, batch: DataFrame, keys: Names, like: Da
     """The stored rows with keys that occur in `batch`. The table has the columns of `like`, or else of `batch`."""
     if table not in store:
         return (batch if like is None else like).limit(0)
-    return narrow_to(store.read(table), batch, keys, exactly=True)
+    return store.read_around(table, batch, keys, exactly=True)
 
 
 def unseen(store: Store, table: str, batch: DataFrame, keys: Names) -> DataFrame:
     """The distinct rows of `batch` with keys that the stored table doesn't hold yet."""
     if table not in store:
         return batch.distinct()
-    return batch.distinct().join(narrow_to(store.read(table), batch, keys), list(keys), "left_anti")
+    return batch.distinct().join(store.read_around(table, batch, keys), list(keys), "left_anti")

@@ -53,7 +53,9 @@ def open_spans(changes: DataFrame) -> DataFrame:
 
 def history_rows(spans: DataFrame, keys: Names) -> DataFrame:
     payload = payload_of(spans.drop("_valid_to"), keys)
-    return live_rows(spans).select(*keys, F.col("_version").alias("_valid_from"), "_valid_to", "_seq", *verbatim(payload))
+    return live_rows(spans).select(
+        *keys, F.col("_version").alias("_valid_from"), "_valid_to", "_seq", *verbatim(payload)
+    )
 
 
 def maintain_feed_log(lines: DataFrame, store: Store, schema: StructType, keys: Names) -> DataStreamWriter:

@@ -20,7 +20,7 @@ NAN = float("nan")
 IDS = [-(2**62), -1001, -1000, -1, 0, 999, 1000, 2**53, 2**53 + 1, 2**63 - 1, *range(1, 61)]
 VERSIONS = [1, 2, 7, 30, 59, 60, 61, 79, 80, 89, 90, 91, 99, 100, 101, 109, 110, 111, 120]
 CELLS = {
-    "title": [None, "", "a", "A", "a ", "é", "é", 'say "x"\n\t\\'],
+    "title": [None, "", "a", "A", "a ", "\u00e9", "e\u0301", 'say "x"\n\t\\'],
     "category": [None, "", "tools", "Tools"],
     "price_cents": [None, 0, -5, 7, 2**40],
     "weight": [None, NAN, 0.0, -0.0, 1.5],
@@ -28,7 +28,7 @@ CELLS = {
     "tags": [None, [], [None], [""], ["a", "b"], ["b", "a"], ["a", None], ["a,b"]],
 }
 LINES = ["", "", "a", "A", "a\r", " a", "end", "end", "\U0001f9e9", *(f"line {number}" for number in range(12))]
-PATHS = ["a.txt", "A.txt", "dir/b c", "é", "", "x\ny", *(f"src/{number}" for number in range(6))]
+PATHS = ["a.txt", "A.txt", "dir/b c", "\u00e9", "", "x\ny", *(f"src/{number}" for number in range(6))]
 SITES = ["origin", "origin", "Origin", "a/b=c", ""]
 
 
@@ -49,10 +49,14 @@ def generate(seed: int) -> dict[str, list[dict]]:
 
 def _moment(random: Random) -> datetime:
     """Often on the dot, and often in the hour that daylight saving skips in New York."""
-    special = [datetime(2025, 4, 1, 12), datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 6), datetime(2024, 12, 31, 23, 59)]
+    special = [
+        datetime(2025, 4, 1, 12), datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 6), datetime(2024, 12, 31, 23, 59)
+    ]
     if random.random() < 0.3:
         return random.choice(special)
-    return datetime(2025, 1, 1) + timedelta(hours=random.randrange(24 * 119), microseconds=random.choice([0, 1, 250_000]))
+    return datetime(2025, 1, 1) + timedelta(
+        hours=random.randrange(24 * 119), microseconds=random.choice([0, 1, 250_000])
+    )
 
 
 def _with_copies(random: Random, rows: list[dict]) -> list[dict]:
@@ -82,7 +86,13 @@ def _catalogue(random: Random) -> dict[str, list[dict]]:
     forks = [("repricing", None, 60), ("trial-1", None, 89), ("trial-2", 1, 91), ("trial-3", 2, 80), ("trial-6", 3, 82)]
     forks += [("old", None, 0), ("closed", None, 30), ("same fork", None, 60), ("new", None, 120), ("idle", None, 95)]
     branches = [
-        {"branch_id": number, "branch_name": name, "parent_branch_id": parent, "fork_version": fork, "is_open": name != "closed"}
+        {
+            "branch_id": number,
+            "branch_name": name,
+            "parent_branch_id": parent,
+            "fork_version": fork,
+            "is_open": name != "closed",
+        }
         for number, (name, parent, fork) in enumerate(forks)
     ]
     edited = {branch["branch_id"]: branch["fork_version"] for branch in branches[:-1]} | {99: 50}
@@ -90,7 +100,10 @@ def _catalogue(random: Random) -> dict[str, list[dict]]:
 
     def edited_copy() -> list[dict]:
         kept = [record for record in IDS if random.random() < 0.75]
-        return [{"record_id": record} | (base[record] if record in base and random.random() < 0.4 else payload()) for record in kept]
+        return [
+            {"record_id": record} | (base[record] if record in base and random.random() < 0.4 else payload())
+            for record in kept
+        ]
 
     staged = [change(0, seq) | {"read_version": random.choice([None, 60, 110, 120])} for seq in range(150)]
     for edit in random.sample(staged, 40):
@@ -104,7 +117,9 @@ def _catalogue(random: Random) -> dict[str, list[dict]]:
         ],
         "table_branches": branches,
         "branch_log": [
-            row | {"branch_id": branch} for branch, fork in edited.items() for row in log([fork + 1, fork + 2, fork + 4], 50)
+            row | {"branch_id": branch} for branch, fork in edited.items() for row in log(
+                [fork + 1, fork + 2, fork + 4], 50
+            )
         ],
         "snap_base": [{"record_id": record} | row for record, row in base.items()] + [{"record_id": 4242} | payload()],
         "snap_ours": edited_copy(),
@@ -120,14 +135,20 @@ def _catalogue(random: Random) -> dict[str, list[dict]]:
 
 def _feed_line(random: Random, change: dict) -> str | None:
     members = [(name, json.dumps(value, ensure_ascii=random.random() < 0.5)) for name, value in change.items()]
-    literals = ["null", "true", '"7"', "7", "-0", "7.0", "7e0", "1e400", str(2**63), str(-(2**63)), "9" * 50, "07", "+7"]
+    literals = [
+        "null", "true", '"7"', "7", "-0", "7.0", "7e0", "1e400", str(2**63), str(-(2**63)), "9" * 50, "07", "+7"
+    ]
     literals += ["[]", "[null]", "[1]", '["a",1]', '[["a"]]', "{}", '{"a":1}', '"\\u0069nsert"', '"\t"', "'a'", '"\\x"']
     if random.random() < 0.4:
         name = members.pop(random.randrange(len(members)))[0]
-        members += [(random.choice([name] * 5 + [name.upper(), "", "title"]), random.choice(literals))] * (random.random() < 0.9)
+        replacement = random.choice([name] * 5 + [name.upper(), "", "title"]), random.choice(literals)
+        if random.random() < 0.9:
+            members.append(replacement)
     random.shuffle(members)
     line = "{" + random.choice([",", " ,\n"]).join(f'"{name}": {literal}' for name, literal in members) + "}"
-    spoiled = [None, "", "null", "7", '"text"', line[:-1], line[:-1] + ",}", f"[{line}]", f" {line}\r\n", "﻿" + line]
+    spoiled = [
+        None, "", "null", "7", '"text"', line[:-1], line[:-1] + ",}", f"[{line}]", f" {line}\r\n", "\ufeff" + line
+    ]
     spoiled += [line + tail for tail in (" x", "]", ",1]", "}", line, "," + line, "// note")]
     return random.choice(spoiled) if random.random() < 0.15 else line
 
@@ -144,9 +165,20 @@ def repositories(random: Random, sizes: list[int]) -> dict[str, list[dict]]:
             commit = {"commit_id": next(ids), "repo_id": repo}
             tree = trees[commit["commit_id"]] = dict(trees.get(parent, {}))
             revisions += _edit_tree(random, tree, (commit | {"revision_id": number} for number in ids))
-            details = {"author": random.choice([None, "ann", "Ann"]), "check_failed": random.choice([None, True, False])}
-            commits.append(commit | {"parent_id": parent, "merged_id": merged, "committed_at": _moment(random)} | details)
-        names = {(random.choice(SITES), random.choice(["branch", "tag"]), random.choice(["main", "Main", "￿", "\U0001f9e9", "v1"])) for _ in trees}
+            details = {
+                "author": random.choice([None, "ann", "Ann"]), "check_failed": random.choice([None, True, False])
+            }
+            commits.append(
+                commit | {"parent_id": parent, "merged_id": merged, "committed_at": _moment(random)} | details
+            )
+        names = {
+            (
+                random.choice(SITES),
+                random.choice(["branch", "tag"]),
+                random.choice(["main", "Main", "\uffff", "\U0001f9e9", "v1"]),
+            )
+            for _ in trees
+        }
         for site, kind, name in sorted(names | ({("origin", "branch", "main")} if size > 10 else set())):
             ref = {"ref_id": next(ids), "repo_id": repo, "site": site, "kind": kind, "ref_name": name}
             refs.append(ref | {"commit_id": random.choice([*trees, 404])})
@@ -164,7 +196,9 @@ def _edit_tree(random: Random, tree: dict[str, dict], identities) -> list[dict]:
             lines[at : at + random.randrange(2)] = random.choices(LINES, k=random.randrange(4))
         op = "insert" if not prior else random.choice(["update", "update", "delete"])
         text = None if op == "delete" or random.random() < 0.05 else "\n".join(lines)
-        revisions.append(next(identities) | {"file_path": path, "prior_id": prior.get("revision_id"), "_op": op, "file_text": text})
+        revisions.append(
+            next(identities) | {"file_path": path, "prior_id": prior.get("revision_id"), "_op": op, "file_text": text}
+        )
         if op == "delete":
             templates += [prior["file_text"]] * 2
         else:

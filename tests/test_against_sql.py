@@ -19,6 +19,7 @@ WITHOUT_SQL = {
     "feed_schema_drift",
     "stream_feed_ingest",
     "file_patches",
+    "release_diffs",
     "text_merge",
 }
 WITH_SQL = [name for name in QUERIES if name not in WITHOUT_SQL]

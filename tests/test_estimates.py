@@ -53,24 +53,31 @@ def test_hot_records_are_found_and_counted_exactly(spark, data_dir):
 
 
 def test_hot_records_with_a_composite_key(spark):
-    log = spark.range(30_000, numPartitions=4).selectExpr("IF(id % 3 = 0, 'hot', string(id)) AS shelf", "id % 3 AS slot")
+    log = spark.range(30_000, numPartitions=4).selectExpr(
+        "IF(id % 3 = 0, 'hot', string(id)) AS shelf", "id % 3 AS slot"
+    )
     assert_rows(sketches.hot_records(log, ["shelf", "slot"], 0.01), [("hot", 0, 10_000)])
 
 
 def test_lag_quantiles_have_nearly_the_right_rank(spark, data_dir):
     lags = defaultdict(list)
-    for row in {(row["record_id"], row["_version"], row["_seq"]): row for row in table_rows(data_dir, "main_log")}.values():
+    changes = {(row["record_id"], row["_version"], row["_seq"]): row for row in table_rows(data_dir, "main_log")}
+    for row in changes.values():
         for group in (row["_version"], None) if row["edited_at"] else ():
             lags[group].append((row["received_at"] - row["edited_at"]).total_seconds())
     rows = estimates.approx_arrival_lag(spark, data_dir).collect()
     assert {row[0]: row[1] for row in rows} == {group: len(values) for group, values in lags.items()}
     for group, count, *quantiles in rows:
         for share, lag in zip((0.5, 0.95, 0.99), quantiles):
-            assert lag in sorted(lags[group])[max(floor((share - 0.002) * count) - 1, 0) : ceil((share + 0.002) * count)]
+            assert lag in sorted(lags[group])[
+                max(floor((share - 0.002) * count) - 1, 0) : ceil((share + 0.002) * count)
+            ]
 
 
 def test_similarity_of_releases_is_close(spark, data_dir):
-    contents = {row["_version"]: set() for row in table_rows(data_dir, "main_versions") if row["release_tag"] is not None}
+    contents = {
+        row["_version"]: set() for row in table_rows(data_dir, "main_versions") if row["release_tag"] is not None
+    }
     for release, record, _, _, *payload in run_sql(data_dir, EXPORT_TAGGED_VERSIONS).fetchall():
         contents[release].add(comparable((record, *payload)))
     rows = sorted(estimates.approx_snapshot_similarity(spark, data_dir).collect())
@@ -83,7 +90,9 @@ def test_similarity_of_releases_is_close(spark, data_dir):
 
 def test_equal_contents_are_exactly_alike_even_beyond_the_sketch(spark):
     """Versions 0 and 1 are empty, and version 3 writes all rows of version 2 again."""
-    log = spark.range(400_000).selectExpr("id div 2 AS id", "2 + id % 2 AS _version", "id AS _seq", "'upsert' AS _op", "'x' AS text")
+    log = spark.range(400_000).selectExpr(
+        "id div 2 AS id", "2 + id % 2 AS _version", "id AS _seq", "'upsert' AS _op", "'x' AS text"
+    )
     alike = sketches.snapshot_similarity(log, ["id"], range(4)).where("similarity > 0")
     assert_rows(alike, [(0, 1, 0, 0, 1.0), (2, 3, 200_000, 200_000, 1.0)])
 
@@ -123,6 +132,8 @@ def test_planted_accidents_are_the_only_unusual_versions(spark):
             op = "delete" if random.random() < (0.6 if version == 10 else 0.03) else "upsert"
             name = None if random.random() < (0.5 if version == 20 else 0.02) else "name"
             log.append((record, version, record, op, name, prices[record]))
-    changes = spark.createDataFrame(log, "id bigint, _version bigint, _seq bigint, _op string, name string, price bigint")
+    changes = spark.createDataFrame(
+        log, "id bigint, _version bigint, _seq bigint, _op string, name string, price bigint"
+    )
     flagged = unusual_versions(changes, ["id"], ["price"]).where("is_unusual").select("_version", "signal")
     assert_rows(flagged, [(10, "deleted"), (20, "name_blanked"), (30, "price_raised"), (35, "volume")])

@@ -13,7 +13,9 @@ from stratalog.sources.store import Store
 from stratalog.sources.tables import read_table
 from tests.support import assert_rows, table_rows
 
-JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object", type(None): "null"}
+JSON_TYPES = {
+    str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object", type(None): "null"
+}
 IDENTITY = ("record_id", "_version", "_seq")
 
 
@@ -69,7 +71,9 @@ def sort_lines(data_dir: str) -> tuple[dict[tuple, list[tuple]], list[tuple]]:
             rejected.append((row["line_id"], row["line"], reason(fields)))
         else:
             fields["weight"] = None if fields.get("weight") is None else float(fields["weight"])
-            changes[tuple(map(fields.get, IDENTITY))].append((row["line_id"], tuple(map(fields.get, ("_op", *PAYLOAD)))))
+            changes[tuple(map(fields.get, IDENTITY))].append(
+                (row["line_id"], tuple(map(fields.get, ("_op", *PAYLOAD))))
+            )
     return changes, rejected
 
 

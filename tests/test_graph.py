@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratalog import settings
-from stratalog.functions.alignment import merge_texts
+from stratalog.functions.alignment import merge_texts, shortest_patch
 from stratalog.functions.spans import cells_containing, cells_covering, span_count
 from stratalog.graph import doubling, walks
 from stratalog.graph.ancestry import Ancestry
@@ -28,7 +28,9 @@ class History:
         self.reach, self.depth, self.tree = cache(self.reach), cache(self.depth), cache(self.tree)
 
     def parents(self, commit: int) -> list[int]:
-        return [parent for parent in map(self.commits[commit].get, ("parent_id", "merged_id")) if parent in self.commits]
+        return [
+            parent for parent in map(self.commits[commit].get, ("parent_id", "merged_id")) if parent in self.commits
+        ]
 
     def reach(self, commit: int) -> set[int]:
         return {commit}.union(*map(self.reach, self.parents(commit))) if commit in self.commits else set()
@@ -40,12 +42,11 @@ class History:
         """Per path its text, its revision if it has no text, or None if it is deleted."""
         if commit not in self.commits:
             return {}
-        own = {
-            row["file_path"]: None if row["_op"] == "delete" else row["revision_id"] if row["file_text"] is None else row["file_text"]
-            for row in self.revisions
-            if row["commit_id"] == commit
-        }
-        return self.tree(self.commits[commit]["parent_id"]) | own
+        tree = dict(self.tree(self.commits[commit]["parent_id"]))
+        for row in (row for row in self.revisions if row["commit_id"] == commit):
+            content = row["revision_id"] if row["file_text"] is None else row["file_text"]
+            tree[row["file_path"]] = None if row["_op"] == "delete" else content
+        return tree
 
 
 def test_spans_hold_exactly_the_ancestors_however_they_are_built(spark, odd_dir, configure):
@@ -90,7 +91,9 @@ def test_merge_bases_and_counts_on_many_tangled_graphs(spark, tmp_path):
 def test_a_deep_ladder_of_merges_needs_two_spans_per_commit(spark):
     """Even nodes form one line, and each odd node merges the latest of them into a second line."""
     size = 60_000
-    ladder = spark.range(size).selectExpr("id AS node", "0L AS scope", "id - 2 AS first", "IF(id % 2 = 1, id - 1, NULL) AS second")
+    ladder = spark.range(size).selectExpr(
+        "id AS node", "0L AS scope", "id - 2 AS first", "IF(id % 2 = 1, id - 1, NULL) AS second"
+    )
     reached = f"{span_count('spans')} = IF(node % 2 = 1, node, node div 2) + 1"
     assert Ancestry(ladder).nodes.where(f"size(spans) <= 2 AND {reached}").count() == size
     measured = depths(ladder.withColumn("weight", F.lit(1)))
@@ -113,13 +116,17 @@ def test_a_cycle_is_an_error_rather_than_an_endless_loop(spark):
 
 
 def test_batches_are_regrouped_without_cutting_or_piling_up_scopes():
-    batches = [pa.record_batch({"scope": pa.array(scopes, pa.int64())}) for scopes in ([1, 1], [], [1, 2, 3], [3], [4, 4], [5])]
+    batches = [
+        pa.record_batch({"scope": pa.array(scopes, pa.int64())}) for scopes in ([1, 1], [], [1, 2, 3], [3], [4, 4], [5])
+    ]
     assert [table["scope"].to_pylist() for table in walks.whole_scopes(batches)] == [[1, 1, 1, 2], [3, 3], [4, 4], [5]]
 
 
 def test_a_range_shares_one_cell_with_its_positions_and_none_with_others(spark):
     size = 70
-    cases = spark.range(size**3).selectExpr(f"id % {size} AS low", f"id div {size} % {size} AS high", f"id div {size**2} AS at")
+    cases = spark.range(size**3).selectExpr(
+        f"id % {size} AS low", f"id div {size} % {size} AS high", f"id div {size**2} AS at"
+    )
     shared = F.size(F.array_intersect(cells_covering("low", "high"), cells_containing("at", f"{size}L")))
     assert cases.where("low <= high").where(shared != F.expr("int(at BETWEEN low AND high)")).isEmpty()
 
@@ -145,15 +152,37 @@ def test_text_merge_equals_merging_whole_checkouts(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     history = History(data_dir)
     branches = [ref for ref in table_rows(data_dir, "file_refs") if ref["kind"] == "branch"]
-    mains = {ref["repo_id"]: ref["commit_id"] for ref in branches if (ref["site"], ref["ref_name"]) == ("origin", "main")}
+    mains = {
+        ref["repo_id"]: ref["commit_id"] for ref in branches if (ref["site"], ref["ref_name"]) == ("origin", "main")
+    }
     expected = []
     for ref in (ref for ref in branches if ref["repo_id"] in mains):
         main = mains[ref["repo_id"]]
         common = history.reach(main) & history.reach(ref["commit_id"])
-        base = max(common, key=lambda commit: (history.depth(commit), commit), default=None)
+        bases = common.difference(*map(history.parents, common))
+        base = max(bases, key=lambda commit: (history.depth(commit), commit), default=None)
         trees = [history.tree(commit) for commit in (base, main, ref["commit_id"])]
         for path in trees[0].keys() | trees[2].keys():
             sides = [tree.get(path) for tree in trees]
             if sides[0] != sides[2]:
                 expected.append((ref["ref_id"], ref["repo_id"], path, base, *merge_file(*sides)))
     assert_rows(files.text_merge(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+def test_release_diffs_equal_comparing_whole_checkouts(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    history = History(data_dir)
+    refs = [ref for ref in table_rows(data_dir, "file_refs") if ref["commit_id"] in history.commits]
+    refs.sort(key=lambda ref: (history.commits[ref["commit_id"]]["committed_at"], ref["ref_name"]))
+    newest, expected = {}, []
+    for tag in (ref for ref in refs if (ref["site"], ref["kind"]) == ("origin", "tag")):
+        previous, newest[tag["repo_id"]] = newest.get(tag["repo_id"], {}), tag
+        old_tree, new_tree = history.tree(previous.get("commit_id")), history.tree(tag["commit_id"])
+        for path in old_tree.keys() | new_tree.keys():
+            old, new = old_tree.get(path), new_tree.get(path)
+            if old != new:
+                op = "insert" if old is None else "delete" if new is None else "update"
+                patch = shortest_patch(*(side if type(side) is str else None for side in (old, new)))
+                expected.append((tag["ref_id"], previous.get("ref_id"), path, op, *map(len, patch)))
+    assert_rows(files.release_diffs(spark, data_dir), expected)

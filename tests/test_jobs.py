@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratalog.jobs import commit, publish, rewrite
-from stratalog.operators import branches, snapshots
+from stratalog.operators import branches
 from stratalog.operators.time_travel import snapshot_as_of
 from stratalog.plans import commits, storage, storage_sql, streams, streams_sql
 from stratalog.plans.catalogue import KEY, KEYS, LINK, branch_log, main_log
@@ -60,7 +60,9 @@ def test_a_committed_snapshot_is_the_new_table_and_commits_once(spark, odd_dir,
 def test_a_snapshot_with_bad_keys_is_not_committed(spark, store_dir, bad_key):
     store = Store(spark, store_dir)
     with store.transaction() as transaction:
-        transaction.append("log", spark.createDataFrame([], "id bigint, _version bigint, _seq bigint, _op string, n int"))
+        transaction.append(
+            "log", spark.createDataFrame([], "id bigint, _version bigint, _seq bigint, _op string, n int")
+        )
     snapshot = spark.sql(f"SELECT * FROM VALUES (1L, 1), ({bad_key}, 1) AS t(id, n)")
     with pytest.raises(commit.InvalidKeys):
         commit.commit_snapshot(commit.StoredLog(store, ["id"]), snapshot)
@@ -111,7 +113,8 @@ def test_a_restarted_export_writes_only_the_missing_releases(spark, odd_dir, sto
     assert store.folders("releases")[:1] == first_pass
     assert_rows(spark.read.parquet(f"{first_pass[0]}/for_release_version=30"), exported.where("release_version = 30"))
     sizes = f"""SELECT v._version, v.release_tag, count(record_id) FROM main_versions v
-        LEFT JOIN ({storage_sql.EXPORT_TAGGED_VERSIONS}) ON release_version = v._version WHERE v.release_tag IS NOT NULL GROUP BY ALL"""
+        LEFT JOIN ({storage_sql.EXPORT_TAGGED_VERSIONS}) ON release_version = v._version
+        WHERE v.release_tag IS NOT NULL GROUP BY ALL"""
     assert_rows(store.read("manifest"), run_sql(odd_dir, sizes).fetchall())
 
 
@@ -140,12 +143,14 @@ def test_purging_changes_nothing_else_and_is_final(spark, odd_dir, store_dir):
         storage.purge_records(spark, odd_dir, store_dir=store_dir)
     storage.purge_records(spark, odd_dir, store_dir=store_dir)
     store = Store(spark, store_dir)
-    erased = "SELECT record_id FROM (FROM main_log UNION ALL BY NAME FROM branch_log) WHERE list_contains(tags, 'erase')"
+    erased = "SELECT record_id FROM (FROM main_log UNION BY NAME FROM branch_log) WHERE list_contains(tags, 'erase')"
     for name in ("main_log", "branch_log"):
         purged = f"""SELECT DISTINCT * REPLACE (CASE WHEN linked_id NOT IN ({erased}) THEN linked_id END AS linked_id)
             FROM {name} WHERE record_id NOT IN ({erased})"""
         assert_matches_sql(store.read(name), odd_dir, purged)
-    again = rewrite.purge_records(store, store.read("main_log"), store.read("branch_log"), KEY, LINK, F.array_contains("tags", "erase"))
+    again = rewrite.purge_records(
+        store, store.read("main_log"), store.read("branch_log"), KEY, LINK, F.array_contains("tags", "erase")
+    )
     assert again.where("n_removed + n_unlinked > 0").isEmpty()
 
 
@@ -201,12 +206,15 @@ def test_the_feed_stream_counts_each_line_once_across_stops(spark, odd_dir, stor
         with stopped(at_manifest=3, published=published):
             streams.stream_feed_ingest(spark, odd_dir, store_dir=store_dir)
     valid = streams.stream_feed_ingest(spark, odd_dir, store_dir=store_dir).agg(F.sum("n_lines")).first()[0]
-    assert valid + Store(spark, store_dir).read("quarantine").count() == read_table(spark, odd_dir, "feed_lines").count()
+    rejected = Store(spark, store_dir).read("quarantine").count()
+    assert valid + rejected == read_table(spark, odd_dir, "feed_lines").count()
 
 
 def test_a_late_change_does_not_revive_a_deleted_record(spark, tmp_path, store_dir):
     schema, inbox = "id bigint, _version bigint, _seq bigint, _op string, text string", str(tmp_path / "inbox")
-    for arrivals in ([(1, 5, 1, "delete", None), (2, 5, 2, "upsert", "new")], [(1, 4, 9, "insert", "old"), (2, 5, 1, "delete", None)]):
+    for arrivals in (
+        [(1, 5, 1, "delete", None), (2, 5, 2, "upsert", "new")], [(1, 4, 9, "insert", "old"), (2, 5, 1, "delete", None)]
+    ):
         spark.createDataFrame(arrivals, schema).write.mode("append").parquet(inbox)
         drain(maintain_heads(spark.readStream.schema(schema).parquet(inbox), Store(spark, store_dir), ["id"]))
     assert_rows(Store(spark, store_dir).read("heads"), [(1, 5, 1, "delete", None), (2, 5, 2, "upsert", "new")])

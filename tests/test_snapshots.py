@@ -18,23 +18,34 @@ NAN = float("nan")
 
 @pytest.fixture(scope="module")
 def base(spark):
-    return spark.createDataFrame([("a", 1, 1.0, [1]), ("a", 2, NAN, None), ("b", 1, None, None), ("b", 2, 2.0, [1, 2])], SCHEMA)
+    return spark.createDataFrame(
+        [("a", 1, 1.0, [1]), ("a", 2, NAN, None), ("b", 1, None, None), ("b", 2, 2.0, [1, 2])], SCHEMA
+    )
 
 
 @pytest.fixture(scope="module")
 def ours(spark):
-    return spark.createDataFrame([("a", 1, 5.0, [1]), ("a", 2, NAN, None), ("b", 2, 2.0, [2, 1]), ("c", 1, None, None)], SCHEMA)
+    return spark.createDataFrame(
+        [("a", 1, 5.0, [1]), ("a", 2, NAN, None), ("b", 2, 2.0, [2, 1]), ("c", 1, None, None)], SCHEMA
+    )
 
 
 @pytest.fixture(scope="module")
 def theirs(spark):
-    return spark.createDataFrame([("a", 1, 1.0, []), ("b", 1, 3.0, None), ("b", 2, 2.0, [None]), ("c", 1, None, None)], SCHEMA)
+    return spark.createDataFrame(
+        [("a", 1, 1.0, []), ("b", 1, 3.0, None), ("b", 2, 2.0, [None]), ("c", 1, None, None)], SCHEMA
+    )
 
 
 def test_diff_tells_a_row_of_nulls_from_an_absent_one(base, ours):
     assert_rows(
         snapshots.snapshot_diff(base, ours, KEYS),
-        [("a", 1, "update", 5.0, [1]), ("b", 1, "delete", None, None), ("b", 2, "update", 2.0, [2, 1]), ("c", 1, "insert", None, None)],
+        [
+            ("a", 1, "update", 5.0, [1]),
+            ("b", 1, "delete", None, None),
+            ("b", 2, "update", 2.0, [2, 1]),
+            ("c", 1, "insert", None, None),
+        ],
     )
 
 
@@ -89,7 +100,11 @@ def test_cell_merge_keeps_edits_to_different_cells(base, ours, theirs):
 
 @pytest.mark.parametrize(
     ("policy", "settled"),
-    [("ours", []), ("our_edit", [("b", 1, "insert")]), ("theirs", [("a", 1, "update"), ("b", 1, "insert"), ("b", 2, "update")])],
+    [
+        ("ours", []),
+        ("our_edit", [("b", 1, "insert")]),
+        ("theirs", [("a", 1, "update"), ("b", 1, "insert"), ("b", 2, "update")]),
+    ],
 )
 def test_conflict_policies(base, ours, theirs, policy, settled):
     changes = merge.resolve_conflicts(base, ours, theirs, KEYS, policy)
@@ -98,7 +113,12 @@ def test_conflict_policies(base, ours, theirs, policy, settled):
 
 @pytest.mark.parametrize(
     "schema",
-    [SCHEMA.replace("item int", "item bigint"), SCHEMA.replace("double", "float"), SCHEMA.replace("sold", "made"), f"{SCHEMA}, more int"],
+    [
+        SCHEMA.replace("item int", "item bigint"),
+        SCHEMA.replace("double", "float"),
+        SCHEMA.replace("sold", "made"),
+        f"{SCHEMA}, more int",
+    ],
 )
 def test_inputs_of_another_shape_are_refused(spark, base, schema):
     other = spark.createDataFrame([], schema)
@@ -119,7 +139,9 @@ def test_maps_and_unknown_keys_are_refused(spark, base):
 
 
 def test_a_stored_table_with_a_renamed_column_is_refused(spark, odd_dir, tmp_path):
-    read_table(spark, odd_dir, "snap_base").withColumnRenamed("title", "name").write.parquet(str(tmp_path / "snap_base.parquet"))
+    read_table(spark, odd_dir, "snap_base").withColumnRenamed("title", "name").write.parquet(
+        str(tmp_path / "snap_base.parquet")
+    )
     with pytest.raises(SchemaMismatch, match="title"):
         read_table(spark, tmp_path, "snap_base")
 
@@ -148,6 +170,8 @@ def test_digests_follow_row_equality(spark):
         ((None, None, [None], None), (None, None, [], None), True),
         ((None, None, None, moment), (None, None, None, moment.replace(microsecond=1)), True),
     ]
-    ours, theirs = (spark.createDataFrame([(key, *pair[side]) for key, pair in enumerate(pairs)], schema) for side in (0, 1))
+    ours, theirs = (
+        spark.createDataFrame([(key, *pair[side]) for key, pair in enumerate(pairs)], schema) for side in (0, 1)
+    )
     compared = snapshots.compare_ranges(ours, theirs, "id", width=1).select("range_start", "differs")
     assert_rows(compared, [(key, pair[2]) for key, pair in enumerate(pairs)])

@@ -58,7 +58,9 @@ def test_small_upserts_are_folded_without_rewriting_a_large_part(spark, tmp_path
     (large,) = store.folders("cells")
     for step in range(6):
         with store.transaction() as transaction:
-            transaction.upsert("cells", spark.range(step, step + 2, numPartitions=1).selectExpr("id", f"{step} AS value"), ["id"])
+            transaction.upsert(
+                "cells", spark.range(step, step + 2, numPartitions=1).selectExpr("id", f"{step} AS value"), ["id"]
+            )
     assert store.folders("cells")[0] == large and len(store.folders("cells")) <= 3
     assert_rows(store.read("cells").where("value >= 0"), [(key, min(key, 5)) for key in range(7)])
     assert store.read("cells").count() == 50_000
