@@ -49,3 +49,10 @@ def set_digest(row_digests: str) -> Column:
         for index in range(_WORDS)
     ]
     return F.expr(" || ".join(f"lpad(hex(bit_xor({word})), {_WORD_DIGITS}, '0')" for word in words))
+
+
+def table_fingerprint(table: DataFrame) -> str:
+    """A short name for a table's content, in any row order, from one pass without a shuffle of rows."""
+    hashes = F.xxhash64(canonical_text(table, table.columns)).cast("decimal(38, 0)")
+    rows, total = table.agg(F.count("*"), F.sum(hashes)).first()
+    return f"{rows}-{int(total or 0) % 2**64:016x}"

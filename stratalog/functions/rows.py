@@ -5,7 +5,8 @@ full of nulls apart from a missing one, and makes `<=>` the whole definition of
 null, NaN equals NaN, and text and list order compare exactly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ class SchemaMismatch(ValueError):
     """A table doesn't have the columns or types that the job needs."""
 
 
-def verbatim(names: Names) -> list[str]:
+def verbatim(names: Iterable[str]) -> list[str]:
     """Column names escaped so that Spark doesn't take a dot in one for a field access."""
     return ["`" + name.replace("`", "``") + "`" for name in names]
 
@@ -31,6 +32,15 @@ def quoted(*names: str) -> str:
     return ", ".join(verbatim(names))
 
 
+def as_ddl(columns: dict[str, str]) -> str:
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
+
+
+def stacked(*tables: DataFrame) -> DataFrame:
+    """All rows of the tables, matched by column name, with null for the columns that a table lacks."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
+
+
 def payload_of(table: DataFrame, keys: Names) -> list[str]:
     """Every column that is neither a key nor the log's bookkeeping."""
     if not keys or not set(keys) <= set(table.columns):

@@ -102,9 +102,11 @@ def _number_trees(nodes: DataFrame, owners: DataFrame) -> DataFrame:
     def stop(node: str, leaving: bool) -> str:
         return f"IF({node} IS NULL, NULL, struct({node} AS id, {leaving} AS leaving))"
 
-    stops = nodes.join(siblings, "node", "left").join(youngest, "node", "left").selectExpr("near", f"""stack(2,
-        {stop("node", False)}, coalesce({stop("_elder", True)}, {stop("up", False)}),
-        {stop("node", True)}, coalesce({stop("_youngest", True)}, {stop("node", False)})) AS (node, up)""")
+    both_stops = f"""stack(2,
+        {stop("node", leaving=False)}, coalesce({stop("_elder", leaving=True)}, {stop("up", leaving=False)}),
+        {stop("node", leaving=True)}, coalesce({stop("_youngest", leaving=True)}, {stop("node", leaving=False)}))"""
+    family = nodes.join(siblings, "node", "left").join(youngest, "node", "left")
+    stops = family.selectExpr("near", f"{both_stops} AS (node, up)")
     return (
         doubling.climb(stops.selectExpr("*", "bigint(up.leaving) AS passed"))
         .selectExpr("node.id AS node", "root.id AS tree", "passed")

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratalog.functions.rows import Names, effect, merge_status, payload_of, shared_payload, verbatim
+from stratalog.functions.digests import table_fingerprint
+from stratalog.functions.rows import Names, effect, merge_status, payload_of, shared_payload, stacked, verbatim
 from stratalog.operators.branches import Branch, branch_states, edits_of
 from stratalog.operators.skew import latest
 from stratalog.operators.snapshots import snapshot_diff
@@ -37,7 +38,7 @@ class StoredLog:
         log = self.store.read("log")
         if "received_at" in self.provenance:
             changes = changes.withColumn("received_at", F.expr("convert_timezone('UTC', localtimestamp())"))
-        padded = log.limit(0).unionByName(changes, allowMissingColumns=True)
+        padded = stacked(log.limit(0), changes)
         return transaction.append("log", padded.select(*verbatim(log.columns))).drop(*self.provenance)
 
 
@@ -54,12 +55,13 @@ def commit_snapshot(log: StoredLog, snapshot: DataFrame) -> DataFrame:
         return log.append(transaction, changes.selectExpr("*", f"{log.next_version()}L AS _version", "1L AS _seq"))
 
 
-def commit_stage(log: StoredLog, edits: DataFrame, stage_id: str) -> DataFrame:
+def commit_stage(log: StoredLog, edits: DataFrame) -> DataFrame:
     """Commit the staged edits as one version, and report the `outcome` of each record's last edit.
 
     Invalid edits go to `quarantine` with their reason, and stale ones remain as the table `stage`.
-    A `stage_id` is committed once: calling again with it only returns the first report.
+    A stage is recognised by its content, so committing it again only returns the first report.
     """
+    stage_id = table_fingerprint(edits)
     if f"stage:{stage_id}" not in log.store.notes:
         judged = stage_outcomes(log.changes(), edits, log.keys, log.provenance)
         version = log.next_version()
@@ -81,7 +83,8 @@ def merge_branch(log: StoredLog, branch_log: DataFrame, branch: Branch) -> DataF
     """Commit what only the branch changed as one version, and report the `_status` of each record it edits.
 
     Main is "ours" and the branch "theirs". Records changed differently on both go to the table
-    `conflicts` with all three sides. A branch is merged once per version of its own.
+    `conflicts` with all three sides. A branch is merged once per version of its own, and always
+    against its fork, so rebase it before editing merged records again.
     """
     merge_id = f"merge:{branch.branch_id}@{head_version(edits_of(branch_log, [branch]))}"
     if merge_id not in log.store.notes:

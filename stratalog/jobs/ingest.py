@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stratalog.functions.rows import POSITION, Names, payload_of, verbatim
+from stratalog.functions.rows import POSITION, Names, payload_of, stacked, verbatim
 from stratalog.operators.skew import Lookup, first_per, narrow_to
 from stratalog.operators.stage import count_variants, has_null_key
 from stratalog.sources.feed import parse_feed
@@ -25,9 +25,7 @@ def import_snapshot(store: Store, table: DataFrame, keys: Names) -> DataFrame:
     quarantined = store.read("quarantine").select(*keys, F.lit(1).alias("n_quarantined"))
     defaults = {"n_rows": 1, "n_variants": 1, "n_logged": 0, "n_quarantined": 0}
     return (
-        store.read("repeated_keys")
-        .unionByName(logged, allowMissingColumns=True)
-        .unionByName(quarantined, allowMissingColumns=True)
+        stacked(store.read("repeated_keys"), logged, quarantined)
         .groupBy(*keys)
         .agg(*[F.expr(f"coalesce(sum({name}), {default}) AS {name}") for name, default in defaults.items()])
         .select(*keys, _key_outcome(keys).alias("outcome"), *defaults)
@@ -80,4 +78,4 @@ def ingest_feed(store: Store, lines: DataFrame, schema: StructType, keys: Names)
 def _line_outcomes(store: Store) -> DataFrame:
     accepted = store.read("log").withColumn("outcome", F.lit("accepted"))
     rejected = store.read("quarantine").selectExpr("line_id", "reason AS outcome")
-    return accepted.unionByName(rejected, allowMissingColumns=True)
+    return stacked(accepted, rejected)

@@ -1,6 +1,7 @@
 """Copies of a versioned table for its readers: exported releases and a replica that is kept current."""
 
 from collections.abc import Mapping
+from datetime import date
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -41,14 +42,17 @@ def export_releases(store: Store, log: DataFrame, versions: DataFrame, keys: Nam
 
 
 def monthly_batches(log: DataFrame) -> dict[str, DataFrame]:
-    """The log cut by the calendar month of `received_at`, oldest first, in ranges that Parquet can prune by."""
-    months = sorted(row[0] for row in collect_metadata(log.selectExpr("trunc(date(received_at), 'month')").distinct()))
+    """The log cut by the calendar month of `received_at`, oldest first, in ranges that Parquet can prune by.
 
-    def received_in(year: int, month: int) -> DataFrame:
-        start, end = (f"TIMESTAMP_NTZ '{year + m // 12:04d}-{m % 12 + 1}-01'" for m in (month - 1, month))
-        return log.where(f"received_at >= {start} AND received_at < {end}").drop("received_at")
+    A batch's name includes its size, so a month that has grown since the last run is loaded again.
+    """
+    months = collect_metadata(log.groupBy(F.expr("trunc(date(received_at), 'month')")).count())
+
+    def received_in(first_day: date) -> DataFrame:
+        start = f"TIMESTAMP_NTZ '{first_day}'"
+        return log.where(f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH").drop("received_at")
 
-    return {f"{first:%Y-%m}": received_in(first.year, first.month) for first in months}
+    return {f"{first_day:%Y-%m} ({rows} rows)": received_in(first_day) for first_day, rows in sorted(months)}
 
 
 def newer_heads(store: Store, table: str, batch: DataFrame, keys: Names) -> DataFrame:

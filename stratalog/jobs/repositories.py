@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratalog.functions.rows import stacked
 from stratalog.graph.ancestry import Ancestry
 from stratalog.operators.commits import commit_graph, unpushed_commits, unreachable_commits
 from stratalog.operators.skew import Lookup
@@ -44,7 +45,7 @@ def prune_unreachable_commits(
 def _with_sizes(commits: DataFrame, their_revisions: DataFrame) -> DataFrame:
     sizes = their_revisions.select(*commits.columns, "revision_id", F.octet_length("file_text").alias("_bytes"))
     return (
-        commits.unionByName(sizes, allowMissingColumns=True)
+        stacked(commits, sizes)
         .groupBy(*commits.columns)
         .agg(F.count("revision_id").alias("n_revisions"), F.expr("coalesce(sum(_bytes), 0) AS n_bytes"))
     )

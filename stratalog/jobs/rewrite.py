@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratalog.functions.rows import POSITION, Names, quoted, verbatim
+from stratalog.functions.rows import POSITION, Names, quoted, stacked, verbatim
 from stratalog.functions.versions import bigint_array
 from stratalog.operators.branches import list_branches, rebase
 from stratalog.operators.skew import Lookup
@@ -36,7 +36,7 @@ def purge_records(
     The written files are read back and checked before they are published. Returns, per branch (null
     for main) and version, how many rows were kept, removed and unlinked.
     """
-    history = main_log.unionByName(branch_log, allowMissingColumns=True)
+    history = stacked(main_log, branch_log)
     erased = Lookup(history.where(marked).selectExpr(f"{quoted(key)} AS _id", "true AS _found").distinct())
 
     def flagged(rows: DataFrame) -> DataFrame:
@@ -49,8 +49,9 @@ def purge_records(
         return kept.withColumn(link, F.expr(f"IF(_unlinked, NULL, {quoted(link)})")).select(*verbatim(log.columns))
 
     with store.transaction() as transaction:
-        written = transaction.replace("main_log", purged(main_log)).unionByName(
-            transaction.replace("branch_log", purged(branch_log, "branch_id")), allowMissingColumns=True
+        written = stacked(
+            transaction.replace("main_log", purged(main_log)),
+            transaction.replace("branch_log", purged(branch_log, "branch_id")),
         )
         if leaks := flagged(written).where("_erased OR _unlinked").count():
             raise PurgeIncomplete(f"{leaks} written rows hold or link to an erased record")

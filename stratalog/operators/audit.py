@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratalog.functions.rows import POSITION, Names, packed, shared_payload, state_after
+from stratalog.functions.rows import POSITION, Names, packed, shared_payload, stacked, state_after
 from stratalog.operators.skew import salted_join
 
 _FAULTS = {
@@ -57,7 +57,7 @@ def replica_drift(replica: DataFrame, log: DataFrame, keys: Names) -> DataFrame:
     logged = log.select(*keys, state_after(payload).alias("_state"), packed(POSITION).alias("_at"))
     copied = replica.select(*keys, packed(payload).alias("_state"))
     records = (
-        logged.unionByName(copied, allowMissingColumns=True)
+        stacked(logged, copied)
         .groupBy(*keys, "_state")
         .agg(F.expr("bool_or(_at IS NULL) AS _copied"), F.max("_at").alias("_last"))
         .groupBy(*keys)
@@ -88,11 +88,11 @@ def repository_audit(commits: DataFrame, revisions: DataFrame, refs: DataFrame)
         )
         return named.where("target_id IS NOT NULL")
 
-    to_commits = (
-        pointers(commits, "commit_id", "explode(array(parent_id, merged_id))", "missing_parent", "committed_at")
-        .distinct()
-        .unionByName(pointers(revisions, "revision_id", "commit_id", "missing_commit"), allowMissingColumns=True)
-        .unionByName(pointers(refs, "ref_id", "commit_id", "dangling_ref"), allowMissingColumns=True)
+    parents = pointers(commits, "commit_id", "explode(array(parent_id, merged_id))", "missing_parent", "committed_at")
+    to_commits = stacked(
+        parents.distinct(),
+        pointers(revisions, "revision_id", "commit_id", "missing_commit"),
+        pointers(refs, "ref_id", "commit_id", "dangling_ref"),
     )
     times = commits.selectExpr("commit_id AS target_id", "committed_at AS _target_at").distinct()
     commit_faults = (

@@ -1,7 +1,5 @@
 """Files that tend to change in the same commits."""
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,21 +18,26 @@ def files_changed_together(
     partners. A file's large commits, such as an import or a reformatting, are then merely probed for
     the partners that can still qualify.
     """
-    share = Fraction(str(min_confidence))
-    needed = f"greatest({int(min_together)}, (n_commits * {share.numerator} - 1) div {share.denominator} + 1)"
     changed = without_merges(revisions, commits).select("repo_id", "file_path", "commit_id", "revision_id")
     files = Lookup(
         changed.groupBy("repo_id", "file_path")
         .agg(F.min("revision_id").alias("file"), F.count("*").alias("n_commits"))
-        .where(f"n_commits >= {int(min_together)}")
+        .where(F.col("n_commits") >= min_together)
     )
+    needed = f"greatest({int(min_together)}, bigint(ceil(n_commits * {min_confidence}BD))) AS needed"
     touches = files.join_from(changed, ["repo_id", "file_path"], spread_by=["commit_id"])
-    touches = materialize(
-        _with_proposers(materialize(touches.selectExpr("commit_id", "file", "n_commits", f"{needed} AS needed")))
+    touches = materialize(touches.selectExpr("commit_id", "file", "n_commits", needed))
+    pairs = files.join_from(_count_pairs(materialize(_with_proposers(touches))), ["file"], spread_by=["other"])
+    as_other = {"file": "other", "file_path": "other_path", "n_commits": "other_commits"}
+    return files.join_from(pairs, ["repo_id", "other"], spread_by=["file"], renamed=as_other).selectExpr(
+        "repo_id", "file_path", "other_path", "n_commits", "n_together", "n_together / n_commits AS confidence"
     )
-    partners = touches.selectExpr("commit_id", "file AS other", "n_commits AS other_commits")
 
-    proposed = (
+
+def _count_pairs(touches: DataFrame) -> DataFrame:
+    """The pairs of `file` and `other` that share the `needed` commits, with their exact `n_together`."""
+    partners = touches.selectExpr("commit_id", "file AS other", "n_commits AS other_commits")
+    in_small_commits = (
         salted_join(touches.where("proposes"), partners, ["commit_id"], spread_by=["file"])
         .where("other <> file AND other_commits >= needed")
         .groupBy("file", "other", "needed", "n_large")
@@ -42,19 +45,15 @@ def files_changed_together(
         .where("n + n_large >= needed")
         .select("file", "other", "needed", "n")
     )
-    confirmed = (
+    in_large_commits = (
         touches.where("NOT proposes")
         .select("file", "commit_id")
-        .join(proposed, "file")
+        .join(in_small_commits, "file")
         .join(partners, ["commit_id", "other"], "left_semi")
         .selectExpr("file", "other", "needed", "1L AS n")
     )
-    pairs = proposed.union(confirmed).groupBy("file", "other", "needed").agg(F.sum("n").alias("n_together"))
-    pairs = files.join_from(pairs.where("n_together >= needed"), ["file"], spread_by=["other"])
-    as_other = {"file": "other", "file_path": "other_path", "n_commits": "other_commits"}
-    return files.join_from(pairs, ["repo_id", "other"], spread_by=["file"], renamed=as_other).selectExpr(
-        "repo_id", "file_path", "other_path", "n_commits", "n_together", "n_together / n_commits AS confidence"
-    )
+    shared = in_small_commits.union(in_large_commits).groupBy("file", "other", "needed")
+    return shared.agg(F.sum("n").alias("n_together")).where("n_together >= needed")
 
 
 def _with_proposers(touches: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from stratalog import settings
 from stratalog.functions import texts
 from stratalog.functions.digests import set_digest
+from stratalog.functions.rows import Names, quoted, stacked
 from stratalog.graph import doubling, scopes, walks
 from stratalog.operators.skew import Lookup, first_per, salted_join
+from stratalog.operators.snapshots import aligned_states
 from stratalog.sources.workspace import materialize, write_out
 
 
@@ -19,7 +21,7 @@ def with_old_text(revisions: DataFrame, history: DataFrame | None = None) -> Dat
     """
     priors = (revisions if history is None else history).selectExpr("revision_id AS prior_id", "file_text AS old_text")
     edits = revisions.where("prior_id IS NOT NULL").join(priors, "prior_id", "left")
-    return edits.unionByName(revisions.where("prior_id IS NULL"), allowMissingColumns=True)
+    return stacked(edits, revisions.where("prior_id IS NULL"))
 
 
 def without_merges(revisions: DataFrame, commits: DataFrame) -> DataFrame:
@@ -28,26 +30,31 @@ def without_merges(revisions: DataFrame, commits: DataFrame) -> DataFrame:
     return ordinary.join_from(revisions, ["commit_id"], spread_by=["revision_id"], how="left_semi")
 
 
-def line_deltas(revisions: DataFrame) -> DataFrame:
-    """Per revision with `old_text` and distinct `line`, the non-zero `delta` of new minus old occurrences.
+def line_deltas(rows: DataFrame, keys: Names, old: str, new: str) -> DataFrame:
+    """Per row and distinct `line`, the non-zero `delta` of its occurrences in the `new` text minus the `old`.
 
     Texts are shuffled whole and their lines counted on the spot, which is far cheaper than shuffling lines.
     """
     return (
-        revisions.repartition("commit_id", "file_path")
-        .selectExpr(
-            "repo_id", "commit_id", "file_path", "revision_id", "stack(2, 1, file_text, -1, old_text) AS (_sign, _text)"
-        )
+        rows.where(f"NOT {old} <=> {new}")
+        .repartition(*keys)
+        .select(*keys, F.expr(f"stack(2, 1, {new}, -1, {old}) AS (_sign, _text)"))
         .withColumn("line", F.explode(texts.lines("_text")))
-        .groupBy("repo_id", "commit_id", "file_path", "revision_id", "line")
+        .groupBy(*keys, "line")
         .agg(F.sum("_sign").alias("delta"))
         .where("delta <> 0")
     )
 
 
-def line_diff(revisions: DataFrame) -> DataFrame:
+def line_diff(old: DataFrame, new: DataFrame, keys: Names, text: str) -> DataFrame:
+    """The lines added to or removed from the column `text` between two snapshots, ignoring their order."""
+    states = aligned_states(keys, _old=old.select(*keys, text), _new=new.select(*keys, text))
+    return line_deltas(states, keys, f"_old.{quoted(text)}", f"_new.{quoted(text)}")
+
+
+def revision_line_diff(revisions: DataFrame) -> DataFrame:
     """The lines that each revision adds or removes, ignoring their order."""
-    return line_deltas(with_old_text(revisions)).select("revision_id", "line", "delta")
+    return line_deltas(with_old_text(revisions), ["revision_id"], "old_text", "file_text")
 
 
 def file_patches(revisions: DataFrame) -> DataFrame:
@@ -63,8 +70,9 @@ def equivalent_commits(revisions: DataFrame, commits: DataFrame) -> DataFrame:
     group's smallest commit.
     """
     entry = "sha2(concat_ws('\\n', string(delta), line, file_path), 256) AS _entry"
+    edits = with_old_text(without_merges(revisions, commits), revisions)
     patches = materialize(
-        line_deltas(with_old_text(without_merges(revisions, commits), revisions))
+        line_deltas(edits, ["repo_id", "commit_id", "file_path"], "old_text", "file_text")
         .selectExpr("repo_id", "commit_id", entry)
         .groupBy("repo_id", "commit_id")
         .agg(set_digest("_entry").alias("_patch"))
@@ -128,11 +136,9 @@ def _line_origins_by_joins(graph: DataFrame) -> DataFrame:
         .withColumn("_line", F.expr("struct(node, _index + 1 AS line_no)"))
     )
     earlier = lines.selectExpr("node AS first", "line", "_nth", "_line AS up")
-    pointers = (
-        lines.where("first IS NOT NULL")
-        .join(earlier, ["first", "line", "_nth"], "left")
-        .unionByName(lines.where("first IS NULL"), allowMissingColumns=True)
-        .selectExpr("_line AS node", "up", "xxhash64(scope, line, _nth) AS near")
+    linked = lines.where("first IS NOT NULL").join(earlier, ["first", "line", "_nth"], "left")
+    pointers = stacked(linked, lines.where("first IS NULL")).selectExpr(
+        "_line AS node", "up", "xxhash64(scope, line, _nth) AS near"
     )
     tips = graph.where("is_live").join(graph.selectExpr("first AS node").distinct(), "node", "left_anti")
     return (

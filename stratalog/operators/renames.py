@@ -1,17 +1,20 @@
 """Recognising moved files, which the history records only as a delete and an insert."""
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratalog.functions import texts
+from stratalog.functions.rows import stacked
 from stratalog.graph.depths import depths
 from stratalog.operators.patches import with_old_text
 from stratalog.operators.skew import Lookup, first_per, narrow_to, salted_join
 from stratalog.sources.workspace import materialize
 
-_SIMILARITY = "size(array_intersect(_shared, _old_shared)) / greatest(_size, _old_size)"
+_AS_OLD = {"revision_id": "_old_id", "file_path": "old_path", "_size": "_old_size", "_shared": "_old_shared"}
+_LONGER = "greatest(_size, _old_size)"
+
+# Spark intersects arrays of strings by hashing, but arrays of structs by comparing all pairs.
+_COMMON = "size(array_intersect(_shared._token, _old_shared._token))"
 
 
 def _deleted_texts(revisions: DataFrame) -> DataFrame:
@@ -27,17 +30,14 @@ def file_lineage(revisions: DataFrame) -> DataFrame:
     )
     is_new = "_op = 'insert' AND prior_id IS NULL"
     new_files = revisions.where(is_new).selectExpr("*", "sha2(file_text, 256) AS _text")
-    graph = (
-        moved.join_from(new_files, ["commit_id", "_text"], spread_by=["revision_id"], how="left")
-        .unionByName(revisions.where(f"NOT ({is_new})"), allowMissingColumns=True)
-        .selectExpr(
-            "revision_id AS node",
-            "repo_id AS scope",
-            "xxhash64(file_path) AS near",
-            "coalesce(prior_id, _moved_from) AS first",
-            "CAST(NULL AS bigint) AS second",
-            "int(_moved_from IS NOT NULL) AS weight",
-        )
+    maybe_moved = moved.join_from(new_files, ["commit_id", "_text"], spread_by=["revision_id"], how="left")
+    graph = stacked(maybe_moved, revisions.where(f"NOT ({is_new})")).selectExpr(
+        "revision_id AS node",
+        "repo_id AS scope",
+        "xxhash64(file_path) AS near",
+        "coalesce(prior_id, _moved_from) AS first",
+        "CAST(NULL AS bigint) AS second",
+        "int(_moved_from IS NOT NULL) AS weight",
     )
     origins = revisions.selectExpr("revision_id AS root", "file_path AS origin_path")
     return salted_join(materialize(depths(graph)), origins, ["root"], spread_by=["node"]).selectExpr(
@@ -56,49 +56,44 @@ def file_renames(revisions: DataFrame, threshold: float = 0.5) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    files = materialize(_line_profiles(revisions, Fraction(str(threshold))))
-    deletes = files.where("NOT _added").selectExpr(
-        "commit_id",
-        "_profile",
-        "_needed",
-        "revision_id AS _old_id",
-        "file_path AS old_path",
-        "_size AS _old_size",
-        "_shared AS _old_shared",
-    )
-    sources = deletes.drop("commit_id", "_profile", "_needed")
-    inserts = first_per(files.where("_added"), ["_profile"], "revision_id").select(
-        "commit_id", "_profile", "_size", "_shared", "_needed"
-    )
-
-    guessed = inserts.withColumn("_old_id", F.expr("_shared[0]._holder")).join(sources, "_old_id", "left")
-    as_good = "(size(array_intersect(_shared, _old_shared)) * _size - 1) div greatest(_size, _old_size) + 1"
-    probes = guessed.selectExpr("commit_id", "_profile", _rarest("_shared", f"greatest(_needed, {as_good})"))
-    offers = first_per(deletes, ["_profile"], "_old_id").selectExpr(
-        "commit_id", "_old_id", _rarest("_old_shared", "_needed")
-    )
-    candidates = probes.join(offers, ["commit_id", "_line"]).select("_profile", "_old_id").distinct()
-
-    scored = candidates.join(inserts, "_profile").join(sources, "_old_id").selectExpr(
-        "_profile", "_old_id", "old_path", f"{_SIMILARITY} AS similarity"
+    files = materialize(_line_profiles(revisions, threshold))
+    added = files.where("_added").withColumnRenamed("file_path", "new_path")
+    deleted = files.where("NOT _added").withColumnsRenamed(_AS_OLD)
+    old_files = deleted.select(*_AS_OLD.values())
+    new_files = first_per(added, ["_profile"], "revision_id")
+
+    scored = (
+        _candidates(new_files, first_per(deleted, ["_profile"], "_old_id"), old_files)
+        .join(new_files, "_profile")
+        .join(old_files, "_old_id")
+        .selectExpr("_profile", "_old_id", "old_path", f"{_COMMON} / {_LONGER} AS similarity")
+        .where(F.col("similarity") >= threshold)
     )
-    best = first_per(scored.where(F.col("similarity") >= threshold), ["_profile"], F.desc("similarity"), "_old_id")
-    added = files.where("_added").selectExpr("_profile", "revision_id", "commit_id", "file_path AS new_path")
+    best = first_per(scored, ["_profile"], F.desc("similarity"), "_old_id")
     renamed = salted_join(added, best, ["_profile"], spread_by=["revision_id"])
     return renamed.select("revision_id", "commit_id", "old_path", "new_path", "similarity")
 
 
+def _candidates(new_files: DataFrame, distinct_old_files: DataFrame, old_files: DataFrame) -> DataFrame:
+    """The pairs that could be at least as similar as the first guess, a holder of the new file's rarest line."""
+    guessed = new_files.withColumn("_old_id", F.expr("_shared[0]._holder")).join(old_files, "_old_id", "left")
+    needed_to_match_guess = f"greatest(_needed, ({_COMMON} * _size - 1) div {_LONGER} + 1)"
+    probes = guessed.selectExpr("commit_id", "_profile", _rarest("_shared", needed_to_match_guess))
+    offers = distinct_old_files.selectExpr("commit_id", "_old_id", _rarest("_old_shared", "_needed"))
+    return probes.join(offers, ["commit_id", "_token"]).select("_profile", "_old_id").distinct()
+
+
 def _rarest(shared: str, needed: str) -> str:
     """So many of a file's rarest lines that a partner with `needed` common lines must have one of them."""
-    return f"explode(slice({shared}, 1, int(size({shared}) - {needed} + 1))) AS _line"
+    return f"explode(slice({shared}._token, 1, int(size({shared}) - {needed} + 1))) AS _token"
 
 
-def _line_profiles(revisions: DataFrame, threshold: Fraction) -> DataFrame:
+def _line_profiles(revisions: DataFrame, threshold: float) -> DataFrame:
     """The inserted (`_added`) and deleted files that have the `_needed` lines for a match.
 
     `_shared` lists, rarest first, those of a file's `_size` lines that occur on the other side of its
-    commit. Repeated lines are numbered, so sets of them intersect like the texts do. Files with equal
-    `_profile` are equally similar to every other.
+    commit. A `_token` is a line with the number of its occurrence, so sets of tokens intersect like
+    the texts do. Files with equal `_profile` are equally similar to every other.
     """
     columns = ("commit_id", "revision_id", "file_path")
     deleted = _deleted_texts(revisions).selectExpr(*columns, "false AS _added", "old_text AS _text")
@@ -111,8 +106,9 @@ def _line_profiles(revisions: DataFrame, threshold: Fraction) -> DataFrame:
         .groupBy(*file, "_text")
         .count()
         .selectExpr(*file, "_text", "explode(sequence(1, count)) AS _nth")
+        .selectExpr(*file, "_nth || ':' || _text AS _token")
     )
-    line = ["commit_id", "_text", "_nth"]
+    line = ["commit_id", "_token"]
     on_both_sides = (
         lines.groupBy(*line)
         .agg(
@@ -126,8 +122,8 @@ def _line_profiles(revisions: DataFrame, threshold: Fraction) -> DataFrame:
         Lookup(on_both_sides.drop("_wanted"))
         .join_from(lines, line, spread_by=["revision_id"])
         .groupBy(*file)
-        .agg(F.expr("sort_array(collect_list(struct(_holders, _holder, _text, _nth))) AS _shared"))
-        .withColumn("_needed", F.expr(f"(_size * {threshold.numerator} - 1) div {threshold.denominator} + 1"))
+        .agg(F.expr("sort_array(collect_list(struct(_holders, _holder, _token))) AS _shared"))
+        .withColumn("_needed", F.expr(f"bigint(ceil(_size * {threshold}BD))"))
         .where("size(_shared) >= _needed")
         .withColumn("_profile", F.expr("sha2(to_json(struct(commit_id, _size, _shared)), 256)"))
     )

@@ -1,13 +1,12 @@
 """Comparing and patching snapshots: tables with one row per key, and no null keys."""
 
 import re
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratalog.functions.digests import row_digest, set_digest
-from stratalog.functions.rows import Names, effect, packed, quoted, shared_payload, verbatim
+from stratalog.functions.rows import Names, effect, packed, quoted, shared_payload, stacked, verbatim
 from stratalog.operators.skew import rank_within
 from stratalog.sources.workspace import materialize
 
@@ -22,9 +21,9 @@ def side_by_side(keys: Names, *sides: DataFrame) -> DataFrame:
     """
     if len(sides) == 2:
         return sides[0].join(sides[1], list(keys), "full")
-    stacked = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), sides)
-    values = [F.first(name, ignorenulls=True).alias(name) for name in stacked.columns if name not in keys]
-    return stacked.repartition(*keys).groupBy(*keys).agg(*values)
+    rows = stacked(*sides)
+    values = [F.first(name, ignorenulls=True).alias(name) for name in rows.columns if name not in keys]
+    return rows.repartition(*keys).groupBy(*keys).agg(*values)
 
 
 def aligned_states(keys: Names, **snapshots: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratalog.functions.rows import POSITION, Names, effect, payload_of, quoted, state_after
+from stratalog.functions.rows import POSITION, Names, effect, payload_of, quoted, stacked, state_after
 from stratalog.functions.versions import bigint_array, slot_among, timestamp
 from stratalog.operators.skew import latest, narrow_to
 from stratalog.operators.snapshots import as_change_set
@@ -82,9 +82,7 @@ def look_up_as_of(requests: DataFrame, changes: DataFrame, keys: Names) -> DataF
     changes meet in one window, so both must be few: squash the log and deduplicate the requests.
     """
     change = F.struct("_version", state_after(payload_of(changes, keys)).alias("state"))
-    timeline = changes.select(*keys, F.col("_version").alias("_as_of"), change.alias("_change")).unionByName(
-        requests, allowMissingColumns=True
-    )
+    timeline = stacked(changes.select(*keys, F.col("_version").alias("_as_of"), change.alias("_change")), requests)
     order = Window.partitionBy(*keys).orderBy("_as_of", F.isnull("_change"))
     last_change = F.last("_change", ignorenulls=True)
     answered = timeline.withColumns({

@@ -10,7 +10,7 @@ from stratalog.sources.tables import read_table
 
 def line_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that each revision adds or removes, ignoring their order."""
-    return patches.line_diff(read_table(spark, data_dir, "file_revisions"))
+    return patches.revision_line_diff(read_table(spark, data_dir, "file_revisions"))
 
 
 def file_patches(spark: SparkSession, data_dir: str) -> DataFrame:

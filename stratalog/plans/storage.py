@@ -46,12 +46,10 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_schema_drift(on_all_cores(read_table(spark, data_dir, "feed_lines")), change_schema(), KEYS)
 
 
-def commit_stage(
-    spark: SparkSession, data_dir: str, *, stage_id: str = "staged_edits", store_dir: str | None = None
-) -> DataFrame:
+def commit_stage(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Commit the staged edits as main's next version, holding back invalid and outdated ones."""
     log = _stored_main_log(open_store(spark, store_dir, "commit_stage"), data_dir)
-    return commit.commit_stage(log, read_table(spark, data_dir, "staged_edits"), stage_id)
+    return commit.commit_stage(log, read_table(spark, data_dir, "staged_edits"))
 
 
 def commit_snapshot(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:

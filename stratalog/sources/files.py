@@ -3,21 +3,25 @@
 import uuid
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def file_count(table: DataFrame) -> int:
+    """The number of files behind a table. `inputFiles` would fetch their names from the JVM one by one."""
+    return len(table._jdf.inputFiles())
 
 
 class Files:
     """The file system that holds `root`. Nothing here deletes or overwrites a file."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._api = spark._jvm.org.apache.hadoop.fs
-        self._path = self._api.Path
-        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._path(root).getFileSystem(self._conf)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.root = self._fs.makeQualified(self._path(root)).toString()
 
-    def names(self, pattern: str) -> list[str]:
-        return [status.getPath().getName() for status in self._fs.globStatus(self._path(pattern)) or []]
+    def names(self, folder: str) -> list[str]:
+        entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        return [entry.getPath().getName() for entry in entries]
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))

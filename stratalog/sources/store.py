@@ -12,13 +12,13 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import partial, reduce
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratalog.functions.rows import Names, SchemaMismatch, quoted
+from stratalog.functions.rows import Names, SchemaMismatch, as_ddl, stacked, verbatim
 from stratalog.operators.skew import latest, narrow_to
 from stratalog.sources.files import Files
 
@@ -27,21 +27,29 @@ MAX_PARTS = 8
 
 @dataclass
 class _Table:
-    """`parts` maps each folder, oldest first, to its bytes. With `keys`, a newer part overrides older rows."""
+    """`parts` maps each folder, oldest first, to its bytes. With `keys`, a newer part overrides older rows.
+
+    `base` is a Parquet table outside the store whose rows come before all parts.
+    """
 
     columns: dict[str, str]
     keys: list[str] = field(default_factory=list)
     parts: dict[str, int] = field(default_factory=dict)
+    base: str | None = None
 
-    def scan(
-        self, spark: SparkSession, folders: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in self.columns.items())
+    def only(self, folders: list[str]) -> "_Table":
+        return _Table(self.columns, self.keys, {folder: self.parts[folder] for folder in folders})
+
+    def read(self, spark: SparkSession, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        schema = as_ddl(self.columns)
         reader = spark.read.schema(schema).option("recursiveFileLookup", True)
-        if not self.keys or len(folders) == 1:
-            return narrow(reader.parquet(*folders))
-        aged = [reader.parquet(folder).withColumn("_part", F.lit(index)) for index, folder in enumerate(folders)]
-        return latest(narrow(reduce(lambda older, newer: older.union(newer), aged)), self.keys, ["_part"]).drop("_part")
+        if self.keys and len(self.parts) > 1:
+            aged = [reader.parquet(folder).withColumn("_part", F.lit(age)) for age, folder in enumerate(self.parts)]
+            return latest(narrow(stacked(*aged)), self.keys, ["_part"]).drop("_part")
+        pieces = [reader.parquet(*self.parts)] if self.parts else []
+        if self.base:
+            pieces.append(spark.read.schema(schema).parquet(self.base).select(*verbatim(self.columns)))
+        return narrow(stacked(*pieces))
 
 
 class Store:
@@ -51,7 +59,7 @@ class Store:
         self.spark = spark
         self.files = Files(spark, str(root))
         self.root = self.files.root
-        published = self.files.names(f"{self.root}/_manifests/*.json")
+        published = [name for name in self.files.names(f"{self.root}/_manifests") if name.endswith(".json")]
         self._number = max((int(name.removesuffix(".json")) for name in published), default=0)
         manifest = json.loads(self.files.read_text(self._manifest(self._number))) if published else {}
         self.notes: dict[str, Any] = manifest.get("notes", {})
@@ -71,7 +79,7 @@ class Store:
         """A table's rows. Before its first write, `like` lends its columns to an empty result."""
         if like is not None and name not in self:
             return like.limit(0)
-        return self._tables[name].scan(self.spark, self.folders(name))
+        return self._tables[name].read(self.spark)
 
     def read_around(self, name: str, wanted: DataFrame, keys: Names, exactly: bool = False) -> DataFrame:
         """A table's rows with the keys in `wanted`, and perhaps others: see `narrow_to`.
@@ -79,7 +87,7 @@ class Store:
         The rest are shed as they are scanned, so a small batch never makes a large table shuffle.
         """
         narrow = partial(narrow_to, wanted=wanted, keys=keys, exactly=exactly)
-        return self._tables[name].scan(self.spark, self.folders(name), narrow)
+        return self._tables[name].read(self.spark, narrow)
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
@@ -121,8 +129,7 @@ class Transaction:
 
     def link(self, name: str, path: str, like: DataFrame) -> None:
         """Start a table from existing Parquet files without copying them. They must not change afterwards."""
-        files = Files(self.store.spark, path)
-        self.tables[name] = _Table(dict(like.dtypes), parts={files.root: files.size(files.root)})
+        self.tables[name] = _Table(dict(like.dtypes), base=Files(self.store.spark, path).root)
 
     def _table_for(self, name: str, rows: DataFrame, keys: list[str]) -> _Table:
         table = self.tables.setdefault(name, _Table(dict(rows.dtypes), keys))
@@ -137,8 +144,9 @@ class Transaction:
         while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
             start -= 1
         if len(folders) >= MAX_PARTS and start < len(folders) - 1:
-            table.parts = dict(zip(folders[:start], sizes))
-            self._write(name, table, table.scan(self.store.spark, folders[start:]))
+            folded = table.only(folders[start:]).read(self.store.spark)
+            table.parts = table.only(folders[:start]).parts
+            self._write(name, table, folded)
 
     def _write(
         self, name: str, table: _Table, rows: DataFrame, folder_per: str | None = None, rows_per_file: int = 0
@@ -152,4 +160,4 @@ class Transaction:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(folder)
         table.parts[folder] = self.store.files.size(folder)
-        return table.scan(self.store.spark, [folder])
+        return table.only([folder]).read(self.store.spark)

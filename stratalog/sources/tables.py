@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from stratalog.functions.rows import SchemaMismatch
+from stratalog.functions.rows import SchemaMismatch, as_ddl, verbatim
+from stratalog.sources.files import file_count
 
 PAYLOAD_DDL = "title string, category string, price_cents bigint, weight double, linked_id bigint, tags array<string>"
-CHANGE_DDL = f"record_id bigint, _version bigint, _seq bigint, _op string, {PAYLOAD_DDL}"
+_EDIT_DDL = f"_version bigint, _seq bigint, _op string, {PAYLOAD_DDL}"
+CHANGE_DDL = f"record_id bigint, {_EDIT_DDL}"
 PROVENANCE = ("editor", "edited_at", "received_at")
 _PROVENANCE_DDL = "editor string, edited_at timestamp_ntz, received_at timestamp_ntz"
 _SNAPSHOT_DDL = f"record_id bigint, {PAYLOAD_DDL}"
 
 SCHEMAS = {
     "main_log": f"{CHANGE_DDL}, {_PROVENANCE_DDL}",
-    "branch_log": f"branch_id bigint, {CHANGE_DDL}, {_PROVENANCE_DDL}",
+    "branch_log": f"record_id bigint, branch_id bigint, {_EDIT_DDL}, {_PROVENANCE_DDL}",
     "main_versions": "_version bigint, committed_at timestamp_ntz, author string, message string, release_tag string",
     "table_branches": """branch_id bigint, branch_name string, parent_branch_id bigint, fork_version bigint,
         is_open boolean, author string""",
@@ -46,13 +48,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Imposing the schema unchecked would turn a renamed column into nulls without a word.
     """
-    table = spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    table = spark.read.parquet(path)
     stored = dict(table.dtypes)
-    for field in StructType.fromDDL(SCHEMAS[name]):
-        declared = field.dataType.simpleString()
-        if stored.get(field.name) != declared:
-            raise SchemaMismatch(f"{name}.{field.name} should be {declared} but is {stored.get(field.name, 'missing')}")
-    return table
+    declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}
+    if table.dtypes == list(declared.items()):
+        return table
+    # A column that lives in folder names has no stored type, only a guessed one.
+    in_files = spark.read.option("recursiveFileLookup", True).parquet(path).columns
+    for column, kind in declared.items():
+        if column not in stored or (column in in_files and stored[column] != kind):
+            raise SchemaMismatch(f"{name}.{column} should be {kind} but is {stored.get(column, 'missing')}")
+    columns = declared | {column: kind for column, kind in stored.items() if column not in declared}
+    return spark.read.schema(as_ddl(columns)).parquet(path).select(*verbatim(columns))
 
 
 def read_changes(spark: SparkSession, data_dir: str, name: str, *provenance: str) -> DataFrame:
@@ -67,7 +75,7 @@ def read_changes(spark: SparkSession, data_dir: str, name: str, *provenance: str
 def on_all_cores(table: DataFrame) -> DataFrame:
     """Deal out the rows of a table with fewer files than there are cores, ahead of costly work per row."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if len(table.inputFiles()) < cores else table
+    return table.repartition(cores) if file_count(table) < cores else table
 
 
 def collect_metadata(rows: DataFrame) -> list[Row]:

@@ -5,6 +5,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 
 from stratalog.functions.rows import Names
+from stratalog.sources.files import file_count
 from stratalog.sources.store import Store
 from stratalog.sources.tables import read_table, table_path
 
@@ -16,11 +17,12 @@ def replay_table(store: Store, data_dir: str, name: str, batches: int, columns:
     single file is first cut into pieces in the store, where a restart finds them again.
     """
     table, folder = read_table(store.spark, data_dir, name).select(*columns), table_path(data_dir, name)
-    if len(table.inputFiles()) == 1:
+    if file_count(table) == 1:
         pieces = f"pieces_of_{name}"
         if pieces not in store:
             with store.transaction() as transaction:
                 transaction.append(pieces, table, rows_per_file=ceil(table.count() / batches))
         table, (folder,) = store.read(pieces), store.folders(pieces)
-    per_batch = max(1, ceil(len(table.inputFiles()) / batches))
-    return store.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
+    per_batch = max(1, ceil(file_count(table) / batches))
+    source = store.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
+    return source.parquet(folder).select(*table.columns)

@@ -1,6 +1,9 @@
 """Every query that SQL can state gives the same rows as that SQL in DuckDB."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import product
 
 import pytest
 
@@ -30,19 +33,34 @@ def statement(name: str) -> str:
     return getattr(twin, name.removeprefix("stream_").upper())
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, statement(name))
+def compare_with_sql(session, data_dir: str, name: str) -> None:
+    assert_matches_sql(QUERIES[name](session, data_dir), data_dir, statement(name))
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_odd_tables_when_nothing_fits_a_broadcast(spark, odd_dir, configure, name):
-    configure(settings.BROADCAST_BYTES.key, -1)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, statement(name))
+def expect_nothing(session, data_dir: str, name: str) -> None:
+    assert len(QUERIES[name](session, data_dir).collect()) == (6 if name == "column_change_counts" else 0)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    rows = QUERIES[name](spark, empty_dir).collect()
-    assert len(rows) == (6 if name == "column_change_counts" else 0)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sample_dir, odd_dir, empty_dir):
+    """Run the selected cases a few at a time, as each mostly waits for small Spark jobs.
+
+    The odd tables run as if nothing fitted a broadcast, which takes the plans meant for large data.
+    """
+    at_scale = spark.newSession()
+    at_scale.conf.set(settings.BROADCAST_BYTES.key, "-1")
+    at_scale.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    checks = {
+        "sample": partial(compare_with_sql, spark, sample_dir),
+        "odd": partial(compare_with_sql, at_scale, odd_dir),
+        "empty": partial(expect_nothing, spark, empty_dir),
+    }
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(tables, name): pool.submit(checks[tables], name) for tables, name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", [*product(["sample", "odd"], WITH_SQL), *product(["empty"], QUERIES)], ids="-".join)
+def test_query(outcomes, case):
+    outcomes[case].result()

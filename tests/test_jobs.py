@@ -82,6 +82,15 @@ def test_the_stage_is_committed_once(spark, odd_dir, store_dir):
     assert_rows(store.read("quarantine"), invalid.selectExpr("*", "IF(record_id IS NULL, 'null_key', 'bad_op')"))
 
 
+def test_stale_edits_can_be_read_again_and_committed_next(spark, odd_dir, store_dir):
+    storage.commit_stage(spark, odd_dir, store_dir=store_dir)
+    store = Store(spark, store_dir)
+    retried = store.read("stage").withColumn("read_version", F.expr("121L"))
+    report = commit.commit_stage(commit.StoredLog(store, KEYS, PROVENANCE), retried)
+    assert report.where("_version = 122").count() == retried.count() > 0
+    assert store.read("stage").isEmpty()
+
+
 def test_a_branch_is_merged_once(spark, odd_dir, store_dir):
     with stopped(at_manifest=2, published=True):
         storage.merge_branch_into_main(spark, odd_dir, store_dir=store_dir)
@@ -121,13 +130,21 @@ def test_a_restarted_export_writes_only_the_missing_releases(spark, odd_dir, sto
 def test_a_replica_resumes_and_ignores_a_batch_sent_again(spark, odd_dir, store_dir):
     with stopped(at_manifest=3):
         storage.refresh_replica(spark, odd_dir, store_dir=store_dir)
-    assert Store(spark, store_dir).notes["batches"] == ["2024-12", "2025-01"]
+    assert [name.split()[0] for name in Store(spark, store_dir).notes["batches"]] == ["2024-12", "2025-01"]
     storage.refresh_replica(spark, odd_dir, store_dir=store_dir)
     store = Store(spark, store_dir)
     publish.refresh_replica(store, {"everything again": main_log(spark, odd_dir)}, KEYS)
     assert_matches_sql(store.read("replica"), odd_dir, storage_sql.REFRESH_REPLICA)
 
 
+def test_a_month_that_has_grown_is_loaded_again(spark, odd_dir, store_dir):
+    january, store = main_log(spark, odd_dir, "received_at").where("month(received_at) = 1"), Store(spark, store_dir)
+    for arrived in (january.where("day(received_at) < 10"), january):
+        publish.refresh_replica(store, publish.monthly_batches(arrived), KEYS)
+    expected = current_table(january)
+    assert_rows(store.read("replica").where("NOT is_deleted").select(*expected.columns), expected)
+
+
 def test_a_stopped_compaction_leaves_the_earlier_log(spark, odd_dir, store_dir):
     earlier = storage.compact_log(spark, odd_dir, keep_from=1, store_dir=store_dir)
     with stopped(at_manifest=2):
@@ -210,6 +227,15 @@ def test_the_feed_stream_counts_each_line_once_across_stops(spark, odd_dir, stor
     assert valid + rejected == read_table(spark, odd_dir, "feed_lines").count()
 
 
+def test_a_log_partitioned_by_version_is_streamed_and_extended_in_place(spark, odd_dir, tmp_path, store_dir):
+    read_table(spark, odd_dir, "main_log").write.partitionBy("_version").parquet(str(tmp_path / "main_log.parquet"))
+    read_table(spark, odd_dir, "snap_ours").write.parquet(str(tmp_path / "snap_ours.parquet"))
+    assert_matches_sql(storage.commit_snapshot(spark, tmp_path), odd_dir, storage_sql.COMMIT_SNAPSHOT)
+    assert_matches_sql(streams.stream_head_table(spark, tmp_path, store_dir=store_dir), odd_dir, streams_sql.HEAD_TABLE)
+    store = Store(spark, store_dir)
+    assert store.notes["batch"] == streams.BATCHES - 1 and "pieces_of_main_log" not in store
+
+
 def test_a_late_change_does_not_revive_a_deleted_record(spark, tmp_path, store_dir):
     schema, inbox = "id bigint, _version bigint, _seq bigint, _op string, text string", str(tmp_path / "inbox")
     for arrivals in (

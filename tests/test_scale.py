@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stratalog import settings
 from stratalog.operators.coupling import files_changed_together
 from stratalog.operators.renames import file_renames
-from stratalog.operators.skew import Lookup, narrow_to, salted_join
+from stratalog.operators.skew import Lookup, salted_join
 from stratalog.plans import branches, history, snapshots
 from stratalog.sources.store import Store
 from tests.support import assert_rows, plan_of
@@ -71,7 +71,7 @@ def test_a_small_batch_filters_a_stored_table_before_it_is_shuffled(spark, shuff
     with store.transaction() as transaction:
         for value in range(2):
             transaction.upsert("cells", spark.range(1000).withColumn("value", F.lit(value)), ["id"])
-    found = narrow_to(store.read("cells"), spark.range(10, 30, 10), ["id"])
+    found = store.read_around("cells", spark.range(10, 30, 10), ["id"])
     above_shuffle, _, below_shuffle = plan_of(found).partition("Exchange hashpartitioning")
     assert "LeftSemi" not in above_shuffle and "LeftSemi" in below_shuffle and "LessThanOrEqual(id,20)" in below_shuffle
     assert_rows(found, [(10, 1), (20, 1)])

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from stratalog.functions.rows import SchemaMismatch
-from stratalog.operators import merge, snapshots
+from stratalog.operators import merge, patches, snapshots
 from stratalog.plans import snapshots as plans
 from stratalog.plans.snapshots_sql import DIFFERING_RANGES
 from stratalog.sources.tables import read_table
@@ -71,6 +71,14 @@ def test_change_counts_are_symmetric(base, theirs):
         assert_rows(snapshots.column_change_counts(one, other, KEYS), [("net.price", 1), ("sold on", 2)])
 
 
+def test_line_diff_counts_lines_and_ignores_their_order(spark):
+    old = spark.createDataFrame([(1, "a\nb\nb"), (2, "a\nb"), (3, None), (4, "gone\n")], "id int, text string")
+    new = spark.createDataFrame([(1, "b\na\r"), (2, "b\na"), (3, ""), (5, None)], "id int, text string")
+    expected = [(1, "a", -1), (1, "b", -1), (1, "a\r", 1), (3, "", 1), (4, "gone", -1), (4, "", -1)]
+    assert_rows(patches.line_diff(old, new, ["id"], "text"), expected)
+    assert_rows(patches.line_diff(new, old, ["id"], "text"), [(key, line, -delta) for key, line, delta in expected])
+
+
 def test_merging_with_an_untouched_copy_gives_the_edited_one(base, ours):
     merged = merge.three_way_merge(base, ours, base, KEYS)
     assert_rows(merged.where("_merged IS NOT NULL").select(*KEYS, "_merged.*"), ours)
