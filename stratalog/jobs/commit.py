@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from stratalog.functions.digests import table_fingerprint
 from stratalog.functions.rows import Names, effect, merge_status, payload_of, shared_payload, stacked, verbatim
 from stratalog.operators.branches import Branch, branch_states, edits_of
-from stratalog.operators.skew import latest
 from stratalog.operators.snapshots import snapshot_diff
 from stratalog.operators.stage import rejection, stage_outcomes, validate_keys
 from stratalog.operators.time_travel import head_version, snapshot_as_of
@@ -66,14 +65,15 @@ def commit_stage(log: StoredLog, edits: DataFrame) -> DataFrame:
         judged = stage_outcomes(log.changes(), edits, log.keys, log.provenance)
         version = log.next_version()
         stamp = {
-            "_version": F.expr(f"IF(outcome IN ('unchanged', 'stale'), NULL, {version}L)"), "stage_id": F.lit(stage_id)
+            "_version": F.expr(f"IF(outcome IN ('unchanged', 'stale'), NULL, {version}L)"),
+            "stage_id": F.lit(stage_id),
         }
         invalid = edits.withColumn("reason", rejection(log.keys)).where("reason IS NOT NULL")
         with log.store.transaction() as transaction:
             report = transaction.append("stage_reports", judged.withColumns(stamp))
             log.append(transaction, report.where("_version IS NOT NULL").withColumn("_op", F.col("outcome")))
             transaction.replace("stage", report.where("outcome = 'stale'").select(*verbatim(edits.columns)))
-            transaction.append("quarantine", latest(invalid, ["_seq"], ["_seq"]))
+            transaction.append("quarantine", invalid.dropDuplicates(["_seq"]))
             transaction.notes[f"stage:{stage_id}"] = version
     report = log.store.read("stage_reports").where(F.col("stage_id") == stage_id)
     return report.select(*log.keys, "outcome", "_version", "_seq", *verbatim(payload_of(log.changes(), log.keys)))
@@ -97,17 +97,18 @@ def merge_branch(log: StoredLog, branch_log: DataFrame, branch: Branch) -> DataF
         )
         with log.store.transaction() as transaction:
             judged = transaction.append("merge_reports", judged)
-            clean = merge_changes(judged, log.keys).where("_version IS NOT NULL")
+            clean = _merge_changes(judged, log.keys).where("_version IS NOT NULL")
             log.append(transaction, clean.selectExpr("*", "1L AS _seq"))
             transaction.append("conflicts", judged.where("_status = 'conflict'").drop("_status", "_version"))
             transaction.notes[merge_id] = version
-    return merge_changes(log.store.read("merge_reports").where(F.col("merge_id") == merge_id), log.keys)
+    return _merge_changes(log.store.read("merge_reports").where(F.col("merge_id") == merge_id), log.keys)
 
 
-def merge_changes(judged: DataFrame, keys: Names) -> DataFrame:
+def _merge_changes(judged: DataFrame, keys: Names) -> DataFrame:
     """Spell out the change to main for the records of a merge that have a `_version`."""
     committed = F.isnotnull("_version")
     change = {
-        "_op": F.when(committed, effect("_ours", "_theirs")), "_row": F.when(committed, F.coalesce("_theirs", "_ours"))
+        "_op": F.when(committed, effect("_ours", "_theirs")),
+        "_row": F.when(committed, F.coalesce("_theirs", "_ours")),
     }
     return judged.withColumns(change).select(*keys, "_status", "_version", "_op", "_row.*")

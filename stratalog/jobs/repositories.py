@@ -38,7 +38,8 @@ def prune_unreachable_commits(
     on = ["commit_id", "repo_id"]
     with store.transaction() as transaction:
         kept = transaction.replace("commits", pruned.join_from(commits.distinct(), on, spread_by=on, how="left_anti"))
-        transaction.replace("revisions", revisions.join(kept, "commit_id", "left_semi").select(*revisions.columns))
+        theirs = Lookup(kept.select("commit_id")).join_from(revisions, ["commit_id"], ["revision_id"], "left_semi")
+        transaction.replace("revisions", theirs.select(*revisions.columns))
     return _with_sizes(pruned.rows, pruned.join_from(revisions, on, spread_by=["revision_id"]))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratalog.functions.rows import OPS, POSITION, Names, SchemaMismatch
+from stratalog.functions.rows import BOOKKEEPING, OPS, POSITION, Names, SchemaMismatch
 
 # Patterns for the names that `schema_of_variant` gives to JSON values.
 _NULL = "VOID"
@@ -37,21 +37,27 @@ def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _is_type(variant: str, pattern: str) -> str:
-    return f"coalesce(schema_of_variant({variant}), '{_NULL}') RLIKE '(?s)^({pattern})$'"
+def _type_of(variant: str) -> str:
+    return f"coalesce(schema_of_variant({variant}), '{_NULL}')"
+
+
+def _matches(type_name: str, pattern: str) -> str:
+    return f"{type_name} RLIKE '(?s)^({pattern})$'"
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Add `_fields`, a map from name to variant, which is null unless the line is exactly one JSON object.
 
-    The parser ignores whatever follows a complete value. So the line is put into an array before its
-    own hash, and counts only if that hash comes out as the one element after it.
+    The parser ignores whatever follows a complete value. So the line is parsed as a `_pair` with
+    its own hash, and counts only if that hash comes out as the second element.
     """
-    wrapped = "try_cast(try_parse_json(concat('[', line, ',', xxhash64(line), ']')) AS array<variant>)"
-    fields = """CASE WHEN size(pair) = 2 AND try_cast(get(pair, 1) AS bigint) = xxhash64(line)
-                     THEN try_cast(pair[0] AS map<string, variant>) END"""
+    pair = "try_parse_json(concat('[', line, ',', xxhash64(line), ']'))"
+    fields = """CASE WHEN try_variant_get(_pair, '$[1]', 'bigint') = xxhash64(line)
+                     THEN try_variant_get(_pair, '$[0]', 'map<string, variant>') END"""
     # A generator's output is never inlined, so later filters can't make Spark parse a line again.
-    return lines.withColumn("_fields", F.expr(f"explode(transform(array({wrapped}), pair -> {fields}))"))
+    for name, value in (("_pair", pair), ("_fields", fields)):
+        lines = lines.withColumn(name, F.expr(f"stack(1, {value})"))
+    return lines
 
 
 def parse_feed(lines: DataFrame, schema: T.StructType, keys: Names) -> DataFrame:
@@ -61,34 +67,37 @@ def parse_feed(lines: DataFrame, schema: T.StructType, keys: Names) -> DataFrame
     mistyped), `bad_op` and `bad_payload` (an unknown field, or a value of the wrong type).
     """
     value = {field.name: f"_fields[{_text(field.name)}]" for field in schema}
-    identity = [field for field in schema if field.name in (*keys, *POSITION)]
-    payload = [field for field in schema if field not in identity and field.name != "_op"]
-    good_key = [_is_type(value[field.name], _literal_pattern(field.dataType)) for field in identity]
-    good_payload = [f"size(array_except(map_keys(_fields), array({', '.join(map(_text, schema.names))}))) = 0"] + [
-        _is_type(value[field.name], f"{_NULL}|{_literal_pattern(field.dataType)}") for field in payload
-    ]
+
+    def well_typed(names: Names, alternative: str = "") -> str:
+        patterns = {name: _literal_pattern(schema[name].dataType) + alternative for name in names}
+        return " AND ".join(_matches(_type_of(value[name]), pattern) for name, pattern in patterns.items()) or "true"
+
+    payload = [name for name in schema.names if name not in (*keys, *BOOKKEEPING)]
+    known_fields = " + ".join(f"int({field} IS NOT NULL)" for field in value.values())
     reason = f"""CASE WHEN _fields IS NULL THEN 'malformed'
-                      WHEN NOT ({" AND ".join(good_key)}) THEN 'bad_key'
+                      WHEN NOT ({well_typed([*keys, *POSITION])}) THEN 'bad_key'
                       WHEN coalesce(CAST({value["_op"]} AS string), '') NOT IN {OPS} THEN 'bad_op'
-                      WHEN NOT ({" AND ".join(good_payload)}) THEN 'bad_payload' END"""
-    parsed = {
-        field.name: F.expr(
-            f"IF(reason IS NULL, try_cast({value[field.name]} AS {field.dataType.simpleString()}), NULL)"
-        )
-        for field in schema
-    }
-    return _with_fields(lines).withColumn("reason", F.expr(reason)).withColumns(parsed).drop("_fields")
+                      WHEN size(_fields) > {known_fields} THEN 'bad_payload'
+                      WHEN NOT ({well_typed(payload, f"|{_NULL}")}) THEN 'bad_payload' END"""
+    change = f"try_variant_get(_pair, '$[0]', {_text(schema.toDDL())})"
+    return (
+        _with_fields(lines)
+        .withColumn("reason", F.expr(reason))
+        .withColumn("_change", F.expr(f"IF(reason IS NULL, {change}, NULL)"))
+        .select(*lines.columns, "reason", "_change.*")
+    )
 
 
 def feed_schema_drift(lines: DataFrame, schema: T.StructType, keys: Names) -> DataFrame:
     """Which fields and JSON types each sender uses, how often and when, and whether `schema` expects them."""
     allowed = [(field.name, _JSON_TYPE_OF[field.dataType.typeName()]) for field in schema]
-    allowed += [(name, "null") for name in schema.names if name not in (*keys, *POSITION, "_op")]
+    allowed += [(name, "null") for name in schema.names if name not in (*keys, *BOOKKEEPING)]
     expected = " OR ".join(f"(field_name = {_text(name)} AND json_type = '{kind}')" for name, kind in allowed)
-    json_type = " ".join(f"WHEN {_is_type('_value', pattern)} THEN '{name}'" for name, pattern in _JSON_TYPES.items())
+    json_type = " ".join(f"WHEN {_matches('_type', pattern)} THEN '{name}'" for name, pattern in _JSON_TYPES.items())
     return (
         _with_fields(lines)
         .selectExpr("sender", "received_at", "explode(_fields) AS (field_name, _value)")
+        .withColumn("_type", F.expr(_type_of("_value")))
         .groupBy("sender", "field_name", F.expr(f"CASE {json_type} END AS json_type"))
         .agg(
             F.count("*").alias("n_lines"), F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")

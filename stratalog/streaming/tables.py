@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from stratalog.functions.rows import POSITION, Names, packed, payload_of, verbatim
+from stratalog.functions.rows import POSITION, Names, packed, payload_of, stacked, verbatim
 from stratalog.jobs.publish import newer_heads
 from stratalog.operators.history import timeline
 from stratalog.operators.skew import latest
-from stratalog.operators.time_travel import live_rows
+from stratalog.operators.time_travel import live_rows, squash_changes
 from stratalog.sources.feed import parse_feed
 from stratalog.sources.store import Store, Transaction
 from stratalog.sources.workspace import materialize
@@ -33,13 +33,14 @@ def maintain_history(changes: DataFrame, store: Store, keys: Names) -> DataStrea
     """
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
-        arrived = open_spans(batch)
-        stored = stored_for(store, "spans", arrived, keys)
-        candidates = stored.withColumn("_stored", F.lit(True)).unionByName(arrived.withColumn("_stored", F.lit(False)))
+        arrived = batch.withColumn("_valid_to", F.expr("CAST(NULL AS bigint)"))
+        within_reach = F.isnull("_valid_to") | (F.col("_valid_to") > batch.selectExpr("min(_version)").scalar())
+        stored = stored_for(store, "spans", arrived, keys).where(within_reach).withColumn("_stored", F.lit(True))
+        candidates = stacked(stored, squash_changes(arrived, keys)).repartition(*keys)
         changed = (
             latest(candidates, [*keys, "_version"], ["_seq", "_stored"])
             .withColumn("_next", F.lead("_version").over(timeline(keys)))
-            .where("NOT (_stored AND _valid_to <=> _next)")
+            .where("_stored IS NULL OR NOT _valid_to <=> _next")
             .withColumn("_valid_to", F.col("_next"))
         )
         transaction.upsert("spans", changed.select(*verbatim(arrived.columns)), [*keys, "_version"])
@@ -47,10 +48,6 @@ def maintain_history(changes: DataFrame, store: Store, keys: Names) -> DataStrea
     return into_store(changes, store, update)
 
 
-def open_spans(changes: DataFrame) -> DataFrame:
-    return changes.withColumn("_valid_to", F.expr("CAST(NULL AS bigint)"))
-
-
 def history_rows(spans: DataFrame, keys: Names) -> DataFrame:
     payload = payload_of(spans.drop("_valid_to"), keys)
     return live_rows(spans).select(
@@ -64,11 +61,11 @@ def maintain_feed_log(lines: DataFrame, store: Store, schema: StructType, keys:
     The line with the smallest `line_id` speaks for a change, whenever it arrives.
     """
     identity = [*keys, *POSITION]
+    content = [name for name in schema.names if name not in identity]
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
         parsed = materialize(parse_feed(batch, schema, keys))
-        arrived = feed_log_rows(parsed, schema, keys)
-        content = [name for name in schema.names if name not in identity]
+        arrived = parsed.where("reason IS NULL").selectExpr(*identity, "line_id", "1L AS n_lines", *verbatim(content))
         merged = (
             arrived.unionByName(stored_for(store, "log", arrived, identity))
             .groupBy(*identity)
@@ -82,9 +79,3 @@ def maintain_feed_log(lines: DataFrame, store: Store, schema: StructType, keys:
         transaction.append("quarantine", parsed.where("reason IS NOT NULL").select(*batch.columns, "reason"))
 
     return into_store(lines, store, update)
-
-
-def feed_log_rows(parsed: DataFrame, schema: StructType, keys: Names) -> DataFrame:
-    identity = [*keys, *POSITION]
-    content = [name for name in schema.names if name not in identity]
-    return parsed.where("reason IS NULL").select(*identity, "line_id", F.expr("1L AS n_lines"), *verbatim(content))

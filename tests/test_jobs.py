@@ -13,7 +13,7 @@ from stratalog.operators.time_travel import snapshot_as_of
 from stratalog.plans import commits, storage, storage_sql, streams, streams_sql
 from stratalog.plans.catalogue import KEY, KEYS, LINK, branch_log, main_log
 from stratalog.sources.files import Files
-from stratalog.sources.store import Store
+from stratalog.sources.store import MAX_PARTS, Store
 from stratalog.sources.tables import PROVENANCE, read_table
 from stratalog.streaming.sink import drain
 from stratalog.streaming.tables import maintain_heads
@@ -218,6 +218,12 @@ def test_a_stream_loses_and_doubles_nothing_across_stops(spark, odd_dir, store_d
     assert Store(spark, store_dir).notes["batch"] == streams.BATCHES - 1
 
 
+def test_a_long_stream_keeps_its_table_in_few_parts(spark, odd_dir, store_dir):
+    history = streams.stream_row_history(spark, odd_dir, batches=MAX_PARTS + 4, store_dir=store_dir)
+    assert_matches_sql(history, odd_dir, streams_sql.ROW_HISTORY)
+    assert len(Store(spark, store_dir).folders("spans")) <= MAX_PARTS
+
+
 def test_the_feed_stream_counts_each_line_once_across_stops(spark, odd_dir, store_dir):
     for published in (False, True):
         with stopped(at_manifest=3, published=published):
