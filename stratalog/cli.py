@@ -5,8 +5,9 @@ import inspect
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from stratalog.operators.snapshots import snapshot_diff
 from stratalog.plans import branches, commits, estimates, files, history, snapshots, storage, streams
 from stratalog.session import build_session
 
@@ -23,29 +24,41 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def diff(spark: SparkSession, old: str, new: str, keys: list[str]) -> DataFrame:
+    """Which rows were added, changed or removed between any two Parquet tables."""
+    return snapshot_diff(spark.read.parquet(old), spark.read.parquet(new), keys)
+
+
 def _parser() -> argparse.ArgumentParser:
     """A command per query, with an option for each of its keyword arguments."""
     parser = argparse.ArgumentParser(prog="stratalog", description=__doc__)
-    commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
-    for name, query in available_queries().items():
-        command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
-        command.add_argument("data_dir", help="the folder that holds the tables")
-        command.add_argument(
-            "--output", help="a new folder for the whole result as Parquet; without it, a few rows are shown"
-        )
+    commands = parser.add_subparsers(required=True, metavar="QUERY")
+
+    def add_command(query: Callable[..., DataFrame]) -> argparse.ArgumentParser:
+        command = commands.add_parser(query.__name__, help=query.__doc__, description=query.__doc__)
+        command.set_defaults(query=query)
+        command.add_argument("--output", help="a new folder for the whole result as Parquet; else a few rows are shown")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
+        return command
+
+    any_tables = add_command(diff)
+    any_tables.add_argument("old")
+    any_tables.add_argument("new")
+    any_tables.add_argument("--keys", nargs="+", required=True, help="the columns that identify a row")
+
+    for query in available_queries().values():
+        command = add_command(query)
+        command.add_argument("data_dir", help="the folder that holds the tables")
         for option, default in (query.__kwdefaults__ or {}).items():
-            parse = _PARSERS.get(type(default), str)
-            command.add_argument(
-                f"--{option.replace('_', '-')}", type=parse, default=default, help=f"default: {default}"
-            )
+            flag, parse = f"--{option.replace('_', '-')}", _PARSERS.get(type(default), str)
+            command.add_argument(flag, type=parse, default=default, help=f"default: {default}")
     return parser
 
 
 def main(arguments: list[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    name, master, output = (options.pop(option) for option in ("query", "master", "output"))
-    result = available_queries()[name](build_session(master), **options)
+    query, master, output = (options.pop(option) for option in ("query", "master", "output"))
+    result = query(build_session(master), **options)
     if output:
         result.write.parquet(output)
     else:

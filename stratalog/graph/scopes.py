@@ -24,7 +24,7 @@ def solve(
     """Apply `walk` to the scopes whose summed `size` is within `limit`, and `by_joins` to all others.
 
     The two must compute the same thing. A task holds one Arrow batch and one scope at a time, so the
-    limit bounds its memory whatever the data.
+    limit bounds its input however uneven the scopes are.
     """
     is_large = F.expr(f"sum({size}) > {limit.get(graph.sparkSession)} AS _large")
     oversized = graph.groupBy("scope").agg(is_large).where("_large")

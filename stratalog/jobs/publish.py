@@ -17,6 +17,7 @@ from stratalog.sources.tables import collect_metadata
 def export_releases(store: Store, log: DataFrame, versions: DataFrame, keys: Names, per_pass: int = 8) -> DataFrame:
     """Write the table at every tagged version into a folder of `releases`, list it in `manifest`, and return all.
 
+    The manifest gives each release's tag, `n_rows` and `folder`, which is null for an empty one.
     One pass over the log serves `per_pass` releases and is published on its own, so a restart, or a
     later run after new tags, writes only the releases that are missing.
     """
@@ -34,7 +35,9 @@ def export_releases(store: Store, log: DataFrame, versions: DataFrame, keys: Nam
     for chosen in batched(missing, per_pass):
         with store.transaction() as transaction:
             written = transaction.append("releases", contents(chosen), folder_per="release_version")
-            sizes = written.groupBy("release_version").agg(F.count("*").alias("n_rows"))
+            folder = F.expr("regexp_replace(min(file_path), '/[^/]*$', '') AS folder")
+            files = written.groupBy("release_version", "_metadata.file_path").count()
+            sizes = files.groupBy("release_version").agg(F.sum("count").alias("n_rows"), folder)
             listed = tagged.where(F.col("release_version").isin(*chosen))
             transaction.append("manifest", listed.join(sizes, "release_version", "left").fillna(0))
             transaction.notes.setdefault("releases", []).extend(chosen)

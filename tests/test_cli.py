@@ -1,7 +1,7 @@
 import pytest
 
 from stratalog.cli import available_queries, main
-from stratalog.plans import history
+from stratalog.plans import history, snapshots
 from tests.support import assert_rows
 
 
@@ -11,6 +11,13 @@ def test_a_query_runs_with_its_options_and_writes_its_result(spark, odd_dir, tmp
     assert_rows(spark.read.parquet(str(tmp_path / "result")), history.snapshot_as_of(spark, odd_dir, version=7))
 
 
+def test_any_two_tables_can_be_compared(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("stratalog.cli.build_session", lambda master: spark)
+    old, new = (f"{odd_dir}/{name}.parquet" for name in ("snap_base", "snap_ours"))
+    main(["diff", old, new, "--keys", "record_id", "--output", str(tmp_path / "result")])
+    assert_rows(spark.read.parquet(str(tmp_path / "result")), snapshots.snapshot_diff(spark, odd_dir))
+
+
 def test_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

@@ -120,11 +120,12 @@ def test_a_restarted_export_writes_only_the_missing_releases(spark, odd_dir, sto
     assert_matches_sql(exported, odd_dir, storage_sql.EXPORT_TAGGED_VERSIONS)
     store = Store(spark, store_dir)
     assert store.folders("releases")[:1] == first_pass
-    assert_rows(spark.read.parquet(f"{first_pass[0]}/for_release_version=30"), exported.where("release_version = 30"))
+    folder = store.read("manifest").where("release_version = 30").first().folder
+    assert_rows(spark.read.parquet(folder), exported.where("release_version = 30"))
     sizes = f"""SELECT v._version, v.release_tag, count(record_id) FROM main_versions v
         LEFT JOIN ({storage_sql.EXPORT_TAGGED_VERSIONS}) ON release_version = v._version
         WHERE v.release_tag IS NOT NULL GROUP BY ALL"""
-    assert_rows(store.read("manifest"), run_sql(odd_dir, sizes).fetchall())
+    assert_rows(store.read("manifest").drop("folder"), run_sql(odd_dir, sizes).fetchall())
 
 
 def test_a_replica_resumes_and_ignores_a_batch_sent_again(spark, odd_dir, store_dir):
