@@ -45,8 +45,8 @@ def purge_records(
         return rows
 
     def purged(log: DataFrame, *line: str) -> DataFrame:
-        kept = flagged(distinct_changes(log, [key, *line])).where("_erased IS NULL")
-        return kept.withColumn(link, F.expr(f"IF(_unlinked, NULL, {quoted(link)})")).select(*verbatim(log.columns))
+        kept = flagged(log).where("_erased IS NULL").withColumn(link, F.expr(f"IF(_unlinked, NULL, {quoted(link)})"))
+        return distinct_changes(kept.select(*verbatim(log.columns)), [key, *line])
 
     with store.transaction() as transaction:
         written = stacked(

@@ -1 +1,5 @@
-"""Functions from DataFrames to DataFrames. None of them knows where a table is stored."""
+"""Functions from DataFrames to DataFrames. None of them knows where a table is stored.
+
+Most only build a plan. Those that measure an input to choose a join, or that use an intermediate
+result twice, run those steps when they are called.
+"""

@@ -32,6 +32,7 @@ def salted_join(
 
     Left rows are salted by a hash of `spread_by`, so a retried task salts them the same way. A right
     row is copied only for the salts that ask for it: hot keys get many copies, ordinary keys one.
+    Finding those salts reads the left side's keys a second time, so materialize a costly left side.
     """
     salted = left.withColumn("_salt", salt(left, spread_by))
     demand = salted.select(*on, "_salt").distinct()

@@ -7,6 +7,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from stratalog.functions.rows import SchemaMismatch
 from stratalog.jobs import commit, publish, rewrite
 from stratalog.operators import branches
 from stratalog.operators.time_travel import snapshot_as_of
@@ -68,6 +69,19 @@ def test_a_snapshot_with_bad_keys_is_not_committed(spark, store_dir, bad_key):
         commit.commit_snapshot(commit.StoredLog(store, ["id"]), snapshot)
 
 
+def test_nothing_of_another_shape_is_committed(spark, odd_dir, store_dir):
+    store = Store(spark, store_dir)
+    with store.transaction() as transaction:
+        transaction.append("log", read_table(spark, odd_dir, "main_log").withColumnRenamed("title", "name"))
+    log = commit.StoredLog(store, KEYS, PROVENANCE)
+    with pytest.raises(SchemaMismatch):
+        commit.commit_snapshot(log, read_table(spark, odd_dir, "snap_ours"))
+    with pytest.raises(SchemaMismatch):
+        commit.commit_stage(log, read_table(spark, odd_dir, "staged_edits"))
+    with pytest.raises(SchemaMismatch):
+        commit.merge_branch(log, branch_log(spark, odd_dir), branches.Branch(0, "repricing", 60))
+
+
 def test_the_stage_is_committed_once(spark, odd_dir, store_dir):
     for published in (False, True):
         with stopped(at_manifest=2, published=published):
@@ -172,6 +186,16 @@ def test_purging_changes_nothing_else_and_is_final(spark, odd_dir, store_dir):
     assert again.where("n_removed + n_unlinked > 0").isEmpty()
 
 
+def test_a_purge_that_lets_an_erased_record_through_is_not_published(spark, odd_dir, store_dir, monkeypatch):
+    def untouched(log, keys):
+        return read_table(spark, odd_dir, "branch_log" if "branch_id" in keys else "main_log")
+
+    monkeypatch.setattr(rewrite, "distinct_changes", untouched)
+    with pytest.raises(rewrite.PurgeIncomplete):
+        storage.purge_records(spark, odd_dir, store_dir=store_dir)
+    assert "main_log" not in Store(spark, store_dir)
+
+
 def test_rebased_branches_merge_without_conflict(spark, odd_dir, store_dir):
     report = storage.rebase_branches(spark, odd_dir, store_dir=store_dir)
     store = Store(spark, store_dir)

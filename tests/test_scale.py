@@ -9,6 +9,7 @@ from stratalog import settings
 from stratalog.operators.coupling import files_changed_together
 from stratalog.operators.renames import file_renames
 from stratalog.operators.skew import Lookup, salted_join
+from stratalog.operators.snapshots import snapshot_diff
 from stratalog.plans import branches, history, snapshots
 from stratalog.sources.store import Store
 from tests.support import assert_rows, plan_of
@@ -46,6 +47,15 @@ def test_no_needless_shuffles(spark, sample_dir, shuffled, query, expected):
     assert shuffles(query(spark, sample_dir)) == expected
 
 
+def test_bucketed_snapshots_are_compared_without_any_shuffle(spark, shuffled, tmp_path):
+    for name, size in (("monday", 100), ("tuesday", 101)):
+        rows = spark.range(size).withColumn("value", F.lit(0))
+        rows.write.bucketBy(4, "id").option("path", str(tmp_path / name)).saveAsTable(name)
+    changes = snapshot_diff(spark.table("monday"), spark.table("tuesday"), ["id"])
+    assert shuffles(changes) == 0
+    assert_rows(changes, [(100, "insert", 0)])
+
+
 def test_only_the_needed_columns_are_read(spark, sample_dir):
     assert not re.search("tags|weight|editor", plan_of(history.as_of_link_join(spark, sample_dir)))
 
