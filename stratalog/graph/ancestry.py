@@ -61,20 +61,25 @@ class Ancestry:
         return nodes.agg(F.count("_reached").alias("_ways")).where("_ways = 0").drop("_ways")
 
     def best_common_ancestors(self, pairs: DataFrame, ours: str, theirs: str) -> DataFrame:
-        """Add `bases` to distinct rows that name two nodes: the common ancestors that no other one reaches.
+        """Add to distinct rows that name two nodes their `bases`, ascending, and the `deepest_base` among them.
 
-        Only the end of a common span can be one, and it is unless it ends a span of another such end.
-        `bases` is an array of (`depth`, `node`).
+        A base is a common ancestor that no other one reaches. Only the end of a common span can be
+        one, and it is unless it also ends a span of another such end.
         """
         sides = self.with_spans(self.with_spans(pairs, ours, "_ours"), theirs, "_theirs")
         ends = sides.select(*pairs.columns, F.expr(f"explode_outer({common_spans('_ours', '_theirs')}.node) AS _end"))
-
-        def listed(condition: str) -> str:
-            spans = f"filter(_spans, span -> span.node {condition} _end)"
-            return f"flatten(collect_list(transform({spans}, span -> struct(span.depth, span.node))))"
-
-        bases = F.expr(f"array_except({listed('=')}, {listed('<>')}) AS bases")
-        return self.with_spans(ends, "_end", "_spans").groupBy(*pairs.columns).agg(bases)
+        own = "transform(filter(_spans, span -> span.node = _end), span -> struct(span.depth, span.node))"
+        return (
+            self.with_spans(ends, "_end", "_spans")
+            .groupBy(*pairs.columns)
+            .agg(
+                F.expr(f"flatten(collect_list({own})) AS _ends"),
+                F.expr("flatten(collect_list(array_remove(_spans.node, _end))) AS _outranked"),
+            )
+            .withColumn("bases", F.expr("sort_array(array_except(_ends.node, _outranked))"))
+            .withColumn("deepest_base", F.expr("array_max(filter(_ends, e -> array_contains(bases, e.node))).node"))
+            .drop("_ends", "_outranked")
+        )
 
 
 def _index_by_joins(graph: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ def depths(graph: DataFrame) -> DataFrame:
 
 def _depths_by_joins(graph: DataFrame) -> DataFrame:
     nodes, edges = doubling.nodes_and_edges(graph)
-    chains = doubling.first_parent_depths(nodes, edges, "weight AS distance")
+    chains = doubling.first_parent_depths(nodes, edges, "weight AS distance").selectExpr("*", "near.scope")
+    if edges.where("NOT is_first").isEmpty():
+        return chains.selectExpr("*", "depth + 1 AS generation")
     generations = doubling.best_paths(nodes, edges, "length + 1").withColumnRenamed("score", "generation")
-    return chains.join(generations, "node").selectExpr("*", "near.scope")
+    return chains.join(generations, "node")

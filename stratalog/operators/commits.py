@@ -42,7 +42,7 @@ def branches_with_main(refs: DataFrame) -> DataFrame:
 def merge_bases(index: Ancestry, refs: DataFrame) -> DataFrame:
     """The best common ancestors of every branch and its main line. Crossing merges give several."""
     found = index.best_common_ancestors(branches_with_main(refs), "main_id", "commit_id")
-    return found.selectExpr("ref_id", "sort_array(bases.node) AS base_ids")
+    return found.selectExpr("ref_id", "bases AS base_ids")
 
 
 def _ahead_and_behind(pairs: DataFrame) -> DataFrame:

@@ -137,7 +137,7 @@ def text_merge(commits: DataFrame, revisions: DataFrame, refs: DataFrame) -> Dat
     index, trees = Ancestry(commit_graph(commits)), Trees(commits, revisions)
     branches = Lookup(branches_with_main(refs).withColumnRenamed("commit_id", "tip_id"))
     merges = index.best_common_ancestors(branches.rows.select("main_id", "tip_id").distinct(), "main_id", "tip_id")
-    merges = merges.selectExpr("main_id", "tip_id", "array_max(bases).node AS base_id")
+    merges = merges.selectExpr("main_id", "tip_id", "deepest_base AS base_id")
     paths = trees.paths_between(merges, "base_id", "tip_id")
     sides = trees.side_by_side(paths, _contents(revisions), _base="base_id", _ours="main_id", _theirs="tip_id")
     merged = _merge_files(sides.where("NOT _theirs <=> _base"))
