@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratalog.functions.digests import table_fingerprint
-from stratalog.functions.rows import Names, effect, merge_status, payload_of, shared_payload, stacked, verbatim
-from stratalog.operators.branches import Branch, branch_states, edits_of
+from stratalog.functions.rows import Names, payload_of, shared_payload, stacked, verbatim
+from stratalog.operators.branches import Branch, as_merge_changes, branch_states, edits_of
 from stratalog.operators.snapshots import snapshot_diff
 from stratalog.operators.stage import rejection, stage_outcomes, validate_keys
 from stratalog.operators.time_travel import head_version, snapshot_as_of
@@ -90,25 +90,13 @@ def merge_branch(log: StoredLog, branch_log: DataFrame, branch: Branch) -> DataF
     if merge_id not in log.store.notes:
         sides = branch_states(log.changes(), branch_log.drop(*log.provenance), log.keys, [branch])
         version = log.next_version()
-        judged = (
-            sides.withColumnsRenamed({"_head": "_ours", "_tip": "_theirs"})
-            .withColumns({"_status": merge_status("_base", "_ours", "_theirs"), "merge_id": F.lit(merge_id)})
-            .withColumn("_version", F.expr(f"IF(_status = 'theirs', {version}L, NULL)"))
-        )
+        stamp = {"_version": F.expr(f"IF(_op IS NULL, NULL, {version}L)"), "merge_id": F.lit(merge_id)}
         with log.store.transaction() as transaction:
-            judged = transaction.append("merge_reports", judged)
-            clean = _merge_changes(judged, log.keys).where("_version IS NOT NULL")
-            log.append(transaction, clean.selectExpr("*", "1L AS _seq"))
-            transaction.append("conflicts", judged.where("_status = 'conflict'").drop("_status", "_version"))
+            report = transaction.append("merge_reports", as_merge_changes(sides).withColumns(stamp))
+            clean, conflicts = report.where("_op IS NOT NULL"), report.where("_status = 'conflict'")
+            log.append(transaction, clean.select(*log.keys, "_version", F.expr("1L AS _seq"), "_op", "_row.*"))
+            three_sides = map(F.expr, ("_base", "_head AS _ours", "_tip AS _theirs"))
+            transaction.append("conflicts", conflicts.select("merge_id", "branch_id", *log.keys, *three_sides))
             transaction.notes[merge_id] = version
-    return _merge_changes(log.store.read("merge_reports").where(F.col("merge_id") == merge_id), log.keys)
-
-
-def _merge_changes(judged: DataFrame, keys: Names) -> DataFrame:
-    """Spell out the change to main for the records of a merge that have a `_version`."""
-    committed = F.isnotnull("_version")
-    change = {
-        "_op": F.when(committed, effect("_ours", "_theirs")),
-        "_row": F.when(committed, F.coalesce("_theirs", "_ours")),
-    }
-    return judged.withColumns(change).select(*keys, "_status", "_version", "_op", "_row.*")
+    report = log.store.read("merge_reports").where(F.col("merge_id") == merge_id)
+    return report.select(*log.keys, "_status", "_version", "_op", "_row.*")

@@ -5,7 +5,7 @@ branches share one `branch_log`, told apart by `branch_id`. The list of branches
 enters the plans as constants, so filters on it reach the Parquet scan.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +18,7 @@ from stratalog.functions.rows import (
     merge_status,
     payload_of,
     shared_payload,
+    stacked,
     state_after,
     verbatim,
 )
@@ -27,6 +28,8 @@ from stratalog.operators.time_travel import changes_visible_at, distinct_changes
 from stratalog.sources.tables import collect_metadata
 from stratalog.sources.workspace import materialize
 
+_NEWEST = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Branch:
@@ -65,13 +68,13 @@ def branch_snapshot(parent_log: DataFrame, own_log: DataFrame, keys: Names, fork
     return live_rows(latest(changes, keys, ["_own", *POSITION])).drop("_own")
 
 
-def lineage(branches: Sequence[Branch], name: str) -> list[Branch]:
-    """The named branch, its parent and so on, up to the one forked from main. Empty for an unknown name."""
+def lineage(branches: Sequence[Branch], start: Branch) -> list[Branch]:
+    """A branch, its parent and so on, up to the one forked from main."""
     unvisited = {branch.branch_id: branch for branch in branches}
-    path = [branch for branch in branches if branch.branch_name == name][:1]
-    while path and path[-1].parent_branch_id is not None:
+    path = [start]
+    while path[-1].parent_branch_id is not None:
         if path[-1].parent_branch_id not in unvisited:
-            raise ValueError(f"the parents of branch {name!r} don't lead to main")
+            raise ValueError(f"the parents of branch {start.branch_name!r} don't lead to main")
         path.append(unvisited.pop(path[-1].parent_branch_id))
     return path
 
@@ -192,6 +195,51 @@ def merge_branches(main_log: DataFrame, branch_log: DataFrame, keys: Names, bran
     )
 
 
+def merge_into_parents(
+    main_log: DataFrame, branch_log: DataFrame, keys: Names, paths: Sequence[Sequence[Branch]]
+) -> DataFrame:
+    """What merging the first branch of each `lineage` into its own parent would do, at any depth of nesting.
+
+    Per branch and record that it edits, `_status` is that of a three-way merge in which the parent is
+    "ours". Where only the branch changed the record, `_op` and the payload give the change to the parent.
+    """
+    columns = verbatim([*keys, *POSITION, "_op", *shared_payload(keys, main_log, branch_log.drop("branch_id"))])
+    branch_log = branch_log.select("branch_id", *columns)
+    tips = materialize(branch_tips(branch_log, keys, [path[0] for path in paths]))
+    views = main_log.sparkSession.createDataFrame(
+        [view for path in paths for view in _ancestor_views(path)],
+        "_child bigint, _side string, _depth int, branch_id bigint, _as_of bigint",
+    )
+    ancestors = stacked(main_log.select(*columns), edits_of(branch_log, [up for path in paths for up in path[1:]]))
+    forks = [branch.fork_version for path in paths for branch in path]
+    pinned = changes_visible_at(narrow_to(ancestors, tips, keys), [*keys, "branch_id"], forks)
+    requests = Lookup(views).join_from(tips.select(*keys, F.col("branch_id").alias("_child")), ["_child"], keys)
+    nearest = "min_by(_then.state, _depth) FILTER (WHERE _side = '{0}' AND _then IS NOT NULL) AS {0}"
+    sides = (
+        look_up_as_of(requests, pinned, [*keys, "branch_id"])
+        .groupBy(*keys, F.col("_child").alias("branch_id"))
+        .agg(F.expr(nearest.format("_base")), F.expr(nearest.format("_head")))
+    )
+    return as_merge_changes(tips.join(sides, ["branch_id", *keys])).select(
+        "branch_id", *keys, "_status", "_op", "_row.*"
+    )
+
+
+def _ancestor_views(path: Sequence[Branch]) -> Iterator[tuple]:
+    """Up to which version each ancestor, with None for main, shows in the parent at the fork and in it now."""
+    for side, skipped in (("_base", 0), ("_head", 1)):
+        for depth, child in enumerate(path):
+            horizon = min((branch.fork_version for branch in path[skipped : depth + 1]), default=_NEWEST)
+            yield path[0].branch_id, side, depth, child.parent_branch_id, horizon
+
+
+def as_merge_changes(sides: DataFrame) -> DataFrame:
+    """Add the `_status` of merging `_tip` into `_head` and, if only the tip changed, the `_op` and `_row` to apply."""
+    is_clean = F.expr("_status = 'theirs'")
+    change = {"_op": F.when(is_clean, effect("_head", "_tip")), "_row": F.when(is_clean, F.coalesce("_tip", "_head"))}
+    return sides.withColumn("_status", merge_status("_base", "_head", "_tip")).withColumns(change)
+
+
 def cherry_pick(
     main_log: DataFrame, branch_log: DataFrame, keys: Names, branches: Sequence[Branch], version: int
 ) -> DataFrame:

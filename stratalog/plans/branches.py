@@ -23,7 +23,8 @@ def branch_snapshot(spark: SparkSession, data_dir: str, *, name: str = "repricin
 
 def nested_branch_snapshot(spark: SparkSession, data_dir: str, *, name: str = "trial-6") -> DataFrame:
     """The catalogue on a branch of a branch, to any depth. An unknown name gives no rows."""
-    path = branches.lineage(branch_list(spark, data_dir), name)
+    listed = branch_list(spark, data_dir)
+    path = next((branches.lineage(listed, branch) for branch in listed if branch.branch_name == name), [])
     return branches.nested_branch_snapshot(*_logs(spark, data_dir), KEYS, path)
 
 
@@ -42,6 +43,13 @@ def merge_open_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     return branches.merge_branches(*_logs(spark, data_dir), KEYS, branch_list(spark, data_dir, OPEN_FORK_OF_MAIN))
 
 
+def merge_into_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each open branch, however deeply nested, would change in its own parent, and where it conflicts."""
+    listed = branch_list(spark, data_dir)
+    paths = [branches.lineage(listed, branch) for branch in listed if branch.is_open]
+    return branches.merge_into_parents(*_logs(spark, data_dir), KEYS, paths)
+
+
 def cherry_pick_version(spark: SparkSession, data_dir: str, *, version: int = 100) -> DataFrame:
     """One version of main carried over to every open branch that forked before it."""
     return branches.cherry_pick(*_logs(spark, data_dir), KEYS, branch_list(spark, data_dir, OPEN_FORK_OF_MAIN), version)

@@ -5,6 +5,7 @@ from stratalog.plans.catalogue_sql import (
     OPEN_FORKS,
     PAYLOAD,
     SPANS,
+    STATE,
     effect,
     fields,
     last_rows,
@@ -65,6 +66,27 @@ SELECT record_id, branch_ids, if(contested, 'conflict', {effect("on_main", "prop
     {fields("CASE WHEN NOT contested THEN proposed END")}
 FROM proposals"""
 
+MERGE_INTO_PARENTS = f"""
+WITH RECURSIVE views AS (
+    SELECT branch_id AS child, unnest(['base', 'head']) AS side, 0 AS depth, parent_branch_id AS line,
+        unnest([fork_version, 9223372036854775807]) AS horizon
+    FROM table_branches WHERE is_open
+    UNION ALL
+    SELECT child, side, depth + 1, parent_branch_id, least(horizon, fork_version)
+    FROM views JOIN table_branches ON branch_id = line),
+seen AS (
+    SELECT child AS branch_id, side, record_id, {STATE} AS state
+    FROM views JOIN (FROM main_log UNION ALL BY NAME FROM branch_log) logs ON {same("line", "logs.branch_id")}
+    WHERE _version <= horizon
+    QUALIFY row_number() OVER (PARTITION BY child, side, record_id ORDER BY depth, _version DESC, _seq DESC) = 1)
+SELECT branch_id, record_id, {merge_status("base.state", "head.state", "tip.state")} AS _status,
+    CASE WHEN _status = 'theirs' THEN {effect("head.state", "tip.state")} END AS _op,
+    {fields("CASE WHEN _status = 'theirs' THEN coalesce(tip.state, head.state) END")}
+FROM {_TIPS} tip JOIN table_branches USING (branch_id)
+LEFT JOIN (FROM seen WHERE side = 'base') base USING (branch_id, record_id)
+LEFT JOIN (FROM seen WHERE side = 'head') head USING (branch_id, record_id)
+WHERE is_open"""
+
 CHERRY_PICK_VERSION = f"""
 WITH spans AS {SPANS},
 judged AS (

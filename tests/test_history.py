@@ -65,8 +65,9 @@ def test_a_branch_that_repeats_main_has_nothing_to_merge(log):
 
 
 def test_a_loop_of_parent_branches_is_an_error():
+    loop = [Branch(1, "a", 5, parent_branch_id=2), Branch(2, "b", 5, parent_branch_id=1)]
     with pytest.raises(ValueError, match="don't lead to main"):
-        branches.lineage([Branch(1, "a", 5, parent_branch_id=2), Branch(2, "b", 5, parent_branch_id=1)], "a")
+        branches.lineage(loop, loop[0])
 
 
 @pytest.mark.parametrize("block_bits", [0, 40])

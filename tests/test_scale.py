@@ -10,7 +10,7 @@ from stratalog.operators.coupling import files_changed_together
 from stratalog.operators.renames import file_renames
 from stratalog.operators.skew import Lookup, salted_join
 from stratalog.operators.snapshots import snapshot_diff
-from stratalog.plans import branches, history, snapshots
+from stratalog.plans import branches, commits, history, snapshots
 from stratalog.sources.store import Store
 from tests.support import assert_rows, plan_of
 
@@ -87,6 +87,16 @@ def test_a_small_batch_filters_a_stored_table_before_it_is_shuffled(spark, shuff
     assert_rows(found, [(10, 1), (20, 1)])
 
 
+@pytest.mark.parametrize("query", [snapshots.rekeyed_records, history.history_overlap_join, commits.merge_bases])
+def test_results_survive_the_loss_of_everything_that_executors_hold(spark, odd_dir, shuffled, query):
+    result = query(spark, odd_dir)
+    rows = result.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert_rows(result, rows)
+
+
 def revisions(spark, size: int, step: int, **columns: str):
     defaults = {"revision_id": f"id + {step * size}", "repo_id": "1L", "prior_id": "bigint(NULL)", "_op": "'insert'"}
     return spark.range(size).select(*[F.expr(value).alias(name) for name, value in (defaults | columns).items()])
@@ -111,6 +121,6 @@ def test_a_huge_import_counts_towards_coupling_without_pairing_its_files(spark):
     size = 50_000
     imported = revisions(spark, size, 0, commit_id="-1L", file_path="string(id)")
     edited = revisions(spark, size, 1, commit_id="id div 2", file_path="string(id)")
-    commits = spark.range(-1, size).selectExpr("id AS commit_id", "bigint(NULL) AS merged_id")
-    pairs = files_changed_together(imported.unionByName(edited), commits)
+    ordinary = spark.range(-1, size).selectExpr("id AS commit_id", "bigint(NULL) AS merged_id")
+    pairs = files_changed_together(imported.unionByName(edited), ordinary)
     assert_rows(pairs, [(1, str(number), str(number ^ 1), 2, 2, 1.0) for number in range(size)])
