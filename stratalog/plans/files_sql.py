@@ -45,14 +45,17 @@ FILE_RENAMES = f"""
 WITH counted AS (
     SELECT revision_id, line, count(*) AS times, sum(count(*)) OVER (PARTITION BY revision_id) AS size
     FROM {_LINES} WHERE line <> '' GROUP BY revision_id, line),
+added AS MATERIALIZED (
+    SELECT commit_id, revision_id, file_path, line, times, size
+    FROM file_revisions JOIN counted USING (revision_id) WHERE _op = 'insert'),
+gone AS MATERIALIZED (
+    SELECT commit_id, deleted.revision_id, file_path, line, times, size
+    FROM file_revisions deleted JOIN counted ON counted.revision_id = prior_id WHERE _op = 'delete'),
 scored AS (
-    SELECT added.revision_id, added.commit_id, gone.file_path AS old_path, added.file_path AS new_path,
+    SELECT added.revision_id, commit_id, gone.file_path AS old_path, added.file_path AS new_path,
         gone.revision_id AS gone_id,
-        sum(least(theirs.times, ours.times)) / max(greatest(theirs.size, ours.size)) AS similarity
-    FROM file_revisions added JOIN file_revisions gone USING (commit_id)
-    JOIN counted ours ON ours.revision_id = added.revision_id
-    JOIN counted theirs ON theirs.revision_id = gone.prior_id AND theirs.line = ours.line
-    WHERE added._op = 'insert' AND gone._op = 'delete' GROUP BY ALL)
+        sum(least(gone.times, added.times)) / max(greatest(gone.size, added.size)) AS similarity
+    FROM added JOIN gone USING (commit_id, line) GROUP BY ALL)
 SELECT * EXCLUDE gone_id FROM scored WHERE similarity >= 0.5
 QUALIFY row_number() OVER (PARTITION BY revision_id ORDER BY similarity DESC, gone_id) = 1"""
 
