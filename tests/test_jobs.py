@@ -208,6 +208,9 @@ def test_rebased_branches_merge_without_conflict(spark, odd_dir, store_dir):
 
 
 def test_pruning_keeps_every_other_commit_with_its_revisions(spark, odd_dir, store_dir):
+    with stopped(at_manifest=1):
+        commits.prune_unreachable_commits(spark, odd_dir, store_dir=store_dir)
+    assert "commits" not in Store(spark, store_dir)
     pruned = commits.prune_unreachable_commits(spark, odd_dir, store_dir=store_dir)
     store = Store(spark, store_dir)
     kept, revisions = store.read("commits"), read_table(spark, odd_dir, "file_revisions")

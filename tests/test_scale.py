@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratalog import settings
+from stratalog.graph.ancestry import Ancestry
 from stratalog.operators.coupling import files_changed_together
+from stratalog.operators.patches import revision_line_diff
 from stratalog.operators.renames import file_renames
 from stratalog.operators.skew import Lookup, salted_join
 from stratalog.operators.snapshots import snapshot_diff
@@ -69,6 +71,20 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, shuffled):
     assert max(per_task) < 1.3 * 60_000 / 8
 
 
+def test_the_joins_that_are_not_salted_are_split_by_adaptive_execution(spark, shuffled, configure):
+    """Two thirds of all rows name one revision or commit. The thresholds are lowered to fit the small data."""
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1kb")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1kb")
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    rows = spark.range(30_000, numPartitions=8).selectExpr(
+        "id AS revision_id", "IF(id % 3 = 0, id - 1, 0) AS prior_id", "md5(string(id)) AS file_text"
+    )
+    index = Ancestry(spark.range(30_000).selectExpr("id AS node", "0L AS scope", "id - 1 AS first", "-1L AS second"))
+    for result in (revision_line_diff(rows), index.with_spans(rows, "prior_id", "spans")):
+        result.collect()
+        assert "skew=true" in plan_of(result)
+
+
 @pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (10_000, False)])
 def test_a_lookup_is_broadcast_by_its_measured_bytes(spark, shuffled, configure, length, is_broadcast):
     configure(settings.BROADCAST_BYTES.key, 50_000)
