@@ -1,13 +1,40 @@
 """Each operator applied, with production parameters, to its whole table in a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratalog.llm import packing, token_files
+from stratalog.llm import (
+    decontamination,
+    jaccard_join,
+    line_dedup,
+    nn_descent,
+    packing,
+    substring_dedup,
+    surrogates,
+    token_files,
+    toxicity,
+    url_filter,
+)
+from stratalog.llm.corpus import WORD
 from stratalog.llm.tokens import Vocabulary, default_tokenizer
+from stratalog.llm.url_filter import ALLOW, BLOCK, Rule
 from stratalog.sources.tables import on_all_cores, table_path
 from stratalog.sources.workspace import fresh_folder
 
+TOXIC_FROM = 0.3
+
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+
+# The session option with the key for surrogates. The fallback is public, and so fit for trials only.
+SURROGATE_SECRET = "spark.stratalog.llm.surrogateSecret"
+_TRIAL_KEY = "stratalog trial"
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -19,10 +46,21 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list the pieces with a checksum of their ids."""
-    sequences = packing.pack(_documents(spark, data_dir), Vocabulary(default_tokenizer(), end_id=1))
-    checksum = "crc32(substring(ids, 4 * offset + 1, 4 * length)) AS ids_crc32"
+    return pieces_of(_documents(spark, data_dir))
+
+
+def pieces_of(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    sequences = packing.pack(docs, Vocabulary(default_tokenizer(), end_id=1))
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
-    return pieces.selectExpr("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    ids = F.expr("substring(ids, 4 * offset + 1, 4 * length)")
+    columns = ["doc_id", "start", "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"]
+    return pieces.select(*columns, ids.alias("ids")) if with_ids else pieces.select(*columns)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that occurred before, and the numbers of the lines that went."""
+    cleaned = line_dedup.remove_repeated_lines(_documents(spark, data_dir))
+    return cleaned.withColumn("n_removed", F.size("removed_lines").cast("long"))
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +69,55 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_token_files(_documents(spark, data_dir), folder, Vocabulary(default_tokenizer(), end_id=2))
     stored = token_files.read_documents(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the embeddings with a cosine of 0.95 or more, and keep the first of each group."""
+    return nn_descent.embedding_groups(read(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page: by `URL_RULES`, or else by the trust and distrust that reach its host."""
+    pages = read(spark, data_dir, "pages")
+    return url_filter.judge_urls(pages, URL_RULES, url_filter.seed_hosts(pages, URL_RULES))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more."""
+    return jaccard_join.similarity_groups(_documents(spark, data_dir), shingle_words=4, threshold=0.85)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model that has not seen the labels of the held-out quarter."""
+    docs = _documents(spark, data_dir)
+    scored = toxicity.score_toxicity(docs, toxicity_model(docs, data_dir))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    return toxicity.train(docs, read(docs.sparkSession, data_dir, "labels").where(~_is_held_out()))
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every document whether it holds a benchmark item, and which ones it holds where."""
+    return decontamination.mark_contamination(_documents(spark, data_dir), read(spark, data_dir, "benchmark")).drop("text")
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the passages of 50 words that an earlier document holds, and give counts and a digest of what is left."""
+    cleaned = substring_dedup.remove_repeated_passages(_documents(spark, data_dir), window=50)
+    return cleaned.withColumn("kept", F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), 0)).selectExpr(
+        "doc_id", "size(kept) + n_removed AS n_words", "n_removed", "sha2(array_join(kept, ' '), 256) AS kept_sha256"
+    )
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates for its personal data, under the key in the option `SURROGATE_SECRET`."""
+    key = spark.conf.get(SURROGATE_SECRET, _TRIAL_KEY)
+    replaced = surrogates.replace_personal_data(_documents(spark, data_dir), key)
+    return replaced.withColumn("n_replaced", F.size("replacements").cast("long"))
