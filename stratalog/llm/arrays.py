@@ -49,6 +49,10 @@ def lengths_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_value_length(lists)).astype(np.int64)
 
 
+def slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))
+
+
 def chunks(texts: pa.Array) -> Iterator[slice]:
     """Slices of whole texts of about `CHUNK_BYTES` each."""
     sizes = np.asarray(pc.binary_length(texts).fill_null(0))

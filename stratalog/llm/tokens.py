@@ -1,30 +1,23 @@
 """A corpus as token ids, cut into shards of consecutive documents."""
 
 import os
-import re
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stratalog.llm.arrays import as_lists, offsets_of, owners, ranges, text_chunks
+from stratalog.llm.arrays import as_lists, offsets_of, owners, slices, text_chunks
 from stratalog.llm.corpus import KEY, KEY_DDL, key_columns, readable_text
-from stratalog.llm.words import Words
+from stratalog.llm.encoder import Encoder
 
 SHARD_BYTES = 4 << 20
 MAX_SHARDS = 1 << 20
 SHARD_ORDER = ("shard", *KEY)
 
-_REMEMBERED_WORDS = 600_000
-_SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*"""
-_PROBE = "It's  12 o'clock,\n\nAnd\tthen ́ ΟΔΟΣ naïve.  "
-
 
 def default_tokenizer() -> str:
     """The word-level vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
@@ -56,7 +49,7 @@ def tokenize(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             if "encoder" not in per_worker.value:
-                per_worker.value["encoder"] = _Encoder(per_worker.value["definition"], dtype)
+                per_worker.value["encoder"] = Encoder(per_worker.value["definition"], dtype)
             ids, offsets, ends = per_worker.value["encoder"].encode(chunk["text"], sentences)
             closed = np.split(np.insert(ids, offsets[1:], end_id), offsets_of(np.diff(offsets) + 1)[1:-1])
             columns = {name: chunk[name] for name in KEY}
@@ -75,7 +68,7 @@ def tokenize(
 def stretches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[list[dict]]:
     """Group rows sorted by `SHARD_ORDER`. A group ends with its shard, or once its ids fill `max_bytes`."""
     stretch, size = [], 0
-    for row in (row for batch in batches for at in range(0, len(batch), 256) for row in batch.slice(at, 256).to_pylist()):
+    for row in (row for rows in slices(batches, 256) for row in rows.to_pylist()):
         if stretch and (size >= max_bytes or row["shard"] != stretch[0]["shard"]):
             yield stretch
             stretch, size = [], 0
@@ -99,59 +92,3 @@ def _shard_openers(docs: DataFrame, shard_bytes: int) -> np.ndarray:
 
 def _sortable_keys(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.asarray(np.rec.fromarrays([np.asarray(rows[name]) for name in KEY]))
-
-
-class _Encoder:
-    """Encodes texts exactly as the tokenizer does.
-
-    A tokenizer that drops white space encodes each word on its own. Words repeat, so each is then encoded once
-    and remembered, which is several times faster. Any other tokenizer is given the whole texts.
-    """
-
-    def __init__(self, definition: str, dtype: np.dtype):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._dtype = dtype
-        self._remembered: dict[bytes, bytes] = {}
-        whole, *apart = self._tokenizer.encode_batch([_PROBE, *re.split(r"[ \t\n]", _PROBE)], add_special_tokens=False)
-        self._by_word = whole.ids == [token for word in apart for token in word.ids]
-
-    def encode(self, texts: pa.Array, sentences: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
-        """The ids of all texts in a row, the offsets of the texts, and if wanted the offsets of sentence ends."""
-        if not self._by_word:
-            return self._encode_whole(texts.to_pylist())
-        words = Words.of(texts)
-        spelled = self._look_up(words.spellings())
-        sizes = np.fromiter(map(len, spelled), np.int64, len(spelled)) // self._dtype.itemsize
-        lengths = sizes[words.codes]
-        ids = np.frombuffer(b"".join(spelled), self._dtype)[ranges(offsets_of(sizes)[words.codes], lengths)]
-        positions = offsets_of(lengths)
-        if not sentences:
-            return ids, positions[words.offsets], None
-        closes = np.asarray(pc.match_substring_regex(words.vocabulary, f"{_SENTENCE_END}$"))
-        return ids, positions[words.offsets], positions[1:][closes[words.codes]]
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        spelled = list(map(self._remembered.get, words))
-        for places in batched([place for place, ids in enumerate(spelled) if ids is None], 512):
-            new = [words[place].decode() for place in places]
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(encoding.ids, self._dtype).tobytes()
-            bounds = (np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * self._dtype.itemsize).tolist()
-            for place, start, end in zip(places, bounds, bounds[1:]):
-                spelled[place] = packed[start:end]
-            if len(self._remembered) < _REMEMBERED_WORDS:
-                self._remembered.update((words[place], spelled[place]) for place in places if len(words[place]) <= 32)
-        return spelled
-
-    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        encodings = self._tokenizer.encode_batch(texts, add_special_tokens=False)
-        offsets = offsets_of([len(encoding) for encoding in encodings])
-        ends = []
-        for text, encoding, offset in zip(texts, encodings, offsets):
-            stops = [match.end() for match in re.finditer(rf"{_SENTENCE_END}(?=\s)", text)]
-            ends.append(offset + np.searchsorted([start for start, _ in encoding.offsets], stops))
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self._dtype)
-        return ids, offsets, np.unique(np.concatenate(ends))
