@@ -11,6 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratalog.llm.scratch import Stored
+from stratalog.settings import Setting
+
+# Findings up to this size are broadcast. It exceeds Spark's usual threshold because the other way shuffles all texts.
+FINDINGS_BYTES = Setting("spark.stratalog.llm.findingsBytes", 32 << 20)
 
 KEY = ("_id", "_hash")
 KEY_DDL = "_id long, _hash long"
@@ -56,4 +60,5 @@ def with_findings(docs: DataFrame, findings: Stored) -> tuple[DataFrame, str]:
     name = spare_name(docs, "_found")
     packed = findings.rows.select(F.struct("*").alias(name))
     matches = [own == F.col(name)[field] for own, field in zip(key_columns(), KEY)]
-    return docs.join(F.broadcast(packed) if findings.is_small else packed.hint("shuffle_hash"), matches, "left"), name
+    is_small = findings.n_bytes <= FINDINGS_BYTES.get(docs.sparkSession)
+    return docs.join(F.broadcast(packed) if is_small else packed.hint("shuffle_hash"), matches, "left"), name

@@ -8,10 +8,9 @@ is the maximal run that all of them share, and every copy of that run but the ea
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratalog import settings
 from stratalog.llm.corpus import KEY, WORD, key_columns, with_findings
 from stratalog.llm.scratch import Scratch, Stored, store
-from stratalog.llm.suffix_array import SuffixArray, build_suffix_array, rank_band, with_total_before
+from stratalog.llm.suffix_array import SuffixArray, build_suffix_array, with_total_before
 
 MIN_LINES = 2
 LONG_LINE = 40
@@ -43,7 +42,7 @@ def _later_copies(docs: DataFrame, min_lines: int, long_line: int) -> Stored:
     if min_lines < 1:
         raise ValueError("a run has at least one line")
     with Scratch(docs.sparkSession, "line-runs") as scratch:
-        lines = scratch.write(_lines(docs, min_lines, long_line))
+        lines = scratch.write(_lines(docs, min_lines, long_line)).rows
         array = build_suffix_array(scratch, _repeated_line_ids(scratch, lines))
         copies = _maximal_runs(scratch, array).join_from(array.suffixes.rows, ["rank"], spread_by=["at"])
         is_later = (F.col("run") >= F.col("shortest_run")) & (_place() > F.col("earliest"))
@@ -67,13 +66,11 @@ def _lines(docs: DataFrame, min_lines: int, long_line: int) -> DataFrame:
     return exploded.select(*KEY, "n_lines", "pos", "col.*", F.monotonically_increasing_id().alias("at"))
 
 
-def _repeated_line_ids(scratch: Scratch, lines: Stored) -> DataFrame:
+def _repeated_line_ids(scratch: Scratch, lines: DataFrame) -> DataFrame:
     """The lines that occur more than once, with their id as `rank` and the `end` of their unbroken stretch."""
-    band_bits = (lines.count // settings.TASK_NODES.get(lines.rows.sparkSession)).bit_length()
-    repeated = lines.rows.groupBy("high", "low").count().where("count > 1")
-    band = F.shiftright("high", 64 - band_bits) if band_bits else None
-    ids = with_total_before(repeated, "count", ["high", "low"], band).selectExpr("high", "low", "before AS rank")
-    ranked = scratch.write(ids).join_from(lines.rows, ["high", "low"], spread_by=["at"])
+    repeated = lines.groupBy("high", "low").count().where("count > 1")
+    ids = with_total_before(scratch, repeated, "count", ["high", "low"]).selectExpr("high", "low", "before AS rank")
+    ranked = scratch.write(ids).join_from(lines, ["high", "low"], spread_by=["at"])
     return (
         ranked.withColumn("row", F.expr("at - pos"))
         .withColumn("stretch", F.col("pos") - F.row_number().over(Window.partitionBy("row").orderBy("pos")))
@@ -86,9 +83,8 @@ def _maximal_runs(scratch: Scratch, array: SuffixArray) -> Stored:
     """For each `rank`, the length of the `run` that its interval shares, and the place of the `earliest` copy."""
     totals = F.min("shortest_run").alias("shortest_run"), F.min(_place()).alias("earliest")
     opens = F.expr("lcp < shortest_run")
-    distinct = scratch.write(array.with_common_prefixes(*totals).withColumn("opens", opens.cast("int")))
-    numbered = with_total_before(distinct.rows, "opens", ["rank"], rank_band(F.col("rank"), array.suffixes))
-    members = numbered.withColumn("interval", F.expr("before + opens"))
+    distinct = array.with_common_prefixes(*totals).withColumn("opens", opens.cast("int"))
+    members = with_total_before(scratch, distinct, "opens", ["rank"]).withColumn("interval", F.expr("before + opens"))
     shared = F.min(F.when(opens, F.col("length")).otherwise(F.col("lcp")))
     intervals = scratch.write(members.groupBy("interval").agg(shared.alias("run"), F.min("earliest").alias("earliest")))
     return scratch.write(intervals.join_from(members.select("rank", "interval"), ["interval"], spread_by=["rank"]))

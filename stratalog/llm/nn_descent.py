@@ -86,7 +86,7 @@ def _descend(scratch: Scratch, points: DataFrame, threshold: float, descent: Des
     """The links found, in both directions, the clusters of saturated vectors, and the audited recall."""
     lists = points.sparkSession.createDataFrame([], f"{_EDGE}, is_new boolean").limit(0)
     links, n_links = lists.select("node", "neighbour"), 0
-    clusters = Stored(links.toDF("node", "component"), count=0, is_small=True, totals={})
+    clusters = Stored(links.toDF("node", "component"), count=0, n_bytes=0, totals={})
     for number in range(descent.max_passes):
         outside = _between_clusters(lists, clusters)
         floor = F.when(F.count("*") >= descent.list_size, F.min("cosine")).alias("floor")

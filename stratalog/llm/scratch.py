@@ -10,22 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructField
 
 from stratalog.operators.skew import salted_join
-from stratalog.settings import Setting
 from stratalog.sources.workspace import fresh_folder
 
-# Lower than the library's general threshold, because loops here broadcast a new table in every pass.
-BROADCAST_BYTES = Setting("spark.stratalog.llm.broadcastBytes", 16 << 20)
-
 _FORMAT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 @dataclass(frozen=True)
 class Stored:
-    """A written table, its number of rows, whether it measured small enough to broadcast, and other totals."""
+    """A written table, its number of rows, their size in memory, and other totals."""
 
     rows: DataFrame
     count: int
-    is_small: bool
+    n_bytes: int
     totals: dict[str, Any]
 
     def select(self, *columns: Column | str) -> "Stored":
@@ -39,8 +35,11 @@ class Stored:
     def join_from(
         self, left: DataFrame, on: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Join `left` to this table. If `left` may have hot keys, `spread_by` names the columns to salt it by."""
-        if self.is_small:
+        """Join `left` to this table. If `left` may have hot keys, `spread_by` names the columns to salt it by.
+
+        The table is broadcast only if it measured within the session's own threshold.
+        """
+        if self.n_bytes <= left.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
             return left.join(F.broadcast(self.rows), list(on), how)
         if spread_by:
             return salted_join(left, self.rows, on, spread_by, how)
@@ -81,7 +80,7 @@ def _write(rows: DataFrame, folder: str, totals: dict[str, Column]) -> Stored:
     measured = dict(observation.get)
     n_rows, n_bytes = measured.pop("_count"), measured.pop("_bytes")
     written = spark.read.schema(rows.schema).parquet(folder)
-    return Stored(written, n_rows, n_bytes <= BROADCAST_BYTES.get(spark), measured)
+    return Stored(written, n_rows, n_bytes, measured)
 
 
 def _bytes_of(field: StructField) -> str:

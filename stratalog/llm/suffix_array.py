@@ -11,30 +11,26 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratalog import settings
 from stratalog.functions.rows import stacked
 from stratalog.llm.scratch import Scratch, Stored
 
 
 def with_total_before(
-    rows: DataFrame, amount: str, order: Sequence[str], band: Column | None, group: Sequence[str] = ()
+    scratch: Scratch, rows: DataFrame, amount: str, order: Sequence[str], group: Sequence[str] = ()
 ) -> DataFrame:
     """Add `before`, the sum of `amount` over the earlier rows of the group. The order must have no ties.
 
-    `band` ascends with the order and cuts a large group into parts for separate tasks. None says that no group is large.
+    The rows are cut into ordered slices of equal size, so a large group is summed by many tasks.
     """
-    if band is None:
-        return rows.withColumn("before", F.sum(amount).over(Window.partitionBy(*group).orderBy(*order)) - F.col(amount))
-    banded, part = rows.withColumn("_band", band), [*group, "_band"]
-    totals = with_total_before(banded.groupBy(part).agg(F.sum(amount).alias(amount)), amount, ["_band"], None, group)
-    shifted = banded.join(totals.select(*part, F.col("before").alias("_shift")), part)
-    return with_total_before(shifted, amount, order, None, part).withColumn("before", F.expr("before + _shift"))
 
+    def running(within: Sequence[str], by: Sequence[str]) -> Column:
+        return F.sum(amount).over(Window.partitionBy(*within).orderBy(*by)) - F.col(amount)
 
-def rank_band(rank: Column, suffixes: Stored) -> Column | None:
-    """The `band` for rows that are ordered by ranks of these suffixes."""
-    size = settings.TASK_NODES.get(suffixes.rows.sparkSession)
-    return F.floor(rank / size) if suffixes.count > size else None
+    part = [*group, "_slice"]
+    sliced = scratch.write(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())).rows
+    totals = sliced.groupBy(part).agg(F.sum(amount).alias(amount))
+    shifts = totals.select(*part, running(group, ["_slice"]).alias("_shift"))
+    return sliced.join(shifts, part).withColumn("before", running(part, order) + F.col("_shift"))
 
 
 @dataclass(frozen=True)
@@ -79,7 +75,7 @@ def build_suffix_array(scratch: Scratch, symbols: DataFrame, doublings_per_pass:
         ahead = [F.lead("rank", block * width).over(sequence.orderBy("at")) for block in range(1, n_blocks)]
         with_blocks = active.withColumn("blocks", F.array_compact(F.array("rank", *ahead))).drop("rank")
         passes[width] = table = scratch.write(with_blocks, longest=F.max("_length"))
-        ranks = scratch.write(_refined_ranks(table.rows, passes[1]))
+        ranks = scratch.write(_refined_ranks(scratch, table.rows))
         width *= n_blocks
         goes_on = (table.totals["longest"] or 0) > width
         is_open = F.lit(goes_on) & (F.col("_length") >= width)
@@ -89,7 +85,7 @@ def build_suffix_array(scratch: Scratch, symbols: DataFrame, doublings_per_pass:
         active = ranks.join_from(table.rows.where(is_open), ["blocks"], spread_by=["at"])
 
 
-def _refined_ranks(suffixes: DataFrame, all_suffixes: Stored) -> DataFrame:
+def _refined_ranks(scratch: Scratch, suffixes: DataFrame) -> DataFrame:
     counted = suffixes.groupBy("blocks").count().withColumn("rank", F.get("blocks", 0))
-    band = rank_band(F.coalesce(F.get("blocks", 1), F.lit(-1)), all_suffixes)
-    return with_total_before(counted, "count", ["blocks"], band, ["rank"]).selectExpr("blocks", "rank + before AS rank")
+    ordered = with_total_before(scratch, counted, "count", ["blocks"], group=["rank"])
+    return ordered.selectExpr("blocks", "rank + before AS rank")

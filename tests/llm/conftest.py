@@ -1,14 +1,14 @@
 import pytest
 
 from stratalog import settings
-from stratalog.llm import scratch
+from stratalog.llm import corpus
 
 
 @pytest.fixture(params=["small", "large"])
 def any_size(request, configure):
     """Run a test twice: as it comes, and with the plans that tables too large for a broadcast or a task get."""
     if request.param == "large":
-        configure(scratch.BROADCAST_BYTES.key, -1)
+        configure(corpus.FINDINGS_BYTES.key, -1)
         configure("spark.sql.autoBroadcastJoinThreshold", -1)
         configure(settings.TASK_NODES.key, 16)
         configure(settings.SALTS.key, 4)
