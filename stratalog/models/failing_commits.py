@@ -15,11 +15,15 @@ _NUMBERS = {
     "_merge": "int(merged_id IS NOT NULL)",
 }
 
-# Authors come in several spellings, and the first word of a message names the kind of change.
-_TOKENS = r"""array(
-    'author:' || coalesce(lower(trim(author)), ''),
-    'verb:' || coalesce(lower(regexp_extract(message, '\\p{L}+', 0)), ''),
-    'time:' || hour(committed_at) div 2)"""
+_WORDS = r"regexp_extract_all(lower(coalesce(message, '')), '\\p{L}+', 0)"
+
+# Authors come in several spellings. The first word of a message also counts on its own: it names the kind of change.
+_TOKENS = {
+    "_author": "array(coalesce(lower(trim(author)), ''))",
+    "_words": _WORDS,
+    "_verb": f"slice({_WORDS}, 1, 1)",
+    "_time": "array(string(hour(committed_at) div 2))",
+}
 
 
 def predict_failing_commits(commits: DataFrame, revisions: DataFrame, since: datetime) -> DataFrame:
@@ -34,10 +38,9 @@ def predict_failing_commits(commits: DataFrame, revisions: DataFrame, since: dat
             "commit_id",
             "check_failed",
             f"committed_at >= {timestamp(since)} AS _is_new",
-            f"{_TOKENS} AS _tokens",
-            *[f"{number} AS {name}" for name, number in _NUMBERS.items()],
+            *[f"{feature} AS {name}" for name, feature in (_NUMBERS | _TOKENS).items()],
         )
     )
     training = described.where("NOT _is_new AND check_failed IS NOT NULL")
-    scored = learn_probability(training, described.where("_is_new"), "check_failed", list(_NUMBERS), "_tokens")
+    scored = learn_probability(training, described.where("_is_new"), "check_failed", list(_NUMBERS), list(_TOKENS))
     return scored.select("commit_id", "probability", "check_failed")

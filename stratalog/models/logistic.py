@@ -1,45 +1,104 @@
-"""Logistic regression over numeric features and optional tokens."""
+"""Logistic regression over numeric features and hashed tokens, fitted to convergence by Newton's method."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratalog.functions.rows import Names
+from stratalog.functions.rows import Names, quoted, verbatim
 
-TOKEN_BUCKETS = 1 << 15
+TOKEN_BUCKETS = 1 << 17
 
 # The L2 penalty is fixed rather than per example, so it holds back rare tokens and fades as the data grows.
 PRIOR_WEIGHT = 4.0
 
-# Every pass reads all examples, and held-out accuracy stops improving after about ten.
-MAX_PASSES = 12
+# The fit ends when a step moves no weight by more than this. The loss is strictly convex, so it always does.
+TOLERANCE = 1e-5
 
-# Sums over partitions differ in their last bits from run to run. Fewer digits make results repeatable.
+# Fewer digits hide what is left of the distance to the optimum.
 DIGITS = 4
 
 
 def learn_probability(
-    training: DataFrame, scored: DataFrame, label: str, numbers: Names, tokens: str | None = None
+    training: DataFrame, scored: DataFrame, label: str, numbers: Names, tokens: Names = (), max_examples: int = 500_000
 ) -> DataFrame:
     """Add to `scored` the `probability` that the boolean `label` is true, as learned from `training` alone.
 
-    Without examples of both kinds, every row gets the smoothed base rate.
+    At most `max_examples` training rows, drawn by their hash, are fetched for the fit. Each column of `tokens` is
+    a list of strings. Its vector has length one, so a long list doesn't outweigh the others. Without examples of
+    both kinds, every row gets the smoothed base rate.
     """
+    slots, values = _sparse_features(numbers, tokens)
+    drawn = training.orderBy(F.xxhash64(*verbatim(training.columns))).limit(max_examples)
+    sample = drawn.select(slots.alias("slots"), values.alias("values"), F.col(label).cast("double")).toArrow()
+    labels = np.asarray(sample[label])
+    if labels.all() or not labels.any():
+        return scored.withColumn("probability", F.lit(float(labels.sum() + 1) / (len(labels) + 2)))
+    weights = _fit(sample["slots"], sample["values"], labels, 1 + len(numbers) + TOKEN_BUCKETS * bool(tokens))
+
+    @F.arrow_udf("double")
+    def logit(slots: pa.Array, values: pa.Array) -> pa.Array:
+        terms = weights[np.asarray(slots.flatten())] * np.asarray(values.flatten())
+        return pa.array(np.bincount(np.asarray(slots.value_parent_indices()), terms))
+
+    return scored.withColumn("probability", F.round(1 / (1 + F.exp(-logit(slots, values))), DIGITS))
+
+
+def _sparse_features(numbers: Names, tokens: Names) -> tuple[Column, Column]:
+    """The slots of a row's features, and their values. Slot 0 is the intercept."""
+    slots = [F.sequence(F.lit(0).cast("bigint"), F.lit(len(numbers)))]
+    values = [F.array(F.lit(1.0), *verbatim(numbers))]
+    for number, name in enumerate(tokens):
+        slot = f"{1 + len(numbers)} + pmod(xxhash64({number}, token), {TOKEN_BUCKETS})"
+        slots.append(F.expr(f"array_distinct(transform({quoted(name)}, token -> {slot}))"))
+        values.append(F.array_repeat(F.pow(F.size(slots[-1]), -0.5), F.size(slots[-1])))
+    return F.concat(*slots), F.concat(*values)
+
+
+def _fit(slots: pa.ChunkedArray, values: pa.ChunkedArray, labels: np.ndarray, n_slots: int) -> np.ndarray:
+    row = np.repeat(np.arange(len(labels)), pc.list_value_length(slots))
+    (used, column), value = np.unique(pc.list_flatten(slots), return_inverse=True), np.asarray(pc.list_flatten(values))
+    prior = PRIOR_WEIGHT * (used > 0)
+
+    def per_row(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(row, value * weights[column])
+
+    def per_column(amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(column, value * amounts[row])
+
+    def loss(weights: np.ndarray) -> float:
+        return np.logaddexp(0, (1 - 2 * labels) * per_row(weights)).sum() + prior @ weights**2 / 2
+
+    def newton_step(weights: np.ndarray) -> np.ndarray:
+        chances = 0.5 + 0.5 * np.tanh(per_row(weights) / 2)
+        curvature = chances * (1 - chances)
+        step = _solve(
+            lambda direction: per_column(curvature * per_row(direction)) + prior * direction,
+            np.bincount(column, value**2 * curvature[row]) + prior,
+            per_column(labels - chances) - prior * weights,
+        )
+        while np.abs(step).max() > TOLERANCE and loss(weights + step) > loss(weights):
+            step /= 2
+        return step
+
+    weights, all_weights = np.zeros(len(used)), np.zeros(n_slots)
+    while np.abs(step := newton_step(weights)).max() > TOLERANCE:
+        weights += step
+    all_weights[used] = weights
+    return all_weights
+
 
-    def vectorized(rows: DataFrame) -> DataFrame:
-        inputs = list(numbers)
-        if tokens:
-            hasher = HashingTF(inputCol=tokens, outputCol="_hashed", numFeatures=TOKEN_BUCKETS, binary=True)
-            rows = hasher.transform(rows)
-            inputs.append("_hashed")
-        return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
-
-    examples, positives = training.agg(F.count("*"), F.count_if(label)).first()
-    if positives in (0, examples):
-        return scored.withColumn("probability", F.lit((positives + 1) / (examples + 2)))
-    learner = LogisticRegression(regParam=PRIOR_WEIGHT / examples, standardization=False, maxIter=MAX_PASSES)
-    model = learner.fit(vectorized(training).withColumn("label", F.col(label).cast("double")))
-    probability = F.round(vector_to_array("probability")[1], DIGITS)
-    return model.transform(vectorized(scored)).select(*scored.columns, probability.alias("probability"))
+def _solve(multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Preconditioned conjugate gradients, until the residual is a thousandth of the target."""
+    solution, residual, direction = np.zeros(len(target)), target, target / diagonal
+    initial = error = residual @ direction
+    while error > 1e-6 * initial:
+        moved = multiply(direction)
+        length = error / (direction @ moved)
+        solution, residual = solution + length * direction, residual - length * moved
+        previous, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + error / previous * direction
+    return solution

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from stratalog.models import logistic
 from stratalog.models.failing_commits import predict_failing_commits
 from stratalog.models.record_change import predict_record_change
 from stratalog.models.unusual_versions import unusual_versions
@@ -123,6 +124,13 @@ def test_failing_commits_are_predicted_without_seeing_their_labels(spark, large_
     assert_rows(predict_failing_commits(flipped, revisions, since).drop("check_failed"), [row[:2] for row in scored])
 
 
+@pytest.mark.parametrize("query", [estimates.predict_record_change, estimates.predict_failing_commits])
+def test_a_longer_fit_moves_no_probability(spark, large_dir, monkeypatch, query):
+    settled = {row[0]: row.probability for row in query(spark, large_dir).collect()}
+    monkeypatch.setattr(logistic, "TOLERANCE", logistic.TOLERANCE / 1000)
+    assert {row[0]: row.probability for row in query(spark, large_dir).collect()} == pytest.approx(settled, abs=0.001)
+
+
 def test_planted_accidents_are_the_only_unusual_versions(spark):
     random, prices = Random(3), dict.fromkeys(range(3000), 1000)
     log = [(record, 0, record, "insert", "name", price) for record, price in prices.items()]
