@@ -53,6 +53,10 @@ def set_digest(row_digests: str) -> Column:
 
 def table_fingerprint(table: DataFrame) -> str:
     """A short name for a table's content, in any row order, from one pass without a shuffle of rows."""
-    hashes = F.xxhash64(canonical_text(table, table.columns)).cast("decimal(38, 0)")
+    # Spark's hash skips nulls and the bounds of lists, so nulls are marked, and nested values go in as text.
+    plain = sorted(field.name for field in table.schema if isinstance(field.dataType, T.AtomicType))
+    values = [_unsigned_zeros(F.expr(quoted(name)), table.schema[name].dataType) for name in plain]
+    nested = [canonical_text(table, [name]) for name in sorted(set(table.columns).difference(plain))]
+    hashes = F.xxhash64(*values, *map(F.isnull, values), *nested).cast("decimal(38, 0)")
     rows, total = table.agg(F.count("*"), F.sum(hashes)).first()
     return f"{rows}-{int(total or 0) % 2**64:016x}"

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stratalog.functions.rows import POSITION, Names, payload_of, stacked, verbatim
+from stratalog.functions.digests import table_fingerprint
+from stratalog.functions.rows import POSITION, Names, payload_of, quoted, stacked, verbatim
 from stratalog.operators.skew import Lookup, first_per, narrow_to
-from stratalog.operators.stage import count_variants, has_null_key
+from stratalog.operators.stage import has_null_key
 from stratalog.sources.feed import parse_feed
 from stratalog.sources.store import Store
-from stratalog.sources.workspace import materialize
+from stratalog.sources.workspace import materialize, write_out
 
 
 def import_snapshot(store: Store, table: DataFrame, keys: Names) -> DataFrame:
@@ -17,10 +18,12 @@ def import_snapshot(store: Store, table: DataFrame, keys: Names) -> DataFrame:
 
     Exact copies are logged once. Every row of a key that is null or has clashing variants goes to
     `quarantine`. The report counts the rows as written. A store is loaded once, so a rerun only
-    repeats the report.
+    repeats the report, and another table or key is refused.
     """
-    if "repeated_keys" not in store:
+    if "log" not in store:
         _load_first_version(store, table, keys)
+    elif store.notes.get("imported") != [table_fingerprint(table), *keys]:
+        raise ValueError(f"{store.root} already holds the log of another table")
     logged = store.read("log").where("_version = 1").select(*keys, F.lit(1).alias("n_logged"))
     quarantined = store.read("quarantine").select(*keys, F.lit(1).alias("n_quarantined"))
     defaults = {"n_rows": 1, "n_variants": 1, "n_logged": 0, "n_quarantined": 0}
@@ -37,18 +40,30 @@ def _key_outcome(keys: Names) -> Column:
 
 
 def _load_first_version(store: Store, table: DataFrame, keys: Names) -> None:
-    """Only repeated keys are joined back, so a mostly sound table is written without a second shuffle."""
-    if "log" in store:
-        raise ValueError(f"{store.root} already holds a log")
+    """The table is read once, and reduced to its variants. Only the repeated keys are joined back to those."""
+    whole_row = verbatim(table.columns)
+    # Grouping turns -0.0 into 0.0, so floating-point values are taken from a row instead.
+    floats = {name: f"_float_{at}" for at, (name, kind) in enumerate(table.dtypes) if kind in ("float", "double")}
+    as_given = [F.first(quoted(name)).alias(alias) for name, alias in floats.items()]
+    grouped = table.groupBy(*whole_row).agg(F.count("*").alias("_copies"), *as_given)
+    restored = grouped.withColumns({name: F.col(alias) for name, alias in floats.items()})
+    variants = write_out(restored.select(*whole_row, "_copies"))
+    counts = variants.groupBy(*keys).agg(F.sum("_copies").alias("n_rows"), F.count("*").alias("n_variants"))
     columns = [*keys, "1L AS _version", "1L AS _seq", "'insert' AS _op", *verbatim(payload_of(table, keys))]
     with store.transaction() as transaction:
-        repeated = transaction.append("repeated_keys", count_variants(table, keys).where("n_rows > 1"))
-        judged = Lookup(repeated.drop("n_rows")).join_from(table, keys, spread_by=table.columns, how="left")
-        judged = judged.withColumn("reason", _key_outcome(keys))
-        loaded = judged.where("reason = 'loaded'")
-        once = loaded.where("n_variants IS NULL").unionByName(loaded.where("n_variants = 1").dropDuplicates(list(keys)))
-        transaction.append("log", once.selectExpr(*columns))
-        transaction.append("quarantine", judged.where("reason <> 'loaded'").select(*verbatim(table.columns), "reason"))
+        repeated = transaction.append("repeated_keys", counts.where("n_rows > 1"))
+        clashing = Lookup(repeated.where("n_variants > 1").drop("n_rows"))
+        judged = clashing.join_from(variants, keys, table.columns, "left").withColumn("reason", _key_outcome(keys))
+        judged = judged if clashing.is_small else write_out(judged)
+        transaction.append("log", judged.where("reason = 'loaded'").selectExpr(*columns))
+        transaction.append("quarantine", _every_copy(judged.where("reason <> 'loaded'")).select(*whole_row, "reason"))
+        transaction.notes["imported"] = [table_fingerprint(_every_copy(variants).select(*whole_row)), *keys]
+
+
+def _every_copy(variants: DataFrame, run: int = 100_000) -> DataFrame:
+    """Repeat each row `_copies` times, in runs, so that no array grows with a hot row."""
+    runs = variants.withColumn("_copies", F.expr(f"explode(sequence(_copies, 1, -{run}))"))
+    return runs.withColumn("_copies", F.expr(f"explode(sequence(1, least(_copies, {run})))"))
 
 
 def ingest_feed(store: Store, lines: DataFrame, schema: StructType, keys: Names) -> DataFrame:

@@ -7,11 +7,11 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratalog.functions.rows import POSITION, Names, packed, payload_of, state_after, verbatim
+from stratalog.functions.rows import POSITION, Names, packed, payload_of, stacked, state_after, verbatim
 from stratalog.operators.skew import latest
 from stratalog.operators.time_travel import snapshots_at
 from stratalog.sources.store import Store
-from stratalog.sources.tables import collect_metadata
+from stratalog.sources.workspace import materialize
 
 
 def export_releases(store: Store, log: DataFrame, versions: DataFrame, keys: Names, per_pass: int = 8) -> DataFrame:
@@ -19,11 +19,14 @@ def export_releases(store: Store, log: DataFrame, versions: DataFrame, keys: Nam
 
     The manifest gives each release's tag, `n_rows` and `folder`, which is null for an empty one.
     One pass over the log serves `per_pass` releases and is published on its own, so a restart, or a
-    later run after new tags, writes only the releases that are missing.
+    later run after new tags, writes only the releases that are missing. If late rows have restated a release
+    that was exported, all are written anew and replace the old ones together.
     """
     tagged = versions.where("release_tag IS NOT NULL").selectExpr("_version AS release_version", "release_tag")
-    exported = store.notes.get("releases", [])
-    missing = sorted({row.release_version for row in collect_metadata(tagged)}.difference(exported))
+    log_rows = _log_rows_up_to(log, tagged.selectExpr("release_version AS _version"))
+    exported = dict(store.notes.get("releases", []))
+    restated = any(log_rows.get(version, count) != count for version, count in exported.items())
+    missing = sorted(log_rows if restated else log_rows.keys() - exported)
 
     def contents(chosen: tuple[int, ...]) -> DataFrame:
         rows = snapshots_at(log, keys, chosen).withColumnRenamed("_as_of", "release_version")
@@ -32,24 +35,33 @@ def export_releases(store: Store, log: DataFrame, versions: DataFrame, keys: Nam
             "release_version", *keys, "release_tag", "_version", *payload
         )
 
-    for chosen in batched(missing, per_pass):
+    for chosen in batched(missing, len(missing) if restated else per_pass):
         with store.transaction() as transaction:
-            written = transaction.append("releases", contents(chosen), folder_per="release_version")
+            write = transaction.replace if restated else transaction.append
+            written = write("releases", contents(chosen), folder_per="release_version")
             folder = F.expr("regexp_replace(min(file_path), '/[^/]*$', '') AS folder")
             files = written.groupBy("release_version", "_metadata.file_path").count()
             sizes = files.groupBy("release_version").agg(F.sum("count").alias("n_rows"), folder)
             listed = tagged.where(F.col("release_version").isin(*chosen))
-            transaction.append("manifest", listed.join(sizes, "release_version", "left").fillna(0))
-            transaction.notes.setdefault("releases", []).extend(chosen)
+            write("manifest", listed.join(sizes, "release_version", "left").fillna(0))
+            earlier = [] if restated else store.notes.get("releases", [])
+            transaction.notes["releases"] = earlier + [(version, log_rows[version]) for version in chosen]
     return store.read("releases") if "releases" in store else contents(())
 
 
+def _log_rows_up_to(log: DataFrame, releases: DataFrame) -> dict[int, int]:
+    """The running sum sees one row per version."""
+    sizes = stacked(log.groupBy("_version").count(), releases)
+    running = sizes.withColumn("total", F.expr("coalesce(sum(count) OVER (ORDER BY _version), 0)"))
+    return dict(running.where("count IS NULL").select("_version", "total").collect())
+
+
 def monthly_batches(log: DataFrame) -> dict[str, DataFrame]:
     """The log cut by the calendar month of `received_at`, oldest first, in ranges that Parquet can prune by.
 
     A batch's name includes its size, so a month that has grown since the last run is loaded again.
     """
-    months = collect_metadata(log.groupBy(F.expr("trunc(date(received_at), 'month')")).count())
+    months = log.groupBy(F.expr("trunc(date(received_at), 'month')")).count().collect()
 
     def received_in(first_day: date) -> DataFrame:
         start = f"TIMESTAMP_NTZ '{first_day}'"
@@ -80,7 +92,7 @@ def refresh_replica(store: Store, batches: Mapping[str, DataFrame], keys: Names)
     for name, changes in batches.items():
         if name in store.notes.get("batches", []):
             continue
-        advanced = newer_heads(store, "replica", replica_rows(changes, keys), keys)
+        advanced = newer_heads(store, "replica", materialize(latest(replica_rows(changes, keys), keys)), keys)
         counted = advanced.withColumn("n_writes", F.expr("n_writes + coalesce(_held.n_writes, 0)")).drop("_held")
         with store.transaction() as transaction:
             transaction.upsert("replica", counted, keys)

@@ -1,8 +1,8 @@
 """Branches of a versioned table.
 
 A branch is a fork version and a log of its own edits; its parent's rows are never copied. All
-branches share one `branch_log`, told apart by `branch_id`. The list of branches is metadata and
-enters the plans as constants, so filters on it reach the Parquet scan.
+branches share one `branch_log`, told apart by `branch_id`. The branches that a job works on are
+its parameters and enter the plans as constants, so filters on them reach the Parquet scan.
 """
 
 from collections.abc import Iterator, Sequence
@@ -25,7 +25,6 @@ from stratalog.functions.rows import (
 from stratalog.functions.versions import bigint_array
 from stratalog.operators.skew import Lookup, latest, narrow_to
 from stratalog.operators.time_travel import changes_visible_at, distinct_changes, effects_of, live_rows, look_up_as_of
-from stratalog.sources.tables import collect_metadata
 from stratalog.sources.workspace import materialize
 
 _NEWEST = 2**63 - 1
@@ -41,11 +40,21 @@ class Branch:
 
 
 def list_branches(table: DataFrame) -> list[Branch]:
-    """The rows of a table of branches, by ascending id."""
-    rows = collect_metadata(table.select(*[field.name for field in fields(Branch)]))
+    """The rows of a table of branches, by ascending id. Filter the table down to those that the job is about."""
+    rows = table.select(*[field.name for field in fields(Branch)]).collect()
     return sorted((Branch(*row) for row in rows), key=lambda branch: branch.branch_id)
 
 
+def list_lineages(table: DataFrame, condition: Column | str) -> list[list[Branch]]:
+    """The `lineage` of each branch that meets the condition. Only these and their ancestors are fetched."""
+    chosen = list_branches(table.where(condition))
+    known, asked = list(chosen), {None, *(branch.branch_id for branch in chosen)}
+    while parents := {branch.parent_branch_id for branch in known} - asked:
+        known += list_branches(table.where(F.col("branch_id").isin(parents)))
+        asked |= parents
+    return [lineage(known, branch) for branch in chosen]
+
+
 def edits_of(branch_log: DataFrame, branches: Sequence[Branch]) -> DataFrame:
     ids = ", ".join(str(int(branch.branch_id)) for branch in branches)
     return branch_log.where(f"branch_id IN ({ids})" if ids else "false")
@@ -126,7 +135,13 @@ def branch_divergence(main_log: DataFrame, branch_log: DataFrame, branch_table:
     """How far each branch of main has moved from it, and the `verdict` on merging it now."""
     direct = branch_table.where("parent_branch_id IS NULL")
     branches = list_branches(direct)
-    main_versions = bigint_array(row[0] for row in collect_metadata(main_log.select("_version").distinct()))
+    forks = direct.selectExpr("branch_id", "fork_version AS _version")
+    # The running count sees one row per version and branch. A fork comes before the version that it still sees.
+    behind = (
+        stacked(forks, main_log.select("_version").distinct())
+        .withColumn("n_behind", F.expr("count_if(branch_id IS NULL) OVER (ORDER BY _version DESC, branch_id DESC)"))
+        .where("branch_id IS NOT NULL")
+    )
     ahead = edits_of(branch_log, branches).groupBy("branch_id").agg(F.count_distinct("_version").alias("n_ahead"))
     records = (
         branch_states(main_log, branch_log, keys, branches)
@@ -134,14 +149,13 @@ def branch_divergence(main_log: DataFrame, branch_log: DataFrame, branch_table:
         .groupBy("branch_id")
         .agg(F.count("*").alias("n_records"), F.expr("count_if(_status = 'conflict') AS n_conflicts"))
     )
-    behind = f"CAST(size(filter({main_versions}, v -> v > fork_version)) AS bigint) AS n_behind"
     verdict = F.expr("""CASE WHEN n_ahead = 0 THEN 'empty'
                              WHEN n_behind = 0 THEN 'fast_forward'
                              WHEN n_conflicts > 0 THEN 'conflict'
                              ELSE 'clean' END""")
     return (
-        direct.join(ahead.join(records, "branch_id"), "branch_id", "left")
-        .selectExpr("branch_id", "n_ahead", behind, "n_records", "n_conflicts")
+        behind.join(ahead.join(records, "branch_id"), "branch_id", "left")
+        .select("branch_id", "n_ahead", "n_behind", "n_records", "n_conflicts")
         .fillna(0)
         .withColumn("verdict", verdict)
     )

@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stratalog.functions.rows import BOOKKEEPING, Names, effect, payload_of, quoted, state_after, verbatim
-from stratalog.functions.versions import bigint_array
 from stratalog.operators.time_travel import live_rows, squash_changes
-from stratalog.sources.tables import collect_metadata
 
 
 def timeline(keys: Names) -> WindowSpec:
@@ -124,7 +122,8 @@ def totals_by_version(log: DataFrame, keys: Names, group: str, amount: str) -> D
     No snapshot is rebuilt. Each change leaves one group and enters another, these moves are added up
     per group and version, and a running sum over them gives the totals.
     """
-    versions = sorted(row[0] for row in collect_metadata(log.select("_version").distinct()))
+    numbers = ("row_number() OVER (ORDER BY _version) AS _number", "int(count(*) OVER ()) AS _last")
+    versions = log.select("_version").distinct().selectExpr("_version", *numbers)
     total = f"{amount}_sum"
     moves = (
         transitions(log.select(*keys, *BOOKKEEPING, group, amount), keys)
@@ -136,15 +135,17 @@ def totals_by_version(log: DataFrame, keys: Names, group: str, amount: str) -> D
         .agg(F.sum("_sign").alias("_count"), F.expr(f"sum(_sign * coalesce({quoted(amount)}, 0)) AS _amount"))
     )
     order = timeline([group])
-    unchanged = f"filter({bigint_array(versions)}, v -> v >= _from AND (_until IS NULL OR v < _until))"
     return (
-        moves.select(
+        moves.join(versions, "_version")
+        .select(
             group,
-            F.col("_version").alias("_from"),
-            F.lead("_version").over(order).alias("_until"),
+            "_number",
+            F.coalesce(F.lead("_number").over(order) - 1, "_last").alias("_unchanged_until"),
             F.sum("_count").over(order).alias("n_records"),
             F.sum("_amount").over(order).alias(total),
         )
         .where("n_records > 0")
-        .select(F.expr(f"explode({unchanged}) AS _version"), group, "n_records", total)
+        .withColumn("_number", F.expr("explode(sequence(_number, _unchanged_until))"))
+        .join(versions, "_number")
+        .select("_version", group, "n_records", total)
     )

@@ -1,5 +1,7 @@
 """Building blocks that stay parallel when one key holds a large share of all rows."""
 
+from itertools import batched, chain
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegralType, NumericType
@@ -8,6 +10,9 @@ from stratalog import settings
 from stratalog.functions.rows import POSITION, Names, quoted
 from stratalog.sources.workspace import materialize
 
+_RANGE_CELLS = 4096
+_MAX_RANGES = 128
+
 
 def first_per(rows: DataFrame, group: Names, *order: Column | str) -> DataFrame:
     """The first row of each group in the given order.
@@ -67,7 +72,7 @@ def narrow_to(table: DataFrame, wanted: DataFrame, keys: Names, exactly: bool =
     keys measure small enough they are broadcast too. Otherwise unwanted rows remain, unless `exactly`
     asks for a shuffle to remove them; that suits only a table without hot keys.
     """
-    wanted = wanted.select(*keys)
+    wanted = wanted.select(*keys).distinct()
     integers = [quoted(field.name) for field in wanted.schema if isinstance(field.dataType, IntegralType)]
     ranges = [F.expr(f"array(min({name}), max({name}))") for name in integers]
     is_small, *bounds = wanted.agg(_fits_broadcast(wanted), *ranges).first()
@@ -75,7 +80,25 @@ def narrow_to(table: DataFrame, wanted: DataFrame, keys: Names, exactly: bool =
         table = table.where("false" if low is None else f"{name} >= {low} AND {name} <= {high}")
     if is_small:
         return table.join(F.broadcast(wanted), list(keys), "left_semi")
-    return table.join(wanted.distinct(), list(keys), "left_semi") if exactly else table
+    return table.join(wanted, list(keys), "left_semi") if exactly else table
+
+
+def key_ranges(wanted: DataFrame, key: str) -> str:
+    """A condition that holds for every wanted value of an integer key, and that Parquet can skip sorted data by.
+
+    The span of the values is cut into a fixed number of cells, and the widest gaps between those are left out.
+    """
+    if not isinstance(wanted.schema[key].dataType, IntegralType):
+        return "true"
+    name = quoted(key)
+    width = wanted.selectExpr(f"max({name}) div {_RANGE_CELLS} - min({name}) div {_RANGE_CELLS} + 1").first()[0]
+    if width is None:
+        return "false"
+    per_cell = wanted.dropna(subset=[name]).groupBy(F.expr(f"{name} div {width}")).agg(F.min(name), F.max(name))
+    _, lows, highs = zip(*sorted(per_cell.collect()))
+    gaps = sorted(sorted(zip(highs, lows[1:]), key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1])
+    bounds = [lows[0], *chain(*gaps), highs[-1]]
+    return " OR ".join(f"({name} >= {low} AND {name} <= {high})" for low, high in batched(bounds, 2))
 
 
 def _fits_broadcast(rows: DataFrame) -> Column:
@@ -86,13 +109,18 @@ def _fits_broadcast(rows: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({row_bytes}), 0) <= {settings.BROADCAST_BYTES.get(rows.sparkSession)}")
 
 
+def in_slices(rows: DataFrame, order: Names) -> DataFrame:
+    """Add `_slice`, which ascends with the order and has about equally many rows, however the values are spread."""
+    return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+
+
 def rank_within(rows: DataFrame, group: Names, order: Names) -> DataFrame:
     """Add each row's `_rank` in its group, from 1, and the group's `_size`.
 
     The rows are cut into ordered slices of equal size, so a hot group spans many. Ranks are counted
     within a slice and shifted by the group's rows in earlier slices. Group columns must not be null.
     """
-    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = in_slices(rows, [*group, *order])
     whole = Window.partitionBy(*group)
     shifts = (
         sliced.groupBy(*group, "_slice")

@@ -1,6 +1,7 @@
 """Reading and comparing the catalogue's branches."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratalog.operators import branches
 from stratalog.plans.catalogue import KEYS, OPEN_FORK_OF_MAIN, branch_list, branch_log, branch_named, main_log
@@ -23,9 +24,8 @@ def branch_snapshot(spark: SparkSession, data_dir: str, *, name: str = "repricin
 
 def nested_branch_snapshot(spark: SparkSession, data_dir: str, *, name: str = "trial-6") -> DataFrame:
     """The catalogue on a branch of a branch, to any depth. An unknown name gives no rows."""
-    listed = branch_list(spark, data_dir)
-    path = next((branches.lineage(listed, branch) for branch in listed if branch.branch_name == name), [])
-    return branches.nested_branch_snapshot(*_logs(spark, data_dir), KEYS, path)
+    paths = branches.list_lineages(read_table(spark, data_dir, "table_branches"), F.col("branch_name") == name)
+    return branches.nested_branch_snapshot(*_logs(spark, data_dir), KEYS, paths[0] if paths else [])
 
 
 def branch_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +45,7 @@ def merge_open_branches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_into_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each open branch, however deeply nested, would change in its own parent, and where it conflicts."""
-    listed = branch_list(spark, data_dir)
-    paths = [branches.lineage(listed, branch) for branch in listed if branch.is_open]
+    paths = branches.list_lineages(read_table(spark, data_dir, "table_branches"), "is_open")
     return branches.merge_into_parents(*_logs(spark, data_dir), KEYS, paths)
 
 

@@ -1,6 +1,7 @@
 """What the queries over the product catalogue have in common."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratalog.operators.branches import Branch, list_branches
@@ -30,12 +31,12 @@ def branch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_changes(spark, data_dir, "branch_log")
 
 
-def branch_list(spark: SparkSession, data_dir: str, condition: str = "true") -> list[Branch]:
+def branch_list(spark: SparkSession, data_dir: str, condition: Column | str) -> list[Branch]:
     return list_branches(read_table(spark, data_dir, "table_branches").where(condition))
 
 
 def branch_named(spark: SparkSession, data_dir: str, name: str) -> Branch | None:
-    return next((branch for branch in branch_list(spark, data_dir) if branch.branch_name == name), None)
+    return next(iter(branch_list(spark, data_dir, F.col("branch_name") == name)), None)
 
 
 def open_store(spark: SparkSession, store_dir: str | None, job: str) -> Store:

@@ -8,7 +8,7 @@ from stratalog.models import failing_commits, record_change
 from stratalog.models import unusual_versions as outliers
 from stratalog.operators import sketches
 from stratalog.plans.catalogue import KEYS, main_log, open_store, read_tables
-from stratalog.sources.tables import collect_metadata, read_table
+from stratalog.sources.tables import read_table
 
 
 def approx_changed_records(
@@ -33,7 +33,7 @@ def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_snapshot_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike every two releases are, from 0 to 1."""
     releases = read_table(spark, data_dir, "main_versions").where("release_tag IS NOT NULL").select("_version")
-    return sketches.snapshot_similarity(main_log(spark, data_dir), KEYS, [row[0] for row in collect_metadata(releases)])
+    return sketches.snapshot_similarity(main_log(spark, data_dir), KEYS, [row[0] for row in releases.collect()])
 
 
 def predict_record_change(spark: SparkSession, data_dir: str, *, cutoff: int = 100, horizon: int = 20) -> DataFrame:

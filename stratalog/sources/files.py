@@ -38,14 +38,19 @@ class Files:
 
     def publish_text(self, path: str, text: str) -> None:
         """Make a file appear whole, by a rename. Raises `FileExistsError` if the name is taken."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.publish(draft, path)
+
+    def publish(self, draft: str, path: str) -> None:
+        """Give a finished file or folder its name. Raises `FileExistsError` if the name is taken."""
         try:
-            renamed = not self.exists(path) and self._fs.rename(draft, self._path(path))
+            self._fs.mkdirs(self._path(path).getParent())
+            renamed = not self.exists(path) and self._fs.rename(self._path(draft), self._path(path))
         except Py4JJavaError as error:
             raise (FileExistsError(path) if self.exists(path) else OSError(f"could not publish {path}")) from error
         if not renamed:

@@ -4,6 +4,9 @@ Spark writes every batch of rows to a new folder. A transaction then publishes o
 manifest that lists the folders of all tables, and readers follow the newest manifest. A job that
 stops halfway leaves only unlisted folders, and `notes` in the manifest tell a restart what is done.
 Nothing is overwritten or deleted, so a DataFrame that was read earlier stays valid.
+
+Rows that are looked up by key are written in the order of that key, so that Parquet's statistics lead a
+small batch to a small part of a large table.
 """
 
 import copy
@@ -12,18 +15,20 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalog.functions.rows import Names, SchemaMismatch, as_ddl, stacked, verbatim
-from stratalog.operators.skew import latest, narrow_to
+from stratalog.operators.skew import key_ranges, latest, narrow_to
 from stratalog.sources.files import Files
 
 MAX_PARTS = 8
 
+# A smaller table is scanned faster than the ranges to skip in it are worked out.
+_SKIPPABLE_BYTES = 4 << 20
+
 
 @dataclass
 class _Table:
@@ -84,10 +89,12 @@ class Store:
     def read_around(self, name: str, wanted: DataFrame, keys: Names, exactly: bool = False) -> DataFrame:
         """A table's rows with the keys in `wanted`, and perhaps others: see `narrow_to`.
 
-        The rest are shed as they are scanned, so a small batch never makes a large table shuffle.
+        Files and pages beyond the wanted ranges of the first key are skipped, and other unwanted rows are shed
+        as they are scanned. So a small batch neither reads nor shuffles a large table.
         """
-        narrow = partial(narrow_to, wanted=wanted, keys=keys, exactly=exactly)
-        return self._tables[name].read(self.spark, narrow)
+        table = self._tables[name]
+        nearby = key_ranges(wanted, keys[0]) if sum(table.parts.values()) > _SKIPPABLE_BYTES else "true"
+        return table.read(self.spark, lambda rows: narrow_to(rows.where(nearby), wanted, keys, exactly))
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
@@ -110,18 +117,18 @@ class Transaction:
     tables: dict[str, _Table]
     notes: dict[str, Any]
 
-    def append(self, name: str, rows: DataFrame, folder_per: str | None = None, rows_per_file: int = 0) -> DataFrame:
-        """Add rows, with a subfolder for each value of the column `folder_per` if that is given."""
+    def append(self, name: str, rows: DataFrame, folder_per: str | None = None, order: Names = ()) -> DataFrame:
+        """Add rows, sorted by the columns `order`, or with a subfolder for each value of the column `folder_per`."""
         table = self._table_for(name, rows, keys=[])
         if not folder_per:
-            self._fold_newest(name, table)
-        return self._write(name, table, rows, folder_per, rows_per_file)
+            self._fold_newest(name, table, order)
+        return self._write(name, table, rows, order, folder_per)
 
     def upsert(self, name: str, rows: DataFrame, keys: Names) -> DataFrame:
-        """Set one row per key. Only these rows are written, whatever the table's size."""
+        """Set one row per key. Only these rows are written, in the order of the keys, whatever the table's size."""
         table = self._table_for(name, rows, list(keys))
-        self._fold_newest(name, table)
-        return self._write(name, table, rows)
+        self._fold_newest(name, table, keys)
+        return self._write(name, table, rows, keys)
 
     def replace(self, name: str, rows: DataFrame, folder_per: str | None = None) -> DataFrame:
         self.tables.pop(name, None)
@@ -137,7 +144,7 @@ class Transaction:
             raise SchemaMismatch(f"{name} holds {table.columns} by {table.keys}, not {dict(rows.dtypes)} by {keys}")
         return table
 
-    def _fold_newest(self, name: str, table: _Table) -> None:
+    def _fold_newest(self, name: str, table: _Table, order: Names) -> None:
         """Once there are many parts, rewrite the newest as one. A part that outweighs them is left alone."""
         folders, sizes = list(table.parts), list(table.parts.values())
         start = len(folders) - 1
@@ -146,18 +153,16 @@ class Transaction:
         if len(folders) >= MAX_PARTS and start < len(folders) - 1:
             folded = table.only(folders[start:]).read(self.store.spark)
             table.parts = table.only(folders[:start]).parts
-            self._write(name, table, folded)
+            self._write(name, table, folded, order)
 
     def _write(
-        self, name: str, table: _Table, rows: DataFrame, folder_per: str | None = None, rows_per_file: int = 0
+        self, name: str, table: _Table, rows: DataFrame, order: Names, folder_per: str | None = None
     ) -> DataFrame:
         folder = f"{self.store.root}/{name}/{uuid.uuid4().hex}"
-        writer = rows.write
+        writer = (rows.orderBy(*order) if order else rows).write
         if folder_per:
             # The column also stays in the files, because a folder name loses its type and the empty string.
             writer = rows.withColumn(f"for_{folder_per}", F.col(folder_per)).write.partitionBy(f"for_{folder_per}")
-        if rows_per_file:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(folder)
         table.parts[folder] = self.store.files.size(folder)
         return table.only([folder]).read(self.store.spark)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stratalog.functions.rows import BOOKKEEPING, POSITION, Names, quoted
+from stratalog.functions.rows import BOOKKEEPING, POSITION, Names, packed, quoted, stacked, verbatim
 from stratalog.jobs.publish import newer_heads
 from stratalog.operators.branches import Branch, edits_of, fork_version
 from stratalog.sources.store import Store, Transaction
@@ -20,27 +20,46 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 def maintain_totals(changes: DataFrame, store: Store, keys: Names, group: str, amount: str) -> DataStreamWriter:
     """Keep the table `totals`: per `group`, the live records and the count, sum and maximum of `amount`.
 
-    A change takes back its record's old values and adds the new ones. A maximum can't be taken back,
-    so these moves go to a histogram of the amounts, from which the totals are read.
+    A change takes back its record's old values and adds the new ones. A maximum can't be taken back, so the
+    moves also go to the cells of a histogram. Only a group that lost its top amount reads cells that didn't change.
     """
-    value = quoted(amount)
+    value, cell = quoted(amount), ["_group", "_amount", group, amount]
+    total, top = verbatim([f"{amount}_sum", f"{amount}_max"])
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
         advanced = materialize(newer_heads(store, "heads", batch, keys))
         transaction.upsert("heads", advanced.drop("_held"), keys)
         entering = advanced.where("_op <> 'delete'").select(group, amount, F.expr("1L AS n"))
         leaving = advanced.select("_held.*").where("_op <> 'delete'").select(group, amount, F.expr("-1L AS n"))
-        moves = store.read("histogram", like=entering).unionByName(entering).unionByName(leaving)
-        histogram = transaction.replace(
-            "histogram", moves.groupBy(group, amount).agg(F.sum("n").alias("n")).where("n > 0")
+        # The hashes stand in for values that may be null. They only locate cells, so a collision does no harm.
+        moves = entering.union(leaving).withColumns(
+            {"_group": F.xxhash64(group), "_amount": F.xxhash64(amount), "_moved": F.col("n")}
         )
-        totals = histogram.groupBy(group).agg(
-            F.sum("n").alias("n_records"),
-            F.expr(f"sum(IF({value} IS NULL, 0, n)) AS n_amounts"),
-            F.expr(f"coalesce(sum(n * {value}), 0)").alias(f"{amount}_sum"),
-            F.max(amount).alias(f"{amount}_max"),
+        held = stored_for(store, "histogram", moves, cell[:2]).drop("_moved")
+        summed = stacked(moves, held).groupBy(*cell).agg(F.sum("n").alias("n"), F.sum("_moved").alias("_moved"))
+        changed = transaction.upsert("histogram", summed.where("_moved <> 0"), cell)
+        deltas = changed.selectExpr(
+            quoted(group),
+            "_moved AS n_records",
+            f"IF({value} IS NULL, 0, _moved) AS n_amounts",
+            f"_moved * coalesce({value}, 0) AS {total}",
+            f"IF(n > 0, {value}, NULL) AS {top}",
         )
-        transaction.replace("totals", totals)
+        parts = stacked(deltas, still_valid(changed)) if "totals" in store else deltas
+        sums = (F.expr(f"sum({name}) AS {name}") for name in ("n_records", "n_amounts", total))
+        totals = parts.groupBy(group).agg(*sums, F.expr(f"max({top}) AS {top}"))
+        transaction.replace("totals", totals.where("n_records > 0"))
+
+    def still_valid(changed: DataFrame) -> DataFrame:
+        """The stored totals, in which a maximum that has left gives way to its group's remaining amounts."""
+        emptied = changed.where("n = 0").select(packed([group, amount]).alias("_emptied"))
+        totals = store.read("totals").withColumn(amount, F.col(top))
+        totals = totals.join(emptied, packed([group, amount]) == F.col("_emptied"), "left")
+        bereft = totals.where("_emptied IS NOT NULL").select(F.xxhash64(group).alias("_group"))
+        cells = store.read_around("histogram", bereft, ["_group"]).where("n > 0")
+        remaining = cells.join(emptied, packed([group, amount]) == F.col("_emptied"), "left_anti")
+        kept = totals.withColumn(f"{amount}_max", F.expr(f"IF(_emptied IS NULL, {top}, NULL)"))
+        return stacked(kept, remaining.selectExpr(quoted(group), f"{value} AS {top}"))
 
     return into_store(changes.select(*keys, *BOOKKEEPING, group, amount), store, update)
 
@@ -54,10 +73,10 @@ def maintain_change_rates(
     that brings it. The windows that have already counted a record are stored as bits, 64 to a row.
     """
     seconds = int(slide.total_seconds())
-    cell = [*keys, "_block"]
+    cell, by_time = [*keys, "_block"], ["_slide", *POSITION, *keys]
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
-        fresh = transaction.append("changes", unseen(store, "changes", batch, [*keys, *POSITION]))
+        fresh = transaction.append("changes", unseen(store, "changes", batch, by_time), order=by_time)
         windowed = fresh.selectExpr("*", f"explode(sequence(_slide - {slides_per_window - 1}, _slide)) AS _window")
         visited = windowed.groupBy(*keys, F.expr("shiftright(_window, 6) AS _block")).agg(
             F.expr("bit_or(shiftleft(1L, int(_window & 63))) AS _bits")
@@ -67,8 +86,7 @@ def maintain_change_rates(
         visits = visits.select(*cell, F.expr("_bits | _counted AS _bits"), F.expr("_bits & ~_counted AS _new"))
         first_visits = (
             transaction.upsert("visits", visits.where("_new <> 0"), cell)
-            .selectExpr("_block", "_new", "explode(sequence(0, 63)) AS _bit")
-            .where("getbit(_new, _bit) = 1")
+            .selectExpr("_block", "explode(filter(sequence(0, 63), bit -> getbit(_new, bit) = 1)) AS _bit")
             .selectExpr("_block * 64 + _bit AS _window", "0L AS n_changes", "0L AS n_deletes", "1L AS n_records")
         )
         counts = first_visits.columns[1:]
@@ -93,15 +111,16 @@ def maintain_conflict_alerts(
     New edits are tallied per record, line of history and version. Alerts are worked out from the
     tallies of the records in the batch, so a hot record costs a row per version rather than per edit.
     """
-    identity = [*keys, "_on_main", "branch_id", *POSITION]
+    identity, tally = [*POSITION, *keys, "_on_main", "branch_id"], ["_on_main", "branch_id", "_version"]
 
     def add_up(tallies: DataFrame, by: Names, count: str = "n_edits", since: str = "received_at") -> DataFrame:
         return tallies.groupBy(*keys, *by).agg(F.sum("n_edits").alias(count), F.min("received_at").alias(since))
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
-        fresh = transaction.append("edits", unseen(store, "edits", batch, identity)).selectExpr("*", "1L AS n_edits")
-        added = transaction.append("tallies", add_up(fresh, ["_on_main", "branch_id", "_version"]))
-        tallies = stored_for(store, "tallies", added, keys).unionByName(added)
+        fresh = transaction.append("edits", unseen(store, "edits", batch, identity), order=identity)
+        added = fresh.selectExpr(*keys, *tally, "1L AS n_edits", "received_at")
+        summed = add_up(stored_for(store, "tallies", added, keys).unionByName(added), tally)
+        tallies = transaction.upsert("tallies", summed, [*keys, *tally])
         contested = (
             add_up(tallies.where("NOT _on_main"), ["branch_id"], count="n_branch_edits", since="_since")
             .join(tallies.where("_on_main").drop("branch_id"), list(keys))

@@ -1,28 +1,47 @@
 """Reading a table at rest as a stream, to backfill a streaming job."""
 
+import json
+import uuid
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stratalog.functions.rows import Names
-from stratalog.sources.files import file_count
 from stratalog.sources.store import Store
-from stratalog.sources.tables import read_table, table_path
+from stratalog.sources.tables import read_table
+
+_RECEIPT = "_sources.json"
+
+
+class SourceChanged(ValueError):
+    """A file that a stream has taken in was since rewritten or removed, so the stream's tables no longer match it."""
 
 
 def replay_table(store: Store, data_dir: str, name: str, batches: int, columns: Names = ("*",)) -> DataFrame:
-    """Stream `columns` of a table in about `batches` micro-batches, under the table's checked schema.
+    """Stream `columns` of the files of a table that the store hasn't seen, in about `batches` micro-batches.
 
-    A file source can't split a file. So a table of several files is streamed in place, and only a
-    single file is first cut into pieces in the store, where a restart finds them again.
+    A file source can neither split a file nor notice that one has changed. So new files are first copied, in pieces,
+    to the store's inbox, which is what the stream reads. Each such delivery appears by one rename, together with
+    a receipt that lists the size and time of its source files.
     """
-    table, folder = read_table(store.spark, data_dir, name).select(*columns), table_path(data_dir, name)
-    if file_count(table) == 1:
-        pieces = f"pieces_of_{name}"
-        if pieces not in store:
-            with store.transaction() as transaction:
-                transaction.append(pieces, table, rows_per_file=ceil(table.count() / batches))
-        table, (folder,) = store.read(pieces), store.folders(pieces)
-    per_batch = max(1, ceil(file_count(table) / batches))
-    source = store.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
-    return source.parquet(folder).select(*table.columns)
+    table, files, inbox = read_table(store.spark, data_dir, name), store.files, f"{store.root}/inbox/{name}"
+    deliveries = [f"{inbox}/{delivery}" for delivery in sorted(files.names(inbox))]
+    seen = {}
+    for delivery in deliveries:
+        seen |= json.loads(files.read_text(f"{delivery}/{_RECEIPT}"))
+    stamp = F.expr("array(_metadata.file_size, unix_millis(_metadata.file_modification_time)) AS stamp")
+    listed = {row.file_path: row for row in table.groupBy("_metadata.file_path", stamp).count().collect()}
+    if changed := [path for path in seen if path not in listed or listed[path].stamp != seen[path]]:
+        raise SourceChanged(f"{changed[0]} changed after it was streamed; add new files instead, or use a new store")
+    new = [row for path, row in listed.items() if path not in seen]
+    if new or not deliveries:
+        draft = f"{store.root}/_drafts/{uuid.uuid4().hex}"
+        arrived = table.where(F.col("_metadata.file_path").isin([row.file_path for row in new])).select(*columns)
+        arrived.write.option("maxRecordsPerFile", ceil(sum(row["count"] for row in new) / batches)).parquet(draft)
+        files.publish_text(f"{draft}/{_RECEIPT}", json.dumps({row.file_path: row.stamp for row in new}))
+        deliveries.append(f"{inbox}/{len(deliveries):012d}")
+        files.publish(draft, deliveries[-1])
+    n_pieces = sum(piece.endswith(".parquet") for piece in files.names(deliveries[-1]))
+    source = store.spark.readStream.schema(table.select(*columns).schema)
+    return source.option("maxFilesPerTrigger", ceil(n_pieces / batches)).parquet(f"{inbox}/*")

@@ -60,14 +60,14 @@ def maintain_feed_log(lines: DataFrame, store: Store, schema: StructType, keys:
 
     The line with the smallest `line_id` speaks for a change, whenever it arrives.
     """
-    identity = [*keys, *POSITION]
+    identity, by_version = [*keys, *POSITION], [*POSITION, *keys]
     content = [name for name in schema.names if name not in identity]
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
         parsed = materialize(parse_feed(batch, schema, keys))
         arrived = parsed.where("reason IS NULL").selectExpr(*identity, "line_id", "1L AS n_lines", *verbatim(content))
         merged = (
-            arrived.unionByName(stored_for(store, "log", arrived, identity))
+            arrived.unionByName(stored_for(store, "log", arrived, by_version))
             .groupBy(*identity)
             .agg(
                 F.min("line_id").alias("line_id"),
@@ -75,7 +75,7 @@ def maintain_feed_log(lines: DataFrame, store: Store, schema: StructType, keys:
                 F.min_by(packed(content), "line_id").alias("_content"),
             )
         )
-        transaction.upsert("log", merged.select("*", "_content.*").drop("_content"), identity)
+        transaction.upsert("log", merged.select("*", "_content.*").drop("_content"), by_version)
         transaction.append("quarantine", parsed.where("reason IS NOT NULL").select(*batch.columns, "reason"))
 
     return into_store(lines, store, update)

@@ -39,8 +39,15 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def store_dir(tmp_path):
+    return str(tmp_path / "store")
+
+
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,12 +1,17 @@
 """Comparing DataFrames with expected rows."""
 
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
+from stratalog.sources.files import Files
+
 
 def comparable(value):
     """A hashable form in which NaN equals NaN."""
@@ -45,3 +50,19 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stopped(at_manifest: int, published: bool = False):
+    """Expect the block to die just before, or just after, it publishes the manifest with this number."""
+    publish_text = Files.publish_text
+
+    def publish_or_stop(files, path, text):
+        is_due = path.endswith(f"/_manifests/{at_manifest:012d}.json")
+        if published or not is_due:
+            publish_text(files, path, text)
+        if is_due:
+            raise RuntimeError("stopped on purpose")
+
+    with patch.object(Files, "publish_text", publish_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield

@@ -1,45 +1,21 @@
 """What the jobs leave in their stores, and that a stop followed by a rerun leaves the same."""
 
-from contextlib import contextmanager
-from pathlib import Path
-from unittest.mock import patch
-
 import pytest
 from pyspark.sql import functions as F
 
+from stratalog import settings
 from stratalog.functions.rows import SchemaMismatch
-from stratalog.jobs import commit, publish, rewrite
+from stratalog.jobs import commit, ingest, publish, rewrite
 from stratalog.operators import branches
 from stratalog.operators.time_travel import snapshot_as_of
 from stratalog.plans import commits, storage, storage_sql, streams, streams_sql
 from stratalog.plans.catalogue import KEY, KEYS, LINK, branch_log, main_log
-from stratalog.sources.files import Files
 from stratalog.sources.store import MAX_PARTS, Store
 from stratalog.sources.tables import PROVENANCE, read_table
 from stratalog.streaming.sink import drain
 from stratalog.streaming.tables import maintain_heads
-from tests.support import assert_matches_sql, assert_rows, run_sql
-
-
-@contextmanager
-def stopped(at_manifest: int, published: bool = False):
-    """Expect the block to die just before, or just after, it publishes the manifest with this number."""
-    publish_text = Files.publish_text
-
-    def publish_or_stop(files, path, text):
-        is_due = int(Path(path).stem) == at_manifest
-        if published or not is_due:
-            publish_text(files, path, text)
-        if is_due:
-            raise RuntimeError("stopped on purpose")
-
-    with patch.object(Files, "publish_text", publish_or_stop), pytest.raises(Exception, match="stopped on purpose"):
-        yield
-
-
-@pytest.fixture
-def store_dir(tmp_path):
-    return str(tmp_path / "store")
+from tests import odd_tables
+from tests.support import assert_matches_sql, assert_rows, run_sql, stopped, table_rows
 
 
 def current_table(log):
@@ -125,6 +101,31 @@ def test_an_import_is_loaded_once(spark, odd_dir, store_dir):
     assert_rows(items.exceptAll(store.read("quarantine").drop("reason")).distinct(), logged)
 
 
+def test_another_table_is_not_taken_for_the_imported_one(spark, odd_dir, tmp_path, store_dir):
+    rows = table_rows(odd_dir, "lineitem")
+    storage.import_snapshot(spark, odd_dir, store_dir=store_dir)
+    edited = odd_tables.write({"lineitem": [rows[0] | {"l_tax": 1.0}, *rows[1:]]}, tmp_path)
+    with pytest.raises(ValueError, match="another table"):
+        storage.import_snapshot(spark, edited, store_dir=store_dir)
+
+
+def test_an_import_reads_its_table_once_and_keeps_negative_zero(spark, store_dir, configure):
+    configure(settings.BROADCAST_BYTES.key, -1)
+    rows_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda key: rows_read.add(1) or key % 8, "bigint").asNondeterministic()
+    table, store = spark.range(10).select(counted("id").alias("id"), F.lit(-0.0).alias("x")), Store(spark, store_dir)
+    assert ingest.import_snapshot(store, table, ["id"]).count() == 8
+    assert rows_read.value == 10
+    assert {str(row.x) for row in store.read("log").collect()} == {"-0.0"}
+
+
+def test_a_release_that_late_rows_restate_is_exported_again(spark, odd_dir, store_dir):
+    log, versions = main_log(spark, odd_dir), read_table(spark, odd_dir, "main_versions")
+    publish.export_releases(Store(spark, store_dir), log.where("_version <> 59"), versions, KEYS)
+    exported = storage.export_tagged_versions(spark, odd_dir, store_dir=store_dir)
+    assert_matches_sql(exported, odd_dir, storage_sql.EXPORT_TAGGED_VERSIONS)
+
+
 def test_a_restarted_export_writes_only_the_missing_releases(spark, odd_dir, store_dir):
     log, versions = main_log(spark, odd_dir), read_table(spark, odd_dir, "main_versions")
     with stopped(at_manifest=2):
@@ -228,19 +229,19 @@ def test_each_site_gets_a_bundle_of_its_own(spark, odd_dir, store_dir):
 
 
 @pytest.mark.parametrize(
-    ("query", "statement", "second_batch"),
+    ("query", "statement"),
     [
-        (streams.stream_head_table, streams_sql.HEAD_TABLE, 3),
-        (streams.stream_row_history, streams_sql.ROW_HISTORY, 3),
-        (streams.stream_category_totals, streams_sql.CATEGORY_TOTALS, 3),
-        (streams.stream_change_rates, streams_sql.CHANGE_RATES, 3),
-        (streams.stream_conflict_alerts, streams_sql.CONFLICT_ALERTS, 4),
+        (streams.stream_head_table, streams_sql.HEAD_TABLE),
+        (streams.stream_row_history, streams_sql.ROW_HISTORY),
+        (streams.stream_category_totals, streams_sql.CATEGORY_TOTALS),
+        (streams.stream_change_rates, streams_sql.CHANGE_RATES),
+        (streams.stream_conflict_alerts, streams_sql.CONFLICT_ALERTS),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_a_stream_loses_and_doubles_nothing_across_stops(spark, odd_dir, store_dir, query, statement, second_batch):
+def test_a_stream_loses_and_doubles_nothing_across_stops(spark, odd_dir, store_dir, query, statement):
     for published in (False, True):
-        with stopped(at_manifest=second_batch, published=published):
+        with stopped(at_manifest=2, published=published):
             query(spark, odd_dir, store_dir=store_dir)
     assert_matches_sql(query(spark, odd_dir, store_dir=store_dir), odd_dir, statement)
     assert Store(spark, store_dir).notes["batch"] == streams.BATCHES - 1
@@ -254,20 +255,20 @@ def test_a_long_stream_keeps_its_table_in_few_parts(spark, odd_dir, store_dir):
 
 def test_the_feed_stream_counts_each_line_once_across_stops(spark, odd_dir, store_dir):
     for published in (False, True):
-        with stopped(at_manifest=3, published=published):
+        with stopped(at_manifest=2, published=published):
             streams.stream_feed_ingest(spark, odd_dir, store_dir=store_dir)
     valid = streams.stream_feed_ingest(spark, odd_dir, store_dir=store_dir).agg(F.sum("n_lines")).first()[0]
     rejected = Store(spark, store_dir).read("quarantine").count()
     assert valid + rejected == read_table(spark, odd_dir, "feed_lines").count()
 
 
-def test_a_log_partitioned_by_version_is_streamed_and_extended_in_place(spark, odd_dir, tmp_path, store_dir):
+def test_a_log_partitioned_by_version_is_streamed_and_extended(spark, odd_dir, tmp_path, store_dir):
     read_table(spark, odd_dir, "main_log").write.partitionBy("_version").parquet(str(tmp_path / "main_log.parquet"))
     read_table(spark, odd_dir, "snap_ours").write.parquet(str(tmp_path / "snap_ours.parquet"))
     assert_matches_sql(storage.commit_snapshot(spark, tmp_path), odd_dir, storage_sql.COMMIT_SNAPSHOT)
     assert_matches_sql(streams.stream_head_table(spark, tmp_path, store_dir=store_dir), odd_dir, streams_sql.HEAD_TABLE)
     store = Store(spark, store_dir)
-    assert store.notes["batch"] == streams.BATCHES - 1 and "pieces_of_main_log" not in store
+    assert store.notes["batch"] == streams.BATCHES - 1
 
 
 def test_a_late_change_does_not_revive_a_deleted_record(spark, tmp_path, store_dir):
