@@ -40,6 +40,19 @@ class StoredLog:
         padded = stacked(log.limit(0), changes)
         return transaction.append("log", padded.select(*verbatim(log.columns))).drop(*self.provenance)
 
+    def remember_merged(self, transaction: Transaction, settled: DataFrame) -> None:
+        """Make the `_tip` of these records on their `branch_id` the base of that branch's next merge."""
+        merged = settled.select(*self.keys, "branch_id", F.col("_tip").alias("_merged"))
+        transaction.upsert("merged", merged, [*self.keys, "branch_id"])
+
+    def with_merged_bases(self, sides: DataFrame) -> DataFrame:
+        """Replace the `_base` at the fork by what was merged from the same branch since, if anything."""
+        if "merged" not in self.store:
+            return sides
+        merged = self.store.read("merged").withColumn("_known", F.lit(True))
+        joined = sides.join(merged, [*self.keys, "branch_id"], "left")
+        return joined.withColumn("_base", F.expr("IF(_known, _merged, _base)")).select(*sides.columns)
+
 
 def commit_snapshot(log: StoredLog, snapshot: DataFrame) -> DataFrame:
     """Make `snapshot` the table's content by storing what differs as one version, and return those changes.
@@ -83,12 +96,13 @@ def merge_branch(log: StoredLog, branch_log: DataFrame, branch: Branch) -> DataF
     """Commit what only the branch changed as one version, and report the `_status` of each record it edits.
 
     Main is "ours" and the branch "theirs". Records changed differently on both go to the table
-    `conflicts` with all three sides. A branch is merged once per version of its own, and always
-    against its fork, so rebase it before editing merged records again.
+    `conflicts` with all three sides. A merge is recognised by the branch's edits, so repeating it only returns
+    its report, and any further edit, however late, makes a new one. That starts from what was merged before.
     """
-    merge_id = f"merge:{branch.branch_id}@{head_version(edits_of(branch_log, [branch]))}"
+    branch_log = branch_log.drop(*log.provenance)
+    merge_id = f"merge:{branch.branch_id}@{table_fingerprint(edits_of(branch_log, [branch]))}"
     if merge_id not in log.store.notes:
-        sides = branch_states(log.changes(), branch_log.drop(*log.provenance), log.keys, [branch])
+        sides = log.with_merged_bases(branch_states(log.changes(), branch_log, log.keys, [branch]))
         version = log.next_version()
         stamp = {"_version": F.expr(f"IF(_op IS NULL, NULL, {version}L)"), "merge_id": F.lit(merge_id)}
         with log.store.transaction() as transaction:
@@ -97,6 +111,7 @@ def merge_branch(log: StoredLog, branch_log: DataFrame, branch: Branch) -> DataF
             log.append(transaction, clean.select(*log.keys, "_version", F.expr("1L AS _seq"), "_op", "_row.*"))
             three_sides = map(F.expr, ("_base", "_head AS _ours", "_tip AS _theirs"))
             transaction.append("conflicts", conflicts.select("merge_id", "branch_id", *log.keys, *three_sides))
+            log.remember_merged(transaction, report.where("_status IN ('both', 'theirs')"))
             transaction.notes[merge_id] = version
     report = log.store.read("merge_reports").where(F.col("merge_id") == merge_id)
     return report.select(*log.keys, "_status", "_version", "_op", "_row.*")

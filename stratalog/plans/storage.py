@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratalog.jobs import commit, ingest, publish, rewrite
+from stratalog.jobs import commit, ingest, landing, publish, rewrite
 from stratalog.plans.catalogue import (
     KEY,
     KEYS,
     LINK,
     OPEN_FORK_OF_MAIN,
+    branch_list,
     branch_log,
     branch_named,
     change_schema,
@@ -18,7 +19,7 @@ from stratalog.plans.catalogue import (
 )
 from stratalog.sources import feed
 from stratalog.sources.store import Store
-from stratalog.sources.tables import PAYLOAD_DDL, PROVENANCE, collect_metadata, on_all_cores, read_table, table_path
+from stratalog.sources.tables import PAYLOAD_DDL, PROVENANCE, on_all_cores, read_table, table_path
 
 
 def _stored_main_log(store: Store, data_dir: str) -> commit.StoredLog:
@@ -69,6 +70,36 @@ def merge_branch_into_main(
     return commit.merge_branch(log, branch_log(spark, data_dir), branch)
 
 
+def merge_branch_repeatedly(
+    spark: SparkSession, data_dir: str, *, name: str = "repricing", store_dir: str | None = None
+) -> DataFrame:
+    """Merge a long-lived branch into main week by week, remembering what was merged. An unknown name gives no rows."""
+    branch = branch_named(spark, data_dir, name)
+    if branch is None:
+        return spark.createDataFrame([], f"merge_no int, {KEY} bigint, outcome string, _version bigint, {PAYLOAD_DDL}")
+    log = _stored_main_log(open_store(spark, store_dir, "merge_branch_repeatedly"), data_dir)
+    return landing.merge_weekly(log, main_log(spark, data_dir), read_table(spark, data_dir, "branch_log"), branch)
+
+
+def land_change_queue(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    revert: int = 90,
+    pick_from: str = "repricing",
+    pick: int = 65,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Commit a revert, a cherry-pick and then the merge of every open branch of main, one version each."""
+    queue = [
+        landing.Step("revert", version=revert),
+        landing.Step("cherry_pick", branch_named(spark, data_dir, pick_from), pick),
+        *(landing.Step("merge", branch) for branch in branch_list(spark, data_dir, OPEN_FORK_OF_MAIN)),
+    ]
+    log = _stored_main_log(open_store(spark, store_dir, "land_change_queue"), data_dir)
+    return landing.land_queue(log, main_log(spark, data_dir), branch_log(spark, data_dir), queue)
+
+
 def rebase_branches(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Replay every open branch of main on its newest version, holding back the conflicts."""
     edits, branches = read_tables(spark, data_dir, "branch_log", "table_branches")
@@ -95,7 +126,7 @@ def compact_log(spark: SparkSession, data_dir: str, *, keep_from: int = 110, sto
     log, versions, branches = read_tables(spark, data_dir, "main_log", "main_versions", "table_branches")
     releases = versions.where("release_tag IS NOT NULL").select("_version")
     forks = branches.where("parent_branch_id IS NULL").select("fork_version")
-    pinned = [row[0] for row in collect_metadata(releases.union(forks))]
+    pinned = [row[0] for row in releases.union(forks).where(F.col("_version") < keep_from).distinct().collect()]
     store = open_store(spark, store_dir, "compact_log")
     return rewrite.compact_log(store, log, KEYS, pinned, keep_from).drop(*PROVENANCE)
 
