@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratalog.functions.rows import POSITION, Names, packed, shared_payload, stacked, state_after
-from stratalog.operators.skew import salted_join
+from stratalog.operators.skew import in_slices, salted_join
 
 _FAULTS = {
     "repeated": "_copies > 1",
@@ -16,32 +16,33 @@ _FAULTS = {
 }
 
 
-def log_audit(log: DataFrame, versions: DataFrame, keys: Names, block_bits: int = 22) -> DataFrame:
+def log_audit(log: DataFrame, versions: DataFrame, keys: Names) -> DataFrame:
     """One row per change and `fault`: repeated, impossible for the record's state, unregistered or late."""
     changes = log.groupBy(*keys, *POSITION, "_op", "received_at").agg(F.count("*").alias("_copies"))
     faults = ", ".join(f"IF({applies}, '{fault}', NULL)" for fault, applies in _FAULTS.items())
     return (
-        _with_liveness(changes, keys, block_bits)
+        _with_liveness(changes, keys)
         .join(versions.selectExpr("_version", "committed_at", "true AS _listed"), "_version", "left")
         .select(*keys, *POSITION, F.expr(f"explode(array({faults})) AS fault"))
         .where("fault IS NOT NULL")
     )
 
 
-def _with_liveness(changes: DataFrame, keys: Names, block_bits: int) -> DataFrame:
+def _with_liveness(changes: DataFrame, keys: Names) -> DataFrame:
     """Add `_was_live`, which depends on the record's preceding change.
 
-    Squashing is no help here, so a hot record is cut into blocks of 2**`block_bits` sequence numbers.
-    Most changes find their predecessor in their own block. Only the two ends of each block go on to
-    a window over the whole record, where the start of a block follows the end of the one before.
+    Squashing is no help here, so the changes are cut into slices of equal size, of which a hot record fills many.
+    Most changes find their predecessor in their own slice. Only a record's two ends in each slice go on to
+    a window over the whole record, where the start of a slice follows the end of the one before.
     """
     is_live = F.expr("_op <> 'delete'")
-    in_block = Window.partitionBy(*keys, "_version", "_block").orderBy("_seq")
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*POSITION)
     is_inner = "_inner_live IS NOT NULL AND _next_seq IS NOT NULL"
-    among_ends = Window.partitionBy(*keys, F.expr(f"IF({is_inner}, _seq, NULL)")).orderBy(*POSITION)
+    unless_an_end = F.expr(f"IF({is_inner}, xxhash64(_version, _seq), NULL)")
+    among_ends = Window.partitionBy(*keys, unless_an_end).orderBy(*POSITION)
     return (
-        changes.withColumn("_block", F.shiftright("_seq", block_bits))
-        .withColumns({"_inner_live": F.lag(is_live).over(in_block), "_next_seq": F.lead("_seq").over(in_block)})
+        in_slices(changes, [*keys, *POSITION])
+        .withColumns({"_inner_live": F.lag(is_live).over(in_slice), "_next_seq": F.lead("_seq").over(in_slice)})
         .withColumn("_was_live", F.coalesce("_inner_live", F.lag(is_live, default=False).over(among_ends)))
     )
 

@@ -3,12 +3,12 @@
 One record may draw a large share of all links, so every join on the link is salted.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratalog.functions.rows import BOOKKEEPING, POSITION, Names, quoted, verbatim
+from stratalog.functions.rows import BOOKKEEPING, POSITION, Names, quoted, stacked, verbatim
 from stratalog.operators.history import row_history, validity_spans
-from stratalog.operators.skew import salt, salted_join
+from stratalog.operators.skew import salt
 from stratalog.operators.time_travel import live_rows, look_up_as_of, squash_changes
 from stratalog.sources.workspace import materialize
 
@@ -43,17 +43,36 @@ def as_of_link_join(log: DataFrame, key: str, link: str, columns: Names) -> Data
 
 
 def _overlaps(history: DataFrame, key: str, link: str, columns: Names) -> DataFrame:
-    """Cut each linking row of a history at the rows of its target. `least` skips the null of an open end."""
+    """Cut each linking row of a history at the rows of its target. `least` skips the null of an open end.
+
+    Rows that don't overlap never meet. A target's rows are numbered, and a sweep over all starts and ends tells
+    each linking row how many of them ended before it and how many began before its own end.
+    """
+    target = [link, "_salt"]
+    linking = history.where(F.isnotnull(link)).withColumn("_salt", salt(history, [key]))
     targets = history.selectExpr(
         f"{quoted(key)} AS {quoted(link)}", "_valid_from AS _target_from", "_valid_to AS _target_to", *_linked(columns)
+    ).join(linking.select(*target).distinct(), link)
+    row = [key, "_valid_from", "_valid_to", *columns]
+    bounds = stacked(
+        targets.selectExpr(*verbatim(target), "stack(2, _target_to, -1, _target_from, 1) AS (_at, _turn)"),
+        linking.selectExpr(*verbatim([*target, *row]), "stack(2, _valid_from, 0, _valid_to, 0) AS (_at, _turn)"),
     )
+    sweep = Window.partitionBy(*target).orderBy(F.asc_nulls_last("_at"), "_turn")
+    counts = {"_ended": F.expr("count_if(_turn < 0)").over(sweep), "_begun": F.expr("count_if(_turn > 0)").over(sweep)}
+    numbered = targets.withColumn("_nth", F.count("*").over(Window.partitionBy(*target).orderBy("_target_from")))
     return (
-        salted_join(history.where(F.isnotnull(link)), targets, [link], spread_by=[key])
+        bounds.withColumns(counts)
+        .where("_turn = 0")
+        .groupBy(*target, *row)
+        .agg(F.expr("min(_ended) + 1 AS _first"), F.max("_begun").alias("_last"))
+        .where("_first <= _last")
+        .withColumn("_nth", F.expr("explode(sequence(_first, _last))"))
+        .join(numbered, [*target, "_nth"])
         .withColumns({
             "_valid_from": F.greatest("_valid_from", "_target_from"),
             "_valid_to": F.least("_valid_to", "_target_to"),
         })
-        .where("_valid_to IS NULL OR _valid_from < _valid_to")
         .select(key, "_valid_from", "_valid_to", link, *columns, *[f"linked_{name}" for name in columns])
     )
 

@@ -12,9 +12,8 @@ from stratalog.sources.workspace import materialize
 
 _AS_OLD = {"revision_id": "_old_id", "file_path": "old_path", "_size": "_old_size", "_shared": "_old_shared"}
 _LONGER = "greatest(_size, _old_size)"
-
-# Spark intersects arrays of strings by hashing, but arrays of structs by comparing all pairs.
-_COMMON = "size(array_intersect(_shared._token, _old_shared._token))"
+_SIMILARITY = f"size(array_intersect(_tokens, _old_tokens)) / {_LONGER}"
+_LAST_TILE = "col._holders div 64"
 
 
 def _deleted_texts(revisions: DataFrame) -> DataFrame:
@@ -48,25 +47,33 @@ def file_lineage(revisions: DataFrame) -> DataFrame:
 def file_renames(revisions: DataFrame, threshold: float = 0.5) -> DataFrame:
     """For each inserted file, the most similar file that the same commit deleted, if it reaches `threshold`.
 
-    Similarity is the number of common non-empty lines over the longer file's. The result is exact,
-    though inserts and deletes are never all compared: files that are alike enough must share one of
+    Similarity is the number of common non-empty lines over the longer file's.
+    """
+    added = narrow_to(revisions.where("_op = 'insert'"), revisions.where("_op = 'delete'"), ["commit_id"])
+    return closest_sources(_deleted_texts(revisions), added, threshold)
+
+
+def closest_sources(deleted: DataFrame, added: DataFrame, threshold: float) -> DataFrame:
+    """Match the `file_text` of each added file with the most similar `old_text` deleted under the same `commit_id`.
+
+    The result is exact, though the two are never all compared: files that are alike enough must share one of
     their rarest lines (prefix filtering; Bayardo, Ma and Srikant, WWW 2007). A first guess at each
     insert's partner raises its bar, which keeps common boilerplate from proposing pairs, and files
     that can't be told apart are compared only once.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    files = materialize(_line_profiles(revisions, threshold))
+    files = materialize(_line_profiles(deleted, added, threshold))
     added = files.where("_added").withColumnRenamed("file_path", "new_path")
     deleted = files.where("NOT _added").withColumnsRenamed(_AS_OLD)
-    old_files = deleted.select(*_AS_OLD.values())
-    new_files = first_per(added, ["_profile"], "revision_id")
+    old_files = deleted.selectExpr("_old_id", "old_path", "_old_size", "_old_shared._token AS _old_tokens")
+    new_files = first_per(added, ["_profile"], "revision_id").withColumn("_tokens", F.col("_shared._token"))
 
+    pairs = _candidates(new_files, first_per(deleted, ["_profile"], "_old_id"), old_files, threshold)
+    described = pairs.join(new_files.select("revision_id", "_profile", "_size", "_tokens"), "revision_id")
     scored = (
-        _candidates(new_files, first_per(deleted, ["_profile"], "_old_id"), old_files)
-        .join(new_files, "_profile")
-        .join(old_files, "_old_id")
-        .selectExpr("_profile", "_old_id", "old_path", f"{_COMMON} / {_LONGER} AS similarity")
+        salted_join(described, old_files, ["_old_id"], spread_by=["revision_id"])
+        .selectExpr("_profile", "_old_id", "old_path", f"{_SIMILARITY} AS similarity")
         .where(F.col("similarity") >= threshold)
     )
     best = first_per(scored, ["_profile"], F.desc("similarity"), "_old_id")
@@ -74,30 +81,41 @@ def file_renames(revisions: DataFrame, threshold: float = 0.5) -> DataFrame:
     return renamed.select("revision_id", "commit_id", "old_path", "new_path", "similarity")
 
 
-def _candidates(new_files: DataFrame, distinct_old_files: DataFrame, old_files: DataFrame) -> DataFrame:
-    """The pairs that could be at least as similar as the first guess, a holder of the new file's rarest line."""
-    guessed = new_files.withColumn("_old_id", F.expr("_shared[0]._holder")).join(old_files, "_old_id", "left")
-    needed_to_match_guess = f"greatest(_needed, ({_COMMON} * _size - 1) div {_LONGER} + 1)"
-    probes = guessed.selectExpr("commit_id", "_profile", _rarest("_shared", needed_to_match_guess))
-    offers = distinct_old_files.selectExpr("commit_id", "_old_id", _rarest("_old_shared", "_needed"))
-    return probes.join(offers, ["commit_id", "_token"]).select("_profile", "_old_id").distinct()
+def _candidates(new_files: DataFrame, distinct_old: DataFrame, old_files: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that could be at least as similar as the first guess, a holder of the new file's rarest line.
 
-
-def _rarest(shared: str, needed: str) -> str:
-    """So many of a file's rarest lines that a partner with `needed` common lines must have one of them."""
-    return f"explode(slice({shared}._token, 1, int(size({shared}) - {needed} + 1))) AS _token"
+    Two files have no more in common than either has `_left` from their rarest common line on, which also rules out
+    lengths that are too far apart. The holders of a frequent line are cut into tiles, each for a task of its own.
+    """
+    guess = new_files.withColumn("_old_id", F.expr("_shared[0]._holder"))
+    probes = (
+        salted_join(guess, old_files, ["_old_id"], spread_by=["revision_id"], how="left")
+        .withColumn("_bar", F.greatest(F.expr(_SIMILARITY), F.lit(threshold)))
+        .selectExpr("revision_id", "_size", "_bar", "size(_shared) AS _n", "posexplode(_shared)")
+        .where("(_n - pos) / _size >= _bar")
+        .selectExpr("*", "col._token", "_n - pos AS _left", f"explode(sequence(0, {_LAST_TILE})) AS _tile")
+    )
+    offers = (
+        distinct_old.selectExpr("_old_id", "_old_size", "_needed", "size(_old_shared) AS _n", "posexplode(_old_shared)")
+        .where("_n - pos >= _needed")
+        .withColumn("_tile", F.expr(f"pmod(xxhash64(_old_id), {_LAST_TILE} + 1)"))
+        .selectExpr("_old_id", "_old_size", "col._token", "_n - pos AS _old_left", "_tile")
+    )
+    # The join's inputs are small and its output may be large, so its tasks must not be merged by their input size.
+    spread = probes.repartition(new_files.sparkSession.sparkContext.defaultParallelism, "_token", "_tile")
+    possible = spread.join(offers, ["_token", "_tile"]).where(f"least(_left, _old_left) / {_LONGER} >= _bar")
+    return materialize(possible.select("revision_id", "_old_id").distinct())
 
 
-def _line_profiles(revisions: DataFrame, threshold: float) -> DataFrame:
+def _line_profiles(deleted: DataFrame, added: DataFrame, threshold: float) -> DataFrame:
     """The inserted (`_added`) and deleted files that have the `_needed` lines for a match.
 
     `_shared` lists, rarest first, those of a file's `_size` lines that occur on the other side of its
-    commit. A `_token` is a line with the number of its occurrence, so sets of tokens intersect like
+    commit. A `_token` is an integer for one occurrence of a line, so sets of tokens intersect like
     the texts do. Files with equal `_profile` are equally similar to every other.
     """
     columns = ("commit_id", "revision_id", "file_path")
-    deleted = _deleted_texts(revisions).selectExpr(*columns, "false AS _added", "old_text AS _text")
-    added = narrow_to(revisions.where("_op = 'insert'"), revisions.where("_op = 'delete'"), ["commit_id"])
+    deleted = deleted.selectExpr(*columns, "false AS _added", "old_text AS _text")
     file = (*columns, "_added", "_size")
     lines = materialize(
         deleted.union(added.selectExpr(*columns, "true", "file_text"))
@@ -106,9 +124,9 @@ def _line_profiles(revisions: DataFrame, threshold: float) -> DataFrame:
         .groupBy(*file, "_text")
         .count()
         .selectExpr(*file, "_text", "explode(sequence(1, count)) AS _nth")
-        .selectExpr(*file, "_nth || ':' || _text AS _token")
+        .selectExpr(*file, "_nth || ':' || _text AS _line")
     )
-    line = ["commit_id", "_token"]
+    line = ["commit_id", "_line"]
     on_both_sides = (
         lines.groupBy(*line)
         .agg(
@@ -117,6 +135,7 @@ def _line_profiles(revisions: DataFrame, threshold: float) -> DataFrame:
             F.expr("bool_or(_added) AS _wanted"),
         )
         .where("_wanted AND _holders > 0")
+        .withColumn("_token", F.monotonically_increasing_id())
     )
     return (
         Lookup(on_both_sides.drop("_wanted"))

@@ -70,7 +70,9 @@ def test_a_loop_of_parent_branches_is_an_error():
         branches.lineage(loop, loop[0])
 
 
-@pytest.mark.parametrize("block_bits", [0, 40])
-def test_audit_does_not_depend_on_how_a_hot_record_is_cut(spark, odd_dir, block_bits):
+@pytest.mark.parametrize("n_slices", [1, 40])
+def test_audit_does_not_depend_on_how_a_hot_record_is_cut(spark, odd_dir, configure, n_slices):
+    configure("spark.sql.shuffle.partitions", n_slices)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     log, versions = (read_table(spark, odd_dir, name) for name in ("main_log", "main_versions"))
-    assert_matches_sql(audit.log_audit(log, versions, ["record_id"], block_bits), odd_dir, LOG_AUDIT)
+    assert_matches_sql(audit.log_audit(log, versions, ["record_id"]), odd_dir, LOG_AUDIT)

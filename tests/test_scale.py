@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from stratalog import settings
 from stratalog.graph.ancestry import Ancestry
+from stratalog.operators import renames
+from stratalog.operators.branches import branch_divergence
 from stratalog.operators.coupling import files_changed_together
+from stratalog.operators.history import totals_by_version
+from stratalog.operators.links import history_overlap_join
 from stratalog.operators.patches import revision_line_diff
 from stratalog.operators.renames import file_renames
-from stratalog.operators.skew import Lookup, salted_join
+from stratalog.operators.skew import Lookup, in_slices, salted_join
 from stratalog.operators.snapshots import snapshot_diff
 from stratalog.plans import branches, commits, history, snapshots
 from stratalog.sources.store import Store
+from stratalog.sources.tables import SCHEMAS
 from tests.support import assert_rows, plan_of
 
 
@@ -140,3 +145,39 @@ def test_a_huge_import_counts_towards_coupling_without_pairing_its_files(spark):
     ordinary = spark.range(-1, size).selectExpr("id AS commit_id", "bigint(NULL) AS merged_id")
     pairs = files_changed_together(imported.unionByName(edited), ordinary)
     assert_rows(pairs, [(1, str(number), str(number ^ 1), 2, 2, 1.0) for number in range(size)])
+
+
+def test_a_log_may_have_any_number_of_versions(spark):
+    size = 200_000
+    columns = "id AS _version", "1L AS _seq", "'insert' AS _op", "'a' AS shelf", "2 AS n"
+    log = spark.range(1, size + 1).selectExpr("id", *columns)
+    totals = totals_by_version(log, ["id"], "shelf", "n")
+    assert totals.where("n_records = _version AND n_sum = 2 * _version").count() == size
+    forks = spark.createDataFrame([(1, "topic", None, 10, True, None)], SCHEMAS["table_branches"])
+    edits = log.where("id = 11").selectExpr("*", "1L AS branch_id")
+    assert_rows(branch_divergence(log, edits, forks, ["id"]), [(1, 1, size - 10, 1, 0, "clean")])
+
+
+def test_a_hot_record_is_sliced_evenly_whatever_the_gaps_in_its_sequence(spark, shuffled):
+    changes = spark.range(40_000).selectExpr("1 AS key", "id * 5000000 AS _seq")
+    assert max(row[1] for row in in_slices(changes, ["key", "_seq"]).groupBy("_slice").count().collect()) < 1.5 * 5000
+
+
+def test_long_histories_are_joined_without_pairing_their_rows(spark):
+    """Two records that link to each other and change in turn. All pairs of their rows would be five billion."""
+    size = 100_000
+    columns = "id AS _version", "1L AS _seq", "'upsert' AS _op", "1 - id % 2 AS link", "id AS n"
+    log = spark.range(size).selectExpr("id % 2 AS key", *columns)
+    joined = history_overlap_join(log, "key", "link", ["n"])
+    assert_rows(joined.groupBy(F.expr("abs(n - linked_n)")).count(), [(1, 2 * (size - 1))])
+
+
+def test_files_of_very_different_lengths_are_never_paired(spark, monkeypatch):
+    proposed, candidates = [], renames._candidates
+    monkeypatch.setattr(renames, "_candidates", lambda *given: proposed.append(candidates(*given)) or proposed[-1])
+    growing = "array_join(sequence(0, id), '\\n')"
+    files = revisions(spark, 300, 0, commit_id="1L", file_path="string(id)", file_text=growing)
+    added = files.withColumn("revision_id", F.col("revision_id") + 300)
+    found = renames.closest_sources(files.withColumnRenamed("file_text", "old_text"), added, 0.5)
+    assert found.where("old_path = new_path").count() == 300
+    assert proposed[0].count() < 2 * 300
