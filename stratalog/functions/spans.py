@@ -45,7 +45,7 @@ def span_count(spans: str) -> str:
 
 
 def common_spans(ours: str, theirs: str) -> str:
-    """SQL for the intersection of two arrays of spans, as structs of `start`, `position` and `node`.
+    """SQL for the intersection of two arrays of spans, as structs of `tree`, `start`, `position` and `node`.
 
     The spans of one array never overlap. So with all starts and all ends sorted, the arrays overlap
     exactly where a start comes before the end that precedes it in rank.
@@ -53,5 +53,5 @@ def common_spans(ours: str, theirs: str) -> str:
     spans = f"concat({ours}, {theirs})"
     next_starts = f"slice(sort_array(transform({spans}, span -> struct(span.tree, span.start))), 2, size({spans}))"
     ends = f"sort_array(transform({spans}, span -> struct(span.tree, span.position, span.node)))"
-    overlap = "IF(s.tree = e.tree AND s.start <= e.position, struct(s.start, e.position, e.node), NULL)"
+    overlap = "IF(s.tree = e.tree AND s.start <= e.position, struct(s.tree, s.start, e.position, e.node), NULL)"
     return f"filter(zip_with({next_starts}, {ends}, (s, e) -> {overlap}), span -> span IS NOT NULL)"

@@ -15,14 +15,27 @@ def lines(text: str) -> Column:
     return F.split(text, "\n")
 
 
-def patch(old: Column | str, new: Column | str) -> Column:
-    """A shortest patch as the line numbers `removed_at` and `added_at`."""
+def patch(old: str, new: str) -> Column:
+    """A shortest patch as the line numbers `removed_at` and `added_at`.
+
+    Only texts that need aligning are handed to Python. Equal ones, and those without a counterpart, are settled here.
+    """
 
     @F.pandas_udf("removed_at array<int>, added_at array<int>")
     def shortest_patch(olds: pd.Series, news: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(alignment.shortest_patch, olds, news), columns=["removed_at", "added_at"])
-
-    return shortest_patch(old, new)
+        patches = map(alignment.shortest_patch, olds.dropna(), news.dropna())
+        found = pd.DataFrame(list(patches), olds.dropna().index, ["removed_at", "added_at"], object)
+        return found.reindex(olds.index).where(olds.notna(), None, axis=0)
+
+    def every_line(text: str) -> Column:
+        numbers = F.sequence(F.lit(1), F.size(lines(text)))
+        return F.when(F.isnotnull(text) & ~F.equal_null(old, new), numbers).otherwise(F.array())
+
+    differ = F.col(old) != F.col(new)
+    aligned = shortest_patch(F.when(differ, F.col(old)), F.when(differ, F.col(new)))
+    return F.when(differ, aligned).otherwise(
+        F.struct(every_line(old).alias("removed_at"), every_line(new).alias("added_at"))
+    )
 
 
 def patch_size(patch_column: str) -> list[str]:

@@ -7,11 +7,15 @@ short list of such spans: about one for each line of work that was open at the t
 
 The owner is a child that leads to the deepest tip, by preference over a first-parent link. So a main
 line absorbs the branches merged into it, and a long-lived branch stays in one piece.
+
+Where two lines merge the same topics, the second has a span for each of them. So spans are listed only for
+the nodes that a job asks about, and the rest of the index is linear in the graph.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratalog.functions.rows import stacked
 from stratalog.functions.spans import cells_containing, cells_covering, common_spans
 from stratalog.graph import doubling, scopes, walks
 from stratalog.operators.skew import Lookup, latest
@@ -27,10 +31,17 @@ class Ancestry:
 
     `nodes` has a row per node with its first-parent `depth`, its `tree`, its `position` among the
     `tree_size` nodes of that tree, and the `spans` that it reaches. A span runs from `start` to
-    `position` and is all reached by the `node` at its end.
+    `position` and is all reached by the `node` at its end. If `tips`, a single column of nodes, is given,
+    only those have their spans listed.
     """
 
-    def __init__(self, graph: DataFrame):
+    def __init__(self, graph: DataFrame, tips: DataFrame | None = None):
+        self._links = graph.selectExpr("node", "explode(array(first, second)) AS up").where("up IS NOT NULL")
+        if tips is None:
+            graph = graph.withColumn("asked", F.lit(True))
+        else:
+            asked = tips.toDF("node").distinct().withColumn("asked", F.lit(True))
+            graph = graph.join(asked, "node", "left").fillna(False, "asked")
         self.nodes = materialize(scopes.solve(graph, _SCHEMA, walks.ancestry, _index_by_joins))
 
     def with_spans(self, rows: DataFrame, node: str, name: str) -> DataFrame:
@@ -48,42 +59,36 @@ class Ancestry:
             *tips.columns, "_span.tree", F.explode(cells_covering("_span.start", "_span.position")).alias("cell")
         )
 
-    def in_cells(self, cells: DataFrame, how: str = "inner", among: DataFrame | None = None) -> DataFrame:
-        """Join the nodes, or those `among` them, to the rows of `cells` that contain them. Aggregate these first."""
-        nodes = (self.nodes if among is None else among).drop("spans")
-        probes = nodes.withColumn("cell", F.explode(cells_containing("position", "tree_size")))
+    def in_cells(self, cells: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the nodes to the rows of `cells` that contain them. Aggregate these first."""
+        probes = self.nodes.drop("spans").withColumn("cell", F.explode(cells_containing("position", "tree_size")))
         return Lookup(cells).join_from(probes, ["tree", "cell"], spread_by=["node"], how=how)
 
-    def unreached(self, tips: DataFrame, node: str) -> DataFrame:
-        """The nodes that none of the tips reaches."""
-        cells = self.cells_reached(tips, node).selectExpr("tree", "cell", "true AS _reached").distinct()
-        nodes = self.in_cells(cells, "left").groupBy("node", "scope", "tree", "position", "tree_size")
-        return nodes.agg(F.count("_reached").alias("_ways")).where("_ways = 0").drop("_ways")
-
     def best_common_ancestors(self, pairs: DataFrame, ours: str, theirs: str) -> DataFrame:
-        """Add to distinct rows that name two nodes their `bases`, ascending, and the `deepest_base` among them.
+        """Add to distinct rows that name two tips their `bases`, ascending.
 
-        A base is a common ancestor that no other one reaches. Only the end of a common span can be
-        one, and it is unless it also ends a span of another such end.
+        A base is a common ancestor without a child that is one too. Only the end of a common span can be one,
+        and if there is just one span it is. Otherwise a sweep over the spans tells which children they contain.
         """
         sides = self.with_spans(self.with_spans(pairs, ours, "_ours"), theirs, "_theirs")
-        ends = sides.select(*pairs.columns, F.expr(f"explode_outer({common_spans('_ours', '_theirs')}.node) AS _end"))
-        own = "transform(filter(_spans, span -> span.node = _end), span -> struct(span.depth, span.node))"
+        common = sides.select(*pairs.columns, F.expr(common_spans("_ours", "_theirs")).alias("_common"))
+        spans = materialize(common.selectExpr(*pairs.columns, "size(_common) AS _n", "inline_outer(_common)"))
+        places = self._links.join(self.nodes, "node").selectExpr("up AS node", "tree", "position AS start")
+        children = spans.where("_n > 1").select(*pairs.columns, "node").join(places, "node")
+        sweep = Window.partitionBy(*pairs.columns, "tree").orderBy("start")
+        is_common_child = F.isnull("position") & (F.col("start") <= F.max("position").over(sweep))
         return (
-            self.with_spans(ends, "_end", "_spans")
+            stacked(spans, children)
+            .repartition(*pairs.columns)
+            .withColumn("_outranked", F.when(is_common_child, F.col("node")))
             .groupBy(*pairs.columns)
-            .agg(
-                F.expr(f"flatten(collect_list({own})) AS _ends"),
-                F.expr("flatten(collect_list(array_remove(_spans.node, _end))) AS _outranked"),
-            )
-            .withColumn("bases", F.expr("sort_array(array_except(_ends.node, _outranked))"))
-            .withColumn("deepest_base", F.expr("array_max(filter(_ends, e -> array_contains(bases, e.node))).node"))
-            .drop("_ends", "_outranked")
+            .agg(F.expr("sort_array(array_except(collect_set(node), collect_set(_outranked))) AS bases"))
         )
 
 
 def _index_by_joins(graph: DataFrame) -> DataFrame:
     nodes, edges = doubling.nodes_and_edges(graph)
+    tips = nodes.where("asked").select("node")
     nodes = doubling.first_parent_depths(nodes, edges).select("node", "near", "near.scope", "depth")
     to_children = edges.selectExpr("up AS node", "node AS up", "is_first")
     deepest_tips = doubling.best_paths(nodes, to_children, "struct(depth, root)").withColumnRenamed("node", "up")
@@ -91,8 +96,10 @@ def _index_by_joins(graph: DataFrame) -> DataFrame:
     owners = write_out(latest(bids, ["node"], ["score", "is_first", "up"]).select("node", "up"))
     places = write_out(_number_trees(nodes, owners).join(nodes.drop("near"), "node"))
     sizes = Lookup(places.where("node = tree").selectExpr("tree", "position + 1 AS tree_size"))
-    indexed = places.join(_reached_spans(places, to_children, owners), "node")
-    return sizes.join_from(indexed, ["tree"], spread_by=["node"])
+    places = write_out(sizes.join_from(places, ["tree"], spread_by=["node"]))
+    crossings = to_children.join(owners, ["node", "up"], "left_anti")
+    indexed = places.join(_reached_spans(places, crossings, tips), "node", "left")
+    return indexed.withColumn("spans", F.expr("coalesce(spans, array())"))
 
 
 def _number_trees(nodes: DataFrame, owners: DataFrame) -> DataFrame:
@@ -120,32 +127,29 @@ def _number_trees(nodes: DataFrame, owners: DataFrame) -> DataFrame:
     )
 
 
-def _reached_spans(places: DataFrame, to_children: DataFrame, owners: DataFrame) -> DataFrame:
-    """Each node's `spans`, in a number of passes that is logarithmic whatever the graph's shape.
+def _reached_spans(places: DataFrame, crossings: DataFrame, tips: DataFrame) -> DataFrame:
+    """The `spans` of the tips. `crossings` link a `node` to a child `up` that doesn't own it.
 
-    A node starts with its own span and its parents'. These are handed up the owners in doubling
-    strides, until every node has the spans that its subtree borders on. Then every node takes over
-    the spans of its spans' ends, which doubles the number of such borders crossed.
+    Every cell lists the spans outside itself to which its crossings lead. A tip starts with its own span, and
+    takes over those of the cells of its newest spans until none is new: a pass for each border crossed in a row.
     """
     own = places.select("node", F.struct(*_SPAN).alias("span"))
-    foreign = "span.node <> node"
-    known, grew = _hand_over(own, own, to_children)
-    stride = owners
-    while grew:
-        known, grew = _hand_over(known, known.where(foreign), stride)
-        stride = write_out(stride.join(stride.toDF("up", "_far"), "up").selectExpr("node", "_far AS up"))
-    grew = True
-    while grew:
-        from_ends = known.where(foreign).selectExpr("span.node", "node AS up")
-        known, grew = _hand_over(known, known.where(foreign), from_ends)
+    leading_out = (
+        crossings.join(own, "node")
+        .select(F.col("up").alias("node"), "span")
+        .join(places, "node")
+        .withColumn("cell", F.explode(cells_containing("position", "tree_size")))
+        .withColumn("_around_target", cells_containing("span.position", "tree_size"))
+        .where("span.tree <> tree OR NOT array_contains(_around_target, cell)")
+    )
+    exits = write_out(leading_out.select("tree", "cell", "span").distinct())
+    known = write_out(own.join(tips, "node").withColumn("_new", F.lit(True)))
+    while not known.where("_new").isEmpty():
+        cell = F.explode(cells_covering("span.start", "span.position")).alias("cell")
+        found = known.where("_new").select("node", "span.tree", cell).join(exits, ["tree", "cell"])
+        spans = known.withColumn("_new", F.lit(False)).union(found.selectExpr("node", "span", "true"))
+        order = Window.partitionBy("node", "span.tree").orderBy("span.start", F.desc("span.position"), "_new")
+        covered = F.max("span.position").over(order.rowsBetween(Window.unboundedPreceding, -1))
+        outermost = spans.withColumn("_covered", covered).where("span.position > coalesce(_covered, -1)")
+        known = write_out(outermost.drop("_covered"))
     return known.groupBy("node").agg(F.sort_array(F.collect_list("span")).alias("spans"))
-
-
-def _hand_over(known: DataFrame, offered: DataFrame, links: DataFrame) -> tuple[DataFrame, bool]:
-    """Pass the `offered` spans from `node` to `up`, keep the outermost, and tell whether any of them was new."""
-    handed = offered.join(links, "node").selectExpr("up AS node", "span", "true AS _new")
-    order = Window.partitionBy("node", "span.tree").orderBy("span.start", F.desc("span.position"), "_new")
-    covered = F.max("span.position").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    spans = known.selectExpr("*", "false AS _new").union(handed).withColumn("_covered", covered)
-    outermost = write_out(spans.where("span.position > coalesce(_covered, -1)").drop("_covered"))
-    return outermost.drop("_new"), not outermost.where("_new").isEmpty()

@@ -16,7 +16,7 @@ from stratalog.operators.skew import Lookup
 def solve(
     graph: DataFrame,
     schema: str,
-    walk: Callable[[pa.Table], dict],
+    walk: Callable[[pa.Table], Iterator[dict]],
     by_joins: Callable[[DataFrame], DataFrame],
     size: str = "1",
     limit: settings.Setting = settings.TASK_NODES,
@@ -35,11 +35,12 @@ def solve(
     return small.unionByName(by_joins(sized.where("_large").select(*graph.columns)).select(*small.columns))
 
 
-def _in_tasks(graph: DataFrame, schema: str, walk: Callable[[pa.Table], dict]) -> DataFrame:
+def _in_tasks(graph: DataFrame, schema: str, walk: Callable[[pa.Table], Iterator[dict]]) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def walk_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for scopes in walks.whole_scopes(batches):
-            yield from pa.table(walk(scopes), arrow_schema).to_batches()
+            for part in walk(scopes):
+                yield from pa.table(part, arrow_schema).to_batches()
 
     return graph.repartition("scope").sortWithinPartitions("scope").mapInArrow(walk_partition, schema)

@@ -13,6 +13,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCHES_PER_CHUNK = 100
+_SPANS_PER_NODE = 8
+_SPANS_PER_PART = 1 << 18
 
 
 def shortcuts(batches: Iterable[pa.RecordBatch], sums: list[str]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +73,7 @@ def _first_parent_depths(first: list[int], order: list[int]) -> list[int]:
     return depth
 
 
-def depths(graph: pa.Table) -> dict:
+def depths(graph: pa.Table) -> Iterator[dict]:
     """The columns of `depths.depths`."""
     graph, first, parents, order = _numbered(graph)
     weight = graph["weight"].to_numpy().tolist()
@@ -81,7 +83,7 @@ def depths(graph: pa.Table) -> dict:
             generation[node] = max(generation[node], generation[parent] + 1)
         if first[node] >= 0:
             root[node], distance[node] = root[first[node]], distance[first[node]] + weight[node]
-    return {
+    yield {
         "node": graph["node"],
         "scope": graph["scope"],
         "generation": generation,
@@ -91,27 +93,87 @@ def depths(graph: pa.Table) -> dict:
     }
 
 
-def ancestry(graph: pa.Table) -> dict:
-    """The columns of `ancestry.Ancestry.nodes`."""
+def marks(graph: pa.Table, from_children: bool) -> Iterator[dict]:
+    """The columns of `marks.pass_marks`."""
+    graph, _, parents, order = _numbered(graph)
+    own, received = graph["mark"].to_pylist(), [None] * len(graph)
+    links = [(parent, node) for node in order for parent in parents[node]]
+    for giver, taker in (link[::-1] for link in reversed(links)) if from_children else links:
+        mark = received[giver] if own[giver] is None else own[giver]
+        if mark is not None and (received[taker] is None or mark > received[taker]):
+            received[taker] = mark
+    yield {"node": graph["node"], "scope": graph["scope"], "mark": graph["mark"], "received": received}
+
+
+def ancestry(graph: pa.Table) -> Iterator[dict]:
+    """The columns of `ancestry.Ancestry.nodes`, in parts with a bounded number of spans."""
     graph, first, parents, order = _numbered(graph)
     depth = _first_parent_depths(first, order)
     tree, owner = _choose_owners(first, parents, order, depth)
     start, size = _number_trees(owner, order)
-
-    span_ends: list[list[int]] = [[] for _ in order]
-    for node in order:
-        reached = chain([node], *(span_ends[parent] for parent in parents[node]))
-        covered = (-1, 0)
-        for end in sorted(reached, key=lambda end: (tree[end], start[end], -size[end])):
-            if (tree[end], start[end]) >= covered:
-                span_ends[node].append(end)
-                covered = (tree[end], start[end] + size[end])
+    reach = _Reach(parents, order, tree, owner, start, size)
 
     ids, starts, sizes = graph["node"].to_numpy(), np.array(start), np.array(size)
     own = {"tree": ids[tree], "start": starts, "position": starts + sizes - 1, "node": ids, "depth": np.array(depth)}
-    spans = pa.StructArray.from_arrays(list(own.values()), list(own)).take(np.fromiter(chain(*span_ends), int))
-    offsets = np.cumsum([0, *map(len, span_ends)])
-    return own | {"scope": graph["scope"], "tree_size": sizes[tree], "spans": pa.ListArray.from_arrays(offsets, spans)}
+    own_spans = pa.StructArray.from_arrays(list(own.values()), list(own))
+    columns = own | {"scope": graph["scope"], "tree_size": sizes[tree]}
+    done, ends, offsets = 0, [], [0]
+    for node, is_asked in enumerate(graph["asked"].to_numpy()):
+        ends += reach.span_ends(node) if is_asked else ()
+        offsets.append(len(ends))
+        if len(ends) >= _SPANS_PER_PART or node == len(graph) - 1:
+            spans = pa.ListArray.from_arrays(offsets, own_spans.take(np.array(ends, int)))
+            yield {name: values[done : node + 1] for name, values in columns.items()} | {"spans": spans}
+            done, ends, offsets = node + 1, [], [0]
+
+
+class _Reach:
+    """Lists the spans of any node, in memory that is linear in the graph.
+
+    A list is gathered by walking back to nodes whose lists were kept. Every node pays for a few spans and hands
+    what it doesn't spend to its owner. So short lists are kept everywhere, and a long one only once in so many steps.
+    """
+
+    def __init__(
+        self,
+        parents: list[list[int]],
+        order: list[int],
+        tree: list[int],
+        owner: list[int],
+        start: list[int],
+        size: list[int],
+    ):
+        self._parents, self._kept = parents, {}
+        self._extent = [(tree[node], start[node], -size[node]) for node in range(len(order))]
+        savings, expected = [_SPANS_PER_NODE] * len(order), [0] * len(order)
+        for node in order:
+            expected[node] = max((expected[parent] for parent in parents[node]), default=0)
+            if expected[node] <= savings[node]:
+                ends = self.span_ends(node)
+                expected[node] = len(ends)
+                if len(ends) <= 2 * savings[node]:
+                    self._kept[node], savings[node] = ends, 0
+            if owner[node] >= 0:
+                savings[owner[node]] += savings[node]
+
+    def span_ends(self, node: int) -> list[int]:
+        if node in self._kept:
+            return self._kept[node]
+        reached, visited, waiting = set(), {node}, [node]
+        while waiting:
+            for parent in set(self._parents[waiting.pop()]) - visited:
+                visited.add(parent)
+                if parent in self._kept:
+                    reached.update(self._kept[parent])
+                else:
+                    waiting.append(parent)
+        ends, covered = [], (-1, 0)
+        for end in sorted(reached | visited, key=self._extent.__getitem__):
+            tree, start, negative_size = self._extent[end]
+            if (tree, start) >= covered:
+                ends.append(end)
+                covered = (tree, start - negative_size)
+        return ends
 
 
 def _choose_owners(
@@ -139,7 +201,7 @@ def _number_trees(owner: list[int], order: list[int]) -> tuple[list[int], list[i
     return start, size
 
 
-def line_origins(graph: pa.Table) -> dict:
+def line_origins(graph: pa.Table) -> Iterator[dict]:
     """For each line of each live `text` without a successor, the `origin` of the node that brought it in."""
     graph, first, _, order = _numbered(graph)
     texts, is_live = graph["text"].to_numpy(), graph["is_live"].to_numpy()
@@ -159,7 +221,7 @@ def line_origins(graph: pa.Table) -> dict:
             tips += [node] * len(blamed)
             numbers += range(1, len(blamed) + 1)
             origins += blamed
-    return {
+    yield {
         "node": graph["node"].take(np.array(tips, int)),
         "line_no": numbers,
         "origin": graph["origin"].take(np.array(origins, int)),

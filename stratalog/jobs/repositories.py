@@ -1,22 +1,25 @@
-"""Housekeeping for repositories: bundling unpushed work and collecting garbage."""
+"""Housekeeping for repositories: bundling unpushed work, collecting garbage and splitting off folders."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratalog.functions.rows import stacked
-from stratalog.graph.ancestry import Ancestry
-from stratalog.operators.commits import commit_graph, unpushed_commits, unreachable_commits
-from stratalog.operators.skew import Lookup
+from stratalog.operators.commits import stand_ins, unpushed_commits, unreachable_commits
+from stratalog.operators.skew import Lookup, salted_join
 from stratalog.sources.store import Store
 
 
+class BrokenHistory(RuntimeError):
+    """A rewritten history names a commit that it doesn't hold, so it was not published."""
+
+
 def push_commits(store: Store, commits: DataFrame, revisions: DataFrame, refs: DataFrame) -> DataFrame:
     """Bundle what each clone must send to the origin, and report each commit's size.
 
     The tables `commits` and `revisions` get one folder per site. Rebalancing by site keeps the files
     few, and still spreads a large bundle over many tasks.
     """
-    missing = Lookup(unpushed_commits(Ancestry(commit_graph(commits)), refs))
+    missing = Lookup(unpushed_commits(commits, refs))
 
     def bundles(rows: DataFrame, row_id: str) -> DataFrame:
         return missing.join_from(rows, ["commit_id", "repo_id"], spread_by=[row_id]).hint("rebalance", F.col("site"))
@@ -34,7 +37,7 @@ def prune_unreachable_commits(
 
     Commits of the last `grace_days` stay even without a ref, since someone may be about to push one.
     """
-    pruned = Lookup(unreachable_commits(Ancestry(commit_graph(commits)), commits, refs, grace_days))
+    pruned = Lookup(unreachable_commits(commits, refs, grace_days))
     on = ["commit_id", "repo_id"]
     with store.transaction() as transaction:
         kept = transaction.replace("commits", pruned.join_from(commits.distinct(), on, spread_by=on, how="left_anti"))
@@ -43,6 +46,34 @@ def prune_unreachable_commits(
     return _with_sizes(pruned.rows, pruned.join_from(revisions, on, spread_by=["revision_id"]))
 
 
+def extract_folder(store: Store, commits: DataFrame, revisions: DataFrame, refs: DataFrame, folder: str) -> DataFrame:
+    """Store the history of one folder as `commits`, `revisions` and `refs`, and report the `stand_ins` of all commits.
+
+    The folder becomes the top of its own repositories, and ids don't change. A ref moves to its commit's stand-in,
+    or goes if there is none. The written tables are read back and checked before they are published.
+    """
+    prefix = f"{folder.rstrip('/')}/"
+    inside = revisions.where(F.col("file_path").startswith(prefix))
+    with store.transaction() as transaction:
+        report = transaction.replace("commit_map", stand_ins(commits, inside))
+        kept = report.where("n_revisions > 0").selectExpr(
+            "commit_id", "new_parent_id AS parent_id", "new_merged_id AS merged_id"
+        )
+        reconnected = commits.distinct().drop("parent_id", "merged_id").join(kept, "commit_id")
+        new_commits = transaction.replace("commits", reconnected.select(*commits.columns))
+        ids = new_commits.select("commit_id")
+        shortened = inside.withColumn("file_path", F.substr("file_path", F.lit(len(prefix) + 1)))
+        theirs = salted_join(shortened, ids, ["commit_id"], spread_by=["revision_id"])
+        transaction.replace("revisions", theirs.select(*revisions.columns))
+        moved = salted_join(refs, report.select("commit_id", "stand_in_id").dropna(), ["commit_id"], ["ref_id"])
+        new_refs = transaction.replace("refs", moved.withColumn("commit_id", F.col("stand_in_id")).select(refs.columns))
+        parents = new_commits.selectExpr("commit_id AS holder", "explode(array(parent_id, merged_id)) AS commit_id")
+        named = parents.dropna().union(new_refs.select("ref_id", "commit_id"))
+        if dangling := salted_join(named, ids, ["commit_id"], ["holder"], "left_anti").count():
+            raise BrokenHistory(f"{dangling} written parents and refs name no written commit")
+    return report
+
+
 def _with_sizes(commits: DataFrame, their_revisions: DataFrame) -> DataFrame:
     sizes = their_revisions.select(*commits.columns, "revision_id", F.octet_length("file_text").alias("_bytes"))
     return (

@@ -4,13 +4,15 @@ A commit reaches itself and all that its two parents reach. Commit times and ids
 order, and an id that is not among the commits reaches nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratalog.functions.spans import common_spans, span_count
 from stratalog.graph.ancestry import Ancestry
 from stratalog.graph.depths import depths
-from stratalog.operators.skew import salted_join
+from stratalog.graph.marks import pass_marks
+from stratalog.operators.skew import rank_within, salted_join
+from stratalog.sources.workspace import materialize
 
 AT_ORIGIN = "site = 'origin'"
 IS_BRANCH = "kind = 'branch'"
@@ -39,8 +41,14 @@ def branches_with_main(refs: DataFrame) -> DataFrame:
     return salted_join(others, mains, ["repo_id"], spread_by=["ref_id"])
 
 
-def merge_bases(index: Ancestry, refs: DataFrame) -> DataFrame:
+def ancestry_of(commits: DataFrame, refs: DataFrame) -> Ancestry:
+    """An index that knows what these refs reach."""
+    return Ancestry(commit_graph(commits), refs.select("commit_id"))
+
+
+def merge_bases(commits: DataFrame, refs: DataFrame) -> DataFrame:
     """The best common ancestors of every branch and its main line. Crossing merges give several."""
+    index = ancestry_of(commits, refs.where(IS_BRANCH))
     found = index.best_common_ancestors(branches_with_main(refs), "main_id", "commit_id")
     return found.selectExpr("ref_id", "bases AS base_ids")
 
@@ -52,9 +60,13 @@ def _ahead_and_behind(pairs: DataFrame) -> DataFrame:
     )
 
 
-def clone_sync_status(index: Ancestry, refs: DataFrame) -> DataFrame:
+def _branches_with_spans(commits: DataFrame, refs: DataFrame) -> DataFrame:
+    return ancestry_of(commits, refs.where(IS_BRANCH)).with_spans(refs.where(IS_BRANCH), "commit_id", "_own")
+
+
+def clone_sync_status(commits: DataFrame, refs: DataFrame) -> DataFrame:
     """How many commits each branch of a clone is ahead of and behind the origin's branch of that name."""
-    branches = index.with_spans(refs.where(IS_BRANCH), "commit_id", "_own")
+    branches = _branches_with_spans(commits, refs)
     upstreams = branches.where(AT_ORIGIN).selectExpr("repo_id", "ref_name", "_own AS _upstream")
     pairs = salted_join(branches.where(f"NOT {AT_ORIGIN}"), upstreams, ["repo_id", "ref_name"], ["ref_id"], "left")
     status = F.expr("""CASE WHEN n_ahead IS NULL THEN 'untracked'
@@ -63,14 +75,15 @@ def clone_sync_status(index: Ancestry, refs: DataFrame) -> DataFrame:
     return _ahead_and_behind(pairs).withColumn("sync_status", status)
 
 
-def merged_branches(index: Ancestry, refs: DataFrame) -> DataFrame:
-    """How far each branch is ahead of and behind its main line. One that `is_merged` can go without loss."""
-    branches = index.with_spans(refs.where(IS_BRANCH), "commit_id", "_own")
+def merged_branches(commits: DataFrame, refs: DataFrame) -> DataFrame:
+    """How far each branch is ahead of and behind its main line. One that `is_merged` can go without loss.
+
+    If the commit of either is absent, or there is no main line, the counts are null and the branch isn't merged.
+    """
+    branches = _branches_with_spans(commits, refs).withColumn("_own", F.expr("IF(size(_own) > 0, _own, NULL)"))
     mains = branches.where(IS_MAIN_LINE).selectExpr("repo_id", "_own AS _upstream")
-    # A branch whose commit is absent may hold any work, so nothing is claimed about it.
-    others = branches.where(f"NOT ({IS_MAIN_LINE}) AND size(_own) > 0")
-    counted = _ahead_and_behind(salted_join(others, mains, ["repo_id"], spread_by=["ref_id"]))
-    return counted.withColumn("is_merged", F.expr("n_ahead = 0"))
+    pairs = salted_join(branches.where(f"NOT ({IS_MAIN_LINE})"), mains, ["repo_id"], ["ref_id"], "left")
+    return _ahead_and_behind(pairs).withColumn("is_merged", F.expr("n_ahead <=> 0"))
 
 
 def releases(commits: DataFrame, refs: DataFrame) -> DataFrame:
@@ -79,11 +92,33 @@ def releases(commits: DataFrame, refs: DataFrame) -> DataFrame:
     return salted_join(refs.where(IS_RELEASE), times, ["commit_id"], spread_by=["ref_id"])
 
 
-def first_containing_tag(index: Ancestry, commits: DataFrame, refs: DataFrame) -> DataFrame:
+def release_steps(commits: DataFrame, refs: DataFrame) -> DataFrame:
+    """Each release's `ref_id` and commit `new_id`, beside the `previous_ref_id` and `old_id` of the one before.
+
+    That is its nearest tagged ancestor, the one of the latest generation. Clocks, and then names, only break
+    ties. Tags on one commit follow each other by name.
+    """
+    graph = commit_graph(commits)
+    generations = commit_generations(commits).select("commit_id", "generation")
+    tags = salted_join(releases(commits, refs), generations, ["commit_id"], spread_by=["ref_id"])
+    ranked = materialize(rank_within(tags, ["repo_id"], ["generation", "committed_at", "ref_name", "ref_id"]))
+    in_commit = Window.partitionBy("commit_id").orderBy("_rank")
+    marks = ranked.groupBy(F.col("commit_id").alias("node")).agg(F.max("_rank").alias("mark"))
+    inherited = pass_marks(graph, marks).where("mark IS NOT NULL").selectExpr("node AS commit_id", "received")
+    steps = ranked.join(inherited, "commit_id").withColumn(
+        "_previous", F.coalesce(F.lag("_rank").over(in_commit), "received")
+    )
+    previous = ranked.selectExpr("repo_id", "_rank AS _previous", "ref_id AS previous_ref_id", "commit_id AS old_id")
+    pairs = steps.join(previous, ["repo_id", "_previous"], "left")
+    return pairs.selectExpr("ref_id", "previous_ref_id", "old_id", "commit_id AS new_id")
+
+
+def first_containing_tag(commits: DataFrame, refs: DataFrame) -> DataFrame:
     """For every commit, how many of the origin's tags contain it and which of them is the oldest.
 
     Tags are counted per cell of the index, so tags and commits are never paired up.
     """
+    index = ancestry_of(commits, refs.where(IS_RELEASE))
     tags = releases(commits, refs).selectExpr("commit_id", "struct(committed_at, ref_name) AS _tag")
     cells = (
         index.cells_reached(tags, "commit_id")
@@ -97,16 +132,51 @@ def first_containing_tag(index: Ancestry, commits: DataFrame, refs: DataFrame) -
     )
 
 
-def unpushed_commits(index: Ancestry, refs: DataFrame) -> DataFrame:
-    """Per clone, the commits that it has and the origin lacks. Only these are ever matched with sites."""
-    lacking = index.unreached(refs.where(AT_ORIGIN), "commit_id")
-    cells = index.cells_reached(refs.where(f"NOT {AT_ORIGIN}"), "commit_id").select("site", "tree", "cell").distinct()
-    return index.in_cells(cells, among=lacking).selectExpr("site", "node AS commit_id", "scope AS repo_id").distinct()
+def _unreached(commits: DataFrame, tips: DataFrame) -> DataFrame:
+    """The commits that the `commit_id` of no tip reaches."""
+    marks = tips.selectExpr("commit_id AS node", "1 AS mark").distinct()
+    unmarked = pass_marks(commit_graph(commits), marks, from_children=True).where("coalesce(mark, received) IS NULL")
+    return unmarked.selectExpr("node AS commit_id", "scope AS repo_id")
+
+
+def unpushed_commits(commits: DataFrame, refs: DataFrame) -> DataFrame:
+    """Per clone, the commits that it has and the origin lacks. Only these are indexed and matched with sites."""
+    lacking = materialize(commits.join(_unreached(commits, refs.where(AT_ORIGIN)), "commit_id", "left_semi"))
+    clones = refs.where(f"NOT {AT_ORIGIN}")
+    index = ancestry_of(lacking, clones)
+    cells = index.cells_reached(clones, "commit_id").select("site", "tree", "cell").distinct()
+    return index.in_cells(cells).selectExpr("site", "node AS commit_id", "scope AS repo_id").distinct()
 
 
-def unreachable_commits(index: Ancestry, commits: DataFrame, refs: DataFrame, grace_days: int) -> DataFrame:
+def unreachable_commits(commits: DataFrame, refs: DataFrame, grace_days: int) -> DataFrame:
     """The commits reached neither from a ref nor from a commit within `grace_days` of the newest one."""
     cutoff = commits.selectExpr(f"max(committed_at) - INTERVAL {int(grace_days)} DAYS").scalar()
     recent = commits.where(F.col("committed_at") >= cutoff)
-    tips = refs.select("commit_id").union(recent.select("commit_id"))
-    return index.unreached(tips, "commit_id").selectExpr("node AS commit_id", "scope AS repo_id")
+    return _unreached(commits, refs.select("commit_id").union(recent.select("commit_id")))
+
+
+def stand_ins(commits: DataFrame, kept_revisions: DataFrame) -> DataFrame:
+    """Reconnect a history around the commits that have none of `kept_revisions`.
+
+    A commit's `stand_in_id` is the first kept commit along its first parents, itself included. A kept commit's
+    new parents are the stand-ins of its old ones, and a merge of two equal ones is no merge any more.
+    """
+    counts = kept_revisions.groupBy("commit_id").agg(F.count("*").alias("n_revisions"))
+    marks = counts.selectExpr("commit_id AS node", "commit_id AS mark")
+    found = materialize(
+        pass_marks(commit_graph(commits, follow_merges=False), marks).selectExpr(
+            "node AS commit_id",
+            "scope AS repo_id",
+            "coalesce(mark, received) AS stand_in_id",
+            "IF(mark IS NULL, NULL, received) AS new_parent_id",
+        )
+    )
+    merges = commits.select("commit_id", "merged_id").dropna().distinct()
+    sides = found.selectExpr("commit_id AS merged_id", "stand_in_id AS _merged")
+    new_merged = "IF(n_revisions IS NULL OR _merged <=> new_parent_id, NULL, _merged) AS new_merged_id"
+    return (
+        found.join(counts, "commit_id", "left")
+        .join(salted_join(merges, sides, ["merged_id"], spread_by=["commit_id"]), "commit_id", "left")
+        .selectExpr("commit_id", "repo_id", "n_revisions", "stand_in_id", "new_parent_id", new_merged)
+        .fillna(0, "n_revisions")
+    )

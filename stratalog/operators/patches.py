@@ -90,28 +90,34 @@ def line_blame(revisions: DataFrame, commits: DataFrame) -> DataFrame:
     The k-th occurrence of a line is inherited for as long as the prior revision has k of them, so a
     line keeps its origin when it moves.
     """
-    authors = Lookup(commits.select("commit_id", "author").distinct())
-    graph = authors.join_from(revisions, ["commit_id"], spread_by=["revision_id"], how="left").selectExpr(
+    graph = revisions.selectExpr(
         "revision_id AS node",
         "xxhash64(repo_id, file_path) AS scope",
         "prior_id AS first",
         "CAST(NULL AS bigint) AS second",
         "_op <> 'delete' AS is_live",
-        "struct(revision_id AS origin_id, commit_id, author) AS origin",
+        "struct(revision_id AS origin_id, commit_id) AS origin",
         "file_text AS text",
     )
     blamed = scopes.solve(
         graph,
-        "node bigint, line_no int, origin struct<origin_id bigint, commit_id bigint, author string>",
+        "node bigint, line_no int, origin struct<origin_id bigint, commit_id bigint>",
         walks.line_origins,
         _line_origins_by_joins,
         size="coalesce(octet_length(text), 0) + 128L",
         limit=settings.TASK_TEXT_BYTES,
     )
-    return blamed.selectExpr("node AS revision_id", "line_no", "origin.*")
+    return with_authors(blamed.selectExpr("node AS revision_id", "line_no", "origin.*"), commits)
+
+
+def with_authors(lines: DataFrame, commits: DataFrame) -> DataFrame:
+    """Add to rows with a `revision_id` and `line_no` the `author` of their commit, null if that is absent."""
+    authors = Lookup(commits.select("commit_id", "author").distinct())
+    once = lines if authors.is_small else write_out(lines)
+    return authors.join_from(once, ["commit_id"], ["revision_id", "line_no"], "left").select(*lines.columns, "author")
 
 
-def file_owners(blame: DataFrame) -> DataFrame:
+def file_owners(blame: DataFrame, revisions: DataFrame) -> DataFrame:
     """Per blamed revision, the author of most of its lines and their `share`, to know whom to ask about a file.
 
     Authors are compared without regard to case and surrounding spaces. Lines of unknown authors
@@ -124,7 +130,32 @@ def file_owners(blame: DataFrame) -> DataFrame:
         .selectExpr("*", f"sum(count) {in_file} AS n_lines", f"count(owner) {in_file} AS n_authors")
     )
     owners = first_per(shares, ["revision_id"], F.isnull("owner"), F.desc("count"), "owner")
-    return owners.selectExpr("revision_id", "owner", "count / n_lines AS share", "n_lines", "n_authors")
+    return owners.join(revisions, "revision_id").selectExpr(
+        "revision_id", "repo_id", "file_path", "owner", "count / n_lines AS share", "n_lines", "n_authors"
+    )
+
+
+def contributor_activity(commits: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per repository, author in lower case and month: the commits, the files touched, and the lines added and removed.
+
+    Merges count as commits, but their revisions only repeat the work of others and are left out.
+    """
+    group = ["repo_id", "author", "month"]
+    month = "trunc(date(committed_at), 'month') AS month"
+    made = commits.selectExpr("commit_id", "repo_id", "lower(author) AS author", month, "merged_id").distinct()
+    patched = with_old_text(revisions).withColumn("_patch", texts.patch("old_text", "file_text"))
+    sizes = write_out(patched.selectExpr("commit_id", "file_path", *texts.patch_size("_patch")))
+    edits = salted_join(sizes, made.where("merged_id IS NULL"), ["commit_id"], spread_by=["file_path"])
+    return (
+        stacked(made, edits.drop("commit_id"))
+        .groupBy(*group)
+        .agg(
+            F.count("commit_id").alias("n_commits"),
+            F.count("merged_id").alias("n_merges"),
+            F.count_distinct("file_path").alias("n_files"),
+            *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("n_added", "n_removed")],
+        )
+    )
 
 
 def _line_origins_by_joins(graph: DataFrame) -> DataFrame:

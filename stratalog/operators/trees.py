@@ -1,4 +1,4 @@
-"""File trees at commits, rebuilt from per-commit revisions, and merging the trees of two commits."""
+"""File trees at commits, rebuilt from per-commit revisions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +7,9 @@ from stratalog.functions import texts
 from stratalog.functions.rows import effect
 from stratalog.functions.spans import cells_containing, cells_covering
 from stratalog.graph.ancestry import Ancestry
-from stratalog.operators.commits import branches_with_main, commit_graph, releases
-from stratalog.operators.skew import Lookup, rank_within, salted_join
+from stratalog.operators.commits import commit_graph, release_steps
+from stratalog.operators.patches import with_authors
+from stratalog.operators.skew import Lookup, narrow_to, salted_join
 from stratalog.sources.workspace import materialize
 
 
@@ -21,6 +22,7 @@ class Trees:
     """
 
     def __init__(self, commits: DataFrame, revisions: DataFrame):
+        self._commits, self._revisions = commits, revisions
         self._index = Ancestry(commit_graph(commits, follow_merges=False))
         places = self._index.nodes.selectExpr("node AS commit_id", "tree", "position", "tree_size", "depth")
         described = revisions.selectExpr(
@@ -48,6 +50,21 @@ class Trees:
         seen = self._index.cells_reached(rows, "commit_id").join(self._cells, ["tree", "cell", "file_path"])
         return _nearest(seen, *rows.columns).where("is_live").select(*rows.columns, "revision_id")
 
+    def count_showing(self, refs: DataFrame) -> DataFrame:
+        """For each live `revision_id` on the chain of a ref, as `n_refs` how many of the refs show it.
+
+        Nothing is checked out. A revision shows in the refs whose chain holds its commit, less those whose chain
+        also holds a revision that replaces it.
+        """
+        cells = self._index.cells_reached(refs.select("commit_id"), "commit_id").groupBy("tree", "cell").count()
+        chains = self._index.in_cells(cells).groupBy(F.col("node").alias("commit_id")).agg(F.sum("count").alias("_n"))
+        chains = chains.join(self._commits.select("commit_id", "parent_id").distinct(), "commit_id")
+        revised = self._revisions.selectExpr("commit_id", "file_path", "revision_id AS _newer")
+        counted = materialize(salted_join(revised, chains, ["commit_id"], spread_by=["_newer"]))
+        replaced = self.look_up(counted.selectExpr("parent_id AS commit_id", "file_path", "_newer", "_n").dropna())
+        moves = counted.selectExpr("_newer AS revision_id", "_n").union(replaced.selectExpr("revision_id", "-_n"))
+        return moves.groupBy("revision_id").agg(F.sum("_n").alias("n_refs"))
+
     def paths_between(self, rows: DataFrame, one: str, other: str) -> DataFrame:
         """Repeat distinct rows for every `file_path` that may differ between the two commits they name.
 
@@ -86,7 +103,7 @@ def _nearest(revisions: DataFrame, *group: str) -> DataFrame:
     return revisions.groupBy(*group).agg(F.max("depth").alias("depth"), *picked)
 
 
-def _contents(revisions: DataFrame) -> DataFrame:
+def file_contents(revisions: DataFrame) -> DataFrame:
     """Files without text can only be told apart by their revision."""
     content = "struct(file_text AS text, IF(file_text IS NULL, revision_id, NULL) AS binary_id) AS content"
     return revisions.selectExpr("revision_id", content)
@@ -100,73 +117,38 @@ def checkout_refs(commits: DataFrame, revisions: DataFrame, refs: DataFrame) ->
 def release_diffs(commits: DataFrame, revisions: DataFrame, refs: DataFrame) -> DataFrame:
     """The files that each release changed since the one before, with the lines removed and added.
 
-    A repository's releases are ordered by the time of their commits, then by name. The first has no
-    `previous_ref_id` and is compared with an empty tree.
+    See `release_steps` for which release that is. One without a `previous_ref_id` is compared with an empty tree.
     """
-    ranked = rank_within(releases(commits, refs), ["repo_id"], ["committed_at", "ref_name", "ref_id"])
-    previous = ranked.selectExpr("repo_id", "_rank + 1 AS _rank", "ref_id AS previous_ref_id", "commit_id AS old_id")
-    pairs = ranked.join(previous, ["repo_id", "_rank"], "left")
-    pairs = pairs.selectExpr("ref_id", "previous_ref_id", "old_id", "commit_id AS new_id")
+    pairs = materialize(release_steps(commits, refs))
     trees = Trees(commits, revisions)
     paths = trees.paths_between(pairs, "old_id", "new_id")
     return (
-        trees.side_by_side(paths, _contents(revisions), _old="old_id", _new="new_id")
+        trees.side_by_side(paths, file_contents(revisions), _old="old_id", _new="new_id")
         .where("NOT _old <=> _new")
         .withColumns({"_op": effect("_old", "_new"), "_patch": texts.patch("_old.text", "_new.text")})
         .selectExpr("ref_id", "previous_ref_id", "file_path", "_op", *texts.patch_size("_patch"))
     )
 
 
-def text_merge(commits: DataFrame, revisions: DataFrame, refs: DataFrame) -> DataFrame:
-    """Merge every branch into its main line: one row per branch and file that it changed since the merge base.
-
-    The `outcome` is one of:
+def search_history(commits: DataFrame, revisions: DataFrame, refs: DataFrame, text: str) -> DataFrame:
+    """Every line of any revision that contains `text`, with its author and the number of refs that still show it.
 
-    - `same`: main made the same change;
-    - `taken` or `deleted`: main left the file alone, so the branch's change applies;
-    - `merged`: both edited the text, in different places;
-    - `conflict`: both edited the same place. `merged_text` marks each such region, from the line in
-      `conflict_starts` to the one in `conflict_ends`;
-    - `delete_conflict`: one side deleted what the other edited. The edited text is kept;
-    - `binary_conflict`: both changed a file of which one side has no text.
-
-    Of several merge bases, the one with the longest first-parent chain is `base_id`. Unrelated
-    histories have none and merge against an empty tree. Renames are not followed. Branches that point
-    to the same commit, as those of many clones do, are merged only once.
+    A line `is_new` unless the prior revision has it too. Only matching lines are ever shuffled, never whole texts.
     """
-    index, trees = Ancestry(commit_graph(commits)), Trees(commits, revisions)
-    branches = Lookup(branches_with_main(refs).withColumnRenamed("commit_id", "tip_id"))
-    merges = index.best_common_ancestors(branches.rows.select("main_id", "tip_id").distinct(), "main_id", "tip_id")
-    merges = merges.selectExpr("main_id", "tip_id", "deepest_base AS base_id")
-    paths = trees.paths_between(merges, "base_id", "tip_id")
-    sides = trees.side_by_side(paths, _contents(revisions), _base="base_id", _ours="main_id", _theirs="tip_id")
-    merged = _merge_files(sides.where("NOT _theirs <=> _base"))
-    per_branch = branches.join_from(merged, ["main_id", "tip_id"], spread_by=["file_path"])
-    return per_branch.select("ref_id", "repo_id", *merged.columns).drop("main_id", "tip_id")
-
-
-def _merge_files(sides: DataFrame) -> DataFrame:
-    whole_file = F.expr("""CASE WHEN _ours <=> _theirs THEN 'same'
-                                WHEN _ours <=> _base THEN IF(_theirs IS NULL, 'deleted', 'taken')
-                                WHEN _ours IS NULL OR _theirs IS NULL THEN 'delete_conflict'
-                                WHEN _ours.text IS NULL OR _theirs.text IS NULL THEN 'binary_conflict' END""")
-    by_line = texts.merged(
-        *[F.expr(f"IF(_settled IS NULL, {side}.text, NULL)") for side in ("_base", "_ours", "_theirs")]
+    # A delete is not reported, but a text that it carries may still be the prior of another.
+    hits = materialize(
+        revisions.where(F.col("file_text").contains(text))
+        .select("*", F.posexplode(texts.lines("file_text")).alias("_index", "line"))
+        .where(F.col("line").contains(text))
+        .withColumn("line_no", F.col("_index") + 1)
+        .drop("file_text")
     )
+    held = hits.selectExpr("revision_id AS prior_id", "line", "false AS is_new").distinct()
+    lines = salted_join(hits.where("_op <> 'delete'"), held, ["prior_id", "line"], ["revision_id"], "left")
+    shown = Trees(commits, narrow_to(revisions, hits, ["repo_id", "file_path"])).count_showing(refs)
     return (
-        sides.withColumn("_settled", whole_file)
-        .withColumn("_merge", by_line)
-        .selectExpr(
-            "main_id",
-            "tip_id",
-            "file_path",
-            "base_id",
-            "coalesce(_settled, IF(size(_merge.starts) > 0, 'conflict', 'merged')) AS outcome",
-            """CASE WHEN _settled IS NULL THEN _merge.text
-                    WHEN _settled = 'delete_conflict' THEN coalesce(_theirs.text, _ours.text)
-                    WHEN _settled <> 'binary_conflict' THEN _theirs.text END AS merged_text""",
-            "bigint(size(_merge.starts)) AS n_conflicts",
-            "_merge.starts AS conflict_starts",
-            "_merge.ends AS conflict_ends",
-        )
+        with_authors(lines, commits)
+        .join(shown, "revision_id", "left")
+        .fillna({"is_new": True, "n_refs": 0})
+        .select("revision_id", "line_no", "line", "repo_id", "file_path", "commit_id", "author", "is_new", "n_refs")
     )

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratalog.graph.ancestry import Ancestry
 from stratalog.jobs import repositories
 from stratalog.operators import audit, commits
 from stratalog.plans.catalogue import open_store, read_tables
@@ -18,20 +17,17 @@ def commit_generations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_bases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best common ancestors of every branch and its repository's main line."""
-    history, refs = read_tables(spark, data_dir, "file_commits", "file_refs")
-    return commits.merge_bases(Ancestry(commits.commit_graph(history)), refs)
+    return commits.merge_bases(*read_tables(spark, data_dir, "file_commits", "file_refs"))
 
 
 def clone_sync_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far every branch of every clone is ahead of and behind the origin."""
-    history, refs = read_tables(spark, data_dir, "file_commits", "file_refs")
-    return commits.clone_sync_status(Ancestry(commits.commit_graph(history)), refs)
+    return commits.clone_sync_status(*read_tables(spark, data_dir, "file_commits", "file_refs"))
 
 
 def merged_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far every branch is from its main line, and which are fully merged and so safe to delete."""
-    history, refs = read_tables(spark, data_dir, "file_commits", "file_refs")
-    return commits.merged_branches(Ancestry(commits.commit_graph(history)), refs)
+    return commits.merged_branches(*read_tables(spark, data_dir, "file_commits", "file_refs"))
 
 
 def repository_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +37,7 @@ def repository_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_containing_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The release that first shipped each commit."""
-    history, refs = read_tables(spark, data_dir, "file_commits", "file_refs")
-    return commits.first_containing_tag(Ancestry(commits.commit_graph(history)), history, refs)
+    return commits.first_containing_tag(*read_tables(spark, data_dir, "file_commits", "file_refs"))
 
 
 def push_commits(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -58,3 +53,11 @@ def prune_unreachable_commits(
     """Write the repositories without the old commits that no ref reaches, and list those."""
     store = open_store(spark, store_dir, "prune_unreachable_commits")
     return repositories.prune_unreachable_commits(store, *read_tables(spark, data_dir, *_TABLES), grace_days)
+
+
+def extract_folder_history(
+    spark: SparkSession, data_dir: str, *, folder: str = "src", store_dir: str | None = None
+) -> DataFrame:
+    """Split one folder off every repository into a history of its own, and map the old commits to the new."""
+    store = open_store(spark, store_dir, "extract_folder_history")
+    return repositories.extract_folder(store, *read_tables(spark, data_dir, *_TABLES), folder)

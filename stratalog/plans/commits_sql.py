@@ -58,8 +58,10 @@ branches AS (
         list_distinct(list(reached.commit_id)) AS history
     FROM file_refs LEFT JOIN reached USING (ref_id) WHERE kind = 'branch' GROUP BY ALL)
 SELECT own.ref_id, list_unique(own.history || line.history)::BIGINT - len(line.history) AS n_ahead,
-    list_unique(own.history || line.history)::BIGINT - len(own.history) AS n_behind, n_ahead = 0 AS is_merged
-FROM branches own JOIN branches line USING (repo_id) WHERE line.is_main AND NOT own.is_main AND len(own.history) > 0"""
+    n_ahead + len(line.history) - len(own.history) AS n_behind, coalesce(n_ahead = 0, false) AS is_merged
+FROM branches own LEFT JOIN branches line
+    ON line.repo_id = own.repo_id AND line.is_main AND len(own.history) > 0 AND len(line.history) > 0
+WHERE NOT own.is_main"""
 
 REPOSITORY_AUDIT = """
 WITH ids AS (SELECT commit_id FROM file_commits),

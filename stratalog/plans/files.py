@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratalog.operators import coupling, patches, renames, trees
 from stratalog.operators.commits import AT_ORIGIN
+from stratalog.operators.text_merge import text_merge as merge_branches
 from stratalog.plans.catalogue import read_tables
 from stratalog.sources.tables import read_table
 
@@ -25,7 +26,7 @@ def line_blame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who wrote most of each file's newest revisions, and how many people have a hand in them."""
-    return patches.file_owners(line_blame(spark, data_dir))
+    return patches.file_owners(line_blame(spark, data_dir), read_table(spark, data_dir, "file_revisions"))
 
 
 def equivalent_commits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +63,14 @@ def release_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every branch's files merged into its main line, line by line, with conflict regions marked."""
-    return trees.text_merge(*read_tables(spark, data_dir, "file_commits", "file_revisions", "file_refs"))
+    return merge_branches(*read_tables(spark, data_dir, "file_commits", "file_revisions", "file_refs"))
+
+
+def search_history(spark: SparkSession, data_dir: str, *, text: str = "= 42") -> DataFrame:
+    """Every line in any revision that holds a text: who brought it in, and how many refs still show it."""
+    return trees.search_history(*read_tables(spark, data_dir, "file_commits", "file_revisions", "file_refs"), text)
+
+
+def contributor_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository, author and month: the commits made, the files touched, and the lines added and removed."""
+    return patches.contributor_activity(*read_tables(spark, data_dir, "file_commits", "file_revisions"))

@@ -28,9 +28,10 @@ SELECT revision_id, line_no, origin_id, commit_id, author FROM traced LEFT JOIN
 QUALIFY row_number() OVER (PARTITION BY revision_id, line_no ORDER BY steps DESC) = 1"""
 
 FILE_OWNERS = f"""
-SELECT revision_id, owner, owned / sum(owned) OVER in_file AS share, (sum(owned) OVER in_file)::BIGINT AS n_lines,
-    count(owner) OVER in_file AS n_authors
+SELECT revision_id, repo_id, file_path, owner, owned / sum(owned) OVER in_file AS share,
+    (sum(owned) OVER in_file)::BIGINT AS n_lines, count(owner) OVER in_file AS n_authors
 FROM (SELECT revision_id, lower(trim(author)) AS owner, count(*) AS owned FROM ({LINE_BLAME}) GROUP BY ALL)
+JOIN file_revisions USING (revision_id)
 WINDOW in_file AS (PARTITION BY revision_id)
 QUALIFY row_number() OVER (PARTITION BY revision_id ORDER BY owner IS NULL, owned DESC, owner) = 1"""
 

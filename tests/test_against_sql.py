@@ -24,6 +24,11 @@ WITHOUT_SQL = {
     "file_patches",
     "release_diffs",
     "text_merge",
+    "merge_branch_repeatedly",
+    "land_change_queue",
+    "extract_folder_history",
+    "search_history",
+    "contributor_activity",
 }
 WITH_SQL = [name for name in QUERIES if name not in WITHOUT_SQL]
 

@@ -1,5 +1,6 @@
 """The graph algorithms against brute force, both inside tasks and by joins."""
 
+from datetime import datetime
 from functools import cache
 from random import Random
 
@@ -8,47 +9,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratalog import settings
-from stratalog.functions.alignment import merge_texts, shortest_patch
+from stratalog.functions.alignment import shortest_patch
 from stratalog.functions.spans import cells_containing, cells_covering, span_count
 from stratalog.graph import doubling, walks
 from stratalog.graph.ancestry import Ancestry
 from stratalog.graph.depths import depths
-from stratalog.operators.commits import commit_graph
+from stratalog.graph.marks import pass_marks
+from stratalog.operators.commits import ancestry_of, commit_graph
 from stratalog.plans import commits, commits_sql, files, files_sql
+from stratalog.plans.catalogue import read_tables
 from tests import odd_tables
+from tests.histories import History, write_repository
 from tests.support import assert_matches_sql, assert_rows, table_rows
 
 
-class History:
-    """A commit graph and its files, walked naively."""
-
-    def __init__(self, data_dir: str):
-        self.commits = {row["commit_id"]: row for row in table_rows(data_dir, "file_commits")}
-        self.revisions = table_rows(data_dir, "file_revisions")
-        self.reach, self.depth, self.tree = cache(self.reach), cache(self.depth), cache(self.tree)
-
-    def parents(self, commit: int) -> list[int]:
-        return [
-            parent for parent in map(self.commits[commit].get, ("parent_id", "merged_id")) if parent in self.commits
-        ]
-
-    def reach(self, commit: int) -> set[int]:
-        return {commit}.union(*map(self.reach, self.parents(commit))) if commit in self.commits else set()
-
-    def depth(self, commit: int | None) -> int:
-        return 1 + self.depth(self.commits[commit]["parent_id"]) if commit in self.commits else -1
-
-    def tree(self, commit: int | None) -> dict[str, str | int | None]:
-        """Per path its text, its revision if it has no text, or None if it is deleted."""
-        if commit not in self.commits:
-            return {}
-        tree = dict(self.tree(self.commits[commit]["parent_id"]))
-        for row in (row for row in self.revisions if row["commit_id"] == commit):
-            content = row["revision_id"] if row["file_text"] is None else row["file_text"]
-            tree[row["file_path"]] = None if row["_op"] == "delete" else content
-        return tree
-
-
 def test_spans_hold_exactly_the_ancestors_however_they_are_built(spark, odd_dir, configure):
     """The limit sends the largest repository through the joins and leaves the others to the tasks."""
     configure(settings.TASK_NODES.key, 40)
@@ -112,7 +86,7 @@ def test_a_cycle_is_an_error_rather_than_an_endless_loop(spark):
     with pytest.raises(ValueError, match="cycle"):
         doubling.climb(spark.range(3).selectExpr("id AS node", "(id + 1) % 3 AS up", "id AS near"))
     with pytest.raises(ValueError, match="cycle"):
-        walks.ancestry(pa.table({"node": [1, 2], "scope": [0, 0], "first": [2, 1], "second": [9, 9]}))
+        next(walks.ancestry(pa.table({"node": [1, 2], "scope": [0, 0], "first": [2, 1], "second": [9, 9]})))
 
 
 def test_batches_are_regrouped_without_cutting_or_piling_up_scopes():
@@ -131,58 +105,77 @@ def test_a_range_shares_one_cell_with_its_positions_and_none_with_others(spark):
     assert cases.where("low <= high").where(shared != F.expr("int(at BETWEEN low AND high)")).isEmpty()
 
 
-def merge_file(base, ours, theirs) -> tuple:
-    text = next((side for side in (theirs, ours) if side is not None), None)
-    if ours == theirs:
-        outcome, text = "same", theirs
-    elif ours == base:
-        outcome, text = "deleted" if theirs is None else "taken", theirs
-    elif None in (ours, theirs):
-        outcome = "delete_conflict"
-    elif int in (type(ours), type(theirs)):
-        outcome, text = "binary_conflict", None
-    else:
-        text, starts, ends = merge_texts(base if type(base) is str else None, ours, theirs)
-        return "conflict" if starts else "merged", text, len(starts), starts, ends
-    return outcome, text if type(text) is str else None, 0, [], []
-
-
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
-def test_text_merge_equals_merging_whole_checkouts(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    history = History(data_dir)
-    branches = [ref for ref in table_rows(data_dir, "file_refs") if ref["kind"] == "branch"]
-    mains = {
-        ref["repo_id"]: ref["commit_id"] for ref in branches if (ref["site"], ref["ref_name"]) == ("origin", "main")
-    }
-    expected = []
-    for ref in (ref for ref in branches if ref["repo_id"] in mains):
-        main = mains[ref["repo_id"]]
-        common = history.reach(main) & history.reach(ref["commit_id"])
-        bases = common.difference(*map(history.parents, common))
-        base = max(bases, key=lambda commit: (history.depth(commit), commit), default=None)
-        trees = [history.tree(commit) for commit in (base, main, ref["commit_id"])]
-        for path in trees[0].keys() | trees[2].keys():
-            sides = [tree.get(path) for tree in trees]
-            if sides[0] != sides[2]:
-                expected.append((ref["ref_id"], ref["repo_id"], path, base, *merge_file(*sides)))
-    assert_rows(files.text_merge(spark, data_dir), expected)
-
-
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_release_diffs_equal_comparing_whole_checkouts(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     history = History(data_dir)
+    generation = cache(lambda commit: 1 + max(map(generation, history.parents(commit)), default=0))
     refs = [ref for ref in table_rows(data_dir, "file_refs") if ref["commit_id"] in history.commits]
-    refs.sort(key=lambda ref: (history.commits[ref["commit_id"]]["committed_at"], ref["ref_name"]))
-    newest, expected = {}, []
-    for tag in (ref for ref in refs if (ref["site"], ref["kind"]) == ("origin", "tag")):
-        previous, newest[tag["repo_id"]] = newest.get(tag["repo_id"], {}), tag
-        old_tree, new_tree = history.tree(previous.get("commit_id")), history.tree(tag["commit_id"])
+    tags = sorted(
+        (generation(ref["commit_id"]), history.commits[ref["commit_id"]]["committed_at"], ref["ref_name"])
+        + (ref["ref_id"], ref["commit_id"])
+        for ref in refs
+        if (ref["site"], ref["kind"]) == ("origin", "tag")
+    )
+    tags, expected = [(tag[3], tag[-1]) for tag in tags], []
+    for place, (ref_id, commit) in enumerate(tags):
+        previous = next((tag for tag in reversed(tags[:place]) if tag[1] in history.reach(commit)), (None, None))
+        old_tree, new_tree = history.tree(previous[1]), history.tree(commit)
         for path in old_tree.keys() | new_tree.keys():
             old, new = old_tree.get(path), new_tree.get(path)
             if old != new:
                 op = "insert" if old is None else "delete" if new is None else "update"
                 patch = shortest_patch(*(side if type(side) is str else None for side in (old, new)))
-                expected.append((tag["ref_id"], previous.get("ref_id"), path, op, *map(len, patch)))
+                expected.append((ref_id, previous[0], path, op, *map(len, patch)))
+    assert_rows(files.release_diffs(spark, data_dir), expected)
+
+
+def test_a_release_dated_before_its_ancestor_still_diffs_forwards(spark, tmp_path):
+    history = {
+        1: {"day": 20, "files": {"a": "one"}},
+        2: {"day": 10, "parents": [1], "files": {"a": "one\ntwo"}},
+        3: {"day": 30, "parents": [1], "files": {"fix": "x"}},
+    }
+    data_dir = write_repository(tmp_path, history, {}, {"v1": 1, "v2": 2, "v1.1": 3})
+    expected = [(1, None, "a", "insert", 0, 1), (2, 1, "a", "update", 0, 1), (3, 1, "fix", "insert", 0, 1)]
     assert_rows(files.release_diffs(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("from_children", [False, True])
+def test_marks_pass_alike_in_tasks_and_by_joins(spark, odd_dir, configure, from_children):
+    graph = commit_graph(spark.read.parquet(f"{odd_dir}/file_commits.parquet"))
+    marks = graph.where("node % 7 = 0").selectExpr("node", "node % 1000 AS mark").distinct()
+    in_tasks = pass_marks(graph, marks, from_children).collect()
+    configure(settings.TASK_NODES.key, 40)
+    assert_rows(pass_marks(graph, marks, from_children), in_tasks)
+
+
+def test_two_lines_that_merge_the_same_topics_need_linear_space(spark, tmp_path):
+    """Topic 3n forks from the root. Main merges it as 3n + 1, and a release line as 3n + 2."""
+    size, moment = 40_000, datetime(2025, 1, 1)
+    links = [(0, None, None), (1, 0, None), (2, 0, None)]
+    links += [link for n in range(3, 3 * size + 1, 3) for link in ((n, 0, None), (n + 1, n - 2, n), (n + 2, n - 1, n))]
+    main, release = 3 * size + 1, 3 * size + 2
+    refs = [("origin", "branch", "main", main), ("origin", "branch", "release", release - 3)]
+    refs += [("clone", "branch", "release", release), ("origin", "tag", "v1", release - 6)]
+    tables = {
+        "file_commits": [
+            dict(zip(["commit_id", "parent_id", "merged_id"], link), repo_id=1, committed_at=moment) for link in links
+        ],
+        "file_refs": [
+            dict(zip(["site", "kind", "ref_name", "commit_id"], ref), repo_id=1, ref_id=n) for n, ref in enumerate(refs)
+        ],
+        "file_revisions": [dict(revision_id=1, repo_id=1, commit_id=release, file_path="a", _op="insert")],
+    }
+    data_dir = odd_tables.write(tables, tmp_path)
+
+    index = ancestry_of(*read_tables(spark, data_dir, "file_commits", "file_refs"))
+    assert index.nodes.selectExpr("sum(size(spans))").first()[0] < 4 * size
+    topics = list(range(3, 3 * size + 1, 3))
+    assert_rows(commits.merge_bases(spark, data_dir), [(1, topics[:-1]), (2, topics)])
+    assert_rows(commits.merged_branches(spark, data_dir), [(1, size, size + 2, False), (2, size + 1, size + 1, False)])
+    assert_rows(commits.clone_sync_status(spark, data_dir), [(2, 2, 0, "ahead")])
+    assert commits.first_containing_tag(spark, data_dir).where("first_tag = 'v1'").count() == 2 * size - 2
+    assert_rows(commits.push_commits(spark, data_dir).select("site", "commit_id"), [("clone", release)])
+    assert commits.prune_unreachable_commits(spark, data_dir).isEmpty()
+    assert_rows(files.text_merge(spark, data_dir).select("ref_id", "file_path", "outcome"), [(2, "a", "taken")])
