@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratalog.operators.schemas import diff_across_schemas
 from stratalog.operators.snapshots import snapshot_diff
 from stratalog.plans import branches, commits, estimates, files, history, snapshots, storage, streams
 from stratalog.session import build_session
@@ -24,9 +25,12 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def diff(spark: SparkSession, old: str, new: str, keys: list[str]) -> DataFrame:
+def diff(spark: SparkSession, old: str, new: str, keys: list[str], migrate: list[str] | None = None) -> DataFrame:
     """Which rows were added, changed or removed between any two Parquet tables."""
-    return snapshot_diff(spark.read.parquet(old), spark.read.parquet(new), keys)
+    tables = spark.read.parquet(old), spark.read.parquet(new)
+    if migrate is None:
+        return snapshot_diff(*tables, keys)
+    return diff_across_schemas(*tables, keys, dict(rename.split("=", 1) for rename in migrate))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -45,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     any_tables.add_argument("old")
     any_tables.add_argument("new")
     any_tables.add_argument("--keys", nargs="+", required=True, help="the columns that identify a row")
+    any_tables.add_argument("--migrate", nargs="*", metavar="OLD=NEW", help="allow other columns, and these renames")
 
     for query in available_queries().values():
         command = add_command(query)
