@@ -180,7 +180,8 @@ def _findings(docs: DataFrame, benchmark: DataFrame, criteria: Criteria, block_b
         found = [scratch.write(_search(texts, block, criteria)).rows for block in _blocks(benchmark, block_bytes)]
         best = F.min_by(F.struct(*_MATCH), F.struct(-F.col("similarity"), "start", "end")).alias("match")
         per_item = stacked(*found).groupBy(*KEY, "item_id").agg(best)
-        return store(per_item.groupBy(*KEY).agg(F.sort_array(F.collect_list("match")).alias("matches")), "contamination")
+        matches = F.sort_array(F.collect_list("match")).alias("matches")
+        return store(per_item.groupBy(*KEY).agg(matches), "contamination")
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[int | None, str]]]:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratalog.functions.rows import stacked
-from stratalog.llm.arrays import flat, lengths_of, owners, runs
+from stratalog.llm.arrays import flat, lengths_of, owners, runs, slices
 from stratalog.llm.components import components, labelled
 from stratalog.llm.scratch import Scratch, Stored, store
 
@@ -82,7 +82,9 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.95, descent: Desce
     )
 
 
-def _descend(scratch: Scratch, points: DataFrame, threshold: float, descent: Descent) -> tuple[DataFrame, Stored, float]:
+def _descend(
+    scratch: Scratch, points: DataFrame, threshold: float, descent: Descent
+) -> tuple[DataFrame, Stored, float]:
     """The links found, in both directions, the clusters of saturated vectors, and the audited recall."""
     lists = points.sparkSession.createDataFrame([], f"{_EDGE}, is_new boolean").limit(0)
     links, n_links = lists.select("node", "neighbour"), 0
@@ -94,7 +96,7 @@ def _descend(scratch: Scratch, points: DataFrame, threshold: float, descent: Des
         members = scratch.write(members.fillna({"floor": -2.0})).rows
         proposed = _join_runs(members, number, descent).union(_join_neighbours(members, outside, descent.list_size))
         merged = stacked(outside.withColumn("is_new", F.lit(False)), proposed.withColumn("is_new", F.lit(True)))
-        edges = merged.groupBy("node", "neighbour").agg(F.max("cosine").alias("cosine"), F.min("is_new").alias("is_new"))
+        edges = merged.groupBy("node", "neighbour").agg(F.max("cosine"), F.min("is_new")).toDF(*lists.columns)
         is_link = F.col("cosine") >= threshold
         written = scratch.write(_nearest(edges, "node", descent.list_size), fresh=F.count_if(is_link & F.col("is_new")))
         lists = written.rows
@@ -164,9 +166,8 @@ def _join_runs(members: DataFrame, number: int, descent: Descent) -> DataFrame:
                     yield batch.take(chosen).append_column("position", pa.array(order << 48 | sides))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in (batch.slice(at, descent.run_length) for at in range(0, len(batch), descent.run_length)):
-                yield from _local_join(run, np.asarray(run["position"]) >> 48, descent.list_size)
+        for run in slices(batches, descent.run_length):
+            yield from _local_join(run, np.asarray(run["position"]) >> 48, descent.list_size)
 
     placed = members.mapInArrow(place, members.withColumn("position", F.col("node")).schema)
     order = [F.size("vector"), F.col("position"), F.xxhash64("node", F.lit(number))]
@@ -177,16 +178,16 @@ def _join_neighbours(members: DataFrame, lists: DataFrame, list_size: int) -> Da
     """Compare with one another the neighbours, forward and reverse, of each vector that has gained one."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for circles in (batch["circle"].slice(at, _ROWS_AT_ONCE) for at in range(0, len(batch), _ROWS_AT_ONCE)):
-                seated = pa.RecordBatch.from_struct_array(circles.flatten())
-                yield from _local_join(seated, owners(lengths_of(circles)), list_size)
+        for circles in (rows["circle"] for rows in slices(batches, _ROWS_AT_ONCE)):
+            seated = pa.RecordBatch.from_struct_array(circles.flatten())
+            yield from _local_join(seated, owners(lengths_of(circles)), list_size)
 
     edges = _nearest(_nearest(_both_ways(lists), "neighbour", 2 * list_size), "node", 2 * list_size)
     around = edges.groupBy(F.col("node").alias("centre"))
     changed = around.agg(F.collect_set("neighbour").alias("nodes"), F.max("is_new").alias("is_new")).where("is_new")
     seated = changed.select("centre", F.explode("nodes").alias("node")).join(members, "node").repartition("centre")
-    return seated.groupBy("centre").agg(F.collect_list(F.struct(members.columns)).alias("circle")).mapInArrow(compare, _EDGE)
+    circle = F.collect_list(F.struct(members.columns)).alias("circle")
+    return seated.groupBy("centre").agg(circle).mapInArrow(compare, _EDGE)
 
 
 def _audit(points: DataFrame, links: DataFrame, clusters: Stored, threshold: float, descent: Descent) -> float:
@@ -200,7 +201,7 @@ def _audit(points: DataFrame, links: DataFrame, clusters: Stored, threshold: flo
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_length = {units.shape[1]: (shared.value.take(chosen), units) for chosen, units in _by_length(shared.value)}
-        for block in (batch.slice(at, descent.tile_size) for batch in batches for at in range(0, len(batch), descent.tile_size)):
+        for block in slices(batches, descent.tile_size):
             for chosen, units in _by_length(block):
                 if units.shape[1] in by_length:
                     yield _audit_block(*by_length[units.shape[1]], block.take(chosen), units, threshold)
@@ -220,7 +221,8 @@ def _audit_block(
     listed = owners(lengths_of(queries["known"]))[np.isin(flat(queries["known"]), block["node"])]
     n_true = is_link.sum(axis=1)
     n_found = (is_link & same("cluster")).sum(axis=1) + np.bincount(listed, minlength=len(queries))
-    return pa.record_batch({"query": np.asarray(queries["node"]), "n_true": n_true, "n_found": n_found}).filter(n_true > 0)
+    counts = pa.record_batch({"query": np.asarray(queries["node"]), "n_true": n_true, "n_found": n_found})
+    return counts.filter(n_true > 0)
 
 
 def _link_counts(

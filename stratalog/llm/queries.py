@@ -105,7 +105,8 @@ def _is_held_out() -> Column:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document whether it holds a benchmark item, and which ones it holds where."""
-    return decontamination.mark_contamination(_documents(spark, data_dir), read(spark, data_dir, "benchmark")).drop("text")
+    benchmark = read(spark, data_dir, "benchmark")
+    return decontamination.mark_contamination(_documents(spark, data_dir), benchmark).drop("text")
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

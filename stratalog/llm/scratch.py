@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared folder. They cut lineage, outlive executors and are measured as they are written."""
+"""Intermediate tables in the shared folder. They cut lineage, outlive executors and are measured on the way."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace

@@ -121,7 +121,8 @@ def _own_shingles(profiles: DataFrame, n_shards: int) -> DataFrame:
         return deal(document_hashes(tallies), n_shards, tallies)
 
     def add_up(tallies: Entries) -> pa.Table:
-        return pa.table(tallies).group_by(KEY, use_threads=False).aggregate([("n_own", "sum")]).rename_columns([*tallies])
+        sums = pa.table(tallies).group_by(KEY, use_threads=False).aggregate([("n_own", "sum")])
+        return sums.rename_columns({"n_own_sum": "n_own"})
 
     postings = profiles.select(*KEY, "slice").mapInArrow(
         post, parcels_of(_id="long", _hash="long", shingle="int", single="boolean")

@@ -85,7 +85,7 @@ def _estimated_repeats(docs: DataFrame, window: int, n_shards: int, cells_per_ad
             opens, lengths = runs(document, least)
             start = first_word[opens] - words.offsets[document[opens]]
             spans = _spans(chunk, document[opens], start, start + lengths)
-            # The first span of each address carries the chunk's count. The others are known repeats and can go anywhere.
+            # An address's first span carries the chunk's count. The others are known repeats and can go anywhere.
             addresses, counts = combine(least[opens], 0), np.zeros(len(opens), np.int8)
             _, firsts, occurrences = np.unique(addresses, return_index=True, return_counts=True)
             counts[firsts] = np.minimum(occurrences, 2)

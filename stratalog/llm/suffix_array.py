@@ -35,7 +35,7 @@ def with_total_before(
 
 @dataclass(frozen=True)
 class SuffixArray:
-    """`suffixes` are the input rows with their final `rank`. `passes` has, by width, the `blocks` that each pass ranked."""
+    """`suffixes` are the input rows with their final `rank`. `passes` has the `blocks` of each pass, by their width."""
 
     suffixes: Stored
     passes: dict[int, Stored]

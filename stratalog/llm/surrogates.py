@@ -23,7 +23,8 @@ GIVEN_NAMES = {
     "Latin, female": """Alice Anna Barbara Camille Carmen Elena Elizabeth Emily Emma Fatima Hannah Isabel Jane Jennifer
         Julia Laura Linda Lucia Maria Marie Mary Olivia Patricia Priya Sarah Sofia Sophie Susan Ursula""".split(),
     "Latin, male": """Ahmed Andreas Antonio Carlos Charles Daniel David George Hans Jacques James Javier John José
-        Joseph Juan Klaus Luis Michael Miguel Mohammed Paul Peter Pierre Richard Robert Stefan Thomas William""".split(),
+        Joseph Juan Klaus Luis Michael Miguel Mohammed Paul Peter Pierre Richard Robert Stefan Thomas
+        William""".split(),
     "Cyrillic, female": "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
     "Cyrillic, male": "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей".split(),
     "Greek, female": "Βασιλική Γεωργία Ελένη Κατερίνα Μαρία Σοφία".split(),
@@ -121,7 +122,7 @@ def _permuted(given_names: Mapping[str, Sequence[str]], secret: str) -> Column:
     """A map from each name to the next of its list in a keyed order, so that none stays and no two meet."""
     successors = {}
     for names in given_names.values():
-        order = sorted({name.lower() for name in names}, key=lambda name: hashlib.sha256((secret + name).encode()).digest())
+        order = sorted(set(map(str.lower, names)), key=lambda name: hashlib.sha256((secret + name).encode()).digest())
         if len(order) < 2 or successors.keys() & order:
             raise ValueError("every list needs two names or more, and no name may be in two lists")
         successors.update(zip(order, [*order[1:], order[0]]))
@@ -130,7 +131,8 @@ def _permuted(given_names: Mapping[str, Sequence[str]], secret: str) -> Column:
 
 def _pattern(given: str) -> Column:
     """The pattern of all mentions in one document, which includes the surnames that it introduces."""
-    announced = rf"(?=\p{{Lu}}){_OPENS}(?:(?:{'|'.join(_TITLES)})\.? |{given} ){{1,4}}+({_CAPITALISED}(?: {_CAPITALISED})?)"
+    herald = rf"(?:(?:{'|'.join(_TITLES)})\.? |{given} )"
+    announced = rf"(?=\p{{Lu}}){_OPENS}{herald}{{1,4}}+({_CAPITALISED}(?: {_CAPITALISED})?)"
     surnames = F.array_join(F.array_distinct(F.regexp_extract_all("text", F.lit(announced), 1)), " ")
     # Longer names come first, so that a double name isn't taken for its first half.
     alternatives = F.array_join(F.sort_array(F.array_remove(F.split(surnames, " "), ""), asc=False), "|")
@@ -146,8 +148,12 @@ def _parsed(mentions: DataFrame, given: str) -> DataFrame:
         parts = (F.regexp_extract("mention", whole, group).alias(part) for group, part in enumerate(shape._fields, 1))
         options.append(F.when(F.col("mention").rlike(whole), F.struct(F.lit(kind).alias("kind"), *parts)))
     kind = F.col("kind")
-    value = F.when(kind.isin(*_NUMBERS), F.regexp_replace("body", r"\D", "")).when(kind.isin(*_CASELESS), F.lower("body"))
-    return mentions.select("mention", F.inline(F.array(F.coalesce(*options)))).withColumn("value", value.otherwise(F.col("body")))
+    value = (
+        F.when(kind.isin(*_NUMBERS), F.regexp_replace("body", r"\D", ""))
+        .when(kind.isin(*_CASELESS), F.lower("body"))
+        .otherwise(F.col("body"))
+    )
+    return mentions.select("mention", F.inline(F.array(F.coalesce(*options)))).withColumn("value", value)
 
 
 def _assigned(scratch: Scratch, entities: DataFrame, secret: str) -> Stored:
@@ -205,7 +211,8 @@ def _with_luhn_digit(number: Column) -> Column:
         return F.when(place % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
 
     others = F.regexp_replace(number, ".$", "")
-    total = F.aggregate(F.transform(F.split(F.reverse(others), ""), weighted), F.lit(0), lambda total, term: total + term)
+    terms = F.transform(F.split(F.reverse(others), ""), weighted)
+    total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
     return F.concat(others, F.pmod(-total, F.lit(10)).cast("string"))
 
 

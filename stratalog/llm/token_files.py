@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratalog.llm.arrays import as_lists, offsets_of
+from stratalog.llm.arrays import as_lists, offsets_of, slices
 from stratalog.llm.corpus import NULL_ID
 from stratalog.llm.huffman import CanonicalCode, code_lengths
 from stratalog.llm.scratch import Scratch
@@ -127,8 +127,8 @@ def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataF
 def _id_counts(tokens: DataFrame, n_ids: int, dtype: np.dtype) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_ids, np.int64)
-        for documents in (batch["ids"][at : at + 512] for batch in batches for at in range(0, len(batch), 512)):
-            counts += np.bincount(np.frombuffer(b"".join(documents.to_pylist()), dtype), minlength=n_ids)
+        for documents in slices(batches, 512):
+            counts += np.bincount(np.frombuffer(b"".join(documents["ids"].to_pylist()), dtype), minlength=n_ids)
         yield pa.record_batch({"key": np.flatnonzero(counts), "amount": counts[counts > 0]})
 
     return _sums_by_key(tokens.select("ids").mapInArrow(count, "key long, amount long"))
@@ -157,4 +157,4 @@ def _read_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+    return (block.to_pylist()[0] for block in slices(batches, 1))

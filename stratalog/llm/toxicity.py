@@ -243,7 +243,8 @@ class _Windows:
         shown[: self._recipe.n_embedding] = rng.random(len(chosen)) > 0.3
         logits, trace = recurrent.forward(self._weights, self._embed(distinct)[places].mT * shown, present)
         gradients, d_inputs = recurrent.backward(self._weights, trace, (recurrent.sigmoid(logits) - toxic) / len(toxic))
-        d_vectors = np.stack([np.bincount(places.ravel(), d.ravel()) for d in (d_inputs * shown).swapaxes(0, 1)], axis=1)
+        d_features = (d_inputs * shown).swapaxes(0, 1)
+        d_vectors = np.stack([np.bincount(places.ravel(), d_feature.ravel()) for d_feature in d_features], axis=1)
         for kind, d_half in zip(self._links, np.hsplit(d_vectors.astype(np.float32), 2)):
             word, rows, shares = self._shares(kind, distinct)
             gradients[kind] = np.zeros_like(self._weights[kind])

@@ -20,7 +20,8 @@ def brute_force(rows, width, threshold):
         shingles = {tuple(found[at : at + width]) for at in range(max(len(found) - width, 0) + 1)} - {()}
         sets[NULL_ID if doc_id is None else doc_id, number] = shingles
     pairs = combinations((node for node in sets if sets[node]), 2)
-    least = least_reachable(sets, [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])])
+    links = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
+    least = least_reachable(sets, links)
     return [(rows[node[1]][0], len(shingles), rows[least[node][1]][0]) for node, shingles in sets.items()]
 
 

@@ -15,7 +15,7 @@ def brute_force(ordered_rows, min_lines, long_line):
     """Group all places by the lines that open a run there, and delete what the group shares from all but its first."""
     places, removed = defaultdict(list), defaultdict(set)
     for row in dict.fromkeys(ordered_rows):
-        lines = [(number, line) for number, line in enumerate((row[1] or "").split("\n")) if line.strip(" \t\r\x0b\x0c")]
+        lines = [(number, line) for number, line in enumerate((row[1] or "").split("\n")) if line.encode().strip()]
         for at, (_, line) in enumerate(lines):
             needed = 1 if len(line.encode()) >= long_line else min_lines
             if at + needed <= len(lines):
@@ -35,7 +35,8 @@ def test_suffix_array_equals_sorting(spark, doublings_per_pass):
     sequences = ["banana", "banana", "ana", "a" * 16, "a" * 8, "b"]
     sequences += ["".join(rng.choices("ab", k=rng.randint(1, 16))) for _ in range(30)]
     suffixes = [sequence[start:] for sequence in sequences for start in range(len(sequence))]
-    symbols = [(at, at + len(suffix), sum(other[0] < suffix[0] for other in suffixes)) for at, suffix in enumerate(suffixes)]
+    first_rank = sorted("".join(sequences)).index
+    symbols = [(at, at + len(suffix), first_rank(suffix[0])) for at, suffix in enumerate(suffixes)]
     rank, distinct = sorted(suffixes).index, sorted(set(suffixes))
     with Scratch(spark, "test") as scratch:
         array = build_suffix_array(scratch, spark.createDataFrame(symbols, ["at", "end", "rank"]), doublings_per_pass)
@@ -50,7 +51,8 @@ def test_later_copies_go_as_by_brute_force(spark, any_size):
     rng = random.Random(2)
     pool = [*"abcdef", "", " ", "a long line of boilerplate", "another long line\r"]
     long_run = [f"line {n}" for n in range(200)]
-    rows = [(n, "\n".join(rng.choice([*pool, str(rng.random())]) for _ in range(rng.randint(1, 12)))) for n in range(90)]
+    texts = [[rng.choice([*pool, str(rng.random())]) for _ in range(rng.randint(1, 12))] for _ in range(90)]
+    rows = list(enumerate(map("\n".join, texts)))
     rows += [(100, "\n".join(long_run)), (101, "\n".join(["new", *long_run[20:], "end"])), (102, "x\n" * 250)]
     rows += [(n, "head\nmenu\nfoot") for n in range(200, 260)] + [(None, "head\nmenu\nfoot"), *ODD_ROWS]
     result = remove_repeated_lines(corpus(spark, rows), min_lines=3, long_line=15)

@@ -66,7 +66,8 @@ def test_penalty_decides_between_padding_and_cutting_a_document(spark):
 def test_partitioning_changes_nothing(spark):
     rng, vocabulary = random.Random(2), Vocabulary(default_tokenizer(), 1)
     rows = [(n, prose(rng, 80)) for n in range(80)]
-    one, many = (pack(corpus(spark, rows[::step], n), vocabulary, 64, shard_bytes=4000) for step, n in [(1, 1), (-1, 5)])
+    layouts = corpus(spark, rows, partitions=1), corpus(spark, rows[::-1], partitions=5)
+    one, many = (pack(docs, vocabulary, 64, shard_bytes=4000) for docs in layouts)
     assert_rows(one, many)
 
 

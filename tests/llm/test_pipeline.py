@@ -25,7 +25,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, monkeypatch
     # "zorkish" is a made-up insult.
     toxic = [(n, " ".join([*words(rng, 50), "zorkish", *words(rng, 50)])) for n in range(100, 130)]
     item = " ".join(words(rng, 30))
-    planted = [(200, clean[0][1]), (201, f"own line\n{clean[1][1]}"), (202, f"{clean[2][1]} more"), (203, f"see {item}")]
+    planted = list(enumerate([clean[0][1], f"own line\n{clean[1][1]}", f"{clean[2][1]} more", f"see {item}"], 200))
     labels = [(n, int(n >= 100)) for n, _ in clean + toxic[:-5]]
     folder = write_tables(tmp_path, clean + toxic + planted + ODD_ROWS, labels, [(1, item)])
 

@@ -30,11 +30,13 @@ def patchwork(rng):
     pieces = [[rng.choice([*passages, words(rng, 5)])[rng.randrange(3) :] for _ in range(4)] for _ in range(120)]
     rows = [(rng.randrange(-50, 200), " ".join(word for piece in text for word in piece)) for text in pieces]
     long_text = " ".join(words(rng, 30_000))
-    return [*rows, *ODD_ROWS, (300, long_text), (301, long_text[900:]), (None, rows[0][1]), (302, "x " * 99), (303, "x " * 9)]
+    extremes = enumerate([long_text, long_text[900:], "x " * 99, "x " * 9], 300)
+    return [*rows, *ODD_ROWS, *extremes, (None, rows[0][1])]
 
 
 def assert_as_brute_force(result, rows, width):
-    actual = [(row.doc_id, row.n_removed + len(split_words(row.text)), split_words(row.text)) for row in result.collect()]
+    kept = [(row, split_words(row.text)) for row in result.collect()]
+    actual = [(row.doc_id, row.n_removed + len(found), found) for row, found in kept]
     assert_rows(actual, brute_force(rows, width))
 
 

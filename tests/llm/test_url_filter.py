@@ -40,7 +40,8 @@ def test_rules_and_odd_urls(spark):
 
 def test_links_between_hosts(spark):
     html = """<a href="/own">.</a><a href="http://a.net/self"><A class=x HREF='HTTPS://B.net/p'><a href=//c.net?q>
-        <a rel="external nofollow" href="http://d.net"><img src="http://e.net"><a href="http://b.net">""" + "<a x" * 9000
+        <a rel="external nofollow" href="http://d.net"><img src="http://e.net"><a href="http://b.net">"""
+    html += "<a x" * 9000
     links = host_links(pages_of(spark, [(1, "http://a.net/", html), (2, None, html)]))
     assert_rows(links, [("a.net", "b.net"), ("a.net", "c.net")])
 
@@ -49,7 +50,8 @@ def test_distrust_runs_against_links_unless_trust_outweighs_it(spark):
     links = {"good.org": "news.net", "news.net": "farm.net", "feeder.net": "farm.net", "farm.net": "casino.net"}
     links |= {"casino.net": "victim.net", "victim.net": "victim.net"}
     pages = pages_of(spark, [(1, f"http://{host}/", f'<a href="http://{target}/">') for host, target in links.items()])
-    assert_rows(judge(pages).where("verdict = 'block'").select("host"), [("casino.net",), ("farm.net",), ("feeder.net",)])
+    blocked = judge(pages).where("verdict = 'block'")
+    assert_rows(blocked.select("host"), [("casino.net",), ("farm.net",), ("feeder.net",)])
 
 
 def test_scores_solve_the_pagerank_equations(spark, any_size):
