@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stratalog.functions.rows import stacked
 from stratalog.llm.arrays import offsets_of, owners, ranges, runs, text_chunks
-from stratalog.llm.corpus import KEY, KEY_DDL, key_columns, readable_text, with_findings
+from stratalog.llm.corpus import KEY, KEY_DDL, WORD, key_columns, readable_text, with_findings
 from stratalog.llm.scratch import Scratch, Stored, store
 from stratalog.llm.words import HashIndex, Words, sliding
 
@@ -33,13 +33,17 @@ _MATCH = {"item_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "simila
 
 @dataclass(frozen=True)
 class Criteria:
-    """A window matches an item if their 64-bit fingerprints are within `radius` and their similarity reaches
-    `threshold`. At a similarity of 0.8 the fingerprints differ in 13 bits on average, and in over 23 once in 1,000.
+    """A window matches if its 64-bit fingerprint is within `radius` and its similarity reaches `threshold`.
+
+    At a similarity of 0.8 fingerprints differ in 13 bits on average, and in over 23 about once in a thousand.
+    A line of `line_words` or more is also searched for on its own, since a question often leaks without its answer,
+    and line deduplication may have cut a passage apart.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     radius: int = 23
+    line_words: int = 8
 
 
 def mark_contamination(
@@ -176,9 +180,11 @@ class _Matcher:
 
 def _findings(docs: DataFrame, benchmark: DataFrame, criteria: Criteria, block_bytes: int) -> Stored:
     texts = docs.select(*key_columns(), readable_text())
+    lines = F.filter(F.split("text", "\n"), lambda line: F.regexp_count(line, F.lit(WORD)) >= criteria.line_words)
+    items = benchmark.select("item_id", F.explode(F.array_union(F.array("text"), lines)).alias("text"))
     with Scratch(docs.sparkSession, "decontamination") as scratch:
-        found = [scratch.write(_search(texts, block, criteria)).rows for block in _blocks(benchmark, block_bytes)]
-        best = F.min_by(F.struct(*_MATCH), F.struct(-F.col("similarity"), "start", "end")).alias("match")
+        found = [scratch.write(_search(texts, block, criteria)).rows for block in _blocks(items, block_bytes)]
+        best = F.min_by(F.struct(*_MATCH), F.struct(-F.col("similarity"), "start", -F.col("end"))).alias("match")
         per_item = stacked(*found).groupBy(*KEY, "item_id").agg(best)
         matches = F.sort_array(F.collect_list("match")).alias("matches")
         return store(per_item.groupBy(*KEY).agg(matches), "contamination")

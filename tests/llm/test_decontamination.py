@@ -76,3 +76,12 @@ def test_radius_limits_the_candidates(spark):
 
 def test_empty_benchmark_keeps_everything(spark):
     assert_rows(drop_contaminated(corpus(spark, ODD_ROWS), benchmark(spark, [])).select("doc_id", "text"), ODD_ROWS)
+
+
+def test_a_long_line_of_an_item_counts_on_its_own(spark):
+    rng = random.Random(4)
+    question, context, answer = (" ".join(words(rng, count)) for count in (8, 30, 7))
+    item = "\n".join([question, context, answer])
+    docs = corpus(spark, [(1, f"see {item}"), (2, f"see {question} again"), (3, answer)])
+    result = mark_contamination(docs, benchmark(spark, [(9, item)])).select("doc_id", "matches")
+    assert_rows(result, [(1, [(9, 1, 46, 1.0)]), (2, [(9, 1, 9, 1.0)]), (3, [])])
