@@ -7,7 +7,8 @@
 2. Only windows estimated to occur twice are grouped, by a 128-bit fingerprint of their words.
 
 In both passes a chunk of documents first settles the repeats within itself. A passage that a third of the corpus
-holds thus reaches its shard once per chunk.
+holds thus reaches its shard once per chunk. Where an entry goes depends on its chunk, so partitions are sorted:
+a task that is run again after an executor is lost must cut the same chunks.
 """
 
 from collections.abc import Iterator
@@ -99,7 +100,8 @@ def _estimated_repeats(docs: DataFrame, window: int, n_shards: int, cells_per_ad
         repeated = pick(entries, (entries["count"] == 0) | (sketch.estimate(entries["address"]) >= 2), *_SPAN)
         return deal(document_hashes(repeated), n_shards, repeated)
 
-    sketches = keyed_texts(docs).mapInArrow(sketch_chunks, parcels_of(**_SPAN, address="int", count="byte"))
+    texts = keyed_texts(docs).sortWithinPartitions(*KEY)
+    sketches = texts.mapInArrow(sketch_chunks, parcels_of(**_SPAN, address="int", count="byte"))
     return _merged_spans(per_shard(sketches, merge_and_estimate, parcels_of(**_SPAN)))
 
 
@@ -125,7 +127,7 @@ def _exact_repeats(docs: DataFrame, suspects: Stored, window: int, n_shards: int
         return deal(document_hashes(spans), n_shards, spans)
 
     joined, name = with_findings(docs.select("doc_id", "text"), suspects)
-    texts = joined.where(F.col(name).isNotNull()).select(f"{name}.*", "text")
+    texts = joined.where(F.col(name).isNotNull()).select(f"{name}.*", "text").sortWithinPartitions(*KEY)
     schema = parcels_of(_id="long", _hash="long", start="int", high="long", low="long", known="boolean")
     return _merged_spans(per_shard(texts.mapInArrow(fingerprint_chunks, schema), group, parcels_of(**_SPAN)))
 
