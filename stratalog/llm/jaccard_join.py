@@ -57,6 +57,30 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return kept.drop(name)
 
 
+def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """Every link of `similarity_groups` between different sets of shingles, and which documents have each set.
+
+    The first table has `one_id`, `other_id` and `similarity`, where a set goes by its least id. The second gives
+    each row's `doc_id` that `set_id`. The links of a group of near copies are as many as its size squared, so ask
+    for them only where the groups alone won't do.
+    """
+    ratio = _ratio(threshold)
+    with Scratch(docs.sparkSession, "jaccard") as scratch:
+        sets = shingle_sets(scratch, docs, shingle_words, ratio)
+        entries = scratch.write(_bucket_entries(sets.shared.rows, ratio, cheapest_boundary(sets.shared.rows, ratio)))
+        no_groups = sets.distinct.where("false").select("node", F.col("node").alias("component"))
+        pairs = scratch.write(_pairs_across_groups(scratch, entries.rows, no_groups, ratio))
+        links = scratch.write(_verified(pairs.rows, sets.shared, ratio)).rows
+        for end in ("node", "partner"):
+            ids = sets.distinct.select(F.col("node").alias(end), F.col("first._id").alias(f"{end}_id"))
+            links = ids.join_from(links, [end], spread_by=["node", "partner"])
+        ends = (plain_id(extreme("node_id", "partner_id")) for extreme in (F.least, F.greatest))
+        members = sets.distinct.select("digest", "first").join_from(sets.documents, ["digest"], "left", spread_by=KEY)
+        membership = members.select(plain_id(), plain_id(F.coalesce("first._id", "_id"))).toDF("doc_id", "set_id")
+        named = links.select(*ends, "similarity").toDF("one_id", "other_id", "similarity")
+        return store(named, "similar-pairs").rows, store(membership, "equal-sets").rows
+
+
 def cheapest_boundary(sets: DataFrame, threshold: Fraction) -> int:
     """The size from which scanning inverted lists is cheaper than enumerating subsets, over all `sets`.
 
@@ -72,20 +96,27 @@ def cheapest_boundary(sets: DataFrame, threshold: Fraction) -> int:
     return min(options)[1]
 
 
+def _ratio(threshold: float) -> Fraction:
+    """The threshold as a fraction, so that a pair exactly on it isn't lost to rounding."""
+    ratio = Fraction(threshold).limit_denominator(10_000)
+    if not Fraction(1, 2) < ratio <= 1:
+        raise ValueError("the threshold must be over 0.5 and at most 1")
+    return ratio
+
+
 def _grouped(scratch: Scratch, docs: DataFrame, width: int, similarity: float, boundary: int | None) -> DataFrame:
     """For each row its `KEY`, `size`, and unless it is proven to be alone, the key of its group's `leader`."""
-    threshold = Fraction(similarity).limit_denominator(10_000)
-    if not Fraction(1, 2) < threshold <= 1:
-        raise ValueError("the threshold must be over 0.5 and at most 1")
+    threshold = _ratio(similarity)
     sets = shingle_sets(scratch, docs, width, threshold)
     if boundary is None:
         boundary = cheapest_boundary(sets.shared.rows, threshold)
     entries = scratch.write(_bucket_entries(sets.shared.rows, threshold, boundary)).rows
     central = scratch.write(_pairs_with_centres(scratch, entries, threshold))
-    groups = components(scratch, _verified(central.rows, sets.shared, threshold))
+    groups = components(scratch, _verified(central.rows, sets.shared, threshold).drop("similarity"))
     across = scratch.write(_pairs_across_groups(scratch, entries, groups, threshold))
     if across.count:
-        groups = components(scratch, groups.rows.union(_verified(across.rows, sets.shared, threshold)))
+        links = _verified(across.rows, sets.shared, threshold).drop("similarity")
+        groups = components(scratch, groups.rows.union(links))
     members = labelled(sets.distinct.rows, groups, "node", "group")
     leaders = scratch.write(members.groupBy("group").agg(F.min("first").alias("leader")))
     by_digest = scratch.write(leaders.join_from(members, ["group"], spread_by=["node"]).select("digest", "leader"))
@@ -131,7 +162,8 @@ def _is_enough(overlap: Column, size: Column, other_size: Column, threshold: Fra
 def _possible_pairs(met: DataFrame, threshold: Fraction) -> DataFrame:
     """The distinct pairs, of an entry and the `other` entry that it met, that reach far enough to link."""
     possible = _is_enough(F.least("reach", "other.reach"), F.col("size"), F.col("other.size"), threshold)
-    return met.where(possible).selectExpr("node", "other.node AS partner").where("node != partner").distinct()
+    pairs = met.where(possible).selectExpr("least(node, other.node) AS node", "greatest(node, other.node) AS partner")
+    return pairs.where("node != partner").distinct()
 
 
 def _pairs_with_centres(scratch: Scratch, entries: DataFrame, threshold: Fraction) -> DataFrame:
@@ -164,4 +196,5 @@ def _verified(pairs: DataFrame, sets: Stored, threshold: Fraction) -> DataFrame:
     half = sets.select("node", "size", "shingles").join_from(pairs, ["node"], spread_by=["partner"])
     both = partners.join_from(half, ["partner"], spread_by=["node"])
     overlap = F.size(F.array_intersect("shingles", "other.shingles"))
-    return both.where(_is_enough(overlap, F.col("size"), F.col("other.size"), threshold)).select("node", "partner")
+    links = both.where(_is_enough(overlap, F.col("size"), F.col("other.size"), threshold))
+    return links.select("node", "partner", (overlap / (F.expr("size + other.size") - overlap)).alias("similarity"))

@@ -7,7 +7,7 @@ import pytest
 from stratalog.llm import jaccard_join
 from stratalog.llm.components import components
 from stratalog.llm.corpus import NULL_ID
-from stratalog.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, similarity_groups
+from stratalog.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, similar_pairs, similarity_groups
 from stratalog.llm.scratch import Scratch
 from tests.llm.corpora import ODD_ROWS, assert_extras_kept, corpus, least_reachable, words
 from tests.support import assert_rows
@@ -51,6 +51,15 @@ def test_lists_alone_and_subsets_alone_lose_nothing(spark, boundary):
     assert_rows(similarity_groups(corpus(spark, rows), 1, 0.75, boundary), brute_force(rows, 1, Fraction(3, 4)))
 
 
+def test_pairs_are_all_the_links_between_different_sets(spark):
+    rng = random.Random(5)
+    sets = [frozenset(rng.sample("abcdefghijkl", rng.randint(1, 10))) for _ in range(200)]
+    links, members = similar_pairs(corpus(spark, list(enumerate(map(" ".join, sets)))), 1, 0.7)
+    every = [(sets.index(a), sets.index(b), len(a & b) / len(a | b)) for a, b in combinations(dict.fromkeys(sets), 2)]
+    assert_rows(links, [pair for pair in every if pair[2] >= 0.7])
+    assert_rows(members, enumerate(map(sets.index, sets)))
+
+
 def test_boundary_follows_the_cost(spark):
     def boundary(frequency):
         sets = [(size, list(range(size)), [frequency] * size) for size in (10, 100, 1000, 10_000)]
