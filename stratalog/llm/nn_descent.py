@@ -65,7 +65,7 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.95, descent: Desce
     with Scratch(vectors.sparkSession, "descent") as scratch:
         distinct = rows.dropna(subset=_DIGEST).groupBy(*_DIGEST).agg(*totals)
         points = scratch.write(distinct.withColumn("node", F.monotonically_increasing_id())).rows
-        links, clusters, recall = _descend(scratch, points.select("node", "vector"), threshold, descent)
+        links, clusters, recall = _descend(scratch, points, threshold, descent)
         counts = _link_counts(scratch, points, links, clusters, threshold, descent.tile_size)
         members = labelled(points.drop("vector"), components(scratch, links), "node", "group")
         leaders = scratch.write(members.groupBy("group").agg(F.min("least").alias("component_id")))
@@ -89,30 +89,39 @@ def _descend(
     lists = points.sparkSession.createDataFrame([], f"{_EDGE}, is_new boolean").limit(0)
     links, n_links = lists.select("node", "neighbour"), 0
     clusters = Stored(links.toDF("node", "component"), count=0, n_bytes=0, totals={})
+    vectors, is_link = points.select("node", "vector"), F.col("cosine") >= threshold
     for number in range(descent.max_passes):
-        outside = _between_clusters(lists, clusters)
-        floor = F.when(F.count("*") >= descent.list_size, F.min("cosine")).alias("floor")
-        members = labelled(points, clusters, "node", "cluster").join(outside.groupBy("node").agg(floor), "node", "left")
-        members = scratch.write(members.fillna({"floor": -2.0})).rows
-        proposed = _join_runs(members, number, descent).union(_join_neighbours(members, outside, descent.list_size))
-        merged = stacked(outside.withColumn("is_new", F.lit(False)), proposed.withColumn("is_new", F.lit(True)))
-        edges = merged.groupBy("node", "neighbour").agg(F.max("cosine"), F.min("is_new")).toDF(*lists.columns)
-        is_link = F.col("cosine") >= threshold
-        written = scratch.write(_nearest(edges, "node", descent.list_size), fresh=F.count_if(is_link & F.col("is_new")))
-        lists = written.rows
-        if written.totals["fresh"]:
+        refined = _refined(scratch, labelled(vectors, clusters, "node", "cluster"), lists, clusters, number, descent)
+        written = scratch.write(refined, fresh=F.count_if(is_link & F.col("is_new")))
+        lists, n_fresh = written.rows, written.totals["fresh"]
+        if n_fresh:
             grown = scratch.write(links.union(_both_ways(lists.where(is_link).select("node", "neighbour"))).distinct())
             links, n_links = grown.rows, grown.count
             saturated = scratch.write(links.groupBy("node").count().where(F.col("count") >= descent.list_size))
             clusters = components(scratch, saturated.select("node").join_from(links, ["node"], spread_by=["neighbour"]))
-        if written.totals["fresh"] <= _SETTLED_SHARE * n_links and number or number == descent.max_passes - 1:
-            recall = _audit(points, links, clusters, threshold, descent)
+        scratch.keep_only(points, lists, links, clusters.rows)
+        is_settled = number > 0 and n_fresh <= _SETTLED_SHARE * n_links
+        if is_settled or number == descent.max_passes - 1:
+            recall = _audit(vectors, links, clusters, threshold, descent)
             if recall >= descent.target_recall:
                 return links, clusters, recall
     warnings.warn(f"recall is only {recall:.3f} after {descent.max_passes} passes", stacklevel=3)
     return links, clusters, recall
 
 
+def _refined(
+    scratch: Scratch, members: DataFrame, lists: DataFrame, clusters: Stored, number: int, descent: Descent
+) -> DataFrame:
+    """The neighbour lists after one more pass. A proposal must beat the `floor` of a list that is full."""
+    outside = _between_clusters(lists, clusters)
+    floors = outside.groupBy("node").agg(F.when(F.count("*") >= descent.list_size, F.min("cosine")).alias("floor"))
+    members = scratch.write(members.join(floors, "node", "left").fillna({"floor": -2.0})).rows
+    proposed = _join_runs(members, number, descent).union(_join_neighbours(members, outside, descent.list_size))
+    merged = stacked(outside.withColumn("is_new", F.lit(False)), proposed.withColumn("is_new", F.lit(True)))
+    edges = merged.groupBy("node", "neighbour").agg(F.max("cosine"), F.min("is_new")).toDF(*lists.columns)
+    return _nearest(edges, "node", descent.list_size)
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return stacked(edges, edges.withColumns({"node": F.col("neighbour"), "neighbour": F.col("node")}))
 

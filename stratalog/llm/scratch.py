@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import count
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -57,17 +56,29 @@ class Scratch:
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
         self._folder = fresh_folder(spark, label)
-        self._numbers = count()
+        self._written: list[DataFrame | None] = []
 
     def write(self, rows: DataFrame, **totals: Column) -> Stored:
         """Write `rows`, and compute the aggregates in `totals` over them in the same pass."""
-        return _write(rows, f"{self._folder}/{next(self._numbers)}", totals)
+        table = _write(rows, f"{self._folder}/{len(self._written)}", totals)
+        self._written.append(table.rows)
+        return table
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Remove the other tables written so far, so that a loop's disk use doesn't grow with its passes."""
+        for number, rows in enumerate(self._written):
+            if rows is not None and not any(rows is table for table in needed):
+                self._remove(f"{self._folder}/{number}")
+                self._written[number] = None
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
-        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        self._remove(self._folder)
+
+    def _remove(self, own_folder: str) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(own_folder)
         path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 

@@ -112,6 +112,7 @@ def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = P
             merged = stacked(state.rows.withColumn("arrived", F.lit(0.0)), arrivals).groupBy(place)
             totals = (F.sum(name).alias(name) for name in ("seeded", "score", "arrived"))
             state = scratch.write(merged.agg(*totals), most=F.max("arrived"))
+            scratch.keep_only(steps.rows, degrees.rows, state.rows)
         return store(_verdicts(state.rows, propagation.min_distrust), "host-scores")
 
 
