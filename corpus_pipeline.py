@@ -14,8 +14,8 @@ from stratalog.sources.workspace import write_out
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train on the labelled documents, and drop all that the model rejects."""
-    return toxicity.drop_toxic(docs, queries.toxicity_model(docs, sf_dir), queries.TOXIC_FROM)
+    """Train on the folder's labelled documents, and drop all that the model rejects."""
+    return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir), queries.TOXIC_FROM)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

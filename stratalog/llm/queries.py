@@ -89,14 +89,13 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model that has not seen the labels of the held-out quarter."""
-    docs = _documents(spark, data_dir)
-    scored = toxicity.score_toxicity(docs, toxicity_model(docs, data_dir))
+    scored = toxicity.score_toxicity(_documents(spark, data_dir), toxicity_model(spark, data_dir))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
-    return toxicity.train(docs, read(docs.sparkSession, data_dir, "labels").where(~_is_held_out()))
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    return toxicity.train(read(spark, data_dir, "documents"), read(spark, data_dir, "labels").where(~_is_held_out()))
 
 
 def _is_held_out() -> Column:
