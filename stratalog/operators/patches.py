@@ -8,7 +8,7 @@ from stratalog.functions import texts
 from stratalog.functions.digests import set_digest
 from stratalog.functions.rows import Names, quoted, stacked
 from stratalog.graph import doubling, scopes, walks
-from stratalog.operators.skew import Lookup, first_per, salted_join
+from stratalog.operators.skew import Lookup, first_per, narrow_to, salted_join
 from stratalog.operators.snapshots import aligned_states
 from stratalog.sources.workspace import materialize, write_out
 
@@ -70,12 +70,14 @@ def equivalent_commits(revisions: DataFrame, commits: DataFrame) -> DataFrame:
     group's smallest commit.
     """
     entry = "sha2(concat_ws('\\n', string(delta), line, file_path), 256) AS _entry"
-    edits = with_old_text(without_merges(revisions, commits), revisions)
+    ordinary = commits.where("merged_id IS NULL")
+    edits = with_old_text(narrow_to(revisions, ordinary, ["commit_id"]), revisions)
     patches = materialize(
         line_deltas(edits, ["repo_id", "commit_id", "file_path"], "old_text", "file_text")
         .selectExpr("repo_id", "commit_id", entry)
         .groupBy("repo_id", "commit_id")
         .agg(set_digest("_entry").alias("_patch"))
+        .join(ordinary, "commit_id", "left_semi")
     )
     groups = patches.groupBy("repo_id", "_patch").agg(
         F.min("commit_id").alias("group_id"), F.count("*").alias("n_commits")
