@@ -16,6 +16,8 @@ from stratalog.settings import Setting
 # Findings up to this size are broadcast. It exceeds Spark's usual threshold because the other way shuffles all texts.
 FINDINGS_BYTES = Setting("spark.stratalog.llm.findingsBytes", 32 << 20)
 
+_BATCH_OPTION, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 KEY = ("_id", "_hash")
 KEY_DDL = "_id long, _hash long"
 NULL_ID = 2**63 - 1
@@ -36,7 +38,7 @@ def plain_id(ordering_id: Column | str = "_id") -> Column:
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    return docs.select(*key_columns(), "text")
+    return in_small_batches(docs).select(*key_columns(), "text")
 
 
 def readable_text() -> Column:
@@ -44,6 +46,17 @@ def readable_text() -> Column:
     return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Unless the session has chosen a size, have texts sent to Python in batches of `_BATCH_BYTES`.
+
+    Every task holds several copies of a batch outside the JVM's heap, where an executor has little room.
+    """
+    options = docs.sparkSession.conf
+    if options.get(_BATCH_OPTION, None) is None:
+        options.set(_BATCH_OPTION, _BATCH_BYTES)
+    return docs
+
+
 def spare_name(table: DataFrame, name: str) -> str:
     """A name like `name` that no column of `table` has."""
     taken = {column.lower() for column in table.columns}

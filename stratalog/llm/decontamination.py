@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stratalog.functions.rows import stacked
 from stratalog.llm.arrays import offsets_of, owners, ranges, runs, text_chunks
-from stratalog.llm.corpus import KEY, KEY_DDL, WORD, key_columns, readable_text, with_findings
+from stratalog.llm.corpus import KEY, KEY_DDL, WORD, in_small_batches, key_columns, readable_text, with_findings
 from stratalog.llm.scratch import Scratch, Stored, store
 from stratalog.llm.words import HashIndex, Words, sliding
 
@@ -179,7 +179,7 @@ class _Matcher:
 
 
 def _findings(docs: DataFrame, benchmark: DataFrame, criteria: Criteria, block_bytes: int) -> Stored:
-    texts = docs.select(*key_columns(), readable_text())
+    texts = in_small_batches(docs).select(*key_columns(), readable_text())
     lines = F.filter(F.split("text", "\n"), lambda line: F.regexp_count(line, F.lit(WORD)) >= criteria.line_words)
     items = benchmark.select("item_id", F.explode(F.array_union(F.array("text"), lines)).alias("text"))
     with Scratch(docs.sparkSession, "decontamination") as scratch:

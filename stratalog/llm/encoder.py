@@ -13,10 +13,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from stratalog.llm.arrays import offsets_of
-from stratalog.llm.words import Words
+from stratalog.llm.words import Words, combine
 
-_REMEMBERED_WORDS = 1_000_000
-_REMEMBERED_BYTES = 32
 _SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*"""
 
 # A plain word has Latin-1 letters alone, and perhaps one of these marks after them.
@@ -24,6 +22,35 @@ _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC
 _MARKS = ("", ".", ",")
 
 
+class _Memory:
+    """The ids of short words, in a table of a fixed 34 MiB. A word has one slot, and takes it over from another."""
+
+    _SLOT_BITS, _WIDTH = 20, 16
+    _ENTRY = np.dtype([("word", f"S{_WIDTH}"), ("word_size", "u1"), ("ids", f"S{_WIDTH}"), ("ids_size", "u1")])
+
+    def __init__(self):
+        self._table = np.zeros(1 << self._SLOT_BITS, self._ENTRY)
+
+    def recall(self, words: pa.Array, encode: Callable[[list[bytes]], Iterator[bytes]]) -> pa.Array:
+        """The ids of each word, as bytes. Words that aren't remembered go to `encode`."""
+        spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        padded, sizes = spellings.astype(self._ENTRY["word"]), np.asarray(pc.binary_length(words))
+        slots = combine(*padded.view(np.uint64).reshape(-1, 2).T) >> (64 - self._SLOT_BITS)
+        held = self._table[slots]
+        is_new = (held["word"] != padded) | (held["word_size"] != sizes)
+        encoded = list(encode(spellings[is_new].tolist()))
+
+        ids_sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        entries = np.rec.fromarrays([padded[is_new], sizes[is_new], np.array(encoded, object), ids_sizes], self._ENTRY)
+        fits = np.maximum(sizes[is_new], ids_sizes) <= self._WIDTH
+        self._table[slots[is_new][fits]] = entries[fits]
+
+        in_use = np.arange(self._WIDTH) < held["ids_size"][:, None]
+        buffers = offsets_of(held["ids_size"]), held["ids"].copy().view(np.uint8)[in_use.ravel()]
+        known = pa.Array.from_buffers(pa.large_binary(), len(words), [None, *map(pa.py_buffer, buffers)])
+        return pc.replace_with_mask(known, is_new, pa.array(encoded, pa.large_binary()))
+
+
 class Encoder:
     """Takes two shortcuts, each only if a probe shows that it gives the tokenizer's own ids.
 
@@ -38,7 +65,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._dtype = dtype
-        self._remembered: dict[bytes, bytes] = {}
+        self._memory = _Memory()
         mixed = "It's  12 o'clock,\n\nAnd\tthen ́ ΟΔΟΣ naïve.  ".encode()
         self._by_word = self._ids(mixed) == b"".join(self._by_tokenizer(mixed.split()))
         self._by_stem = self._by_word and self._probe_stems()
@@ -72,26 +99,17 @@ class Encoder:
     def _spell(self, words: pa.Array) -> pa.Array:
         """The ids of each word, as bytes."""
         if not self._by_stem:
-            return self._recall(words, self._by_tokenizer)
+            return self._memory.recall(words, self._by_tokenizer)
         is_plain = np.asarray(pc.match_substring_regex(words, f"^[{_LETTERS}]+[{''.join(_MARKS)}]?$"))
         plain = words.filter(is_plain)
         stems = pc.utf8_lower(pc.ascii_rtrim(plain, "".join(_MARKS))).dictionary_encode()
         marks = pa.array([self._ids(mark.encode()) for mark in _MARKS], pa.large_binary())
         mark = sum(number * np.asarray(pc.ends_with(plain, mark)) for number, mark in enumerate(_MARKS))
-        stem_ids = self._recall(stems.dictionary, self._by_model).take(stems.indices)
-        others = self._recall(words.filter(~is_plain), self._by_tokenizer)
+        stem_ids = self._memory.recall(stems.dictionary, self._by_model).take(stems.indices)
+        others = self._memory.recall(words.filter(~is_plain), self._by_tokenizer)
         both = pa.concat_arrays([pc.binary_join_element_wise(stem_ids, marks.take(mark), marks[0]), others])
         return both.take(np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1)
 
-    def _recall(self, words: pa.Array, encode: Callable[[list[bytes]], Iterator[bytes]]) -> pa.Array:
-        spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._remembered.get, spellings.tolist())), pa.large_binary())
-        new = spellings[np.asarray(known.is_null())].tolist()
-        encoded = list(encode(new))
-        if len(self._remembered) < _REMEMBERED_WORDS:
-            self._remembered.update(entry for entry in zip(new, encoded) if len(entry[0]) <= _REMEMBERED_BYTES)
-        return pc.replace_with_mask(known, known.is_null(), pa.array(encoded, pa.large_binary()))
-
     def _by_model(self, stems: list[bytes]) -> Iterator[bytes]:
         tokenize, letters, kind = self._tokenizer.model.tokenize, self._model_letters, self._dtype.char
         for stem in stems:

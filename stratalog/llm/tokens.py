@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stratalog.llm.arrays import as_lists, offsets_of, owners, slices, text_chunks
-from stratalog.llm.corpus import KEY, KEY_DDL, key_columns, readable_text
+from stratalog.llm.corpus import KEY, KEY_DDL, in_small_batches, key_columns, readable_text
 from stratalog.llm.encoder import Encoder
 
 SHARD_BYTES = 4 << 20
@@ -62,7 +62,7 @@ def tokenize(
             yield pa.record_batch(columns)
 
     schema = f"{KEY_DDL}, shard long, ids binary" + (", sentence_ends array<int>" if sentences else "")
-    return docs.select(*key_columns(), readable_text()).mapInArrow(encode, schema)
+    return in_small_batches(docs).select(*key_columns(), readable_text()).mapInArrow(encode, schema)
 
 
 def stretches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[list[dict]]:

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from stratalog.llm import recurrent
 from stratalog.llm.arrays import chunks, offsets_of, owners, ranges
-from stratalog.llm.corpus import readable_text
+from stratalog.llm.corpus import in_small_batches, readable_text
 from stratalog.llm.scratch import Scratch
 from stratalog.llm.words import HashIndex, Words, combine
 
 _GRAM_BYTES = (4, 5, 6, 7)
+_GRAM_PARTS = 7
 _WINDOWS_AT_ONCE = 512
 
 
@@ -89,17 +90,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Texts of any length are read whole. Null texts and those without words score 0.
     """
-    return docs.withColumn("score", _score(model))
+    return in_small_batches(docs).withColumn("score", _score(model))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows, unchanged, that score below `threshold`."""
-    return docs.where(_score(model) < threshold)
+    return in_small_batches(docs).where(_score(model) < threshold)
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, toxic_share: float, recipe: Recipe) -> ToxicityModel:
     """Train on a sample, in batches that are half toxic, and then shift the odds to the corpus's `toxic_share`."""
     rng, words = np.random.default_rng(recipe.seed), Words.of(texts).normalised()
+    pa.default_memory_pool().release_unused()
     model = _untrained(words, toxic, recipe, rng)
     weights, windows = model.weights, _Windows(model, words)
     if toxic.all() or not toxic.any():
@@ -134,18 +136,24 @@ def _draw(labelled: DataFrame, label: bool, recipe: Recipe) -> Iterator[int]:
 
 
 def _features(words: Words, kind: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashes of the distinct words or of their n-grams, each with its word's code. A space marks a word's ends."""
+    """Hashes of the distinct words or of their n-grams, each with its word's code. A space marks a word's ends.
+
+    N-grams come in parts, by size and first byte, so that counting those of a whole sample takes little memory.
+    """
     if kind == "words":
         yield words.vocabulary_hashes(), np.arange(len(words.vocabulary))
         return
     spellings = words.spellings()
     sizes = np.fromiter(map(len, spellings), np.int64, len(spellings)) + 2
     letters = b" " + b"  ".join(spellings) + b" " * 8
-    eights = np.ndarray(sizes.sum(), "<u8", letters, strides=1).copy()
-    word = owners(sizes).astype(np.int32)
-    for size in _GRAM_BYTES:
-        inside = np.flatnonzero(word[size - 1 :] == word[: 1 - size])
-        yield combine(eights[inside] & (1 << 8 * size) - 1, size), word[inside]
+    eights = np.ndarray(sizes.sum(), "<u8", letters, strides=1)
+    word = np.repeat(np.arange(len(sizes) + 1, dtype=np.int32), np.append(sizes, 8))
+    first_bytes = np.frombuffer(letters, np.uint8, sizes.sum()) % _GRAM_PARTS
+    for part in range(_GRAM_PARTS):
+        starts = np.flatnonzero(first_bytes == part)
+        for size in _GRAM_BYTES:
+            starts = starts[word[starts] == word[starts + size - 1]]
+            yield combine(eights[starts] & (1 << 8 * size) - 1, size), word[starts]
 
 
 def _untrained(words: Words, toxic: np.ndarray, recipe: Recipe, rng: np.random.Generator) -> ToxicityModel:
@@ -159,7 +167,7 @@ def _untrained(words: Words, toxic: np.ndarray, recipe: Recipe, rng: np.random.G
         candidates = []
         for hashes, codes in _features(words, kind):
             hashes, feature = np.unique(hashes, return_inverse=True)
-            counts = np.array([np.bincount(feature, row[codes]) for row in per_label])
+            counts = np.array([np.bincount(feature, row[codes]) for row in per_label], float)
             total = np.maximum(counts.sum(axis=0), 1)
             leaning = (counts[1] + 2 * shares[1]) / (total + 2) - shares[1]
             evidence = 2 * (counts * np.log(np.maximum(counts, 1) / (total * shares))).sum(axis=0) * (leaning > 0)
@@ -204,11 +212,11 @@ class _Windows:
         return word, rows[ranges(offsets[codes], counts)], counts[word, None].astype(np.float32) ** -0.5
 
     def _embed(self, codes: np.ndarray) -> np.ndarray:
-        vectors = np.zeros((len(self._links), len(codes), self._recipe.n_embedding), np.float32)
-        for kind, half in zip(self._links, vectors):
+        vectors = np.zeros((len(codes), 2 * self._recipe.n_embedding), np.float32)
+        for kind, half in zip(self._links, np.hsplit(vectors, 2)):
             word, rows, shares = self._shares(kind, codes)
             np.add.at(half, word, shares * self._weights[kind][rows])
-        return np.hstack(vectors)
+        return vectors
 
     def _codes(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """The words of some windows, shaped (step, window), and which of them are not padding."""
