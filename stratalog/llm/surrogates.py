@@ -68,7 +68,7 @@ _SHAPES = {
         r"""(?i:api_?key|passw(?:or)?d|secret|token)["']? {0,3}[=:] {0,3}["']?""", r"(?=[\w+/-]*\d)[\w+/-]{8,}+"
     ),
     "ip_address": _Shape("", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
-    "card": _Shape("", r"[2-6]\d{3}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})"),
+    "card": _Shape("", r"(?:\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5})"),
     "social_security": _Shape("", r"\d{3}-\d\d-\d{4}"),
     "phone": _Shape(
         r"(?:\+\d{1,3}[ .-]|\+\d)?",
