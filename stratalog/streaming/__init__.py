@@ -3,5 +3,5 @@
 No change is ever too late, so there is no watermark and nothing can be forgotten. The jobs therefore
 keep their state in the Parquet tables of a `Store`, where it can grow and be queried, rather than in
 executor memory. Each batch reads the stored rows that it touches and writes those that change;
-only summaries are rewritten whole.
+only small summaries are rewritten whole.
 """
