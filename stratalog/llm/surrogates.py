@@ -160,10 +160,12 @@ def _assigned(scratch: Scratch, entities: DataFrame, secret: str) -> Stored:
     """A `surrogate` for each `kind` and `value`. Of the entities that propose the same free one, the least gets it."""
     waiting = scratch.write(entities)
     real, won = waiting.rows.withColumnRenamed("value", "surrogate"), []
+    is_hexadecimal = (F.col("kind") == "secret") & F.col("value").rlike("(?i)^[0-9a-f]+$")
     for attempt in count():
         seed = F.sha2(F.concat_ws(":", F.lit(secret), F.lit(attempt), "kind", "value"), 256)
         proposal = _proposal(attempt // _ATTEMPTS_PER_LENGTH).alias("surrogate")
-        claims = waiting.rows.withColumn("seed", seed).groupBy("kind", proposal).agg(F.min("value").alias("value"))
+        seeded = waiting.rows.withColumns({"seed": seed, "is_hexadecimal": is_hexadecimal})
+        claims = seeded.groupBy("kind", proposal).agg(F.min("value").alias("value"))
         taken = stacked(real, *(rows.drop("value") for rows in won))
         winners = scratch.write(claims.join(taken, ["kind", "surrogate"], "left_anti"))
         won.append(winners.rows)
@@ -194,11 +196,9 @@ def _proposal(n_extra: int) -> Column:
 
 
 def _scrambled(text: Column) -> Column:
-    is_hexadecimal = (F.col("kind") == "secret") & F.col("value").rlike("(?i)^[0-9a-f]+$")
-
     def substitute(old: Column, place: Column) -> Column:
         classes = (F.when(F.lower(old).rlike(members), letters) for members, letters in _ALPHABETS.items())
-        alphabet = F.coalesce(F.when(is_hexadecimal & old.rlike(r"\D"), "abcdef"), *classes)
+        alphabet = F.coalesce(F.when(F.col("is_hexadecimal") & old.rlike(r"\D"), "abcdef"), *classes)
         return F.coalesce(_in_case_of(old, F.substring(alphabet, _draw(place, F.length(alphabet)) + 1, 1)), old)
 
     return F.array_join(F.transform(F.split(text, ""), substitute), "")
