@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the data folder with the labels and the benchmark, and works
 on all that its predecessor kept. All but the last return the columns of `docs`. A document with a null or empty
-text passes every filter and is packed as its end id alone. The operators state their other odd cases.
+text passes every filter and is packed as its end id alone. Of a repeated row with words, one copy survives the Jaccard
+join. Null ids come last, extra columns are carried along whatever they are called, and empty tables give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -56,6 +56,7 @@ def mark_contamination(
 
     Texts that are null or have fewer words than a shingle match nothing, on either side. Rows that share an
     `item_id` count as one item. Of equally good windows the first is reported. Texts of any length are read whole.
+    Other columns pass through, whatever they are called, and an empty corpus gives no rows.
     """
     joined, name = with_findings(docs, _findings(docs, benchmark, criteria, block_bytes))
     marks = {"contaminated": F.col(name).isNotNull(), "matches": F.coalesce(F.col(name)["matches"], F.array())}

@@ -37,6 +37,7 @@ def similarity_groups(
 
     A text with fewer words than a shingle is one shingle. A text that is null or has no words links with nothing.
     Repeated rows get equal results. A null id counts as the greatest. Texts of any length are read whole.
+    Other columns are ignored, whatever they are called, and an empty table gives no rows.
     """
     with Scratch(docs.sparkSession, "jaccard") as scratch:
         grouped = _grouped(scratch, docs, shingle_words, threshold, boundary)

@@ -25,6 +25,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, long_line
 
     Null and empty texts stay as they are, and a text may be left empty. A repeated row is one document, not a copy
     of itself. A null id counts as the greatest. Texts of any length are read whole.
+    Other columns pass through, whatever they are called, and an empty corpus gives no rows.
     """
     joined, name = with_findings(docs, _later_copies(docs, min_lines, long_line))
     removed = F.col(name)["lines"]

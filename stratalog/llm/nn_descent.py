@@ -56,6 +56,7 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.95, descent: Desce
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, nor do vectors
     of different lengths. Repeated rows link with each other. A null id counts as the greatest.
+    Other columns are ignored, whatever they are called, and an empty table gives no rows.
     """
     finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
     usable = F.expr(f"{finite} AND exists(embedding, x -> x != 0)")

@@ -51,7 +51,8 @@ def pack(
     apart costs one part-filled sequence each, and lets the ids be shuffled only once.
 
     A null or empty text is its end id alone. Repeated rows are packed as often as they occur, and null ids come
-    last. A text of any length is cut as often as needed. An empty corpus has no sequences.
+    last. A text of any length is cut as often as needed. Other columns are ignored, and an empty corpus has no
+    sequences.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")

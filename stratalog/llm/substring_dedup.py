@@ -55,6 +55,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, cells_per_addres
 
     Null and empty texts, and those shorter than a window, stay as they are. Repeats within a document, or between
     rows of one id, stay too. A null id counts as the greatest. Texts of any length are read whole.
+    Other columns pass through, whatever they are called, and an empty corpus gives no rows.
     """
     spark = docs.sparkSession
     # At most every other byte opens a word.

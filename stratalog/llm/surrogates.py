@@ -96,6 +96,7 @@ def replace_personal_data(
 
     Null texts stay null, and texts without a mention stay as they are. Repeated rows get equal results, and ids,
     null or not, don't affect any. Texts of any length are read whole.
+    Other columns pass through, whatever they are called, and an empty corpus gives no rows.
     """
     secret = hashlib.sha256(key.encode()).hexdigest()
     renamed = _permuted(given_names, secret)

@@ -49,6 +49,7 @@ def write_token_files(
 
     A null or empty text is its end id alone. Repeated rows are stored as often as they occur, and null ids come
     last. A very long text makes a long block. An empty corpus gives a folder that reads back as no rows.
+    Other columns are ignored.
     """
     spark, dtype = docs.sparkSession, vocabulary.dtype
     with Scratch(spark, "tokens") as scratch:

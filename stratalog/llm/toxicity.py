@@ -88,7 +88,8 @@ def train(docs: DataFrame, labels: DataFrame, recipe: Recipe = Recipe()) -> Toxi
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, from 0 to 1, which depends on the text alone.
 
-    Texts of any length are read whole. Null texts and those without words score 0.
+    Texts of any length are read whole. Null texts and those without words score 0, and repeated rows alike.
+    Other columns pass through, whatever they are called, and an empty corpus gives no rows.
     """
     return in_small_batches(docs).withColumn("score", _score(model))
 

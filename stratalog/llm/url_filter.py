@@ -57,6 +57,7 @@ def judge_urls(
 
     A URL that is null or has no `://` has an empty host and path, and is allowed, as is a host that nothing reaches.
     Null HTML has no links. Repeated rows get equal results, and a link counts once however often it is repeated.
+    Other columns are ignored, whatever they are called, and an empty table gives no rows.
     """
     scores = host_scores(host_links(pages), seeds, propagation)
     located = pages.select("page_id", _host(), _url_part(r"[^/?#]*([^?#]*)").alias("path"))

@@ -1,11 +1,35 @@
-"""The queries that SQL can state give the same rows as that SQL in DuckDB."""
+"""What the queries and operators have in common: agreement with SQL, empty input, and where their files go."""
+
+from pathlib import Path
 
 import pytest
 
 from stratalog.llm import queries, queries_sql
-from tests.support import assert_matches_sql
+from stratalog.llm.jaccard_join import similarity_groups
+from stratalog.llm.line_dedup import remove_repeated_lines
+from stratalog.llm.substring_dedup import remove_repeated_passages
+from stratalog.sources.workspace import shared_folder
+from tests.llm.corpora import corpus
+from tests.support import assert_matches_sql, assert_rows
 
 
 @pytest.mark.parametrize("name", ["similar_documents", "deduplicated_passages"])
 def test_query_equals_its_sql(spark, sample_dir, name):
     assert_matches_sql(getattr(queries, name)(spark, sample_dir), sample_dir, getattr(queries_sql, name.upper()))
+
+
+@pytest.mark.parametrize("operator", [remove_repeated_lines, similarity_groups])
+def test_empty_corpus(spark, operator):
+    assert operator(corpus(spark, [])).collect() == []
+
+
+def test_only_findings_stay_and_a_result_survives_the_loss_of_its_executors(spark):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.rglob("_SUCCESS"))
+    result = remove_repeated_passages(corpus(spark, [(1, "a b"), (2, "c a b")]), window=2).select("doc_id", "text")
+    left = [marker.parent.name for marker in set(folder.rglob("_SUCCESS")) - before]
+    assert [name.rpartition("-")[0] for name in left] == ["repeated-passages"]
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert_rows(result, [(1, "a b"), (2, "c ")])
