@@ -100,7 +100,7 @@ def merge_branch(log: StoredLog, branch_log: DataFrame, branch: Branch) -> DataF
     its report, and any further edit, however late, makes a new one. That starts from what was merged before.
     """
     branch_log = branch_log.drop(*log.provenance)
-    merge_id = f"merge:{branch.branch_id}@{table_fingerprint(edits_of(branch_log, [branch]))}"
+    merge_id = f"merge:{branch.branch_id}@{table_fingerprint(edits_of(branch_log, [branch]).distinct())}"
     if merge_id not in log.store.notes:
         sides = log.with_merged_bases(branch_states(log.changes(), branch_log, log.keys, [branch]))
         version = log.next_version()
