@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Tasks work on about this much text at a time, so their memory doesn't follow the size of Spark's batches.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -61,4 +61,6 @@ def chunks(texts: pa.Array) -> Iterator[slice]:
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Workers are reused, so what Arrow still holds from their earlier tasks is handed back first."""
+    pa.default_memory_pool().release_unused()
     return (batch[chunk] for batch in batches for chunk in chunks(batch["text"]))
