@@ -1,14 +1,12 @@
 """What the queries and operators have in common: agreement with SQL, empty input, and where their files go."""
 
-from pathlib import Path
-
 import pytest
 
 from stratalog.llm import queries, queries_sql
 from stratalog.llm.jaccard_join import similarity_groups
 from stratalog.llm.line_dedup import remove_repeated_lines
 from stratalog.llm.substring_dedup import remove_repeated_passages
-from stratalog.sources.workspace import shared_folder
+from stratalog.sources import workspace
 from tests.llm.corpora import corpus
 from tests.support import assert_matches_sql, assert_rows
 
@@ -23,12 +21,10 @@ def test_empty_corpus(spark, operator):
     assert operator(corpus(spark, [])).collect() == []
 
 
-def test_only_findings_stay_and_a_result_survives_the_loss_of_its_executors(spark):
-    folder = Path(shared_folder(spark).removeprefix("file:"))
-    before = set(folder.rglob("_SUCCESS"))
+def test_only_findings_stay_and_a_result_survives_the_loss_of_its_executors(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda session: str(tmp_path))
     result = remove_repeated_passages(corpus(spark, [(1, "a b"), (2, "c a b")]), window=2).select("doc_id", "text")
-    left = [marker.parent.name for marker in set(folder.rglob("_SUCCESS")) - before]
-    assert [name.rpartition("-")[0] for name in left] == ["repeated-passages"]
+    assert [folder.name.rpartition("-")[0] for folder in tmp_path.iterdir()] == ["repeated-passages"]
     environment = spark.sparkContext._jsc.sc().env()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     assert not spark.sparkContext._jsc.getPersistentRDDs()
