@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from stratalog.llm.scratch import Stored
 from stratalog.settings import Setting
 
-# Findings up to this size are broadcast. It exceeds Spark's usual threshold because the other way shuffles all texts.
+# Findings, or a filter of their keys, are broadcast up to this size. It exceeds Spark's usual threshold because the
+# other way shuffles all texts.
 FINDINGS_BYTES = Setting("spark.stratalog.llm.findingsBytes", 32 << 20)
 
+# A block of that filter is a row with 64 bits. When fullest, it lets a third of the other documents through.
+_BLOCK_BYTES, _FEWEST_KEYS_PER_BLOCK, _MOST_KEYS_PER_BLOCK = 24, 4, 24
+
 _BATCH_OPTION, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 KEY = ("_id", "_hash")
@@ -68,10 +72,36 @@ def spare_name(table: DataFrame, name: str) -> str:
 def with_findings(docs: DataFrame, findings: Stored) -> tuple[DataFrame, str]:
     """Add each document's row of `findings`, or null, as a struct column, and return the name of that column.
 
-    `findings` has one row per `KEY` at most. While they are small, no text is shuffled.
+    `findings` has one row per `KEY` at most. While they are small, no text is shuffled. While a filter of their
+    keys is, only the texts that pass it are. The rows are the same either way.
     """
     name = spare_name(docs, "_found")
     packed = findings.rows.select(F.struct("*").alias(name))
     matches = [own == F.col(name)[field] for own, field in zip(key_columns(), KEY)]
-    is_small = findings.n_bytes <= FINDINGS_BYTES.get(docs.sparkSession)
-    return docs.join(F.broadcast(packed) if is_small else packed.hint("shuffle_hash"), matches, "left"), name
+    budget = FINDINGS_BYTES.get(docs.sparkSession)
+    if findings.n_bytes <= budget:
+        return docs.join(F.broadcast(packed), matches, "left"), name
+    n_blocks = min(budget // _BLOCK_BYTES, findings.count // _FEWEST_KEYS_PER_BLOCK + 1)
+    if findings.count >= n_blocks * _MOST_KEYS_PER_BLOCK:
+        return docs.join(packed.hint("shuffle_hash"), matches, "left"), name
+    possible, others = _screened(docs, findings.rows, n_blocks)
+    unaffected = others.withColumn(name, F.lit(None))
+    return possible.join(packed.hint("shuffle_hash"), matches, "left").union(unaffected), name
+
+
+def _screened(docs: DataFrame, keys: DataFrame, n_blocks: int) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have one of the `keys`, and those that surely don't, by a blocked Bloom filter."""
+
+    def block_and_bits(*key: Column | str) -> tuple[Column, Column]:
+        hashed, one = F.xxhash64(*key), F.lit(1).cast("long")
+        places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+        first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+        return F.shiftrightunsigned(hashed, 18) % n_blocks, first.bitwiseOR(second).bitwiseOR(third)
+
+    number, filled = spare_name(docs, "_block"), spare_name(docs, "_bits")
+    block, bits = block_and_bits(*KEY)
+    blocks = keys.groupBy(block.alias(number)).agg(F.bit_or(bits).alias(filled))
+    block, bits = block_and_bits(*key_columns())
+    probed = docs.join(F.broadcast(blocks), block == F.col(number), "left")
+    passes = F.col(filled).bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).drop(number, filled), probed.where(~passes).drop(number, filled)
