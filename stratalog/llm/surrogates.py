@@ -29,11 +29,33 @@ GIVEN_NAMES = {
     "Cyrillic, male": "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей".split(),
     "Greek, female": "Βασιλική Γεωργία Ελένη Κατερίνα Μαρία Σοφία".split(),
     "Greek, male": "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης".split(),
+    "Arabic, female": "خديجة زينب عائشة فاطمة ليلى مريم".split(),
+    "Arabic, male": "إبراهيم إسماعيل عثمان محمد مصطفى يوسف".split(),
+    "Hebrew, female": "אביגיל אסתר יוכבד רבקה רחל".split(),
+    "Hebrew, male": "אברהם אליהו בנימין יהונתן שמואל".split(),
 }
 
 # Forms of address that announce a name.
 _TITLES = ("Dr", "Frau", "Herr", "Miss", "Mme", "Mr", "Mrs", "Ms", "Prof", "Sr", "Sra")
 
+# Words that end the name of a street.
+_STREETS = ("Ave", "Avenue", "Blvd", "Boulevard", "Drive", "Lane", "Rd", "Road", "St", "Street")
+
+# The lengths of international bank account numbers (ISO 13616), and the countries that have them.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    20: "AT EE LT LU",
+    21: "CH HR LV",
+    22: "BG DE GB IE",
+    24: "CZ ES RO SE SK",
+    25: "PT",
+    26: "TR",
+    27: "FR GR IT",
+    28: "HU PL",
+}
+
 # Endings of surnames that tell the bearer's gender, and are therefore kept.
 _GENDERED_ENDING = "(?<=..)(?:dóttir|ová|ska|ski|son|ева?|ина?|ова?|ская|ский|ας|ης|ος|ου)$"
 
@@ -61,6 +83,12 @@ class _Shape(NamedTuple):
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+_HEXTET = "[0-9A-Fa-f]{1,4}+"
+_IBAN = "|".join(
+    rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+_CAPITALISED = r"(?:\p{Lu}['’])?\p{Lu}\p{L}++(?:-\p{Lu}\p{L}++)?"
 _SHAPES = {
     "email": _Shape("", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}", r"\p{L}{2,24}"),
     "access_key": _Shape("(?:AKIA|gh[pos]_|sk-)", "[A-Za-z0-9]{16,}+"),
@@ -68,6 +96,12 @@ _SHAPES = {
         r"""(?i:api_?key|passw(?:or)?d|secret|token)["']? {0,3}[=:] {0,3}["']?""", r"(?=[\w+/-]*\d)[\w+/-]{8,}+"
     ),
     "ip_address": _Shape("", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
+    "ipv6_address": _Shape(
+        rf"(?:[23][0-9A-Fa-f]|[Ff][C-Ec-e])[0-9A-Fa-f]{{2}}(?=(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}::{_HEXTET})::?",
+        rf"{_HEXTET}(?:::?{_HEXTET}){{0,6}}+",
+    ),
+    "bank_account": _Shape("", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})"),
+    "street_address": _Shape("", rf"[1-9]\d{{0,4}}(?: {_CAPITALISED}){{1,3}}", f" (?:{'|'.join(_STREETS)})"),
     "card": _Shape("", r"(?:\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5})"),
     "social_security": _Shape("", r"\d{3}-\d\d-\d{4}"),
     "phone": _Shape(
@@ -75,10 +109,11 @@ _SHAPES = {
         r"(?:(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|(?<=\+\d{1,3}[ .-]?)\d(?:[ .-]?\d){7,11})",
     ),
 }
-_NUMBERS = ("card", "social_security", "phone")
-_CASELESS = ("email", "given_name", "surname")
+_NUMBERS = ("bank_account", "card", "social_security", "phone")
+_CASELESS = ("email", "given_name", "ipv6_address", "street_address", "surname")
 _OPENS, _CLOSES = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_CAPITALISED = r"(?:\p{Lu}['’])?\p{Lu}\p{L}++(?:-\p{Lu}\p{L}++)?"
+# A name opens with a capital, or with a letter of a script that has none.
+_AT_INITIAL = r"(?=[\p{Lu}\p{Lo}])"
 
 # After this many collisions an entity's format is taken to be used up, and its surrogate may be longer.
 _ATTEMPTS_PER_LENGTH = 6
@@ -89,9 +124,10 @@ def replace_personal_data(
 ) -> DataFrame:
     """Rewrite `text` with surrogates, and add `replacements`: the `kind` and `surrogate` of each mention, in order.
 
-    Finds e-mail and IP addresses, card, phone and social security numbers, keys, passwords and names. A surname is
-    known by a listed given name or a title before it, and is then replaced wherever its document has it. Equal
-    entities get equal surrogates and different ones different surrogates. Given names are permuted within their list.
+    Finds e-mail, IP and street addresses, bank account, card, phone and social security numbers, keys, passwords and
+    names. A surname is known by its capital and a listed given name or a title before it, and is then replaced
+    wherever its document has it. Equal entities get equal surrogates and different ones different surrogates.
+    Given names are permuted within their list. Surrogate accounts and cards have valid check digits.
     A digest of `key` appears in query plans, so keep those as secret as the key.
 
     Null texts stay null, and texts without a mention stay as they are. Repeated rows get equal results, and ids,
@@ -138,7 +174,7 @@ def _pattern(given: str) -> Column:
     # Longer names come first, so that a double name isn't taken for its first half.
     alternatives = F.array_join(F.sort_array(F.array_remove(F.split(surnames, " "), ""), asc=False), "|")
     fixed = "|".join("".join(shape) for shape in _SHAPES.values())
-    return F.concat(F.lit(rf"{_OPENS}(?:{fixed}|(?=\p{{Lu}})(?:{given}|"), alternatives, F.lit(f")){_CLOSES}"))
+    return F.concat(F.lit(rf"{_OPENS}(?:{fixed}|{_AT_INITIAL}(?:{given}|"), alternatives, F.lit(f")){_CLOSES}"))
 
 
 def _parsed(mentions: DataFrame, given: str) -> DataFrame:
@@ -150,7 +186,7 @@ def _parsed(mentions: DataFrame, given: str) -> DataFrame:
         options.append(F.when(F.col("mention").rlike(whole), F.struct(F.lit(kind).alias("kind"), *parts)))
     kind = F.col("kind")
     value = (
-        F.when(kind.isin(*_NUMBERS), F.regexp_replace("body", r"\D", ""))
+        F.when(kind.isin(*_NUMBERS), F.regexp_replace("body", r"[^A-Z\d]", ""))
         .when(kind.isin(*_CASELESS), F.lower("body"))
         .otherwise(F.col("body"))
     )
@@ -161,7 +197,7 @@ def _assigned(scratch: Scratch, entities: DataFrame, secret: str) -> Stored:
     """A `surrogate` for each `kind` and `value`. Of the entities that propose the same free one, the least gets it."""
     waiting = scratch.write(entities)
     real, won = waiting.rows.withColumnRenamed("value", "surrogate"), []
-    is_hexadecimal = (F.col("kind") == "secret") & F.col("value").rlike("(?i)^[0-9a-f]+$")
+    is_hexadecimal = F.col("kind").isin("ipv6_address", "secret") & F.col("value").rlike("(?i)^[0-9a-f:]+$")
     for attempt in count():
         seed = F.sha2(F.concat_ws(":", F.lit(secret), F.lit(attempt), "kind", "value"), 256)
         proposal = _proposal(attempt // _ATTEMPTS_PER_LENGTH).alias("surrogate")
@@ -193,13 +229,20 @@ def _proposal(n_extra: int) -> Column:
         return (low + _draw(place, high - low)).cast("string")
 
     address = F.array_join(F.transform(F.split(value, r"\."), octet), ".")
-    return F.when(kind == "ip_address", address).when(kind == "card", _with_luhn_digit(drawn)).otherwise(drawn)
+    account = _with_iban_digits(F.left(value, F.lit(2)), _scrambled(F.substr(value, F.lit(5))))
+    return (
+        F.when(kind == "ip_address", address)
+        .when(kind == "bank_account", account)
+        .when(kind == "card", _with_luhn_digit(drawn))
+        .when(kind == "street_address", F.regexp_replace(drawn, "^0", "1"))
+        .otherwise(drawn)
+    )
 
 
 def _scrambled(text: Column) -> Column:
     def substitute(old: Column, place: Column) -> Column:
         classes = (F.when(F.lower(old).rlike(members), letters) for members, letters in _ALPHABETS.items())
-        alphabet = F.coalesce(F.when(F.col("is_hexadecimal") & old.rlike(r"\D"), "abcdef"), *classes)
+        alphabet = F.coalesce(F.when(F.col("is_hexadecimal") & old.rlike(r"\p{L}"), "abcdef"), *classes)
         return F.coalesce(_in_case_of(old, F.substring(alphabet, _draw(place, F.length(alphabet)) + 1, 1)), old)
 
     return F.array_join(F.transform(F.split(text, ""), substitute), "")
@@ -217,6 +260,17 @@ def _with_luhn_digit(number: Column) -> Column:
     return F.concat(others, F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def _with_iban_digits(country: Column, account: Column) -> Column:
+    """The international number of a national account. Its check digits count the letters as 10 to 35."""
+
+    def appended(remainder: Column, term: Column) -> Column:
+        return (remainder * F.when(term < 10, 10).otherwise(100) + term) % 97
+
+    characters = F.split(F.concat(account, country, F.lit("00")), "")
+    terms = F.transform(characters, lambda character: F.conv(character, 36, 10).cast("int"))
+    return F.format_string("%s%02d%s", country, 98 - F.aggregate(terms, F.lit(0), appended), account)
+
+
 def _in_case_of(old: Column, new: Column) -> Column:
     return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
@@ -229,7 +283,7 @@ def _written(surrogate: Column) -> Column:
     """The surrogate with the head, tail, case and punctuation of the mention."""
     kind, characters = F.col("kind"), F.split(surrogate, "")
     body = (
-        F.when(kind.isin(*_NUMBERS), _interleaved(F.split("body", r"\d"), characters))
+        F.when(kind.isin(*_NUMBERS), _interleaved(F.split("body", r"[A-Z\d]"), characters))
         .when(kind.isin(*_CASELESS), F.array_join(F.zip_with(F.split("body", ""), characters, _in_case_of), ""))
         .otherwise(surrogate)
     )
