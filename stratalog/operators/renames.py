@@ -10,11 +10,24 @@ from stratalog.operators.patches import with_old_text
 from stratalog.operators.skew import Lookup, first_per, narrow_to, salted_join
 from stratalog.sources.workspace import materialize
 
-_AS_OLD = {"revision_id": "_old_id", "file_path": "old_path", "_size": "_old_size", "_shared": "_old_shared"}
+_AS_OLD = {
+    "revision_id": "_old_id",
+    "file_path": "old_path",
+    "_size": "_old_size",
+    "_shared": "_old_shared",
+    "_bitmap": "_old_bitmap",
+}
 _LONGER = "greatest(_size, _old_size)"
 _SIMILARITY = f"size(array_intersect(_tokens, _old_tokens)) / {_LONGER}"
 _LAST_TILE = "col._holders div 64"
 
+# Every token sets one bit of its file's bitmap. Each bit in which two files differ proves a token that only one has.
+_BITMAP_WORDS = 4
+_BITMAP = f"""transform(sequence(0, {_BITMAP_WORDS - 1}), word -> aggregate(
+    transform(_shared._token, token -> pmod(hash(token), {64 * _BITMAP_WORDS})),
+    0L, (bits, bit) -> IF(bit div 64 = word, bits | shiftleft(1L, bit % 64), bits)))"""
+_DIFFERING = " + ".join(f"bit_count(_bitmap[{word}] ^ _old_bitmap[{word}])" for word in range(_BITMAP_WORDS))
+
 
 def _deleted_texts(revisions: DataFrame) -> DataFrame:
     return with_old_text(revisions.where("_op = 'delete'"), revisions).where("old_text <> ''")
@@ -85,25 +98,30 @@ def _candidates(new_files: DataFrame, distinct_old: DataFrame, old_files: DataFr
     """The pairs that could be at least as similar as the first guess, a holder of the new file's rarest line.
 
     Two files have no more in common than either has `_left` from their rarest common line on, which also rules out
-    lengths that are too far apart. The holders of a frequent line are cut into tiles, each for a task of its own.
+    lengths that are too far apart. Where no line is rare, as in files of settings, their bitmaps rule out most pairs
+    inside the join (Sandes, Teodoro and Melo, 2020). The holders of a frequent line are cut into tiles, each for a
+    task of its own.
     """
     guess = new_files.withColumn("_old_id", F.expr("_shared[0]._holder"))
     probes = (
         salted_join(guess, old_files, ["_old_id"], spread_by=["revision_id"], how="left")
         .withColumn("_bar", F.greatest(F.expr(_SIMILARITY), F.lit(threshold)))
-        .selectExpr("revision_id", "_size", "_bar", "size(_shared) AS _n", "posexplode(_shared)")
+        .selectExpr("revision_id", "_size", "_bitmap", "_bar", "size(_shared) AS _n", "posexplode(_shared)")
         .where("(_n - pos) / _size >= _bar")
         .selectExpr("*", "col._token", "_n - pos AS _left", f"explode(sequence(0, {_LAST_TILE})) AS _tile")
     )
+    old = ("_old_id", "_old_size", "_old_bitmap", "_old_n")
     offers = (
-        distinct_old.selectExpr("_old_id", "_old_size", "_needed", "size(_old_shared) AS _n", "posexplode(_old_shared)")
-        .where("_n - pos >= _needed")
+        distinct_old.withColumn("_old_n", F.size("_old_shared"))
+        .selectExpr(*old, "_needed", "posexplode(_old_shared)")
+        .where("_old_n - pos >= _needed")
         .withColumn("_tile", F.expr(f"pmod(xxhash64(_old_id), {_LAST_TILE} + 1)"))
-        .selectExpr("_old_id", "_old_size", "col._token", "_n - pos AS _old_left", "_tile")
+        .selectExpr(*old, "col._token", "_old_n - pos AS _old_left", "_tile")
     )
     # The join's inputs are small and its output may be large, so its tasks must not be merged by their input size.
     spread = probes.repartition(new_files.sparkSession.sparkContext.defaultParallelism, "_token", "_tile")
-    possible = spread.join(offers, ["_token", "_tile"]).where(f"least(_left, _old_left) / {_LONGER} >= _bar")
+    most_in_common = f"least(_left, _old_left, (_n + _old_n - ({_DIFFERING})) div 2)"
+    possible = spread.join(offers, ["_token", "_tile"]).where(f"{most_in_common} / {_LONGER} >= _bar")
     return materialize(possible.select("revision_id", "_old_id").distinct())
 
 
@@ -144,5 +162,6 @@ def _line_profiles(deleted: DataFrame, added: DataFrame, threshold: float) -> Da
         .agg(F.expr("sort_array(collect_list(struct(_holders, _holder, _token))) AS _shared"))
         .withColumn("_needed", F.expr(f"bigint(ceil(_size * {threshold}BD))"))
         .where("size(_shared) >= _needed")
+        .withColumn("_bitmap", F.expr(_BITMAP))
         .withColumn("_profile", F.expr("sha2(to_json(struct(commit_id, _size, _shared)), 256)"))
     )

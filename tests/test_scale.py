@@ -1,6 +1,7 @@
 """The properties that let the operators grow: plan shapes, and how hot keys are spread."""
 
 import re
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from stratalog.operators.branches import branch_divergence
 from stratalog.operators.coupling import files_changed_together
 from stratalog.operators.history import totals_by_version
 from stratalog.operators.links import history_overlap_join
-from stratalog.operators.patches import revision_line_diff
+from stratalog.operators.patches import file_patches, line_blame, revision_line_diff
 from stratalog.operators.renames import file_renames
 from stratalog.operators.skew import Lookup, in_slices, salted_join
 from stratalog.operators.snapshots import snapshot_diff
@@ -172,12 +173,48 @@ def test_long_histories_are_joined_without_pairing_their_rows(spark):
     assert_rows(joined.groupBy(F.expr("abs(n - linked_n)")).count(), [(1, 2 * (size - 1))])
 
 
-def test_files_of_very_different_lengths_are_never_paired(spark, monkeypatch):
-    proposed, candidates = [], renames._candidates
-    monkeypatch.setattr(renames, "_candidates", lambda *given: proposed.append(candidates(*given)) or proposed[-1])
+@pytest.fixture
+def proposed(monkeypatch):
+    """The tables of candidate pairs that searches for renames go on to compare."""
+    tables, candidates = [], renames._candidates
+    monkeypatch.setattr(renames, "_candidates", lambda *given: tables.append(candidates(*given)) or tables[-1])
+    return tables
+
+
+def test_files_of_very_different_lengths_are_never_paired(spark, proposed):
     growing = "array_join(sequence(0, id), '\\n')"
     files = revisions(spark, 300, 0, commit_id="1L", file_path="string(id)", file_text=growing)
     added = files.withColumn("revision_id", F.col("revision_id") + 300)
     found = renames.closest_sources(files.withColumnRenamed("file_text", "old_text"), added, 0.5)
     assert found.where("old_path = new_path").count() == 300
     assert proposed[0].count() < 2 * 300
+
+
+def test_files_of_settings_without_any_rare_line_are_matched_exactly_from_few_pairs(spark, proposed):
+    """Every file has 20 keys with one of 4 values each, so nearly every two files share a line."""
+    size, random = 500, Random(3)
+    old, new = ([{f"key{key}={random.randrange(4)}" for key in range(20)} for _ in range(size)] for _ in range(2))
+
+    def table(files: list[set[str]], first_id: int, text: str):
+        rows = [(1, first_id + n, str(n), "\n".join(sorted(lines))) for n, lines in enumerate(files)]
+        return spark.createDataFrame(rows, f"commit_id long, revision_id long, file_path string, {text} string")
+
+    found = renames.closest_sources(table(old, 0, "old_text"), table(new, size, "file_text"), 0.5)
+    best = [max((len(lines & source), -n) for n, source in enumerate(old)) for lines in new]
+    expected = [(str(n), str(-source), common / 20) for n, (common, source) in enumerate(best) if common >= 10]
+    assert_rows(found.select("new_path", "old_path", "similarity"), expected)
+    assert proposed[0].count() < 0.05 * size**2
+
+
+def test_patches_of_new_files_never_reach_python(spark, shuffled):
+    result = file_patches(revisions(spark, 2, 0, file_text="repeat('line\\n', id)"))
+    assert "Python" not in plan_of(result)
+    assert_rows(result, [(0, 0, 1, [], [1]), (1, 0, 2, [], [1, 2])])
+
+
+def test_blame_shuffles_no_text_to_attach_an_author(spark, shuffled, configure):
+    configure(settings.BROADCAST_BYTES.key, -1)
+    files = revisions(spark, 2, 0, commit_id="id", file_path="string(id)", file_text="'line'")
+    result = line_blame(files, spark.range(2).selectExpr("id AS commit_id", "'author ' || id AS author"))
+    assert shuffles(result) and "text#" not in plan_of(result)
+    assert_rows(result.select("revision_id", "author"), [(0, "author 0"), (1, "author 1")])
