@@ -19,7 +19,7 @@ from stratalog.functions.rows import stacked
 from stratalog.functions.spans import cells_containing, cells_covering, common_spans
 from stratalog.graph import doubling, scopes, walks
 from stratalog.operators.skew import Lookup, latest
-from stratalog.sources.workspace import materialize, write_out
+from stratalog.sources.workspace import WorkFolder, materialize, write_out
 
 _SPAN = ("tree", "start", "position", "node", "depth")
 _SPAN_DDL = ", ".join(f"{name} bigint" for name in _SPAN)
@@ -142,14 +142,16 @@ def _reached_spans(places: DataFrame, crossings: DataFrame, tips: DataFrame) ->
         .withColumn("_around_target", cells_containing("span.position", "tree_size"))
         .where("span.tree <> tree OR NOT array_contains(_around_target, cell)")
     )
-    exits = write_out(leading_out.select("tree", "cell", "span").distinct())
-    known = write_out(own.join(tips, "node").withColumn("_new", F.lit(True)))
-    while not known.where("_new").isEmpty():
-        cell = F.explode(cells_covering("span.start", "span.position")).alias("cell")
-        found = known.where("_new").select("node", "span.tree", cell).join(exits, ["tree", "cell"])
-        spans = known.withColumn("_new", F.lit(False)).union(found.selectExpr("node", "span", "true"))
-        order = Window.partitionBy("node", "span.tree").orderBy("span.start", F.desc("span.position"), "_new")
-        covered = F.max("span.position").over(order.rowsBetween(Window.unboundedPreceding, -1))
-        outermost = spans.withColumn("_covered", covered).where("span.position > coalesce(_covered, -1)")
-        known = write_out(outermost.drop("_covered"))
-    return known.groupBy("node").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    cell = F.explode(cells_covering("span.start", "span.position")).alias("cell")
+    order = Window.partitionBy("node", "span.tree").orderBy("span.start", F.desc("span.position"), "_new")
+    covered = F.max("span.position").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    with WorkFolder(places.sparkSession, "spans") as work:
+        exits = work.write_out(leading_out.select("tree", "cell", "span").distinct())
+        known = work.write_out(own.join(tips, "node").withColumn("_new", F.lit(True)))
+        while not known.where("_new").isEmpty():
+            found = known.where("_new").select("node", "span.tree", cell).join(exits, ["tree", "cell"])
+            spans = known.withColumn("_new", F.lit(False)).union(found.selectExpr("node", "span", "true"))
+            outermost = spans.withColumn("_covered", covered).where("span.position > coalesce(_covered, -1)")
+            known = work.write_out(outermost.drop("_covered"))
+            work.keep_only(exits, known)
+        return write_out(known.groupBy("node").agg(F.sort_array(F.collect_list("span")).alias("spans")))

@@ -1,15 +1,15 @@
 """Following chains of any length in graphs that no single task may hold.
 
-Joins in the loops read written tables, which lets adaptive execution split the partition of a node
-that very many others point to.
+A whole repository may point to one root, so joins on roots are salted. Of the tables that a loop writes,
+only its result stays on disk.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratalog.graph import walks
-from stratalog.operators.skew import latest
-from stratalog.sources.workspace import write_out
+from stratalog.operators.skew import latest, salted_join
+from stratalog.sources.workspace import WorkFolder, write_out
 
 
 def nodes_and_edges(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -24,13 +24,18 @@ def climb(pointers: DataFrame) -> DataFrame:
 
     `up` is null at a root and names a node otherwise.
     """
+    with WorkFolder(pointers.sparkSession, "climb") as work:
+        return write_out(_climb(work, pointers))
+
+
+def _climb(work: WorkFolder, pointers: DataFrame) -> DataFrame:
     sums = [name for name in pointers.columns if name not in ("node", "up", "near")]
     start = [f"IF(up IS NULL, 0L, {name}) AS {name}" for name in sums]
     state = pointers.selectExpr("node", "near", "coalesce(up, node) AS root", "up IS NULL AS done", *start)
-    return _finish(state, sums).drop("done")
+    return _finish(work, state, sums).drop("done")
 
 
-def _finish(state: DataFrame, sums: list[str], previously_open: int | None = None) -> DataFrame:
+def _finish(work: WorkFolder, state: DataFrame, sums: list[str], previously_open: int | None = None) -> DataFrame:
     """Move every `root` pointer on until it is `done`.
 
     Tasks first follow the links that stay within their bounded chunk of nearby rows. The nodes still
@@ -39,7 +44,7 @@ def _finish(state: DataFrame, sums: list[str], previously_open: int | None = Non
     """
     chunks = state.repartitionByRange("near", "node").sortWithinPartitions("near")
     keyed = chunks.selectExpr("*", "string(node) AS _node", "string(root) AS _root")
-    state = write_out(keyed.mapInArrow(lambda batches: walks.shortcuts(batches, sums), state.schema))
+    state = work.write_out(keyed.mapInArrow(lambda batches: walks.shortcuts(batches, sums), state.schema))
     unfinished = state.where("NOT done")
     still_open = unfinished.count()
     if not still_open:
@@ -47,15 +52,15 @@ def _finish(state: DataFrame, sums: list[str], previously_open: int | None = Non
     if still_open == previously_open:
         raise ValueError("the parent links form a cycle")
     targets = state.join(unfinished.selectExpr("root AS node").distinct(), "node", "left_semi")
-    return _advance(state, _finish(_advance(targets, state, sums), sums, still_open), sums)
+    return _advance(work, state, _finish(work, _advance(work, targets, state, sums), sums, still_open), sums)
 
 
-def _advance(state: DataFrame, ahead: DataFrame, sums: list[str]) -> DataFrame:
+def _advance(work: WorkFolder, state: DataFrame, ahead: DataFrame, sums: list[str]) -> DataFrame:
     """Let each unfinished node take over the pointer of the node that it points to."""
     ahead = ahead.selectExpr("node AS root", *[f"{name} AS _{name}" for name in ("root", "done", *sums)])
-    moved = state.where("NOT done").join(ahead, "root")
+    moved = salted_join(state.where("NOT done"), ahead, ["root"], spread_by=["node"])
     moved = moved.selectExpr("node", "near", "_root", "_done", *[f"{name} + _{name}" for name in sums])
-    return write_out(state.where("done").union(moved))
+    return work.write_out(state.where("done").union(moved))
 
 
 def first_parent_depths(nodes: DataFrame, edges: DataFrame, *sums: str) -> DataFrame:
@@ -75,12 +80,15 @@ def best_paths(nodes: DataFrame, edges: DataFrame, score: str) -> DataFrame:
     """
     ends = nodes.drop("near").withColumnRenamed("node", "root")
     picks = latest(edges, ["node"], ["is_first", "up"]).select("node", "up")
-    while True:
-        pointers = nodes.select("node", "near").join(picks, "node", "left").withColumn("length", F.lit(1))
-        scores = climb(pointers).join(ends, "root").selectExpr("node", f"{score} AS score")
-        options = edges.join(scores.withColumnRenamed("node", "up"), "up")
-        options = options.join(picks.withColumn("_picked", F.lit(True)), ["node", "up"], "left")
-        best = write_out(latest(options, ["node"], ["score", "_picked", "up"]))
-        if best.where("_picked IS NULL").isEmpty():
-            return scores
-        picks = best.select("node", "up")
+    with WorkFolder(nodes.sparkSession, "best-paths") as work:
+        while True:
+            pointers = nodes.select("node", "near").join(picks, "node", "left").withColumn("length", F.lit(1))
+            paths = salted_join(_climb(work, pointers), ends, ["root"], spread_by=["node"])
+            scores = paths.selectExpr("node", f"{score} AS score")
+            options = edges.join(scores.withColumnRenamed("node", "up"), "up")
+            options = options.join(picks.withColumn("_picked", F.lit(True)), ["node", "up"], "left")
+            best = work.write_out(latest(options, ["node"], ["score", "_picked", "up"]))
+            if best.where("_picked IS NULL").isEmpty():
+                return write_out(scores)
+            work.keep_only(best)
+            picks = best.select("node", "up")

@@ -45,10 +45,9 @@ def _count_pairs(touches: DataFrame) -> DataFrame:
         .where("n + n_large >= needed")
         .select("file", "other", "needed", "n")
     )
+    large_commits = touches.where("NOT proposes").select("file", "commit_id")
     in_large_commits = (
-        touches.where("NOT proposes")
-        .select("file", "commit_id")
-        .join(in_small_commits, "file")
+        salted_join(large_commits, in_small_commits, ["file"], spread_by=["commit_id"])
         .join(partners, ["commit_id", "other"], "left_semi")
         .selectExpr("file", "other", "needed", "1L AS n")
     )

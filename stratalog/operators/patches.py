@@ -174,9 +174,6 @@ def _line_origins_by_joins(graph: DataFrame) -> DataFrame:
         "_line AS node", "up", "xxhash64(scope, line, _nth) AS near"
     )
     tips = graph.where("is_live").join(graph.selectExpr("first AS node").distinct(), "node", "left_anti")
-    return (
-        doubling.climb(pointers)
-        .selectExpr("node.*", "root.node AS _source")
-        .join(tips, "node", "left_semi")
-        .join(graph.selectExpr("node AS _source", "origin"), "_source")
-    )
+    traced = doubling.climb(pointers).selectExpr("node.*", "root.node AS _source").join(tips, "node", "left_semi")
+    origins = graph.selectExpr("node AS _source", "origin")
+    return salted_join(traced, origins, ["_source"], spread_by=["node", "line_no"])

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,12 +32,46 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_out(rows: DataFrame) -> DataFrame:
+def write_out(rows: DataFrame, label: str = "step", **options: str) -> DataFrame:
     """Like `materialize`, but as Parquet, for use in loops.
 
     A checkpoint inherits the size estimate of its plan, and repeated self-joins square that estimate
     until planning stalls. Written files are measured afresh.
     """
-    folder = fresh_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
+    return _written(rows, fresh_folder(rows.sparkSession, label), options)
+
+
+class WorkFolder:
+    """A new folder for the tables that a job needs only while it runs. Leaving the block removes the folder."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = fresh_folder(spark, label)
+        self._tables: dict[str, DataFrame] = {}
+
+    def write_out(self, rows: DataFrame, **options: str) -> DataFrame:
+        folder = f"{self._folder}/{uuid.uuid4().hex}"
+        self._tables[folder] = _written(rows, folder, options)
+        return self._tables[folder]
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Remove the other tables written so far, so that a loop's disk use doesn't grow with its passes."""
+        for folder, rows in list(self._tables.items()):
+            if not any(rows is table for table in needed):
+                self._remove(folder)
+                del self._tables[folder]
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._remove(self._folder)
+
+    def _remove(self, own_folder: str) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+        path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def _written(rows: DataFrame, folder: str, options: dict[str, str]) -> DataFrame:
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
