@@ -1,15 +1,16 @@
 """Intermediate tables in the shared folder. They cut lineage, outlive executors and are measured on the way."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import Any, Self
+from functools import partial
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructField
 
 from stratalog.operators.skew import salted_join
-from stratalog.sources.workspace import fresh_folder
+from stratalog.sources.workspace import WorkFolder, write_out
 
 _FORMAT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
@@ -47,50 +48,24 @@ class Stored:
 
 def store(rows: DataFrame, label: str, **totals: Column) -> Stored:
     """Write a table that a lazy result goes on reading, and that therefore stays."""
-    return _write(rows, fresh_folder(rows.sparkSession, label), totals)
+    return _measured(rows, partial(write_out, label=label), totals)
 
 
-class Scratch:
-    """A new folder for the tables that one job needs only while it runs. Leaving the block removes the folder."""
-
-    def __init__(self, spark: SparkSession, label: str):
-        self._spark = spark
-        self._folder = fresh_folder(spark, label)
-        self._written: list[DataFrame | None] = []
+class Scratch(WorkFolder):
+    """A work folder whose tables are measured as they are written."""
 
     def write(self, rows: DataFrame, **totals: Column) -> Stored:
         """Write `rows`, and compute the aggregates in `totals` over them in the same pass."""
-        table = _write(rows, f"{self._folder}/{len(self._written)}", totals)
-        self._written.append(table.rows)
-        return table
-
-    def keep_only(self, *needed: DataFrame) -> None:
-        """Remove the other tables written so far, so that a loop's disk use doesn't grow with its passes."""
-        for number, rows in enumerate(self._written):
-            if rows is not None and not any(rows is table for table in needed):
-                self._remove(f"{self._folder}/{number}")
-                self._written[number] = None
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._remove(self._folder)
-
-    def _remove(self, own_folder: str) -> None:
-        path = self._spark._jvm.org.apache.hadoop.fs.Path(own_folder)
-        path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        return _measured(rows, self.write_out, totals)
 
 
-def _write(rows: DataFrame, folder: str, totals: dict[str, Column]) -> Stored:
-    spark, observation = rows.sparkSession, Observation()
+def _measured(rows: DataFrame, write: Callable[..., DataFrame], totals: dict[str, Column]) -> Stored:
+    observation = Observation()
     row_bytes = " + ".join(["8L", *map(_bytes_of, rows.schema)])
     measures = {"_count": F.count("*"), "_bytes": F.expr(f"coalesce(sum({row_bytes}), 0)"), **totals}
-    observed = rows.observe(observation, *(total.alias(name) for name, total in measures.items()))
-    observed.write.options(**_FORMAT).parquet(folder)
+    written = write(rows.observe(observation, *(total.alias(name) for name, total in measures.items())), **_FORMAT)
     measured = dict(observation.get)
     n_rows, n_bytes = measured.pop("_count"), measured.pop("_bytes")
-    written = spark.read.schema(rows.schema).parquet(folder)
     return Stored(written, n_rows, n_bytes, measured)
 
 
