@@ -5,12 +5,13 @@ carry what was learnt over to inflections and compounds. A text scores as its wo
 counts wherever it lies. Labels describe whole texts, so training likewise follows each text's worst window.
 """
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalog.llm import recurrent
@@ -18,6 +19,7 @@ from stratalog.llm.arrays import chunks, offsets_of, owners, ranges
 from stratalog.llm.corpus import in_small_batches, readable_text
 from stratalog.llm.scratch import Scratch
 from stratalog.llm.words import HashIndex, Words, combine
+from stratalog.sources.files import Files
 
 _GRAM_BYTES = (4, 5, 6, 7)
 _GRAM_PARTS = 7
@@ -99,6 +101,22 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     return in_small_batches(docs).where(_score(model) < threshold)
 
 
+def save_model(spark: SparkSession, model: ToxicityModel, path: str) -> None:
+    """Write a model as a new JSON file on any store that Spark reads. It holds hashes of words, not the words."""
+    stored = {"recipe": asdict(model.recipe), "vocabularies": model.vocabularies, "weights": model.weights}
+    Files(spark, path).publish_text(path, json.dumps(stored, default=np.ndarray.tolist))
+
+
+def load_model(spark: SparkSession, path: str) -> ToxicityModel:
+    """The model that `save_model` wrote, so that later corpora are judged alike and need no labels."""
+    stored = json.loads(Files(spark, path).read_text(path))
+    recipe = Recipe(**stored["recipe"])
+    vocabularies = {kind: np.array(hashes, np.uint64) for kind, hashes in stored["vocabularies"].items()}
+    weights = {name: np.array(values, np.float32) for name, values in stored["weights"].items()}
+    embeddings = {kind: weights[kind].reshape(-1, recipe.n_embedding) for kind in vocabularies}
+    return ToxicityModel(recipe, vocabularies, weights | embeddings)
+
+
 def fit(texts: pa.Array, toxic: np.ndarray, toxic_share: float, recipe: Recipe) -> ToxicityModel:
     """Train on a sample, in batches that are half toxic, and then shift the odds to the corpus's `toxic_share`."""
     rng, words = np.random.default_rng(recipe.seed), Words.of(texts).normalised()

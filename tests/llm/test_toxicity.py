@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from stratalog.llm import queries, recurrent, toxicity
-from stratalog.llm.toxicity import Recipe, fit, score_toxicity, train
+from stratalog.llm.toxicity import Recipe, fit, load_model, save_model, score_toxicity, train
 from tests.llm.corpora import ODD_ROWS, assert_extras_kept, corpus, words
 from tests.support import table_rows
 
@@ -60,6 +60,16 @@ def test_odd_rows_get_scores(spark, model):
     assert_extras_kept(scored)
 
 
+def test_a_saved_model_scores_alike_and_is_never_overwritten(spark, model, tmp_path):
+    texts = pa.array([text for text, _ in labelled_texts(random.Random(4), 20)])
+    untaught = fit(texts[:0], np.zeros(0, bool), 0, Recipe())
+    for name, original in {"trained": model, "untaught": untaught}.items():
+        save_model(spark, original, str(tmp_path / name))
+        assert load_model(spark, str(tmp_path / name)).scores(texts).tolist() == original.scores(texts).tolist()
+    with pytest.raises(FileExistsError):
+        save_model(spark, untaught, str(tmp_path / "trained"))
+
+
 def test_sample_is_bounded_and_labels_may_be_odd(spark, monkeypatch):
     rows = list(enumerate(labelled_texts(random.Random(3), 200)))
     docs = corpus(spark, [(number, text) for number, (text, _) in rows] + [(500, "x " * 9000), (501, "unlabelled")])
