@@ -70,6 +70,13 @@ _ALPHABETS = {
     r"\p{IsArabic}": "بتجحدرسعفقكلمن",
     r"\p{IsHebrew}": "בגדהזחטלסעקרשת",
     r"\p{IsHan}": "山川文明林森海清田石花青",
+    r"\p{IsHiragana}": "あいうえおかきくさしたなまみ",
+    r"\p{IsKatakana}": "アイウエオカキクサシタナマミ",
+    r"\p{IsHangul}": "가나다라마바사아자하",
+    r"\p{IsDevanagari}": "कगचजतदनपबमरलवस",
+    r"\p{IsThai}": "กงจชดตนบปมรลวส",
+    r"\p{IsArmenian}": "աբգդեիլկմնոսվտր",
+    r"\p{IsGeorgian}": "აბგდევიკლმნორსტ",
     r"\p{L}": "bcdfghjklmnprstvwz",
 }
 
