@@ -6,7 +6,8 @@ out of local optima. Pairs that reach the threshold are kept as links.
 
 A list that links fill is saturated, and may hide more of them. It is then enlarged to the vector's whole cluster: all
 that links of saturated vectors connect. The cluster's id stands for those entries, and the list's own places go
-to outsiders. Links within a cluster are counted exactly, tile by tile, and never written out as pairs.
+to outsiders. Links within a cluster are counted exactly and never written out as pairs: those in its tight core follow
+from the triangle inequality, and only the rim around it is compared, tile by tile.
 
 Once a pass finds next to no links, recall is audited against brute force. The passes go on while it falls short.
 """
@@ -29,6 +30,8 @@ _EDGE = "node long, neighbour long, cosine double"
 _DIGEST = ("high", "low")
 _ROWS_AT_ONCE = 256
 _SETTLED_SHARE = 0.001
+_CENTRE_SAMPLE = 64
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -235,6 +238,50 @@ def _audit_block(
     return counts.filter(n_true > 0)
 
 
+def _cluster_members(scratch: Scratch, points: DataFrame, clusters: Stored, threshold: float) -> DataFrame:
+    """The points of each `cluster`. One `is_core` within half the linking angle of the centre, so any two such link.
+
+    That holds for any centre. The mean of a few members only serves to make the core large.
+    """
+    least_cosine = np.sqrt((1 + threshold) / 2) + _ROUNDING
+
+    def average(sample: pa.Table) -> pa.Table:
+        [(_, units)] = _by_length(sample)
+        return pa.table({"cluster": sample["cluster"][:1], "centre": [units.mean(axis=0)]})
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chosen, units in _by_length(batch):
+                rows = batch.take(chosen)
+                centre = flat(rows["centre"]).reshape(units.shape)
+                is_core = np.vecdot(units, centre) > least_cosine * np.linalg.norm(centre, axis=1)
+                yield rows.drop_columns("centre").append_column("is_core", pa.array(is_core))
+
+    turn = F.row_number().over(Window.partitionBy("component").orderBy(F.xxhash64("node")))
+    drawn = clusters.rows.withColumn("turn", turn).where(F.col("turn") <= _CENTRE_SAMPLE).join(points, "node")
+    samples = drawn.selectExpr("component AS cluster", "vector").groupBy("cluster")
+    centres = scratch.write(samples.applyInArrow(average, "cluster long, centre array<double>"))
+    members = labelled(points.select("node", "vector", "copies"), clusters, "node", "cluster")
+    centred = centres.join_from(members, ["cluster"], spread_by=["node"])
+    schema = centred.drop("centre").withColumn("is_core", F.lit(True)).schema
+    return scratch.write(centred.mapInArrow(place, schema)).rows
+
+
+def _tiles(members: DataFrame, tile_size: int) -> DataFrame:
+    """Repeat each member for every tile, a `first` and a `second` block, in which its own `block` takes part.
+
+    A cluster's `n_rim` members fill its first blocks and its `n_core` the others. Two blocks of the core make no tile.
+    """
+    rim, core = (F.ceil(F.col(name) / tile_size) for name in ("n_rim", "n_core"))
+    is_core, draw = F.col("is_core"), F.xxhash64("node")
+    return (
+        members.where("n_rim > 0")
+        .withColumn("block", F.when(is_core, rim + F.pmod(draw, core)).otherwise(F.pmod(draw, rim)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_core, rim).otherwise(rim + core) - 1)))
+        .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
+    )
+
+
 def _link_counts(
     scratch: Scratch, points: DataFrame, links: DataFrame, clusters: Stored, threshold: float, tile_size: int
 ) -> DataFrame:
@@ -249,16 +296,13 @@ def _link_counts(
         counts[rows], counts[columns] = is_link @ copies[columns], copies[rows] @ is_link
         return pa.table({"node": nodes, "n_links": counts})
 
-    blocks = F.ceil((F.count("*") + 1) / tile_size).alias("n_blocks")
-    sizes = scratch.write(clusters.rows.groupBy(F.col("component").alias("cluster")).agg(blocks))
-    members = labelled(points.select("node", "vector", "copies"), clusters, "node", "cluster")
-    tiles = (
-        sizes.join_from(members, ["cluster"], spread_by=["node"])
-        .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
-        .withColumn("other", F.explode(F.expr("sequence(0, n_blocks - 1)")))
-        .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
-    )
-    inside = tiles.groupBy("cluster", "first", "second").applyInArrow(count_tile, "node long, n_links long")
+    members = _cluster_members(scratch, points, clusters, threshold)
+    totals = "count_if(NOT is_core) AS n_rim", "count_if(is_core) AS n_core", "sum(IF(is_core, copies, 0)) AS core_rows"
+    sizes = scratch.write(members.groupBy("cluster").agg(*map(F.expr, totals)))
+    sized = sizes.join_from(members, ["cluster"], spread_by=["node"])
+    in_cores = sized.where("is_core").selectExpr("node", "core_rows - copies AS n_links")
+    tiles = _tiles(sized, tile_size).groupBy("cluster", "first", "second")
+    with_rims = tiles.applyInArrow(count_tile, "node long, n_links long")
     copies = points.selectExpr("node AS neighbour", "copies AS n_links")
     between = _between_clusters(links, clusters).join(copies, "neighbour").select("node", "n_links")
-    return inside.union(between).groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    return stacked(in_cores, with_rims, between).groupBy("node").agg(F.sum("n_links").alias("n_links"))

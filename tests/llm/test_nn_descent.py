@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from stratalog.llm import nn_descent
 from stratalog.llm.nn_descent import Descent, embedding_groups
 from tests.llm.corpora import least_reachable
 from tests.support import assert_rows
@@ -37,6 +38,21 @@ def test_groups_equal_brute_force(spark, any_size):
     assert_rows(result, [(n, linked[n].sum(), least[n], least[n] == n, 1.0) for n in least])
 
 
+def test_the_core_of_a_large_cluster_is_counted_without_comparing_its_members(spark, monkeypatch):
+    rng, n_placed, tiles = np.random.default_rng(3), [], nn_descent._tiles
+
+    def counted_tiles(members, tile_size):
+        n_placed.append(tiles(members, tile_size).count())
+        return tiles(members, tile_size)
+
+    monkeypatch.setattr(nn_descent, "_tiles", counted_tiles)
+    matrix = 1 + np.repeat([0.03, 0.26], [2000, 12])[:, None] * rng.normal(size=(2012, 32))
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    result = embedding_groups(table(spark, list(enumerate(matrix.tolist()))), descent=Descent(tile_size=16))
+    assert_rows(result.select("vec_id", "n_links"), enumerate((units @ units.T >= 0.95).sum(axis=1) - 1))
+    assert n_placed[0] < 2 * len(matrix)
+
+
 def test_odd_vectors(spark):
     unusable = [None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, None], [np.nan, 1.0], [np.inf, 1.0]]
     rows = [*enumerate(unusable), (20, [1.0]), (21, [1.0, 0.0]), (22, [1e300, 1e290]), (None, [1e-300, 0.0])]
