@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,13 @@ from stratalog.session import build_session
 
 _PARSERS = {int: int, float: float, datetime: datetime.fromisoformat}
 
+# Parameters that their name and default don't describe.
+_ARGUMENTS = {
+    "data_dir": {"help": "the folder that holds the tables"},
+    "keys": {"nargs": "+", "required": True, "help": "the columns that identify a row"},
+    "migrate": {"nargs": "*", "metavar": "OLD=NEW", "help": "allow other columns, and these renames"},
+}
+
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the modules in `stratalog.plans`, by name."""
@@ -25,7 +32,7 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def diff(spark: SparkSession, old: str, new: str, keys: list[str], migrate: list[str] | None = None) -> DataFrame:
+def diff(spark: SparkSession, old: str, new: str, *, keys: list[str], migrate: list[str] | None = None) -> DataFrame:
     """Which rows were added, changed or removed between any two Parquet tables."""
     tables = spark.read.parquet(old), spark.read.parquet(new)
     if migrate is None:
@@ -33,38 +40,40 @@ def diff(spark: SparkSession, old: str, new: str, keys: list[str], migrate: list
     return diff_across_schemas(*tables, keys, dict(rename.split("=", 1) for rename in migrate))
 
 
-def _parser() -> argparse.ArgumentParser:
-    """A command per query, with an option for each of its keyword arguments."""
-    parser = argparse.ArgumentParser(prog="stratalog", description=__doc__)
+def parser_for(program: str, description: str, queries: Iterable[Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    """A command per query, with an argument for each parameter after the session. Keyword-only ones are options."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-
-    def add_command(query: Callable[..., DataFrame]) -> argparse.ArgumentParser:
+    for query in queries:
         command = commands.add_parser(query.__name__, help=query.__doc__, description=query.__doc__)
         command.set_defaults(query=query)
         command.add_argument("--output", help="a new folder for the whole result as Parquet; else a few rows are shown")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
-        return command
-
-    any_tables = add_command(diff)
-    any_tables.add_argument("old")
-    any_tables.add_argument("new")
-    any_tables.add_argument("--keys", nargs="+", required=True, help="the columns that identify a row")
-    any_tables.add_argument("--migrate", nargs="*", metavar="OLD=NEW", help="allow other columns, and these renames")
-
-    for query in available_queries().values():
-        command = add_command(query)
-        command.add_argument("data_dir", help="the folder that holds the tables")
-        for option, default in (query.__kwdefaults__ or {}).items():
-            flag, parse = f"--{option.replace('_', '-')}", _PARSERS.get(type(default), str)
-            command.add_argument(flag, type=parse, default=default, help=f"default: {default}")
+        _, *parameters = inspect.signature(query).parameters.values()
+        for parameter in parameters:
+            _add_parameter(command, parameter)
     return parser
 
 
-def main(arguments: list[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.kind is not parameter.KEYWORD_ONLY:
+        command.add_argument(parameter.name, **_ARGUMENTS.get(parameter.name, {}))
+        return
+    default = parameter.default
+    by_default = {"type": _PARSERS.get(type(default), str), "default": default, "help": f"default: {default}"}
+    command.add_argument(f"--{parameter.name.replace('_', '-')}", **_ARGUMENTS.get(parameter.name, by_default))
+
+
+def run(parser: argparse.ArgumentParser, arguments: list[str] | None) -> None:
+    """Run the chosen query, and write or show its result."""
+    options = vars(parser.parse_args(arguments))
     query, master, output = (options.pop(option) for option in ("query", "master", "output"))
     result = query(build_session(master), **options)
     if output:
         result.write.parquet(output)
     else:
         result.show()
+
+
+def main(arguments: list[str] | None = None) -> None:
+    run(parser_for("stratalog", __doc__, [diff, *available_queries().values()]), arguments)
