@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructField
 
+from stratalog.functions.rows import stacked
 from stratalog.operators.skew import salted_join
 from stratalog.sources.workspace import WorkFolder, write_out
 
@@ -24,6 +25,12 @@ class Stored:
     n_bytes: int
     totals: dict[str, Any]
 
+    @classmethod
+    def union(cls, parts: Sequence["Stored"]) -> "Stored":
+        """The rows of several tables, without writing them again. Other totals are not kept."""
+        rows = stacked(*(part.rows for part in parts))
+        return cls(rows, sum(part.count for part in parts), sum(part.n_bytes for part in parts), {})
+
     def select(self, *columns: Column | str) -> "Stored":
         """Some columns, perhaps renamed. The measured size still bounds them."""
         return replace(self, rows=self.rows.select(*columns))

@@ -3,6 +3,7 @@
 A mention is reduced to an entity: a name or address in lower case, a number without its punctuation. Every entity
 gets one surrogate for the whole corpus, which is then written in the case and layout of each mention. Proposals are
 drawn from a keyed hash. One that equals any real entity or another surrogate of its kind is drawn again.
+Names are settled first, so that an e-mail address can spell the surrogates of the names in it.
 """
 
 import hashlib
@@ -38,8 +39,11 @@ GIVEN_NAMES = {
 # Forms of address that announce a name.
 _TITLES = ("Dr", "Frau", "Herr", "Miss", "Mme", "Mr", "Mrs", "Ms", "Prof", "Sr", "Sra")
 
-# Words that end the name of a street.
-_STREETS = ("Ave", "Avenue", "Blvd", "Boulevard", "Drive", "Lane", "Rd", "Road", "St", "Street")
+# Words for a street, by their place in an address: "12 Mill Road", "12 rue Hugo", "Calle Mayor 12" and "Mühlweg 12".
+_STREET_LAST = "(?:Ave|Avenue|Blvd|Boulevard|Drive|Lane|Rd|Road|St|Street)"
+_STREET_SECOND = "(?:allée|avenue|boulevard|impasse|quai|rue)(?: de la| des| de| du)?"
+_STREET_FIRST = "(?:Avenida|Calle|Paseo|Piazza|Plaza)(?: de la| del| de)?"
+_STREET_SUFFIX = "(?:allee|gasse|platz|strasse|straße|weg)"
 
 # The lengths of international bank account numbers (ISO 13616), and the countries that have them.
 _IBAN_COUNTRIES = {
@@ -96,6 +100,11 @@ _IBAN = "|".join(
     for length, countries in _IBAN_COUNTRIES.items()
 )
 _CAPITALISED = r"(?:\p{Lu}['’])?\p{Lu}\p{L}++(?:-\p{Lu}\p{L}++)?"
+_STREET_NAME, _HOUSE = f"(?: {_CAPITALISED}){{1,3}}", r"[1-9]\d{0,4}+(?![ .-]?\d)"
+_STREET_ADDRESS = (
+    f"(?:{_HOUSE}(?:{_STREET_NAME} {_STREET_LAST}|,? {_STREET_SECOND}{_STREET_NAME})"
+    rf"|(?=\p{{Lu}})(?:{_STREET_FIRST}{_STREET_NAME},?|{_CAPITALISED}(?<={_STREET_SUFFIX})) {_HOUSE})"
+)
 _SHAPES = {
     "email": _Shape("", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}", r"\p{L}{2,24}"),
     "access_key": _Shape("(?:AKIA|gh[pos]_|sk-)", "[A-Za-z0-9]{16,}+"),
@@ -108,7 +117,7 @@ _SHAPES = {
         rf"{_HEXTET}(?:::?{_HEXTET}){{0,6}}+",
     ),
     "bank_account": _Shape("", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})"),
-    "street_address": _Shape("", rf"[1-9]\d{{0,4}}(?: {_CAPITALISED}){{1,3}}", f" (?:{'|'.join(_STREETS)})"),
+    "street_address": _Shape("", _STREET_ADDRESS),
     "card": _Shape("", r"(?:\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5})"),
     "social_security": _Shape("", r"\d{3}-\d\d-\d{4}"),
     "phone": _Shape(
@@ -121,6 +130,7 @@ _CASELESS = ("email", "given_name", "ipv6_address", "street_address", "surname")
 _OPENS, _CLOSES = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 # A name opens with a capital, or with a letter of a script that has none.
 _AT_INITIAL = r"(?=[\p{Lu}\p{Lo}])"
+_STREET_WORD = rf"(?i){_OPENS}(?:{_STREET_FIRST}|{_STREET_SECOND}|{_STREET_LAST}){_CLOSES}|{_STREET_SUFFIX}(?= \d)"
 
 # After this many collisions an entity's format is taken to be used up, and its surrogate may be longer.
 _ATTEMPTS_PER_LENGTH = 6
@@ -134,7 +144,8 @@ def replace_personal_data(
     Finds e-mail, IP and street addresses, bank account, card, phone and social security numbers, keys, passwords and
     names. A surname is known by its capital and a listed given name or a title before it, and is then replaced
     wherever its document has it. Equal entities get equal surrogates and different ones different surrogates.
-    Given names are permuted within their list. Surrogate accounts and cards have valid check digits.
+    Given names are permuted within their list, and names inside an e-mail address get the same surrogates as outside.
+    Surrogate accounts and cards have valid check digits.
     A digest of `key` appears in query plans, so keep those as secret as the key.
 
     Null texts stay null, and texts without a mention stay as they are. Repeated rows get equal results, and ids,
@@ -150,7 +161,7 @@ def replace_personal_data(
         mentions = scratch.write(docs.select(*key_columns(), found)).rows
         spellings = scratch.write(_parsed(mentions.select("mention").distinct(), given)).rows
         entities = spellings.where("kind != 'given_name'").select("kind", "value").distinct()
-        assigned = _assigned(scratch, entities, secret).join_from(spellings, ["kind", "value"], "left")
+        assigned = _surrogates(scratch, entities, renamed, secret).join_from(spellings, ["kind", "value"], "left")
         written = _written(F.coalesce("surrogate", F.try_element_at(renamed, "value")))
         replacements = scratch.write(assigned.select("mention", F.struct("kind", written).alias("replacement")))
         in_order = F.sort_array(F.collect_set(F.struct("place", "replacement")))["replacement"].alias("replacements")
@@ -200,21 +211,36 @@ def _parsed(mentions: DataFrame, given: str) -> DataFrame:
     return mentions.select("mention", F.inline(F.array(F.coalesce(*options)))).withColumn("value", value)
 
 
+def _surrogates(scratch: Scratch, entities: DataFrame, renamed: Column, secret: str) -> Stored:
+    """Assign the surnames, and then the rest. An e-mail address brings along, as `names`, those of its own words."""
+    no_names = F.lit(None).cast("map<string, string>")
+    surnames = _assigned(scratch, entities.where("kind = 'surname'").withColumn("names", no_names), secret)
+    words = entities.where("kind = 'email'").withColumn("word", F.explode(F.array_distinct(_runs(F.col("value")))))
+    by_word = surnames.select(F.col("value").alias("word"), "surrogate")
+    name = F.struct("word", F.coalesce(F.try_element_at(renamed, "word"), "surrogate").alias("surrogate"))
+    named = by_word.join_from(words, ["word"], "left", spread_by=["value"]).where(name["surrogate"].isNotNull())
+    names = named.groupBy("kind", "value").agg(F.map_from_entries(F.collect_list(name)).alias("names"))
+    others = _assigned(scratch, entities.where("kind != 'surname'").join(names, ["kind", "value"], "left"), secret)
+    return Stored.union([surnames, others])
+
+
 def _assigned(scratch: Scratch, entities: DataFrame, secret: str) -> Stored:
     """A `surrogate` for each `kind` and `value`. Of the entities that propose the same free one, the least gets it."""
     waiting = scratch.write(entities)
-    real, won = waiting.rows.withColumnRenamed("value", "surrogate"), []
+    if not waiting.count:
+        return waiting.select("kind", "value", F.col("value").alias("surrogate"))
+    real, won = waiting.rows.selectExpr("kind", "value AS surrogate"), []
     is_hexadecimal = F.col("kind").isin("ipv6_address", "secret") & F.col("value").rlike("(?i)^[0-9a-f:]+$")
     for attempt in count():
         seed = F.sha2(F.concat_ws(":", F.lit(secret), F.lit(attempt), "kind", "value"), 256)
         proposal = _proposal(attempt // _ATTEMPTS_PER_LENGTH).alias("surrogate")
         seeded = waiting.rows.withColumns({"seed": seed, "is_hexadecimal": is_hexadecimal})
         claims = seeded.groupBy("kind", proposal).agg(F.min("value").alias("value"))
-        taken = stacked(real, *(rows.drop("value") for rows in won))
+        taken = stacked(real, *(earlier.rows.drop("value") for earlier in won))
         winners = scratch.write(claims.join(taken, ["kind", "surrogate"], "left_anti"))
-        won.append(winners.rows)
+        won.append(winners)
         if winners.count == waiting.count:
-            return scratch.write(stacked(*won)) if attempt else winners
+            return Stored.union(won)
         waiting = scratch.write(waiting.rows.join(winners.rows, ["kind", "value"], "left_anti"))
 
 
@@ -228,7 +254,12 @@ def _proposal(n_extra: int) -> Column:
     n_kept = F.when(kind.isin(*_NUMBERS), 1).otherwise(0)
     ending = F.when(kind == "surname", F.regexp_extract(value, _GENDERED_ENDING, 0)).otherwise("")
     middle = value.substr(n_kept + 1, F.length(value) - n_kept - F.length(ending))
-    drawn = F.concat(F.left(value, n_kept), _scrambled(F.concat(F.repeat(value.substr(1, 1), n_extra), middle)), ending)
+    stretched = F.concat(F.repeat(value.substr(1, 1), n_extra), middle)
+    drawn = F.concat(F.left(value, n_kept), _scrambled(stretched), ending)
+
+    def name_or_drawn(old: Column, new: Column) -> Column:
+        # An address that is all names has just one such form, so they are given up if that stays taken.
+        return new if n_extra else F.coalesce(F.try_element_at("names", old), new)
 
     def octet(old: Column, place: Column) -> Column:
         low = F.lit(1) if n_extra else F.element_at(F.lit([1, 10, 100]), F.length(old))
@@ -237,11 +268,14 @@ def _proposal(n_extra: int) -> Column:
 
     address = F.array_join(F.transform(F.split(value, r"\."), octet), ".")
     account = _with_iban_digits(F.left(value, F.lit(2)), _scrambled(F.substr(value, F.lit(5))))
+    street_words = F.regexp_extract_all(stretched, F.lit(_STREET_WORD), 0)
+    street = _interleaved(F.transform(F.split(stretched, _STREET_WORD), _scrambled), street_words)
     return (
         F.when(kind == "ip_address", address)
+        .when(kind == "email", F.array_join(F.zip_with(_runs(value), _runs(drawn), name_or_drawn), ""))
         .when(kind == "bank_account", account)
         .when(kind == "card", _with_luhn_digit(drawn))
-        .when(kind == "street_address", F.regexp_replace(drawn, "^0", "1"))
+        .when(kind == "street_address", F.regexp_replace(street, r"(?<!\d)0", "1"))
         .otherwise(drawn)
     )
 
@@ -282,16 +316,27 @@ def _in_case_of(old: Column, new: Column) -> Column:
     return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
 
+def _runs(text: Column) -> Column:
+    """The text cut wherever letters begin or end."""
+    return F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
+
+
+def _recased(old: Column, new: Column) -> Column:
+    """A run of letters in the case of the one that it replaces, which may be longer or shorter."""
+    by_place = F.array_join(F.zip_with(F.split(old, ""), F.split(new, ""), _in_case_of), "")
+    return F.when(old.rlike(r"^\p{Lu}{2,}$"), F.upper(new)).otherwise(F.coalesce(by_place, new))
+
+
 def _interleaved(gaps: Column, fillings: Column) -> Column:
     return F.array_join(F.zip_with(gaps, fillings, lambda gap, filling: F.concat_ws("", gap, filling)), "")
 
 
 def _written(surrogate: Column) -> Column:
     """The surrogate with the head, tail, case and punctuation of the mention."""
-    kind, characters = F.col("kind"), F.split(surrogate, "")
+    kind = F.col("kind")
     body = (
-        F.when(kind.isin(*_NUMBERS), _interleaved(F.split("body", r"[A-Z\d]"), characters))
-        .when(kind.isin(*_CASELESS), F.array_join(F.zip_with(F.split("body", ""), characters, _in_case_of), ""))
+        F.when(kind.isin(*_NUMBERS), _interleaved(F.split("body", r"[A-Z\d]"), F.split(surrogate, "")))
+        .when(kind.isin(*_CASELESS), F.array_join(F.zip_with(_runs(F.col("body")), _runs(surrogate), _recased), ""))
         .otherwise(surrogate)
     )
     return F.concat("head", body, "tail").alias("surrogate")
