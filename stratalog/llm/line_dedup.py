@@ -1,8 +1,8 @@
 """Delete the later copies of repeated runs of lines, found with a suffix array. No Python runs on the executors.
 
 Lines get integer ids, and a line that occurs only once ends a sequence, since no repeat can pass through it.
-Suffixes that open with the same lines form an interval of the suffix array. The least common prefix within it
-is the maximal run that all of them share, and every copy of that run but the earliest is deleted.
+Suffixes that open with the same lines form an interval of the suffix array, and those that share more lines form
+intervals nested in it. Each suffix loses the lines of the deepest interval in which it has an earlier copy.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,9 +45,10 @@ def _later_copies(docs: DataFrame, min_lines: int, long_line: int) -> Stored:
     with Scratch(docs.sparkSession, "line-runs") as scratch:
         lines = scratch.write(_lines(docs, min_lines, long_line)).rows
         array = build_suffix_array(scratch, _repeated_line_ids(scratch, lines))
-        copies = _maximal_runs(scratch, array).join_from(array.suffixes.rows, ["rank"], spread_by=["at"])
-        is_later = (F.col("run") >= F.col("shortest_run")) & (_place() > F.col("earliest"))
-        reach = F.max(F.when(is_later, F.expr("at + run"))).over(Window.partitionBy(*KEY, "end").orderBy("at"))
+        copies = _earlier_runs(scratch, array, min_lines).join_from(array.suffixes.rows, ["rank"], spread_by=["at"])
+        run = F.when(_place() > F.col("earliest"), F.expr("end - at")).otherwise(F.col("run"))
+        run_end = F.when(run >= F.col("shortest_run"), F.col("at") + run)
+        reach = F.max(run_end).over(Window.partitionBy(*KEY, "end").orderBy("at"))
         deleted = copies.withColumn("reach", reach).where("at < reach")
         found = deleted.groupBy(*KEY, "n_lines").agg(F.sort_array(F.collect_set("line")).alias("lines"))
         return store(found.selectExpr(*KEY, "lines", "size(lines) = n_lines AS emptied"), "repeated-lines")
@@ -80,15 +81,21 @@ def _repeated_line_ids(scratch: Scratch, lines: DataFrame) -> DataFrame:
     )
 
 
-def _maximal_runs(scratch: Scratch, array: SuffixArray) -> Stored:
-    """For each `rank`, the length of the `run` that its interval shares, and the place of the `earliest` copy."""
-    totals = F.min("shortest_run").alias("shortest_run"), F.min(_place()).alias("earliest")
-    opens = F.expr("lcp < shortest_run")
-    distinct = array.with_common_prefixes(*totals).withColumn("opens", opens.cast("int"))
-    members = with_total_before(scratch, distinct, "opens", ["rank"]).withColumn("interval", F.expr("before + opens"))
-    shared = F.min(F.when(opens, F.col("length")).otherwise(F.col("lcp")))
-    intervals = scratch.write(members.groupBy("interval").agg(shared.alias("run"), F.min("earliest").alias("earliest")))
-    return scratch.write(intervals.join_from(members.select("rank", "interval"), ["interval"], spread_by=["rank"]))
+def _earlier_runs(scratch: Scratch, array: SuffixArray, min_lines: int) -> Stored:
+    """For each `rank`, the place of its `earliest` copy, and the `run` of lines that this shares with an earlier place.
+
+    No interval deeper than `min_lines` is needed: each stretch of that many lines in a longer run has an earlier
+    copy too, so the suffixes that follow delete the rest.
+    """
+    distinct = array.with_common_prefixes(F.min(_place()).alias("earliest"))
+    depths = F.explode(F.sequence(F.lit(1), F.least("length", F.lit(min_lines)))).alias("depth")
+    nested = distinct.select("rank", "earliest", "lcp", depths).withColumn("opens", F.expr("int(lcp < depth)"))
+    numbered = with_total_before(scratch, nested, "opens", ["rank"], group=["depth"])
+    members = numbered.selectExpr("rank", "earliest", "depth", "before + opens AS interval")
+    intervals = scratch.write(members.groupBy("depth", "interval").agg(F.min("earliest").alias("origin")))
+    placed = intervals.join_from(members, ["depth", "interval"], spread_by=["rank"])
+    run = F.max(F.when(F.col("origin") < F.col("earliest"), F.col("depth")).otherwise(0))
+    return scratch.write(placed.groupBy("rank", "earliest").agg(run.alias("run")))
 
 
 def _place() -> Column:

@@ -12,18 +12,17 @@ from tests.support import assert_rows, plan_of
 
 
 def brute_force(ordered_rows, min_lines, long_line):
-    """Group all places by the lines that open a run there, and delete what the group shares from all but its first."""
-    places, removed = defaultdict(list), defaultdict(set)
+    """Compare every place with every earlier one, and delete its longest match if that counts as a run."""
+    earlier, removed = [], defaultdict(set)
     for row in dict.fromkeys(ordered_rows):
         lines = [(number, line) for number, line in enumerate((row[1] or "").split("\n")) if line.encode().strip()]
         for at, (_, line) in enumerate(lines):
             needed = 1 if len(line.encode()) >= long_line else min_lines
-            if at + needed <= len(lines):
-                places[tuple(line for _, line in lines[at : at + needed])].append((row, lines[at:]))
-    for copies in places.values():
-        run = len(os.path.commonprefix([[line for _, line in suffix] for _, suffix in copies]))
-        for row, suffix in copies[1:]:
-            removed[row].update(number for number, _ in suffix[:run])
+            suffix = [line for _, line in lines[at:]]
+            run = max((len(os.path.commonprefix([suffix, other])) for other in earlier if other[0] == line), default=0)
+            if run >= needed:
+                removed[row].update(number for number, _ in lines[at : at + run])
+            earlier.append(suffix)
     for doc_id, text in ordered_rows:
         gone = removed[doc_id, text]
         yield doc_id, text and "\n".join(line for n, line in enumerate(text.split("\n")) if n not in gone), sorted(gone)
@@ -65,3 +64,11 @@ def test_short_lines_go_only_in_runs_and_emptied_documents_are_dropped(spark):
     rows = [(1, "a\nb\n}"), (2, "c\n}\na\n\nb"), (3, "a\nb\n}\n"), (4, ""), (5, None)]
     result = drop_repeated_lines(corpus(spark, rows))
     assert_rows(result.select("doc_id", "text"), [(1, "a\nb\n}"), (2, "c\n}\n"), (4, ""), (5, None)])
+
+
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_a_copy_that_continues_differently_does_not_shorten_the_runs_of_others(spark, min_lines):
+    long = "x" * 40
+    rows = [(1, f"{long}\n}}"), (2, f"{long}\n}}"), (3, f"{long}\n]"), (4, f"{long}\n]\nown")]
+    result = drop_repeated_lines(corpus(spark, rows), min_lines)
+    assert_rows(result.select("doc_id", "text"), [rows[0], (3, "]"), (4, "own")])
