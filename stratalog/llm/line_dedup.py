@@ -14,14 +14,22 @@ from stratalog.llm.suffix_array import SuffixArray, build_suffix_array, with_tot
 
 MIN_LINES = 2
 LONG_LINE = 40
+PHRASE_WORDS = 3
+FREQUENT = 10
+
+# Matches once in each word that has a letter or digit.
+_SPELLED_WORD = rf"[\p{{L}}\p{{N}}](?:{WORD})?"
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, long_line: int = LONG_LINE) -> DataFrame:
     """Delete from `text` the runs of lines that occurred before, in an earlier document or earlier in the same one.
 
-    A run counts if it has `min_lines` lines or opens with a line of `long_line` bytes, so a short line such as a
-    closing brace goes only as part of a longer repeat. Lines end at line feeds and are compared exactly, by 128 bits
-    of hash. Blank lines neither count, nor interrupt a run, nor go. Adds `removed_lines`, numbered from 0.
+    A run counts if it has `min_lines` lines or opens with a line that counts alone: one of `long_line` bytes, one of
+    `PHRASE_WORDS` words, or one with any word that stands in `FREQUENT` places. Words need a letter or digit. So a
+    closing brace, or a word or two that recur by chance, go only as part of a longer repeat.
+
+    Lines end at line feeds and are compared exactly, by 128 bits of hash. Blank lines neither count, nor interrupt
+    a run, nor go. Adds `removed_lines`, numbered from 0.
 
     Null and empty texts stay as they are, and a text may be left empty. A repeated row is one document, not a copy
     of itself. A null id counts as the greatest. Texts of any length are read whole.
@@ -58,9 +66,11 @@ def _lines(docs: DataFrame, min_lines: int, long_line: int) -> DataFrame:
     """A row for each line that isn't blank. Those of one input row are `at` consecutive positions."""
 
     def describe(line: Column, number: Column) -> Column:
-        shortest_run = F.when(F.octet_length(line) >= long_line, 1).otherwise(min_lines).alias("shortest_run")
+        is_long, n_words = F.octet_length(line) >= long_line, F.regexp_count(line, F.lit(_SPELLED_WORD))
+        shortest_run = F.when(is_long | (n_words >= PHRASE_WORDS), 1).otherwise(min_lines)
+        traits = shortest_run.alias("shortest_run"), line.rlike(_SPELLED_WORD).alias("has_word")
         hashes = F.xxhash64(line).alias("high"), F.xxhash64(F.lit(1), line).alias("low")
-        return F.when(line.rlike(WORD.removesuffix("+")), F.struct(number.alias("line"), shortest_run, *hashes))
+        return F.when(line.rlike(WORD.removesuffix("+")), F.struct(number.alias("line"), *traits, *hashes))
 
     split = docs.select(*key_columns(), F.array_compact(F.transform(F.split("text", "\n"), describe)).alias("lines"))
     # An inner explode would make the optimiser split every text a second time, to test for emptiness.
@@ -72,15 +82,24 @@ def _repeated_line_ids(scratch: Scratch, lines: DataFrame) -> DataFrame:
     """The lines that occur more than once, with their id as `rank` and the `end` of their unbroken stretch."""
     repeated = lines.groupBy("high", "low").count().where("count > 1")
     ids = with_total_before(scratch, repeated, "count", ["high", "low"]).selectExpr("high", "low", "before AS rank")
-    ranked = scratch.write(ids).join_from(lines, ["high", "low"], spread_by=["at"])
+    marked = ids.join(_frequent_short_lines(lines), ["high", "low"], "left")
+    ranked = scratch.write(marked).join_from(lines, ["high", "low"], spread_by=["at"])
     return (
         ranked.withColumn("row", F.expr("at - pos"))
         .withColumn("stretch", F.col("pos") - F.row_number().over(Window.partitionBy("row").orderBy("pos")))
         .withColumn("end", F.max("at").over(Window.partitionBy("row", "stretch")) + 1)
+        .withColumn("shortest_run", F.when(F.col("is_frequent"), 1).otherwise(F.col("shortest_run")))
         .select(*KEY, "n_lines", "line", "shortest_run", "at", "end", "rank")
     )
 
 
+def _frequent_short_lines(lines: DataFrame) -> DataFrame:
+    """The lines that count alone only because they stand in many places. A repeated row adds no place."""
+    places = lines.where("has_word AND shortest_run > 1").select("high", "low", *KEY, "line").distinct()
+    frequent = places.groupBy("high", "low").count().where(F.col("count") >= FREQUENT)
+    return frequent.select("high", "low", F.lit(True).alias("is_frequent"))
+
+
 def _earlier_runs(scratch: Scratch, array: SuffixArray, min_lines: int) -> Stored:
     """For each `rank`, the place of its `earliest` copy, and the `run` of lines that this shares with an earlier place.
 

@@ -1,23 +1,26 @@
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
 from stratalog.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
 from stratalog.llm.scratch import Scratch
 from stratalog.llm.suffix_array import build_suffix_array
-from tests.llm.corpora import ODD_ROWS, assert_extras_kept, corpus, in_order
+from tests.llm.corpora import ODD_ROWS, assert_extras_kept, corpus, in_order, split_words
 from tests.support import assert_rows, plan_of
 
 
 def brute_force(ordered_rows, min_lines, long_line):
     """Compare every place with every earlier one, and delete its longest match if that counts as a run."""
     earlier, removed = [], defaultdict(set)
+    places = Counter(line for _, text in set(ordered_rows) for line in (text or "").split("\n"))
     for row in dict.fromkeys(ordered_rows):
         lines = [(number, line) for number, line in enumerate((row[1] or "").split("\n")) if line.encode().strip()]
         for at, (_, line) in enumerate(lines):
-            needed = 1 if len(line.encode()) >= long_line else min_lines
+            n_words = sum(any(map(str.isalnum, word)) for word in split_words(line))
+            counts_alone = len(line.encode()) >= long_line or n_words >= 3 or (n_words and places[line] >= 10)
+            needed = 1 if counts_alone else min_lines
             suffix = [line for _, line in lines[at:]]
             run = max((len(os.path.commonprefix([suffix, other])) for other in earlier if other[0] == line), default=0)
             if run >= needed:
@@ -54,6 +57,8 @@ def test_later_copies_go_as_by_brute_force(spark, any_size):
     rows = list(enumerate(map("\n".join, texts)))
     rows += [(100, "\n".join(long_run)), (101, "\n".join(["new", *long_run[20:], "end"])), (102, "x\n" * 250)]
     rows += [(n, "head\nmenu\nfoot") for n in range(200, 260)] + [(None, "head\nmenu\nfoot"), *ODD_ROWS]
+    symbols = [*"{}[]()", "=" * 15]
+    rows += [(n, "\n".join(rng.choices(symbols, k=rng.randint(1, 12)))) for n in range(300, 390)]
     result = remove_repeated_lines(corpus(spark, rows), min_lines=3, long_line=15)
     assert_rows(result.select("doc_id", "text", "removed_lines"), brute_force(in_order(spark, rows), 3, 15))
     assert_extras_kept(result)
@@ -72,3 +77,12 @@ def test_a_copy_that_continues_differently_does_not_shorten_the_runs_of_others(s
     rows = [(1, f"{long}\n}}"), (2, f"{long}\n}}"), (3, f"{long}\n]"), (4, f"{long}\n]\nown")]
     result = drop_repeated_lines(corpus(spark, rows), min_lines)
     assert_rows(result.select("doc_id", "text"), [rows[0], (3, "]"), (4, "own")])
+
+
+def test_short_boilerplate_goes_between_unique_lines_and_trivial_lines_stay(spark):
+    # The footers are made up for the test.
+    lines = ["All rights reserved."] * 2 + ["Read more"] * 10 + ["} } }"] * 10 + ["Yes."] * 9
+    rows = [(n, f"before {n}\n{line}\nafter {n}") for n, line in enumerate(lines)]
+    rows += [rows[-1]] * 3
+    result = remove_repeated_lines(corpus(spark, rows)).select("doc_id", "removed_lines")
+    assert_rows(result, [(n, [1] if n in (1, *range(3, 12)) else []) for n, _ in rows])
