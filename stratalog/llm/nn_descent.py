@@ -10,6 +10,7 @@ to outsiders. Links within a cluster are counted exactly and never written out a
 from the triangle inequality, and only the rim around it is compared, tile by tile.
 
 Once a pass finds next to no links, recall is audited against brute force. The passes go on while it falls short.
+Both tests must also hold for the vectors outside clusters alone, whom one large cluster would otherwise outvote.
 """
 
 import warnings
@@ -29,6 +30,7 @@ from stratalog.llm.scratch import Scratch, Stored, store
 _EDGE = "node long, neighbour long, cosine double"
 _DIGEST = ("high", "low")
 _ROWS_AT_ONCE = 256
+_QUERIES_AT_ONCE = 1 << 14
 _SETTLED_SHARE = 0.001
 _CENTRE_SAMPLE = 64
 _ROUNDING = 1e-9
@@ -38,7 +40,8 @@ _ROUNDING = 1e-9
 class Descent:
     """`run_length` neighbours in each of `n_orders` random orders are compared per pass.
 
-    The audit takes `audit_size` vectors as queries against all. `tile_size` bounds the members of a tile's side.
+    The audit takes about `audit_size` vectors as queries against all, and then more until `audit_linked` of them have
+    a true link or none is left. `tile_size` bounds the members of a tile's side.
     """
 
     list_size: int = 8
@@ -49,6 +52,7 @@ class Descent:
     max_passes: int = 20
     tile_size: int = 1024
     seed: int = 0
+    audit_linked: int = 100
 
 
 def embedding_groups(vectors: DataFrame, threshold: float = 0.95, descent: Descent = Descent()) -> DataFrame:
@@ -105,8 +109,11 @@ def _descend(
             clusters = components(scratch, saturated.select("node").join_from(links, ["node"], spread_by=["neighbour"]))
         scratch.keep_only(points, lists, links, clusters.rows)
         is_settled = number > 0 and n_fresh <= _SETTLED_SHARE * n_links
+        if is_settled and n_fresh:
+            fresh = lists.where(is_link & F.col("is_new"))
+            is_settled = _n_outside(fresh, clusters) <= _SETTLED_SHARE * _n_outside(links, clusters)
         if is_settled or number == descent.max_passes - 1:
-            recall = _audit(vectors, links, clusters, threshold, descent)
+            recall = _audit(scratch, vectors, links, clusters, threshold, descent)
             if recall >= descent.target_recall:
                 return links, clusters, recall
     warnings.warn(f"recall is only {recall:.3f} after {descent.max_passes} passes", stacklevel=3)
@@ -203,25 +210,65 @@ def _join_neighbours(members: DataFrame, lists: DataFrame, list_size: int) -> Da
     return seated.groupBy("centre").agg(circle).mapInArrow(compare, _EDGE)
 
 
-def _audit(points: DataFrame, links: DataFrame, clusters: Stored, threshold: float, descent: Descent) -> float:
-    """The mean share of its true links that was found, over a sample of vectors that is compared with all."""
-    members = labelled(points, clusters, "node", "cluster")
+def _with_membership(rows: DataFrame, clusters: Stored) -> DataFrame:
+    """Add `in_cluster` for the `node` of each row."""
+    nodes = clusters.rows.select(F.explode(F.array("node", "component")).alias("node")).distinct()
+    return rows.join(nodes.withColumn("in_cluster", F.lit(True)), "node", "left").fillna({"in_cluster": False})
+
+
+def _n_outside(edges: DataFrame, clusters: Stored) -> int:
+    """The number of edges that start at a vector in no cluster."""
+    degrees = _with_membership(edges.groupBy("node").count(), clusters)
+    return degrees.where("NOT in_cluster").agg(F.sum("count")).first()[0] or 0
+
+
+def _audit(
+    scratch: Scratch, points: DataFrame, links: DataFrame, clusters: Stored, threshold: float, descent: Descent
+) -> float:
+    """The mean share of its true links that a vector has found: in clusters or outside them, whichever is lower.
+
+    Each side's sample grows until it holds enough linked vectors, so a side is taken to have no link to miss only
+    after all its vectors were compared with all.
+    """
     # A vector with links to other clusters isn't saturated, so it has only a few.
     known = _between_clusters(links, clusters).groupBy("node").agg(F.collect_list("neighbour").alias("known"))
-    sample = members.orderBy(F.xxhash64("vector", F.lit(descent.seed))).limit(descent.audit_size)
-    queries = sample.join(known, "node", "left").withColumn("known", F.coalesce("known", F.array())).toArrow()
-    shared = points.sparkSession.sparkContext.broadcast(queries)
+    described = _with_membership(labelled(points, clusters, "node", "cluster"), clusters).join(known, "node", "left")
+    table = scratch.write(described.withColumn("known", F.coalesce("known", F.array())), n_in=F.count_if("in_cluster"))
+    members, recalls = table.rows.select("node", "vector", "cluster"), []
+    for in_cluster, count in ((True, table.totals["n_in"]), (False, table.count - table.totals["n_in"])):
+        side = table.rows.where(F.col("in_cluster") == in_cluster)
+        turn = F.pmod(F.xxhash64("vector", F.lit(descent.seed)), F.lit(count))
+        start, shares = 0, []
+        while start < count and len(shares) < descent.audit_linked:
+            stop = start + max(descent.audit_size, min(start, _QUERIES_AT_ONCE), 1)
+            queries = side.where(turn.between(start, stop - 1)).toArrow()
+            shares += _shares_found(queries, members, threshold, descent.tile_size)
+            start = stop
+        if shares:
+            recalls.append(sum(shares) / len(shares))
+    return min(recalls, default=1.0)
+
+
+def _shares_found(queries: pa.Table, members: DataFrame, threshold: float, tile_size: int) -> list[float]:
+    """For each of the `queries` that has true links among the `members`, the share of them that was found."""
+    if not len(queries):
+        return []
+    shared = members.sparkSession.sparkContext.broadcast(queries)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_length = {units.shape[1]: (shared.value.take(chosen), units) for chosen, units in _by_length(shared.value)}
-        for block in slices(batches, descent.tile_size):
+        parts = (shared.value.slice(start, tile_size) for start in range(0, len(shared.value), tile_size))
+        tiles = [(part.take(chosen), units) for part in parts for chosen, units in _by_length(part)]
+        for block in slices(batches, tile_size):
             for chosen, units in _by_length(block):
-                if units.shape[1] in by_length:
-                    yield _audit_block(*by_length[units.shape[1]], block.take(chosen), units, threshold)
+                rows = block.take(chosen)
+                for tile, tile_units in tiles:
+                    if tile_units.shape[1] == units.shape[1]:
+                        yield _audit_block(tile, tile_units, rows, units, threshold)
 
     per_query = members.mapInArrow(compare, "query long, n_true long, n_found long").groupBy("query")
-    recall = per_query.agg(F.expr("sum(n_found) / sum(n_true) AS recall")).agg(F.avg("recall")).first()[0]
-    return 1.0 if recall is None else recall
+    shares = [row.share for row in per_query.agg(F.expr("sum(n_found) / sum(n_true) AS share")).collect()]
+    shared.destroy()
+    return shares
 
 
 def _audit_block(

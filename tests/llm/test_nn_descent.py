@@ -69,5 +69,21 @@ def test_audit_reports_a_search_that_was_cut_short(spark):
         embedding_groups(table(spark, list(enumerate(matrix.tolist()))), descent=Descent(2, 1, 2, max_passes=1))
 
 
+@pytest.mark.parametrize(
+    "n_hot, descent",
+    [(3000, Descent(2, 1, 8, max_passes=3)), (0, Descent(2, 1, 8, audit_size=16, max_passes=1))],
+    ids=["beside a large cluster", "beyond the first sample"],
+)
+def test_audit_reports_rare_pairs_that_were_missed(spark, n_hot, descent):
+    rng = np.random.default_rng(4)
+    axes = np.linalg.qr(rng.normal(size=(32, 32))).Q
+    pairs = [axes[:10], 0.96 * axes[:10] + 0.28 * axes[10:20]]
+    matrix = np.vstack([*pairs, rng.normal(size=(3000, 32)), 1 + 0.01 * rng.normal(size=(n_hot, 32))])
+    with pytest.warns(UserWarning, match="recall is only"):
+        result = embedding_groups(table(spark, list(enumerate(matrix.tolist()))), descent=descent)
+    paired = result.where("vec_id < 20").collect()
+    assert paired[0].recall == pytest.approx(np.mean([row.n_links for row in paired]))
+
+
 def test_empty_table(spark):
     assert embedding_groups(table(spark, [])).collect() == []
