@@ -36,7 +36,7 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class Propagation:
-    """A host passes on `damping` of what it receives, until none receives more than `tolerance` in one step.
+    """A host passes on `damping` of what it receives, until neither walk moves more than `tolerance` in all in a step.
 
     Every seed starts with a score of 1, so the scale doesn't depend on the size of the graph. A host is blocked if
     its distrust reaches `min_distrust` and exceeds its trust.
@@ -100,19 +100,21 @@ def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = P
     forward = links.selectExpr(f"'{ALLOW}' AS walk", "source AS host", "target AS next")
     backward = links.selectExpr(f"'{BLOCK}' AS walk", "target AS host", "source AS next")
     place, one = ["walk", "host"], F.lit(1.0)
+    # Shares too small to matter on their own may meet again at one host, so only their sum bounds what is to come.
+    moving = F.greatest(*(F.sum(F.when(F.col("walk") == walk, F.col("arrived"))) for walk in (ALLOW, BLOCK)))
     with Scratch(links.sparkSession, "propagation") as scratch:
         steps = scratch.write(forward.union(backward))
         degrees = scratch.write(steps.rows.groupBy(place).count())
         start = seeds.select(F.col("verdict").alias("walk"), "host").dropna().distinct()
-        state = scratch.write(start.withColumns({"seeded": one, "score": one, "arrived": one}), most=F.max("arrived"))
-        while steps.count and (state.totals["most"] or 0) > propagation.tolerance:
+        state = scratch.write(start.withColumns({"seeded": one, "score": one, "arrived": one}), moving=moving)
+        while steps.count and (state.totals["moving"] or 0) > propagation.tolerance:
             share = (propagation.damping * F.col("arrived") / F.col("count")).alias("share")
             shares = scratch.write(degrees.join_from(state.rows.where("arrived > 0"), place).select(*place, share))
             moved = shares.join_from(steps.rows, place, spread_by=["next"])
             arrivals = moved.selectExpr("walk", "next AS host", "0D AS seeded", "share AS score", "share AS arrived")
             merged = stacked(state.rows.withColumn("arrived", F.lit(0.0)), arrivals).groupBy(place)
             totals = (F.sum(name).alias(name) for name in ("seeded", "score", "arrived"))
-            state = scratch.write(merged.agg(*totals), most=F.max("arrived"))
+            state = scratch.write(merged.agg(*totals), moving=moving)
             scratch.keep_only(steps.rows, degrees.rows, state.rows)
         return store(_verdicts(state.rows, propagation.min_distrust), "host-scores")
 

@@ -67,5 +67,14 @@ def test_scores_solve_the_pagerank_equations(spark, any_size):
         assert {int(row.host): row[name] for row in scores} == pytest.approx(dict(enumerate(exact)), abs=0.003)
 
 
+@pytest.mark.parametrize("verdict, score", [("block", "distrust"), ("allow", "trust")])
+def test_scores_that_fan_out_widely_still_meet_at_a_hub(spark, verdict, score):
+    links = [link for n in range(1000) for link in (("seed", str(n)), (str(n), "hub"))]
+    ends = ["source", "target"] if verdict == "allow" else ["target", "source"]
+    seeds = spark.createDataFrame([("seed", verdict)], ["host", "verdict"])
+    hub = host_scores(spark.createDataFrame(links, ends).coalesce(2), seeds).rows.where("host = 'hub'").collect()
+    assert [(row[score], row.verdict) for row in hub] == [(pytest.approx(0.85**2), verdict)]
+
+
 def test_no_pages(spark):
     assert judge(pages_of(spark, [])).collect() == []
