@@ -36,14 +36,13 @@ class Criteria:
     """A window matches if its 64-bit fingerprint is within `radius` and its similarity reaches `threshold`.
 
     At a similarity of 0.8 fingerprints differ in 13 bits on average, and in over 23 about once in a thousand.
-    A line of `line_words` or more is also searched for on its own, since a question often leaks without its answer,
+    Each line that holds a shingle is also searched for on its own, since a question often leaks without its answer,
     and line deduplication may have cut a passage apart.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     radius: int = 23
-    line_words: int = 8
 
 
 def mark_contamination(
@@ -181,7 +180,7 @@ class _Matcher:
 
 def _findings(docs: DataFrame, benchmark: DataFrame, criteria: Criteria, block_bytes: int) -> Stored:
     texts = in_small_batches(docs).select(*key_columns(), readable_text())
-    lines = F.filter(F.split("text", "\n"), lambda line: F.regexp_count(line, F.lit(WORD)) >= criteria.line_words)
+    lines = F.filter(F.split("text", "\n"), lambda line: F.regexp_count(line, F.lit(WORD)) >= criteria.shingle_words)
     items = benchmark.select("item_id", F.explode(F.array_union(F.array("text"), lines)).alias("text"))
     with Scratch(docs.sparkSession, "decontamination") as scratch:
         found = [scratch.write(_search(texts, block, criteria)).rows for block in _blocks(items, block_bytes)]

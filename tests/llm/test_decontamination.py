@@ -84,4 +84,12 @@ def test_a_long_line_of_an_item_counts_on_its_own(spark):
     item = "\n".join([question, context, answer])
     docs = corpus(spark, [(1, f"see {item}"), (2, f"see {question} again"), (3, answer)])
     result = mark_contamination(docs, benchmark(spark, [(9, item)])).select("doc_id", "matches")
-    assert_rows(result, [(1, [(9, 1, 46, 1.0)]), (2, [(9, 1, 9, 1.0)]), (3, [])])
+    assert_rows(result, [(1, [(9, 1, 46, 1.0)]), (2, [(9, 1, 9, 1.0)]), (3, [(9, 0, 7, 1.0)])])
+
+
+def test_every_line_of_an_item_that_holds_a_shingle_is_searched_for(spark):
+    rng = random.Random(5)
+    lines = {count: " ".join(words(rng, count)) for count in (4, 5, 6, 7, 30)}
+    docs = corpus(spark, [(count, f"own words\n{line}\nand more") for count, line in lines.items()])
+    kept = drop_contaminated(docs, benchmark(spark, [(1, "\n".join(lines.values()))]))
+    assert_rows(kept.select("doc_id"), [(4,)])
