@@ -8,7 +8,7 @@ from stratalog.functions.rows import stacked
 from stratalog.graph.depths import depths
 from stratalog.operators.patches import with_old_text
 from stratalog.operators.skew import Lookup, first_per, narrow_to, salted_join
-from stratalog.sources.workspace import materialize
+from stratalog.sources.workspace import materialize, write_out
 
 _AS_OLD = {
     "revision_id": "_old_id",
@@ -94,6 +94,44 @@ def closest_sources(deleted: DataFrame, added: DataFrame, threshold: float) -> D
     return renamed.select("revision_id", "commit_id", "old_path", "new_path", "similarity")
 
 
+def rarest_lines_first(files: DataFrame) -> DataFrame:
+    """Replace `file_text` by `_lines`: the hashes of its non-empty lines, those rarest under its `commit_id` first."""
+    file, line = [name for name in files.columns if name != "file_text"], ["commit_id", "_line"]
+    hashes = F.transform(F.array_remove(texts.lines("file_text"), ""), lambda text: F.xxhash64(text))
+    lines = write_out(files.select(*file, hashes.alias("_lines"))).selectExpr(*file, "explode(_lines) AS _line")
+    return write_out(
+        Lookup(lines.groupBy(*line).count().where("count > 1"))
+        .join_from(lines, line, spread_by=["revision_id"], how="left")
+        .groupBy(*file)
+        .agg(F.expr("sort_array(collect_list(struct(count, _line)))._line AS _lines"))
+    )
+
+
+def lookalikes(sought: DataFrame, files: DataFrame, group: str, threshold: float) -> DataFrame:
+    """Per `commit_id` and `group` of sought files, that commit's `files` which may be `threshold` similar to one.
+
+    Both sides come from one call of `rarest_lines_first`. A file passes if it shares one of its rarest lines with the
+    rarest of a sought file, and enough lines with the group as a whole. No similar file fails that, even where hashes
+    collide, and files are never paired with each other.
+    """
+    scope = ["commit_id", group]
+    every = F.explode("_lines").alias("_line")
+    size = F.size("_lines")
+    rarest = F.explode(F.filter("_lines", lambda _, at: (size - at) / size >= threshold)).alias("_line")
+    probes, offers = sought.select(*scope, rarest).distinct(), files.select("commit_id", "revision_id", rarest)
+    met = Lookup(probes).join_from(offers, ["commit_id", "_line"], spread_by=["revision_id"]).drop("_line").distinct()
+    return write_out(
+        met.join(files, ["commit_id", "revision_id"])
+        .select(*met.columns, size.alias("_size"), every)
+        .join(sought.select(*scope, every).distinct(), [*scope, "_line"], "left_semi")
+        .groupBy(*met.columns, "_size")
+        .count()
+        .where(F.col("count") / F.col("_size") >= threshold)
+        .select(*met.columns)
+        .join(files, ["commit_id", "revision_id"])
+    )
+
+
 def _candidates(new_files: DataFrame, distinct_old: DataFrame, old_files: DataFrame, threshold: float) -> DataFrame:
     """The pairs that could be at least as similar as the first guess, a holder of the new file's rarest line.
 

@@ -7,7 +7,7 @@ from stratalog.functions import texts
 from stratalog.functions.rows import stacked
 from stratalog.graph.ancestry import Ancestry
 from stratalog.operators.commits import IS_BRANCH, ancestry_of, branches_with_main
-from stratalog.operators.renames import closest_sources
+from stratalog.operators.renames import closest_sources, lookalikes, rarest_lines_first
 from stratalog.operators.skew import Lookup, first_per
 from stratalog.operators.trees import Trees, file_contents
 from stratalog.sources.workspace import write_out
@@ -73,7 +73,7 @@ def _follow_moves(sides: DataFrame, trees: Trees, contents: DataFrame, threshold
     deepest, one_side_only = sides.where("_turn = 1"), "(_ours IS NULL) <> (_theirs IS NULL)"
     contested = deepest.where(f"_base IS NOT NULL AND {one_side_only} AND coalesce(_ours, _theirs) <> _base")
     contested = contested.withColumn("_mover", F.expr("IF(_ours IS NULL, main_id, tip_id)"))
-    moves = _moves(contested.select("base_id", "_mover").distinct(), trees, contents, threshold)
+    moves = _moves(contested.select("base_id", "_mover", "file_path").distinct(), trees, contents, threshold)
     occupied = deepest.where("_ours IS NOT NULL AND _theirs IS NOT NULL").selectExpr(*_MERGE, "file_path AS new_path")
     moved = contested.join(moves, ["base_id", "_mover", "file_path"]).withColumnRenamed("file_path", "moved_from")
     followed = write_out(moved.join(occupied, occupied.columns, "left_anti"))
@@ -95,10 +95,28 @@ def _follow_moves(sides: DataFrame, trees: Trees, contents: DataFrame, threshold
     )
 
 
-def _moves(steps: DataFrame, trees: Trees, contents: DataFrame, threshold: float) -> DataFrame:
-    """For each file gone between `base_id` and `_mover`, the `new_path` and `_moved` content of the most similar."""
-    steps = write_out(steps.withColumn("_step", F.monotonically_increasing_id()))
-    paths = trees.paths_between(steps, "base_id", "_mover")
+def _paths_at_stake(gone: DataFrame, trees: Trees, contents: DataFrame, threshold: float) -> DataFrame:
+    """Per `base_id` and `_mover`, the paths that the gone files may have moved to, and the rival sources of those.
+
+    Main differs from each of its many bases in a large part of its files. So its changes are read once for all
+    bases, and only the few that can decide a move are listed for each.
+    """
+    changed = trees.changed_since_any(gone.selectExpr("base_id", "_mover AS commit_id").distinct())
+    with_texts = changed.join(contents, "revision_id").selectExpr(*changed.columns, "content.text AS file_text")
+    files = rarest_lines_first(with_texts)
+    at_base = trees.look_up(gone.withColumn("commit_id", F.col("base_id")))
+    sought = at_base.selectExpr("base_id", "_mover AS commit_id", "revision_id")
+    sought = write_out(sought.join(files, ["commit_id", "revision_id"]))
+    targets = lookalikes(sought, files.where("is_present"), "base_id", threshold)
+    sources = lookalikes(targets, files.where("NOT is_present"), "base_id", threshold)
+    return stacked(targets, sources).selectExpr("base_id", "commit_id AS _mover", "file_path").distinct()
+
+
+def _moves(gone: DataFrame, trees: Trees, contents: DataFrame, threshold: float) -> DataFrame:
+    """For these files, gone between `base_id` and `_mover`, the `new_path` and `_moved` content of the most similar."""
+    gone, step = write_out(gone), ["base_id", "_mover"]
+    steps = write_out(gone.select(*step).distinct().withColumn("_step", F.monotonically_increasing_id()))
+    paths = _paths_at_stake(gone, trees, contents, threshold).join(steps, step)
     files = trees.side_by_side(paths, contents, _old="base_id", _moved="_mover").where("_old IS NULL OR _moved IS NULL")
     # Numbering the files in order lets equally similar sources be decided by their path.
     numbered = files.orderBy("_step", "file_path").withColumn("revision_id", F.monotonically_increasing_id())

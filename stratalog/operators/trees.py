@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratalog.functions import texts
-from stratalog.functions.rows import effect
+from stratalog.functions.rows import Names, effect
 from stratalog.functions.spans import cells_containing, cells_covering
 from stratalog.graph.ancestry import Ancestry
 from stratalog.operators.commits import commit_graph, release_steps
@@ -47,9 +47,34 @@ class Trees:
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         """Add the `revision_id` to those of the distinct rows whose `file_path` exists at their `commit_id`."""
-        seen = self._index.cells_reached(rows, "commit_id").join(self._cells, ["tree", "cell", "file_path"])
+        seen = self._with_cells(rows).join(self._cells, ["tree", "cell", "file_path"])
         return _nearest(seen, *rows.columns).where("is_live").select(*rows.columns, "revision_id")
 
+    def _with_cells(self, files: DataFrame) -> DataFrame:
+        """Cells are listed once per commit, and the files of a commit that very many name stay spread by path."""
+        files = materialize(files)
+        cells = self._index.cells_reached(files.select("commit_id").distinct(), "commit_id")
+        return Lookup(cells).join_from(files, ["commit_id"], spread_by=["file_path"])
+
+    def changed_since_any(self, pairs: DataFrame) -> DataFrame:
+        """The revisions of the files that may differ between a `commit_id` and any `base_id` that it is paired with.
+
+        A file that `is_present` at the commit has the revision seen there. Any other has at least all those seen at
+        the bases. Each is listed once per commit, however many bases that has.
+        """
+        paths = materialize(self.paths_between(pairs, "base_id", "commit_id", per=["commit_id"]))
+        present = materialize(self.look_up(paths))
+        cells = materialize(self._index.cells_reached(pairs, "base_id").select("commit_id", "tree", "cell").distinct())
+        lines = Lookup(cells.select("commit_id", "tree").distinct())
+        absent = (
+            lines.join_from(paths.join(present, paths.columns, "left_anti"), ["commit_id"], spread_by=["file_path"])
+            .join(self._cells.where("is_live"), ["tree", "file_path"])
+            .join(cells, cells.columns, "left_semi")
+            .select(*present.columns)
+            .distinct()
+        )
+        return present.withColumn("is_present", F.lit(True)).union(absent.withColumn("is_present", F.lit(False)))
+
     def count_showing(self, refs: DataFrame) -> DataFrame:
         """For each live `revision_id` on the chain of a ref, as `n_refs` how many of the refs show it.
 
@@ -65,11 +90,12 @@ class Trees:
         moves = counted.selectExpr("_newer AS revision_id", "_n").union(replaced.selectExpr("revision_id", "-_n"))
         return moves.groupBy("revision_id").agg(F.sum("_n").alias("n_refs"))
 
-    def paths_between(self, rows: DataFrame, one: str, other: str) -> DataFrame:
+    def paths_between(self, rows: DataFrame, one: str, other: str, per: Names = ()) -> DataFrame:
         """Repeat distinct rows for every `file_path` that may differ between the two commits they name.
 
         Those are the paths revised on one first-parent chain but not on the other. Here every tree of
-        the index is a straight line, of which each chain holds the start.
+        the index is a straight line, of which each chain holds the start. With `per`, only those columns are
+        kept, and rows that agree in them share one list of paths.
         """
         chains = self._index.with_spans(self._index.with_spans(rows, one, "_one"), other, "_other")
         shared = "coalesce(get(filter(_rival, span -> span.tree = _span.tree), 0).position + 1, 0) AS _shared"
@@ -80,7 +106,8 @@ class Trees:
             .where("_shared <= position")
             .select(*rows.columns, "tree", F.explode(cells_covering("_shared", "position")).alias("cell"))
         )
-        return self._revisions_in(apart).select(*rows.columns, "file_path").distinct()
+        cells = apart.select(*per, "tree", "cell").distinct() if per else apart
+        return self._revisions_in(cells).select(*(per or rows.columns), "file_path").distinct()
 
     def side_by_side(self, rows: DataFrame, contents: DataFrame, **commits: str) -> DataFrame:
         """For distinct rows with a `file_path`, add the file's `content` at each of the named commit columns.

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from stratalog.functions.alignment import merge_texts
+from stratalog.operators import text_merge
 from stratalog.plans import files
 from tests.histories import History, write_repository
 from tests.support import assert_rows, table_rows
@@ -107,6 +108,29 @@ def test_an_edit_follows_a_move_on_either_side(spark, tmp_path):
     assert_rows(merged.select("file_path", "moved_from", "outcome", "merged_text"), expected)
 
 
+def test_the_changes_of_main_are_not_searched_for_moves_once_per_branch(spark, tmp_path, monkeypatch):
+    """Each branch forks at a commit of its own and edits one file, before main moves them all."""
+    n_branches, n_files = 20, 200
+    texts = {n: f"notice\na{n}\nb{n}\nc{n}" for n in range(n_files)}
+    # Nobody edits the twin, but it is the closer source of "new/0", so the edit of "old/0" has nowhere to go.
+    old = {f"old/{n}": text for n, text in texts.items()} | {"twin": texts[0] + "\nd"}
+    new = {f"new/{n}": text for n, text in texts.items()} | {"new/0": old["twin"]}
+    history, tips = {1: {"files": old}}, {"main": 999}
+    for n in range(n_branches):
+        history[n + 2] = {"parents": [n + 1]}
+        history[n + 100] = {"parents": [n + 2], "files": {f"old/{n}": texts[n] + "!"}, "day": 30}
+        tips[f"topic{n}"] = n + 100
+    history[999] = {"parents": [n_branches + 1], "files": dict.fromkeys(old) | new, "day": 30}
+    searched, search = [], text_merge.closest_sources
+    monkeypatch.setattr(text_merge, "closest_sources", lambda *given: searched.append(given[0]) or search(*given))
+
+    merged = files.text_merge(spark, write_repository(tmp_path, history, tips, {}))
+    expected = [(f"new/{n}", f"old/{n}", "taken", texts[n] + "!") for n in range(1, n_branches)]
+    expected += [("old/0", None, "delete_conflict", texts[0] + "!")]
+    assert_rows(merged.select("file_path", "moved_from", "outcome", "merged_text"), expected)
+    assert searched[0].count() == 2 * n_branches + 1
+
+
 def test_nothing_is_merged_into_an_absent_main(spark, tmp_path):
     merged = files.text_merge(spark, write_repository(tmp_path, {1: {"files": {"a": ""}}}, {"main": 9, "topic": 1}, {}))
     assert_rows(merged.select("ref_id", "file_path", "outcome"), [(2, None, "missing_commit")])
