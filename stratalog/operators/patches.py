@@ -1,5 +1,9 @@
 """What each revision does to the lines of its file, and who wrote the lines that remain."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,17 +37,25 @@ def without_merges(revisions: DataFrame, commits: DataFrame) -> DataFrame:
 def line_deltas(rows: DataFrame, keys: Names, old: str, new: str) -> DataFrame:
     """Per row and distinct `line`, the non-zero `delta` of its occurrences in the `new` text minus the `old`.
 
-    Texts are shuffled whole and their lines counted on the spot, which is far cheaper than shuffling lines.
+    Texts are shuffled whole, which is far cheaper than shuffling lines, and a task counts the lines of only one
+    Arrow batch of them at a time. Rows that repeat a key count together.
     """
-    return (
-        rows.where(f"NOT {old} <=> {new}")
-        .repartition(*keys)
-        .select(*keys, F.expr(f"stack(2, 1, {new}, -1, {old}) AS (_sign, _text)"))
-        .withColumn("line", F.explode(texts.lines("_text")))
-        .groupBy(*keys, "line")
-        .agg(F.sum("_sign").alias("delta"))
-        .where("delta <> 0")
-    )
+
+    def count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = []
+            for side, sign in (("_olds", -1), ("_news", 1)):
+                lines = pc.split_pattern(batch[side].flatten(), "\n")
+                row = pc.list_parent_indices(batch[side]).take(pc.list_parent_indices(lines))
+                sides.append(pa.table({"row": row, "line": lines.flatten(), "sign": pa.repeat(sign, len(row))}))
+            sums = pa.concat_tables(sides).group_by(["row", "line"], use_threads=False).aggregate([("sign", "sum")])
+            for part in sums.filter(pc.not_equal(sums["sign_sum"], 0)).to_batches():
+                owners = batch.drop_columns(["_olds", "_news"]).take(part["row"])
+                yield owners.append_column("line", part["line"]).append_column("delta", part["sign_sum"])
+
+    both_sides = F.collect_list(old).alias("_olds"), F.collect_list(new).alias("_news")
+    changed = rows.where(f"NOT {old} <=> {new}").groupBy(*keys).agg(*both_sides)
+    return changed.mapInArrow(count_lines, changed.schema[: len(keys)].add("line", "string").add("delta", "long"))
 
 
 def line_diff(old: DataFrame, new: DataFrame, keys: Names, text: str) -> DataFrame:

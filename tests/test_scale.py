@@ -212,6 +212,17 @@ def test_patches_of_new_files_never_reach_python(spark, shuffled):
     assert_rows(result, [(0, 0, 1, [], [1]), (1, 0, 2, [], [1, 2])])
 
 
+def test_a_line_diff_keeps_no_table_of_all_lines_of_a_task(spark, shuffled, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    rows = [(n, n - 1 if n else None, f"kept\n{n}\n{n}") for n in range(50)]
+    rows += [(50, None, ""), (50, None, "é\r\n"), (51, 0, None), (None, 99, "x")]
+    result = revision_line_diff(spark.createDataFrame(rows, "revision_id long, prior_id long, file_text string"))
+    expected = [(n, str(n), 2) for n in range(50)] + [(n, str(n - 1), -2) for n in range(1, 50)]
+    expected += [(0, "kept", 1), (50, "", 2), (50, "é\r", 1), (51, "kept", -1), (51, "0", -2), (None, "x", 1)]
+    assert_rows(result, expected)
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*line#", plan_of(result))
+
+
 def test_blame_shuffles_no_text_to_attach_an_author(spark, shuffled, configure):
     configure(settings.BROADCAST_BYTES.key, -1)
     files = revisions(spark, 2, 0, commit_id="id", file_path="string(id)", file_text="'line'")
