@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stratalog import settings
 from stratalog.graph.ancestry import Ancestry
-from stratalog.operators import renames
+from stratalog.operators import patches, renames
 from stratalog.operators.branches import branch_divergence
 from stratalog.operators.coupling import files_changed_together
 from stratalog.operators.history import totals_by_version
@@ -223,6 +223,16 @@ def test_a_line_diff_keeps_no_table_of_all_lines_of_a_task(spark, shuffled, conf
     assert not re.search(r"Aggregate\(keys=\[[^\]]*line#", plan_of(result))
 
 
+def test_equivalent_commits_are_found_without_a_table_of_all_lines(spark, shuffled, monkeypatch):
+    plans, materialize = [], patches.materialize
+    monkeypatch.setattr(patches, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    text = "IF(id < 5, 'a\\nb', 'a\\nb\\nb')"
+    files = revisions(spark, 6, 0, commit_id="id div 2", file_path="string(id % 2)", file_text=text)
+    ordinary = spark.range(3).selectExpr("id AS commit_id", "bigint(NULL) AS merged_id")
+    assert_rows(patches.equivalent_commits(files, ordinary), [(0, 1, 0, 2), (1, 1, 0, 2)])
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*line#", plans[0])
+
+
 def test_blame_shuffles_no_text_to_attach_an_author(spark, shuffled, configure):
     configure(settings.BROADCAST_BYTES.key, -1)
     files = revisions(spark, 2, 0, commit_id="id", file_path="string(id)", file_text="'line'")
