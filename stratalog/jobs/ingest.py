@@ -1,16 +1,17 @@
 """Bringing outside data into a change log, with a quarantine for whatever doesn't fit."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stratalog import settings
 from stratalog.functions.digests import table_fingerprint
-from stratalog.functions.rows import POSITION, Names, payload_of, quoted, stacked, verbatim
-from stratalog.operators.skew import Lookup, first_per, narrow_to
+from stratalog.functions.rows import POSITION, Names, packed, payload_of, quoted, stacked, verbatim
+from stratalog.operators.skew import Lookup, crowded_keys, first_per, narrow_to
 from stratalog.operators.stage import has_null_key
 from stratalog.sources.feed import parse_feed
 from stratalog.sources.store import Store
-from stratalog.sources.workspace import materialize, write_out
+from stratalog.sources.workspace import WorkFolder, materialize
 
 
 def import_snapshot(store: Store, table: DataFrame, keys: Names) -> DataFrame:
@@ -40,24 +41,58 @@ def _key_outcome(keys: Names) -> Column:
 
 
 def _load_first_version(store: Store, table: DataFrame, keys: Names) -> None:
-    """The table is read once, and reduced to its variants. Only the repeated keys are joined back to those."""
+    """The table is read once and reduced to its variants, from which the log and the quarantine are written."""
     whole_row = verbatim(table.columns)
-    # Grouping turns -0.0 into 0.0, so floating-point values are taken from a row instead.
-    floats = {name: f"_float_{at}" for at, (name, kind) in enumerate(table.dtypes) if kind in ("float", "double")}
-    as_given = [F.first(quoted(name)).alias(alias) for name, alias in floats.items()]
-    grouped = table.groupBy(*whole_row).agg(F.count("*").alias("_copies"), *as_given)
-    restored = grouped.withColumns({name: F.col(alias) for name, alias in floats.items()})
-    variants = write_out(restored.select(*whole_row, "_copies"))
-    counts = variants.groupBy(*keys).agg(F.sum("_copies").alias("n_rows"), F.count("*").alias("n_variants"))
     columns = [*keys, "1L AS _version", "1L AS _seq", "'insert' AS _op", *verbatim(payload_of(table, keys))]
-    with store.transaction() as transaction:
-        repeated = transaction.append("repeated_keys", counts.where("n_rows > 1"))
-        clashing = Lookup(repeated.where("n_variants > 1").drop("n_rows"))
-        judged = clashing.join_from(variants, keys, table.columns, "left").withColumn("reason", _key_outcome(keys))
-        judged = judged if clashing.is_small else write_out(judged)
+    with WorkFolder(store.spark, "import") as work, store.transaction() as transaction:
+        rows = work.write_out(table)
+        transaction.notes["imported"] = [table_fingerprint(rows), *keys]
+        variants = work.write_out(_counted_variants(rows, keys, work))
+        work.keep_only(variants)
+        judged = variants.withColumn("reason", _key_outcome(keys))
+        repeated = variants.where("_n_rows > 1").selectExpr(*keys, "_n_rows AS n_rows", "n_variants")
+        transaction.append("repeated_keys", repeated)
         transaction.append("log", judged.where("reason = 'loaded'").selectExpr(*columns))
         transaction.append("quarantine", _every_copy(judged.where("reason <> 'loaded'")).select(*whole_row, "reason"))
-        transaction.notes["imported"] = [table_fingerprint(_every_copy(variants).select(*whole_row)), *keys]
+
+
+def _counted_variants(rows: DataFrame, keys: Names, work: WorkFolder) -> DataFrame:
+    """The variants, each with the `n_variants` of its key, and one of every key with that key's `_n_rows`.
+
+    Rows are shuffled once, by key, into tasks of bounded size that do all the counting. Only keys that may be
+    too frequent for one task are spread by variant instead, and have their counts joined back.
+    """
+    limit = settings.TASK_ROWS.get(rows.sparkSession)
+    is_crowded, n_others = crowded_keys(rows, keys, limit)
+    others = rows if is_crowded is None else rows.where(~is_crowded)
+    n_tasks = max(n_others // limit + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    in_order = Window.partitionBy(*keys).orderBy("_copies")
+    in_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = _variants(others.repartition(n_tasks, *keys)).select(
+        "*",
+        F.count("*").over(in_key).alias("n_variants"),
+        F.when(F.row_number().over(in_order) == 1, F.sum("_copies").over(in_key)).alias("_n_rows"),
+    )
+    if is_crowded is None:
+        return counted
+    crowded = work.write_out(_variants(rows.where(is_crowded)).withColumn("_variant", F.monotonically_increasing_id()))
+    counts = crowded.groupBy(packed(keys).alias("_key")).agg(
+        F.count("*").alias("n_variants"), F.sum("_copies").alias("_n_rows"), F.min("_variant").alias("_first")
+    )
+    joined = Lookup(counts).join_from(crowded.withColumn("_key", packed(keys)), ["_key"], spread_by=["_variant"])
+    once = joined.withColumn("_n_rows", F.expr("IF(_variant = _first, _n_rows, NULL)"))
+    return counted.unionByName(once.drop("_key", "_variant", "_first"))
+
+
+def _variants(rows: DataFrame) -> DataFrame:
+    """The distinct rows, each with its number of `_copies`."""
+    whole_row = verbatim(rows.columns)
+    # Grouping turns -0.0 into 0.0, so floating-point values are taken from a row instead.
+    floats = {name: f"_float_{at}" for at, (name, kind) in enumerate(rows.dtypes) if kind in ("float", "double")}
+    as_given = [F.first(quoted(name)).alias(alias) for name, alias in floats.items()]
+    grouped = rows.groupBy(*whole_row).agg(F.count("*").alias("_copies"), *as_given)
+    restored = grouped.withColumns({name: F.col(alias) for name, alias in floats.items()})
+    return restored.select(*whole_row, "_copies")
 
 
 def _every_copy(variants: DataFrame, run: int = 100_000) -> DataFrame:

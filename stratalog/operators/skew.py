@@ -12,6 +12,7 @@ from stratalog.sources.workspace import materialize
 
 _RANGE_CELLS = 4096
 _MAX_RANGES = 128
+_KEY_BUCKETS = 4096
 
 
 def first_per(rows: DataFrame, group: Names, *order: Column | str) -> DataFrame:
@@ -48,6 +49,19 @@ def salt(rows: DataFrame, spread_by: Names) -> Column:
     return F.expr(f"pmod(xxhash64({quoted(*spread_by)}), {settings.SALTS.get(rows.sparkSession)})")
 
 
+def crowded_keys(rows: DataFrame, keys: Names, limit: int) -> tuple[Column | None, int]:
+    """A condition that holds for all rows of hot keys, or None without any, and the number of rows that it leaves.
+
+    Rows are counted in a fixed number of hash buckets, so no keys are shuffled. All keys of a bucket count as hot
+    if it is more than `limit` rows above the mean.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    crowded = {number: size for number, size in sizes.items() if size > total / _KEY_BUCKETS + limit}
+    return bucket.isin(*crowded) if crowded else None, total - sum(crowded.values())
+
+
 class Lookup:
     """A table with few rows per key, computed and measured once so that others can be joined to it."""
 

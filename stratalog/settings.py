@@ -25,3 +25,6 @@ TASK_NODES = Setting("spark.stratalog.taskNodes", 500_000)
 
 # The same threshold for the history of one file, in bytes of text.
 TASK_TEXT_BYTES = Setting("spark.stratalog.taskTextBytes", 32 << 20)
+
+# The rows that one task of an import judges. A key with many more is spread over several tasks.
+TASK_ROWS = Setting("spark.stratalog.taskRows", 250_000)

@@ -1,6 +1,7 @@
 """What the jobs leave in their stores, and that a stop followed by a rerun leaves the same."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stratalog import settings
@@ -15,7 +16,7 @@ from stratalog.sources.tables import PROVENANCE, read_table
 from stratalog.streaming.sink import drain
 from stratalog.streaming.tables import maintain_heads
 from tests import odd_tables
-from tests.support import assert_matches_sql, assert_rows, run_sql, stopped, table_rows
+from tests.support import assert_matches_sql, assert_rows, plan_of, run_sql, stopped, table_rows
 
 
 def current_table(log):
@@ -119,6 +120,24 @@ def test_an_import_reads_its_table_once_and_keeps_negative_zero(spark, store_dir
     assert {str(row.x) for row in store.read("log").collect()} == {"-0.0"}
 
 
+def test_an_import_judges_ordinary_keys_in_one_shuffle_without_a_join(spark, store_dir, configure, monkeypatch):
+    configure(settings.BROADCAST_BYTES.key, -1)
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: plans.append(plan_of(to._df)) or write(to, path))
+    table = spark.range(150).selectExpr("id % 100 AS key", "id AS value")
+    report = ingest.import_snapshot(Store(spark, store_dir), table, ["key"])
+    assert_rows(report.groupBy("outcome").count(), [("clash", 50), ("loaded", 50)])
+    assert "".join(plans).count("Exchange") == 1 and "Join" not in "".join(plans)
+
+
+def test_an_import_counts_keys_that_are_too_frequent_for_one_task(spark, store_dir, configure):
+    configure(settings.TASK_ROWS.key, 10)
+    rows = [(key, n % 20) for key in (None, 1) for n in range(40)] + [(2, 0)] * 30 + [(3, 0), (4, 0), (4, 1)]
+    report = ingest.import_snapshot(Store(spark, store_dir), spark.createDataFrame(rows, "key int, value int"), ["key"])
+    frequent = [(None, "null_key", 40, 20, 0, 40), (1, "clash", 40, 20, 0, 40), (2, "loaded", 30, 1, 1, 0)]
+    assert_rows(report, [*frequent, (3, "loaded", 1, 1, 1, 0), (4, "clash", 2, 2, 0, 2)])
+
+
 def test_a_release_that_late_rows_restate_is_exported_again(spark, odd_dir, store_dir):
     log, versions = main_log(spark, odd_dir), read_table(spark, odd_dir, "main_versions")
     publish.export_releases(Store(spark, store_dir), log.where("_version <> 59"), versions, KEYS)
