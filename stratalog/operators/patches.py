@@ -22,9 +22,12 @@ def with_old_text(revisions: DataFrame, history: DataFrame | None = None) -> Dat
 
     New files bypass the join, where their null keys would all land in one task. A prior revision
     with very many successors is split by adaptive execution; salting would shuffle every text twice.
+
+    The join is always a sort-merge, which can spill. Left alone, Spark judges a history by its compressed
+    size, which may be a tiny share of its texts, and would broadcast them all to every task.
     """
     priors = (revisions if history is None else history).selectExpr("revision_id AS prior_id", "file_text AS old_text")
-    edits = revisions.where("prior_id IS NOT NULL").join(priors, "prior_id", "left")
+    edits = revisions.where("prior_id IS NOT NULL").join(priors.hint("merge"), "prior_id", "left")
     return stacked(edits, revisions.where("prior_id IS NULL"))
 
 
@@ -82,14 +85,15 @@ def equivalent_commits(revisions: DataFrame, commits: DataFrame) -> DataFrame:
     group's smallest commit.
     """
     entry = "sha2(concat_ws('\\n', string(delta), line, file_path), 256) AS _entry"
-    ordinary = commits.where("merged_id IS NULL")
+    ordinary = commits.where("merged_id IS NULL").select("commit_id").distinct()
     edits = with_old_text(narrow_to(revisions, ordinary, ["commit_id"]), revisions)
     patches = materialize(
         line_deltas(edits, ["repo_id", "commit_id", "file_path"], "old_text", "file_text")
         .selectExpr("repo_id", "commit_id", entry)
         .groupBy("repo_id", "commit_id")
         .agg(set_digest("_entry").alias("_patch"))
-        .join(ordinary, "commit_id", "left_semi")
+        # Spark would push a semi join below the aggregate, and so shuffle every changed line.
+        .join(ordinary.hint("merge"), "commit_id")
     )
     groups = patches.groupBy("repo_id", "_patch").agg(
         F.min("commit_id").alias("group_id"), F.count("*").alias("n_commits")

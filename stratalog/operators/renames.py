@@ -30,7 +30,9 @@ _DIFFERING = " + ".join(f"bit_count(_bitmap[{word}] ^ _old_bitmap[{word}])" for
 
 
 def _deleted_texts(revisions: DataFrame) -> DataFrame:
-    return with_old_text(revisions.where("_op = 'delete'"), revisions).where("old_text <> ''")
+    deleted = revisions.where("_op = 'delete'")
+    priors = narrow_to(revisions, deleted.selectExpr("prior_id AS revision_id"), ["revision_id"])
+    return with_old_text(deleted, priors).where("old_text <> ''")
 
 
 def file_lineage(revisions: DataFrame) -> DataFrame:

@@ -233,6 +233,48 @@ def test_equivalent_commits_are_found_without_a_table_of_all_lines(spark, shuffl
     assert not re.search(r"Aggregate\(keys=\[[^\]]*line#", plans[0])
 
 
+@pytest.fixture
+def compressed_history(spark, tmp_path):
+    """Commit 0 adds 100 files, and commits 1 and 2 edit them alike: 30 MB of text, far less on disk."""
+    files = revisions(
+        spark,
+        300,
+        0,
+        commit_id="id div 100",
+        file_path="string(id % 100)",
+        prior_id="IF(id < 100, NULL, id % 100)",
+        file_text="repeat('x', 100000) || IF(id < 100, '', '\\nfix')",
+    )
+    files.write.parquet(str(tmp_path / "revisions"))
+    return spark.read.parquet(str(tmp_path / "revisions"))
+
+
+def test_equivalent_commits_broadcast_no_table_for_being_small_on_disk(
+    spark, compressed_history, configure, monkeypatch
+):
+    configure(settings.BROADCAST_BYTES.key, -1)
+    steps, materialize = [], patches.materialize
+    monkeypatch.setattr(patches, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    ordinary = spark.range(3).selectExpr("id AS commit_id", "bigint(NULL) AS merged_id")
+    assert_rows(patches.equivalent_commits(compressed_history, ordinary), [(1, 1, 1, 2), (2, 1, 1, 2)])
+    plan = plan_of(steps[0])
+    assert "Broadcast" not in plan
+    assert plan.index("SortMergeJoin [commit_id") < plan.index("bit_xor"), "digests are joined, not lines"
+
+
+def test_prior_texts_are_not_broadcast_however_well_they_compress(compressed_history):
+    result = patches.with_old_text(compressed_history).selectExpr("revision_id", "length(old_text)")
+    assert_rows(result, [(n, None if n < 100 else 100_000) for n in range(300)])
+    assert "Broadcast" not in plan_of(result)
+
+
+def test_only_the_texts_of_deleted_files_are_shuffled_to_find_moves(compressed_history):
+    files = compressed_history.withColumn("_op", F.expr("IF(revision_id IN (207, 290), 'delete', _op)"))
+    result = renames._deleted_texts(files).selectExpr("revision_id", "prior_id", "length(old_text)")
+    assert re.search(r"Exchange hashpartitioning.*\n.*AS old_text.*\n.*BroadcastHashJoin.*LeftSemi", plan_of(result))
+    assert_rows(result, [(207, 7, 100_000), (290, 90, 100_000)])
+
+
 def test_blame_shuffles_no_text_to_attach_an_author(spark, shuffled, configure):
     configure(settings.BROADCAST_BYTES.key, -1)
     files = revisions(spark, 2, 0, commit_id="id", file_path="string(id)", file_text="'line'")
