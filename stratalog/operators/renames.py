@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratalog import settings
 from stratalog.functions import texts
 from stratalog.functions.rows import stacked
 from stratalog.graph.depths import depths
@@ -10,10 +11,12 @@ from stratalog.operators.patches import with_old_text
 from stratalog.operators.skew import Lookup, first_per, narrow_to, salted_join
 from stratalog.sources.workspace import materialize, write_out
 
+_FILE = ("commit_id", "revision_id", "file_path")
 _AS_OLD = {
     "revision_id": "_old_id",
     "file_path": "old_path",
     "_size": "_old_size",
+    "_tokens": "_old_tokens",
     "_shared": "_old_shared",
     "_bitmap": "_old_bitmap",
 }
@@ -71,14 +74,63 @@ def file_renames(revisions: DataFrame, threshold: float = 0.5) -> DataFrame:
 def closest_sources(deleted: DataFrame, added: DataFrame, threshold: float) -> DataFrame:
     """Match the `file_text` of each added file with the most similar `old_text` deleted under the same `commit_id`.
 
+    The texts of a small commit are shuffled once, whole, and compared pair by pair. Only large commits
+    pay for an index of their lines, which spreads them over many tasks and rules out most pairs.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    files = materialize(
+        deleted.selectExpr(*_FILE, "false AS _added", "old_text AS _text")
+        .union(added.selectExpr(*_FILE, "true", "file_text"))
+        .where("btrim(_text, '\\n') <> ''")
+    )
+    indexed = Lookup(_commits_to_index(files))
+    small = indexed.join_from(files, ["commit_id"], spread_by=["revision_id"], how="left_anti")
+    large = indexed.join_from(files, ["commit_id"], spread_by=["revision_id"], how="left_semi")
+    return stacked(_closest_of_all_pairs(small, threshold), _closest_by_rare_lines(large, threshold))
+
+
+def _commits_to_index(files: DataFrame) -> DataFrame:
+    """The commits with too many files or bytes to pair in one task, or whose files their ids don't tell apart."""
+    too_many = F.count("*") > settings.PAIRED_FILES.get(files.sparkSession)
+    too_long = F.sum(F.octet_length("_text")) > settings.TASK_TEXT_BYTES.get(files.sparkSession)
+    odd_ids = F.count_distinct("revision_id") < F.count("*")
+    judged = files.groupBy("commit_id").agg((too_many | too_long | odd_ids).alias("_needs_index"))
+    return judged.where("_needs_index").select("commit_id")
+
+
+def _closest_of_all_pairs(files: DataFrame, threshold: float) -> DataFrame:
+    """Compare every added file with every deleted one of its commit, all after one shuffle by commit."""
+    added = _with_tokens(files.where("_added").repartition("commit_id")).withColumnRenamed("file_path", "new_path")
+    deleted = _with_tokens(files.where("NOT _added").repartition("commit_id")).withColumnsRenamed(_AS_OLD)
+    scored = added.join(deleted.hint("merge"), "commit_id").selectExpr(
+        "revision_id", "commit_id", "_old_id", "old_path", "new_path", f"{_SIMILARITY} AS similarity"
+    )
+    alike = scored.where(F.col("similarity") >= threshold)
+    return first_per(alike, ["commit_id", "revision_id"], F.desc("similarity"), "_old_id").drop("_old_id")
+
+
+def _with_tokens(files: DataFrame) -> DataFrame:
+    """Replace `_text` by `_tokens`, its `_size` non-empty lines. Equal lines are numbered, which makes them a set."""
+    run_ends = "filter(sequence(1, size(_lines)), n -> NOT _lines[n - 1] <=> get(_lines, n))"
+    numbers = "flatten(transform(_ends, (n, run) -> sequence(1, n - coalesce(get(_ends, run - 1), 0))))"
+    tokens = f"zip_with({numbers}, _lines, (nth, line) -> nth || ':' || line)"
+    return (
+        files.withColumn("_lines", F.sort_array(F.array_remove(texts.lines("_text"), "")))
+        .withColumn("_ends", F.expr(run_ends))
+        .selectExpr(*_FILE, "size(_lines) AS _size", f"{tokens} AS _tokens")
+    )
+
+
+def _closest_by_rare_lines(files: DataFrame, threshold: float) -> DataFrame:
+    """Match the added and deleted files of commits of any size.
+
     The result is exact, though the two are never all compared: files that are alike enough must share one of
     their rarest lines (prefix filtering; Bayardo, Ma and Srikant, WWW 2007). A first guess at each
     insert's partner raises its bar, which keeps common boilerplate from proposing pairs, and files
     that can't be told apart are compared only once.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    files = materialize(_line_profiles(deleted, added, threshold))
+    files = materialize(_line_profiles(files, threshold))
     added = files.where("_added").withColumnRenamed("file_path", "new_path")
     deleted = files.where("NOT _added").withColumnsRenamed(_AS_OLD)
     old_files = deleted.selectExpr("_old_id", "old_path", "_old_size", "_old_shared._token AS _old_tokens")
@@ -165,20 +217,17 @@ def _candidates(new_files: DataFrame, distinct_old: DataFrame, old_files: DataFr
     return materialize(possible.select("revision_id", "_old_id").distinct())
 
 
-def _line_profiles(deleted: DataFrame, added: DataFrame, threshold: float) -> DataFrame:
+def _line_profiles(files: DataFrame, threshold: float) -> DataFrame:
     """The inserted (`_added`) and deleted files that have the `_needed` lines for a match.
 
     `_shared` lists, rarest first, those of a file's `_size` lines that occur on the other side of its
     commit. A `_token` is an integer for one occurrence of a line, so sets of tokens intersect like
     the texts do. Files with equal `_profile` are equally similar to every other.
     """
-    columns = ("commit_id", "revision_id", "file_path")
-    deleted = deleted.selectExpr(*columns, "false AS _added", "old_text AS _text")
-    file = (*columns, "_added", "_size")
+    file = (*_FILE, "_added", "_size")
     lines = materialize(
-        deleted.union(added.selectExpr(*columns, "true", "file_text"))
-        .withColumn("_lines", F.array_remove(texts.lines("_text"), ""))
-        .selectExpr(*columns, "_added", "bigint(size(_lines)) AS _size", "explode(_lines) AS _text")
+        files.withColumn("_lines", F.array_remove(texts.lines("_text"), ""))
+        .selectExpr(*_FILE, "_added", "bigint(size(_lines)) AS _size", "explode(_lines) AS _text")
         .groupBy(*file, "_text")
         .count()
         .selectExpr(*file, "_text", "explode(sequence(1, count)) AS _nth")

@@ -23,8 +23,11 @@ SALTS = Setting("spark.stratalog.salts", 256)
 # A graph with more nodes than this is solved by joins instead of inside one task.
 TASK_NODES = Setting("spark.stratalog.taskNodes", 500_000)
 
-# The same threshold for the history of one file, in bytes of text.
+# The same threshold for the history of one file, or the files that one commit adds and deletes, in bytes of text.
 TASK_TEXT_BYTES = Setting("spark.stratalog.taskTextBytes", 32 << 20)
 
+# A commit that adds and deletes more files than this is searched for moves by an index instead of pair by pair.
+PAIRED_FILES = Setting("spark.stratalog.pairedFiles", 64)
+
 # The rows that one task of an import judges. A key with many more is spread over several tasks.
 TASK_ROWS = Setting("spark.stratalog.taskRows", 250_000)

@@ -181,6 +181,23 @@ def proposed(monkeypatch):
     return tables
 
 
+def test_only_large_commits_have_their_lines_shuffled_to_find_moves(spark, shuffled, proposed):
+    """Commit 0 moves 100 files, and 100 other commits move one each."""
+    files = revisions(spark, 200, 0, commit_id="IF(id < 100, 0, id)", file_path="string(id)", file_text="'line ' || id")
+    added = files.withColumn("revision_id", F.col("revision_id") + 200)
+    found = renames.closest_sources(files.withColumnRenamed("file_text", "old_text"), added, 0.5)
+    assert_rows(found.select("old_path", "new_path"), [(str(n), str(n)) for n in range(200)])
+    assert_rows(proposed[0], [(n + 200, n) for n in range(100)])
+
+
+def test_small_commits_are_split_into_lines_once_and_after_their_only_shuffle(spark, shuffled):
+    rows = [(1, 1, "old", False, "a\nb"), (1, 2, "new", True, "a")]
+    files = spark.createDataFrame(rows, ["commit_id", "revision_id", "file_path", "_added", "_text"])
+    found = renames._closest_of_all_pairs(files, 0.5)
+    assert re.findall(r"Exchange|split\(", plan_of(found)) == ["split(", "Exchange"] * 2
+    assert_rows(found, [(2, 1, "old", "new", 0.5)])
+
+
 def test_files_of_very_different_lengths_are_never_paired(spark, proposed):
     growing = "array_join(sequence(0, id), '\\n')"
     files = revisions(spark, 300, 0, commit_id="1L", file_path="string(id)", file_text=growing)

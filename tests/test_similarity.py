@@ -4,9 +4,12 @@ from random import Random
 
 import pytest
 
+from stratalog import settings
+from stratalog.operators import renames
 from stratalog.plans import files, files_sql
+from stratalog.sources.tables import SCHEMAS
 from tests import odd_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +35,25 @@ def test_renames(spark, crowded_dir, threshold):
     assert_matches_sql(found, crowded_dir, files_sql.FILE_RENAMES.replace("0.5", str(threshold)))
 
 
+@pytest.mark.parametrize("lowered", [None, settings.PAIRED_FILES.key, settings.BROADCAST_BYTES.key])
+def test_renames_among_odd_rows_are_the_same_by_every_plan(spark, configure, lowered):
+    if lowered:
+        configure(lowered, -1)
+
+    def move(n: int, old: str | None, new: str | None) -> list[tuple]:
+        created, deleted = (10 * n, 1, 0, "old", None, "insert", old), (10 * n + 1, 1, n, "old", 10 * n, "delete", None)
+        return [created, deleted, (10 * n + 2, 1, n, "new", None, "insert", new)]
+
+    rows = move(1, "a\nb\na\n\na", "b\na\nb\na\nA") + move(2, "\n", "\n\n") + move(3, None, "") + move(4, "a\r", "a")
+    rows += move(5, "a", "a") + [(53, 1, 5, "tied", 50, "delete", None), (54, 1, 5, None, None, "insert", "a\n1:a")]
+    rows += [(61, 1, None, "old", 50, "delete", None), (62, 1, None, "new", None, "insert", "a")]
+    rows += [(71, 1, 7, "old", 50, "delete", None), (None, 1, 7, "new", None, "insert", "a")]
+    rows += move(8, "a\nb", "a") + [(82, 1, 8, "new", None, "insert", "a")]
+    expected = [(12, 1, "old", "new", 0.6), (52, 5, "old", "new", 1.0), (54, 5, "old", None, 0.5)]
+    found = renames.file_renames(spark.createDataFrame(rows, SCHEMAS["file_revisions"]))
+    assert_rows(found, [*expected, (82, 8, "old", "new", 0.5)])
+
+
 @pytest.mark.parametrize("confidence", [0.1, 0.5, 0.7, 1.0])
 def test_coupled_files(spark, crowded_dir, confidence):
     found = files.files_changed_together(spark, crowded_dir, min_confidence=confidence)
