equivalent_commits: rule commits out by file sizes before moving texts

Symptom: Finding commits with the same patch shuffled seven times the size of the tables.
Evidence: At 10 x sf0.1 (26 MB), joining and regrouping whole texts took 147 MB of shuffle, although nine commits in ten have no equal.
Fix: Equal patches change each file's size alike, so first compare a checksum of those changes, made from ids and lengths. Only commits that share theirs have their texts fetched, diffed and digested as before. The list of all ordinary commits is no longer broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 516 -> 359 s, shuffle 1.99 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.41 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 180 -> 110 MB; at 6 GB of input CPU 1975 -> 763 s, shuffle 13.75 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 2.44 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 202 -> 235 MB; with hot keys, at 1 GB of input CPU 544 -> 347 s, shuffle 1.83 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.41 GB, longest task 19 -> 5 s, peak JVM execution memory of a task 219 -> 109 MB.

@@ -12,6 +12,7 @@ from stratalog.functions import texts
 from stratalog.functions.digests import set_digest
 from stratalog.functions.rows import Names, quoted, stacked
 from stratalog.graph import doubling, scopes, walks
+from stratalog.operators.checksums import possibly_equivalent
 from stratalog.operators.skew import Lookup, first_per, narrow_to, salted_join
 from stratalog.operators.snapshots import aligned_states
 from stratalog.sources.workspace import materialize, write_out
@@ -81,19 +82,20 @@ def file_patches(revisions: DataFrame) -> DataFrame:
 def equivalent_commits(revisions: DataFrame, commits: DataFrame) -> DataFrame:
     """Groups of commits in one repository that add and remove the same lines of the same files.
 
-    Each commit is reduced to a digest of its patch, and equal digests are grouped. `group_id` is the
-    group's smallest commit.
+    Commits that the sizes of their files don't tell apart are each reduced to a digest of their patch, and equal
+    digests are grouped. `group_id` is the group's smallest commit.
     """
     entry = "sha2(concat_ws('\\n', string(delta), line, file_path), 256) AS _entry"
     ordinary = commits.where("merged_id IS NULL").select("commit_id").distinct()
-    edits = with_old_text(narrow_to(revisions, ordinary, ["commit_id"]), revisions)
+    suspects, history = possibly_equivalent(revisions, ordinary)
+    edits = with_old_text(narrow_to(history, suspects, ["commit_id"]), history)
     patches = materialize(
         line_deltas(edits, ["repo_id", "commit_id", "file_path"], "old_text", "file_text")
         .selectExpr("repo_id", "commit_id", entry)
         .groupBy("repo_id", "commit_id")
         .agg(set_digest("_entry").alias("_patch"))
         # Spark would push a semi join below the aggregate, and so shuffle every changed line.
-        .join(ordinary.hint("merge"), "commit_id")
+        .join(suspects.hint("merge"), "commit_id")
     )
     groups = patches.groupBy("repo_id", "_patch").agg(
         F.min("commit_id").alias("group_id"), F.count("*").alias("n_commits")

@@ -250,6 +250,19 @@ def test_equivalent_commits_are_found_without_a_table_of_all_lines(spark, shuffl
     assert not re.search(r"Aggregate\(keys=\[[^\]]*line#", plans[0])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [settings.BROADCAST_BYTES.default, -1])
+def test_commits_that_can_have_no_equivalent_are_never_diffed(spark, shuffled, configure, monkeypatch, broadcast_bytes):
+    """Commits 0 and 1 add the same file, 2 another of that size, 3 is a merge, and all others differ in size."""
+    configure(settings.BROADCAST_BYTES.key, broadcast_bytes)
+    joined, with_old_text = [], patches.with_old_text
+    monkeypatch.setattr(patches, "with_old_text", lambda *sides: joined.extend(sides) or with_old_text(*sides))
+    text = "CASE WHEN id = 2 THEN 'b' WHEN id < 4 THEN 'a' ELSE repeat('a', id) END"
+    files = revisions(spark, 100, 0, commit_id="id", file_path="'file'", file_text=text)
+    made = spark.range(100).selectExpr("id AS commit_id", "IF(id = 3, 0L, NULL) AS merged_id")
+    assert_rows(patches.equivalent_commits(files, made), [(0, 1, 0, 2), (1, 1, 0, 2)])
+    assert [sorted(row.commit_id for row in side.collect()) for side in joined] == [[0, 1, 2]] * 2
+
+
 @pytest.fixture
 def compressed_history(spark, tmp_path):
     """Commit 0 adds 100 files, and commits 1 and 2 edit them alike: 30 MB of text, far less on disk."""

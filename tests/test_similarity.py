@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from stratalog import settings
-from stratalog.operators import renames
+from stratalog.operators import patches, renames
 from stratalog.plans import files, files_sql
 from stratalog.sources.tables import SCHEMAS
 from tests import odd_tables
@@ -62,3 +62,28 @@ def test_coupled_files(spark, crowded_dir, confidence):
 
 def test_equivalent_commits(spark, crowded_dir):
     assert_matches_sql(files.equivalent_commits(spark, crowded_dir), crowded_dir, files_sql.EQUIVALENT_COMMITS)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [settings.BROADCAST_BYTES.default, -1])
+def test_equivalent_commits_among_odd_rows(spark, configure, broadcast_bytes):
+    """Commits 10 and 11 have equal patches, as have 20 and 21, and so on up to 70 and 71. The others have no equal."""
+    configure(settings.BROADCAST_BYTES.key, broadcast_bytes)
+    bases = [(0, 0, "base", None, "x"), (1, 1, "twice", None, "p"), (1, 1, "twice", None, "qq"), (2, 2, "f", None, "")]
+    from_no_text = [(10, 10, "a", None, "é"), (11, 11, "a", 0, "é\nx"), (12, 12, "a", None, "ee")]
+    empty_line = [(20, 20, "b", 999, ""), (21, 21, "b", 2, "\n")]
+    reordered = [(30, 30, "c", 0, None), (31, 31, "c", 11, "é"), (32, 31, "other", 11, "x\né")]
+    repeated_path = [(40, 40, "d", None, "x"), (41, 40, "d", 0, "yy"), (42, 41, "d", None, "yy")]
+    repeated_prior = [(50, 50, "e", 1, "p\nqq"), (51, 51, "e", None, "qq\np")]
+    null_id = [(None, 60, "g", 0, "z"), (61, 61, "g", 0, "z")]
+    null_path = [(70, 70, None, None, "z"), (71, 71, None, None, "z")]
+    no_patch = [(80, 80, "h", None, None), (81, 81, "h", 0, "x")]
+    no_commit = [(82, None, "a", None, "é"), (83, 999, "a", None, "é")]
+    rows = bases + from_no_text + empty_line + reordered + repeated_path + repeated_prior + null_id + null_path
+    revisions = spark.createDataFrame(
+        [(1, *row) for row in rows + no_patch + no_commit] + [(None, n, n, "a", None, "é") for n in (90, 91)],
+        "repo_id long, revision_id long, commit_id long, file_path string, prior_id long, file_text string",
+    )
+    commits = spark.range(200).selectExpr("id % 100 AS commit_id", "bigint(NULL) AS merged_id")
+    expected = [(first + n, 1, first, 2) for first in range(10, 80, 10) for n in range(2)]
+    assert_rows(patches.equivalent_commits(revisions, commits), expected)
+    assert_rows(patches.equivalent_commits(revisions.limit(0), commits), [])
