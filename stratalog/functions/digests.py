import_snapshot: stop passing over the whole table for every step

Symptom: An import read eight times as many rows as its table holds.
Evidence: At sf0.1 (600,000 rows) it copied the table, read the copy three times, and then read all variants again for each of its three outputs.
Fix: Read a plain Parquet table in place, take the fingerprint while the variants are written, and store them by outcome so that each output reads only its own. Copies are counted in the sort by key instead of in hash tables, which leaves room for the sort by outcome.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 750 -> 738 s, shuffle 2.01 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 2.18 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3090 -> 2341 s, shuffle 12.50 -> 12.50 GB, spill 0.00 -> 0.00 GB, read 31.87 -> 14.26 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 837 -> 987 s, shuffle 2.01 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 2.12 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -1,6 +1,6 @@
 """Fingerprints of rows and of sets of rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,12 +51,21 @@ def set_digest(row_digests: str) -> Column:
     return F.expr(" || ".join(f"lpad(hex(bit_xor({word})), {_WORD_DIGITS}, '0')" for word in words))
 
 
-def table_fingerprint(table: DataFrame) -> str:
-    """A short name for a table's content, in any row order, from one pass without a shuffle of rows."""
+def table_fingerprint(table: DataFrame, observed: Observation | None = None) -> str:
+    """A short name for a table's content, in any row order, from one pass without a shuffle of rows.
+
+    That pass is saved if a write has already `observed` the table's `fingerprint_sums`.
+    """
+    sums = observed.get if observed else table.agg(*fingerprint_sums(table)).first()
+    return f"{sums['rows'] or 0}-{int(sums['total'] or 0) % 2**64:016x}"
+
+
+def fingerprint_sums(table: DataFrame, copies: str | None = None) -> tuple[Column, Column]:
+    """The aggregates behind a table's fingerprint: over its rows, or over its distinct rows with their `copies`."""
     # Spark's hash skips nulls and the bounds of lists, so nulls are marked, and nested values go in as text.
     plain = sorted(field.name for field in table.schema if isinstance(field.dataType, T.AtomicType))
     values = [_unsigned_zeros(F.expr(quoted(name)), table.schema[name].dataType) for name in plain]
     nested = [canonical_text(table, [name]) for name in sorted(set(table.columns).difference(plain))]
     hashes = F.xxhash64(*values, *map(F.isnull, values), *nested).cast("decimal(38, 0)")
-    rows, total = table.agg(F.count("*"), F.sum(hashes)).first()
-    return f"{rows}-{int(total or 0) % 2**64:016x}"
+    rows, total = (F.sum(copies), F.sum(hashes * F.col(copies))) if copies else (F.count("*"), F.sum(hashes))
+    return rows.alias("rows"), total.alias("total")

@@ -11,6 +11,12 @@ def file_count(table: DataFrame) -> int:
     return len(table._jdf.inputFiles())
 
 
+def is_plain_parquet(table: DataFrame) -> bool:
+    """Whether a table is Parquet files as they are, which give the same rows again, and a few columns cheaply."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+
+
 class Files:
     """The file system that holds `root`. Nothing here deletes or overwrites a file."""
 

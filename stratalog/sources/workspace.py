@@ -6,6 +6,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratalog.functions.rows import Names
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -49,9 +51,10 @@ class WorkFolder:
         self._folder = fresh_folder(spark, label)
         self._tables: dict[str, DataFrame] = {}
 
-    def write_out(self, rows: DataFrame, **options: str) -> DataFrame:
+    def write_out(self, rows: DataFrame, folder_per: Names = (), **options: str) -> DataFrame:
+        """Store rows, with a subfolder for each value of the columns `folder_per`, so that filters skip the others."""
         folder = f"{self._folder}/{uuid.uuid4().hex}"
-        self._tables[folder] = _written(rows, folder, options)
+        self._tables[folder] = _written(rows, folder, options, folder_per)
         return self._tables[folder]
 
     def keep_only(self, *needed: DataFrame) -> None:
@@ -72,6 +75,7 @@ class WorkFolder:
         path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
-def _written(rows: DataFrame, folder: str, options: dict[str, str]) -> DataFrame:
-    rows.write.options(**options).parquet(folder)
+def _written(rows: DataFrame, folder: str, options: dict[str, str], folder_per: Names = ()) -> DataFrame:
+    writer = rows.write.partitionBy(*folder_per) if folder_per else rows.write
+    writer.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

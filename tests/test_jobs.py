@@ -1,10 +1,13 @@
 """What the jobs leave in their stores, and that a stop followed by a rerun leaves the same."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stratalog import settings
+from stratalog.functions.digests import table_fingerprint
 from stratalog.functions.rows import SchemaMismatch
 from stratalog.jobs import commit, ingest, publish, rewrite
 from stratalog.operators import branches
@@ -138,6 +141,37 @@ def test_an_import_counts_keys_that_are_too_frequent_for_one_task(spark, store_d
     assert_rows(report, [*frequent, (3, "loaded", 1, 1, 1, 0), (4, "clash", 2, 2, 0, 2)])
 
 
+def test_an_import_copies_no_parquet_table_and_each_output_reads_only_its_rows(spark, odd_dir, store_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: plans.append(plan_of(to._df)) or write(to, path))
+    storage.import_snapshot(spark, odd_dir, store_dir=store_dir)
+    variants, *outputs = plans
+    assert "CollectMetrics" in variants and variants.count("Sort ") == 1 and "Aggregate" not in variants
+    assert [bool(re.search(r"PartitionFilters: \[\w", plan)) for plan in outputs] == [True] * 3
+
+
+@pytest.mark.parametrize("task_rows", [settings.TASK_ROWS.default, 2])
+def test_an_import_of_odd_rows_notes_the_fingerprint_that_a_rerun_finds(spark, tmp_path, configure, task_rows):
+    configure(settings.TASK_ROWS.key, task_rows)
+    rows = [(None, None, None)] * 3 + [(1, float("nan"), [None])] * 2 + [(2, 0.0, []), (2, -0.0, [])]
+    rows += [(3, None, ["a"]), (3, None, ["A"]), (3, None, None), (3, None, ["a"]), (4, None, None)]
+    spark.createDataFrame(rows, "key int, `net.kg` double, tags array<string>").write.parquet(str(tmp_path / "table"))
+    table, store = spark.read.parquet(str(tmp_path / "table")), Store(spark, tmp_path / "store")
+    expected = [(None, "null_key", 3, 1, 0, 3), (3, "clash", 4, 3, 0, 4)]
+    expected += [(key, "loaded", n_rows, 1, 1, 0) for key, n_rows in ((1, 2), (2, 2), (4, 1))]
+    assert_rows(ingest.import_snapshot(store, table, ["key"]), expected)
+    assert_rows(store.read("quarantine").drop("reason"), [row for row in rows if row[0] in (None, 3)])
+    assert store.notes["imported"] == [table_fingerprint(table), "key"]
+
+
+@pytest.mark.parametrize(("size", "payload"), [(0, ["id"]), (2, []), (2, ["map('a', 1) AS counts"])])
+def test_an_import_takes_an_empty_table_bare_keys_and_maps(spark, store_dir, size, payload):
+    table = spark.range(size).selectExpr("7 AS key", *payload)
+    for _ in range(2):
+        report = ingest.import_snapshot(Store(spark, store_dir), table, ["key"])
+        assert_rows(report, [(7, "loaded", size, 1, 1, 0)] if size else [])
+
+
 def test_a_release_that_late_rows_restate_is_exported_again(spark, odd_dir, store_dir):
     log, versions = main_log(spark, odd_dir), read_table(spark, odd_dir, "main_versions")
     publish.export_releases(Store(spark, store_dir), log.where("_version <> 59"), versions, KEYS)
